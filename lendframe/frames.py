@@ -39,6 +39,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def publish(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the frame as a Parquet table, replacing the earlier one, and return the written table."""
     frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")

@@ -174,8 +174,8 @@ def classification_report(confusion: DataFrame, model: str) -> DataFrame:
     return _with_report_rows(confusion).selectExpr(model, "inline_outer(report_rows)", "accuracy")
 
 
-def classification_text(confusion: DataFrame, model: str) -> DataFrame:
-    """The same report with the confusion matrix, as one printable ``text`` per model."""
+def with_classification_text(confusion: DataFrame, model: str) -> DataFrame:
+    """Add ``text``: the same report and the confusion matrix, ready to print."""
     lines = f"""array(
         'Classification report of ' || {model},
         '',
@@ -187,4 +187,4 @@ def classification_text(confusion: DataFrame, model: str) -> DataFrame:
         format_string('%-20s%24s%24s', 'Confusion matrix', 'predicted Non-Default', 'predicted Default'),
         format_string('%-20s%24d%24d', 'actual Non-Default', tn, fp),
         format_string('%-20s%24d%24d', 'actual Default', fn, tp))"""
-    return _with_report_rows(confusion).selectExpr(model, f"array_join({lines}, '\\n') AS text")
+    return _with_report_rows(confusion).selectExpr(*confusion.columns, f"array_join({lines}, '\\n') AS text")

@@ -1,6 +1,6 @@
 """Imputation, encoding and scaling that are fitted on training rows and then applied as plain projections."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -196,6 +196,19 @@ class Preprocessor:
             Scaler.fit(summaries, filled=True),
         )
 
+    def restricted_to(self, features: Collection[str]) -> "Preprocessor":
+        """What a fit on only these features would give, since every column is fitted on its own."""
+
+        def kept(by_feature: dict) -> dict:
+            return {name: value for name, value in by_feature.items() if name in features}
+
+        return Preprocessor(
+            [name for name in self.features if name in features],
+            Imputer(kept(self.imputer.fills), kept(self.imputer.train_nulls)),
+            OneHotEncoder(kept(self.encoder.categories)),
+            Scaler(kept(self.scaler.scales)),
+        )
+
     @cached_property
     def positions(self) -> list[Position]:
         """What each element of the arrays stands for."""

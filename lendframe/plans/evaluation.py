@@ -70,7 +70,8 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
     """
     confusion = materialize(metrics.confusion_counts(_cases(spark, data_dir), BY_VERSION), "confusion")
     path = f"{output_dir or scratch_dir(spark, 'classification')}/classification_reports"
-    metrics.classification_text(confusion, "model_version").write.mode("overwrite").partitionBy(*BY_VERSION).text(path)
+    texts = metrics.with_classification_text(confusion, "model_version").select(*BY_VERSION, "text")
+    texts.write.mode("overwrite").partitionBy(*BY_VERSION).text(path)
     return metrics.classification_report(confusion, "model_version")
 
 

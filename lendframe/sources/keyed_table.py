@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendframe.frames import empty_frame
 from lendframe.sources import storage
 
 _MARKER = "_commit.json"
@@ -78,7 +79,7 @@ class KeyedTable:
 
     def _rows(self, commits: list[dict[str, Any]]) -> DataFrame:
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return empty_frame(self.spark, self.schema)
         full_copy, *changes = [self._folder(commit["number"]) for commit in commits]
         rows = self.spark.read.schema(self.schema).parquet(full_copy)
         if not changes:
