@@ -12,20 +12,28 @@ HOT_KEY_SHARE = 0.005
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, row_id: str
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    row_id: str,
+    hot_keys_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup whose input is within the broadcast threshold is broadcast. Otherwise the rows of hot keys, such as
     a dealer account, are salted over all tasks by ``row_id``, and only those keys' lookup rows are copied. Adaptive
     execution cannot be left to do this alone: it does not split a join that reads straight from an aggregation.
+
+    Hot keys are looked for in ``facts`` or, where those are costly to compute, in the table ``hot_keys_of``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _frequent_values(facts.selectExpr(f"{key_hash} AS key_hash"))
+    hot_hashes = _frequent_values((facts if hot_keys_of is None else hot_keys_of).selectExpr(f"{key_hash} AS key_hash"))
     if not hot_hashes:
         return facts.join(lookup, keys, how)
 

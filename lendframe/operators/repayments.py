@@ -79,13 +79,16 @@ def recent_repayment_features(postings: DataFrame) -> DataFrame:
     for span in RECENT_SPANS:
         measures[f"avg_dpd_last_{span}"] = f"round(avg(days_past_due) FILTER (WHERE recency <= {span}), 2)"
         measures[f"late_count_last_{span}"] = f"count_if(is_late) FILTER (WHERE recency <= {span})"
+    # A customer whose payments on a loan all lie further back still gets a row.
+    payers = postings.where("payment_date IS NOT NULL").select("loan_id", "customer_id")
     recent = (
         recent_payments(postings, max(RECENT_SPANS), "customer_id", "days_past_due", "is_late")
+        .unionByName(payers, allowMissingColumns=True)
         .groupBy("loan_id", "customer_id")
         .agg(*named(**measures, dpd_trend_3v6=DPD_TREND))
     )
     longest = _late_runs(postings).groupBy("loan_id").agg(*named(max_consecutive_late_payments="max(streak_length)"))
-    return recent.join(longest, "loan_id", "left")
+    return lookup_join(recent, longest, "loan_id", "left", row_id="customer_id", hot_keys_of=payers)
 
 
 def late_streaks(postings: DataFrame) -> DataFrame:
