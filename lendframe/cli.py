@@ -72,7 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="write the result as Parquet to this new folder")
-        command.add_argument("--result-table", help="replace this catalog table with the result")
+        command.add_argument("--result-table", help="save the result as this new catalog table")
     return parser
 
 
@@ -88,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if result_dir:
         result.write.parquet(result_dir)
     if result_table:
-        result.write.saveAsTable(result_table, mode="overwrite")
+        result.write.saveAsTable(result_table)
     if not (result_dir or result_table):
         result.show(truncate=40)
     return 0

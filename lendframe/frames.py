@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendframe.errors import SizeLimitError
-from lendframe.session import scratch_dir
+from lendframe.session import WIDE_ROW_SETTINGS, scratch_dir, session_settings
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -46,7 +46,8 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def publish(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the frame as a Parquet table, replacing the earlier one, and return the written table."""
-    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    with session_settings(frame.sparkSession, WIDE_ROW_SETTINGS):
+        frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

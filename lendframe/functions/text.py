@@ -44,9 +44,9 @@ def json_object(text: Expression, fields_ddl: str) -> Column:
     array whose second element holds the text's own hash: only if that is reached was nothing left over.
     """
     text = column(text)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields_ddl}, _seal bigint>>", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    parsed = F.from_json(sealed, f"array<struct<{fields_ddl}, _seal string>>", _STRICT_JSON)
 
     def unsealed(elements: Column) -> Column:
         intact = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)

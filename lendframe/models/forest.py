@@ -1,16 +1,13 @@
-"""Apply boosted trees to a batch of rows: the sum of their leaves, and its exact Shapley split over the inputs.
+"""Boosted trees as a list of leaves, which a batch of rows can be scored and explained with.
 
-This is the one part of scoring that runs in Python tasks. Hundreds of trees would make an expression far too
-large for Spark to compile, while numpy handles a whole Arrow batch per step.
+Hundreds of trees would make an expression far too large for Spark to compile, so this runs in numpy inside tasks.
+``columns`` is always a batch of rows with one array of values per model input.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 class Node(NamedTuple):
@@ -27,7 +24,7 @@ class Node(NamedTuple):
 
 
 class Leaf(NamedTuple):
-    """The rows with ``low < x <= high`` on each of the ``inputs``, and the share of training rows passing each test."""
+    """Holds the rows with ``low < x <= high`` on each of ``inputs``; ``shares`` of the training rows passed each."""
 
     value: float
     inputs: np.ndarray
@@ -35,36 +32,16 @@ class Leaf(NamedTuple):
     high: np.ndarray
     shares: np.ndarray
 
-    def passes(self, columns: np.ndarray) -> np.ndarray:
-        """Which rows pass which test, given one array of values per model input."""
-        values = columns[self.inputs]
-        return (values > self.low[:, None]) & (values <= self.high[:, None])
-
-    def shapley(self, passes: np.ndarray) -> np.ndarray:
-        """Each tested input's Shapley value in the game that pays this leaf's expected contribution.
-
-        The payoff is a product: a known input contributes whether it passes, an unknown one its training share. If
-        every input is known with chance t, an input's Shapley value is its marginal effect integrated over t from
-        0 to 1 (Owen, 1972). That effect is a polynomial in t, so Gauss-Legendre quadrature gives it exactly.
-        """
-        points, weights = np.polynomial.legendre.leggauss((len(self.inputs) + 1) // 2)
-        gain = passes - self.shares[:, None]
-        effect = np.zeros(gain.shape)
-        for chance, weight in zip((points + 1) / 2, weights / 2, strict=True):
-            factors = self.shares[:, None] + chance * gain
-            effect += weight * factors.prod(axis=0) / factors
-        return self.value * gain * effect
-
 
-def leaves(nodes: Iterable[Node]) -> Iterator[Leaf]:
+def leaves_of(nodes: Iterable[Node]) -> list[Leaf]:
     """Every leaf with the tests on its path, merged per input."""
     by_place = {(node.tree_no, node.node_no): node for node in nodes}
-    pending = [(node, {}) for node in by_place.values() if node.node_no == 0]
+    leaves, pending = [], [(node, {}) for node in by_place.values() if node.node_no == 0]
     while pending:
         node, tests = pending.pop()
         if node.left_node < 0:
-            bounds = np.array(list(tests.values())).reshape(-1, 3)
-            yield Leaf(node.leaf_value, np.array(list(tests), dtype=int), *bounds.T)
+            bounds = np.array(list(tests.values())).reshape(-1, 3, 1).swapaxes(0, 1)
+            leaves.append(Leaf(node.leaf_value, np.array(list(tests), dtype=int), *bounds))
             continue
         low, high, share = tests.get(node.feature_index - 1, (-np.inf, np.inf, 1.0))
         for child_no, interval in (
@@ -73,36 +50,32 @@ def leaves(nodes: Iterable[Node]) -> Iterator[Leaf]:
         ):
             child = by_place[node.tree_no, child_no]
             pending.append((child, tests | {node.feature_index - 1: (*interval, share * child.cover / node.cover)}))
+    return leaves
 
 
-def _columns(rows: pa.Array) -> np.ndarray:
-    return np.ascontiguousarray(rows.flatten().to_numpy().reshape(len(rows), -1).T)
-
+def _passes(leaf: Leaf, columns: np.ndarray) -> np.ndarray:
+    values = columns[leaf.inputs]
+    return (values > leaf.low) & (values <= leaf.high)
 
-def leaf_sum(nodes: Iterable[Node], features: Column) -> Column:
-    """The sum of the leaves that each row's array of inputs reaches."""
-    all_leaves = list(leaves(nodes))
 
-    @F.arrow_udf("double")
-    def sum_of_leaves(rows: pa.Array) -> pa.Array:
-        columns, total = _columns(rows), np.zeros(len(rows))
-        for leaf in all_leaves:
-            total += leaf.value * leaf.passes(columns).all(axis=0)
-        return pa.array(total)
+def leaf_sums(leaves: list[Leaf], columns: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each row reaches."""
+    return sum(leaf.value * _passes(leaf, columns).all(axis=0) for leaf in leaves)
 
-    return sum_of_leaves(features)
 
+def shapley_values(leaves: list[Leaf], columns: np.ndarray) -> np.ndarray:
+    """Each input's exact Shapley contribution to each row's sum of leaves.
 
-def shapley_values(nodes: Iterable[Node], features: Column) -> Column:
-    """Each input's exact contribution to the row's sum of leaves, as an array."""
-    tested_leaves = [leaf for leaf in leaves(nodes) if len(leaf.inputs)]
-
-    @F.arrow_udf("array<double>")
-    def contributions(rows: pa.Array) -> pa.Array:
-        columns = _columns(rows)
-        totals = np.zeros(columns.shape)
-        for leaf in tested_leaves:
-            totals[leaf.inputs] += leaf.shapley(leaf.passes(columns))
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(columns), totals.T.ravel())
-
-    return contributions(features)
+    A leaf's expected payout is a product: a known input gives whether it passes, an unknown one its training share.
+    If every input is known with chance t, an input's Shapley value is its marginal effect integrated over t from 0
+    to 1 (Owen, 1972). That effect is a polynomial in t, so Gauss-Legendre quadrature gives it exactly.
+    """
+    points, weights = np.polynomial.legendre.leggauss(max(len(leaf.inputs) for leaf in leaves) // 2 + 1)
+    totals = np.zeros(columns.shape)
+    for leaf in leaves:
+        gain, effect = _passes(leaf, columns) - leaf.shares, 0
+        for chance, weight in zip((points + 1) / 2, weights / 2, strict=True):
+            factors = leaf.shares + chance * gain
+            effect += leaf.value * weight * factors.prod(axis=0) / factors
+        totals[leaf.inputs] += gain * effect
+    return totals

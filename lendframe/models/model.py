@@ -1,16 +1,17 @@
-"""A fitted default model as plain values, and the column expressions that apply it."""
+"""A fitted default model as plain values, and how it is applied to rows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendframe.functions.columns import Expression, column, constant
+from lendframe.functions.batches import to_matrix
 from lendframe.functions.numeric import sigmoid
-from lendframe.models import forest
-from lendframe.models.forest import Node
+from lendframe.models.forest import Node, leaf_sums, leaves_of, shapley_values
 
 
 class ModelInput(NamedTuple):
@@ -36,40 +37,49 @@ class Model:
 
     @property
     def input_names(self) -> list[str]:
-        return [model_input.feature for model_input in self.inputs]
+        return [term.feature for term in self.inputs]
 
     @property
     def tree_count(self) -> int:
         return len({node.tree_no for node in self.nodes})
 
-    def probability(self, features: Expression) -> Column:
-        """The probability of default for an array of inputs."""
-        if self.nodes:
-            return sigmoid(self.intercept + forest.leaf_sum(self.nodes, column(features)))
-        return sigmoid(F.aggregate(self._terms(features, "center"), F.lit(self.intercept), lambda a, b: a + b))
+    def probability(self, features: str) -> Column:
+        """The probability of default, given the name of a column that holds the inputs as an array."""
+        if not self.nodes:
+            terms = [
+                f"{term.weight!r}D * ({features}[{index}] - {term.center!r}D) / {term.spread!r}D"
+                for index, term in enumerate(self.inputs)
+                if term.weight
+            ]
+            return sigmoid(_balanced_sum([f"{self.intercept!r}D", *terms]))
 
-    def contributions(self, features: Expression) -> Column:
-        """What each input adds to the log-odds, compared with the average training loan, as an array."""
-        if self.nodes:
-            return forest.shapley_values(self.nodes, column(features))
-        return self._terms(features, "train_mean")
+        leaves, width = leaves_of(self.nodes), len(self.inputs)
 
-    def _terms(self, features: Expression, origin: str) -> Column:
-        ddl = f"array<struct<weight: double, spread: double, {origin}: double>>"
-        inputs = constant([model_input._asdict() for model_input in self.inputs], ddl)
-        return F.zip_with(column(features), inputs, lambda x, term: term["weight"] * (x - term[origin]) / term["spread"])
+        @F.arrow_udf("double")
+        def sum_of_leaves(rows: pa.Array) -> pa.Array:
+            return pa.array(leaf_sums(leaves, to_matrix(rows, width).T.copy()))
+
+        return sigmoid(self.intercept + sum_of_leaves(features))
+
+    def explainer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For use in tasks: maps rows of inputs to what each input adds to the log-odds of an average loan."""
+        if self.nodes:
+            leaves = leaves_of(self.nodes)
+            return lambda rows: shapley_values(leaves, rows.T.copy()).T
+        weights, means, spreads = np.array([(term.weight, term.train_mean, term.spread) for term in self.inputs]).T
+        return lambda rows: weights * (rows - means) / spreads
 
     def importances(self) -> list[tuple[str, float, float | None]]:
         """Each input's name, importance and share of the total importance, largest first."""
-        total = sum(abs(model_input.weight) for model_input in self.inputs)
-        ranked = sorted(self.inputs, key=lambda model_input: -abs(model_input.weight))
-        return [(name, abs(weight), abs(weight) / total if total else None) for name, weight, *_ in ranked]
+        total = sum(abs(term.weight) for term in self.inputs)
+        ranked = sorted(self.inputs, key=lambda term: -abs(term.weight))
+        return [(term.feature, abs(term.weight), abs(term.weight) / total if total else None) for term in ranked]
 
     def to_document(self) -> dict[str, Any]:
         """The model, ready for JSON. Nodes are kept column by column, which is far shorter."""
         return {
             "intercept": self.intercept,
-            "inputs": [model_input._asdict() for model_input in self.inputs],
+            "inputs": [term._asdict() for term in self.inputs],
             "nodes": {field: [getattr(node, field) for node in self.nodes] for field in Node._fields},
         }
 
@@ -78,3 +88,9 @@ class Model:
         """The inverse of ``to_document``."""
         nodes = map(Node, *(document["nodes"][field] for field in Node._fields))
         return cls(document["intercept"], tuple(ModelInput(**entry) for entry in document["inputs"]), tuple(nodes))
+
+
+def _balanced_sum(terms: list[str]) -> str:
+    """SQL that adds the terms in a shallow tree; a chain of thousands would overflow the planner's stack."""
+    half = len(terms) // 2
+    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]

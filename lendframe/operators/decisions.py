@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendframe.functions.bands import FIXED_RISK_BANDS, recommended_action, threshold_risk_bands
 from lendframe.functions.columns import named
-from lendframe.operators.explanations import with_reasons
+from lendframe.operators.explanations import top_reasons
 from lendframe.operators.forms import with_model_inputs
 from lendframe.sources.registry import Deployment
 
@@ -32,7 +32,9 @@ def decide(applications: DataFrame, deployment: Deployment) -> DataFrame:
 
 def api_responses(requests: DataFrame, deployment: Deployment) -> DataFrame:
     """The answer to each accepted request: probability, decision, installment and the top reasons."""
-    return with_reasons(decide(requests, deployment), deployment.model, API_REASONS).select(
+    reasons = top_reasons(requests.sparkSession, deployment.model, API_REASONS)
+    explained = decide(requests, deployment).withColumn("reasons", reasons)
+    return explained.select(
         "request_id",
         *named(
             status="'scored'",
@@ -54,7 +56,8 @@ def api_responses(requests: DataFrame, deployment: Deployment) -> DataFrame:
 def form_responses(forms: DataFrame, deployment: Deployment) -> DataFrame:
     """The answer to each valid web form. Forms are banded at fixed probabilities, whatever the model's threshold."""
     category = FIXED_RISK_BANDS.label("probability")
-    return with_reasons(decide(forms, deployment), deployment.model, FORM_REASONS).select(
+    reasons = top_reasons(forms.sparkSession, deployment.model, FORM_REASONS)
+    return decide(forms, deployment).select(
         "form_id",
         "model_version",
         *named(
@@ -63,7 +66,7 @@ def form_responses(forms: DataFrame, deployment: Deployment) -> DataFrame:
             risk_category=category,
             recommended_action=recommended_action(category),
             emi="emi_amount",
-            top_features="reasons.feature",
+            top_features=reasons["feature"],
         ),
     )
 

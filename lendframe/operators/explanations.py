@@ -1,9 +1,13 @@
 """Why a model scored an application as it did. Rows carry their model inputs in ``features``."""
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendframe.frames import small_frame
 from lendframe.functions.bands import DEFAULT_THRESHOLD
+from lendframe.functions.batches import to_arrays, to_matrix
 from lendframe.functions.columns import constant, named
 from lendframe.functions.text import display_name
 from lendframe.models.model import Model
@@ -12,40 +16,48 @@ from lendframe.operators.preprocessing import ONE_HOT_COLUMNS
 # A contribution of at most this many log-odds is not given as a reason.
 NEGLIGIBLE_CONTRIBUTION = 0.001
 
+_REASONS_DDL = """array<struct<
+    reason_rank: int, feature: string, display_name: string, feature_value: double, contribution: double,
+    direction: string, impact_pct: double>>"""
 
-def with_reasons(applications: DataFrame, model: Model, count: int) -> DataFrame:
-    """Add ``reasons``: the row's largest contributions, in order, ranked within the row and without a shuffle.
 
-    ``impact_pct`` is the length of a reason's bar. The square root keeps small reasons visible beside the largest.
-    """
-    names = constant(model.input_names, "array<string>")
-    labels = F.transform(names, lambda name: display_name(name, ONE_HOT_COLUMNS))
-    labels = constant(applications.sparkSession.sql("VALUES (1)").select(labels).first()[0], "array<string>")
-
-    def ranked(value: Column, index: Column) -> Column:
-        return F.when(F.abs(value) > NEGLIGIBLE_CONTRIBUTION, F.struct(*named(key=-F.abs(value), at=index, value=value)))
-
-    def described(reason: Column) -> Column:
-        return F.struct(
-            *named(
-                feature=names[reason["at"]],
-                display_name=labels[reason["at"]],
-                feature_value=F.col("features")[reason["at"]],
-                contribution=reason["value"],
-                direction=F.when(reason["value"] > 0, "increases_risk").otherwise("decreases_risk"),
-                impact_pct=F.round(100 * F.sqrt(reason["key"] / F.expr("largest[0].key")), 2),
-            )
-        )
+def top_reasons(spark: SparkSession, model: Model, count: int, features: str = "features") -> Column:
+    """The row's largest contributions, in order. They are ranked within the row, so nothing is shuffled.
 
-    largest = F.slice(F.sort_array(F.array_compact(F.transform(model.contributions("features"), ranked))), 1, count)
-    return applications.withColumn("largest", largest).withColumn("reasons", F.transform("largest", described)).drop("largest")
+    ``impact_pct`` is the length of a reason's bar; the square root keeps small reasons visible beside the largest.
+    Ranking a whole batch in numpy is several times faster than Spark's array functions, which are interpreted.
+    """
+    inputs = small_frame(spark, [[name] for name in model.input_names], "feature string")
+    names, labels = zip(*inputs.select("feature", display_name("feature", ONE_HOT_COLUMNS)).collect(), strict=True)
+    explain = model.explainer()
+
+    @F.arrow_udf(_REASONS_DDL)
+    def reasons(rows: pa.Array) -> pa.Array:
+        values = to_matrix(rows, len(names))
+        contributions = explain(values)
+        ranking = np.argsort(-abs(contributions), axis=1, kind="stable")[:, :count]
+        largest = np.take_along_axis(contributions, ranking, axis=1)
+        is_kept = abs(largest) > NEGLIGIBLE_CONTRIBUTION
+        (row, rank), index, kept = is_kept.nonzero(), ranking[is_kept], largest[is_kept]
+        fields = {
+            "reason_rank": (rank + 1).astype(np.int32),
+            "feature": pa.array(names).take(index),
+            "display_name": pa.array(labels).take(index),
+            "feature_value": values[row, index],
+            "contribution": kept,
+            "direction": pa.array(["decreases_risk", "increases_risk"]).take((kept > 0).astype(int)),
+            "impact_pct": (100 * np.sqrt(abs(kept / largest[row, 0]))).round(2),
+        }
+        return to_arrays(pa.record_batch(fields).to_struct_array(), is_kept.sum(axis=1))
+
+    return reasons(features)
 
 
 def reason_rows(applications: DataFrame, key: str, model: Model, count: int) -> DataFrame:
-    """The result of ``with_reasons`` as one row per application and ``reason_rank``."""
-    # Exploding the bare column would make Spark compute the reasons once more, to skip empty arrays.
-    exploded = with_reasons(applications, model, count).selectExpr(key, f"posexplode(slice(reasons, 1, {count}))")
-    return exploded.selectExpr(key, "pos + 1 AS reason_rank", "col.*")
+    """The ``top_reasons`` as one row per application and rank."""
+    # The plain ``inline`` would make Spark compute the reasons a second time, just to skip rows without any.
+    reasons = F.inline_outer(top_reasons(applications.sparkSession, model, count))
+    return applications.select(key, reasons).where("reason_rank IS NOT NULL")
 
 
 def importance_rows(applications: DataFrame, key: str, model: Model, count: int) -> DataFrame:
@@ -69,34 +81,31 @@ def importance_rows(applications: DataFrame, key: str, model: Model, count: int)
 
 def decline_reasons(applications: DataFrame, model: Model, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Declined applications by loan type and by the input that raised their risk most."""
-    leading_input = F.element_at(
-        constant(model.input_names, "array<string>"), F.expr("int(array_position(contributions, greatest))")
-    )
-    main_reason = F.when(F.col("greatest") > NEGLIGIBLE_CONTRIBUTION, leading_input).otherwise("none")
+    names, explain = model.input_names, model.explainer()
+
+    @F.arrow_udf("struct<reason: string, contribution: double>")
+    def main_reason(rows: pa.Array) -> pa.Array:
+        contributions = explain(to_matrix(rows, len(names)))
+        greatest = contributions.max(axis=1)
+        index = np.where(greatest > NEGLIGIBLE_CONTRIBUTION, contributions.argmax(axis=1), len(names))
+        fields = {"reason": pa.array([*names, "none"]).take(index), "contribution": greatest}
+        return pa.record_batch(fields).to_struct_array()
+
+    # Filtering in the aggregates, not before them, keeps Spark from deriving the inputs twice.
+    of_declined = f"FILTER (WHERE probability >= {threshold!r}D)"
+    figures = {
+        "mean_probability": f"avg(probability) {of_declined}",
+        "mean_contribution": f"avg(main.contribution) {of_declined}",
+        "amount_requested": f"sum(loan_amount) {of_declined}",
+    }
     one_row_per_reason = (
-        applications.withColumn("probability", model.probability("features"))
-        .where(F.col("probability") >= threshold)
-        .withColumn("contributions", model.contributions("features"))
-        .withColumn("greatest", F.array_max("contributions"))
-        .groupBy("loan_type", main_reason.alias("main_reason"))
-        .agg(
-            *named(
-                forms="count(*)",
-                mean_probability="avg(probability)",
-                mean_contribution="avg(greatest)",
-                amount_requested="sum(loan_amount)",
-            )
-        )
-    )
-    return one_row_per_reason.selectExpr(
-        "loan_type",
-        "main_reason",
-        "forms",
-        "forms / sum(forms) OVER (PARTITION BY loan_type) AS share",
-        "mean_probability",
-        "mean_contribution",
-        "amount_requested",
+        applications.withColumns({"probability": model.probability("features"), "main": main_reason("features")})
+        .groupBy("loan_type", *named(main_reason="main.reason"))
+        .agg(*named(forms=f"count(*) {of_declined}", **figures))
+        .where("forms > 0")
     )
+    share = "forms / sum(forms) OVER (PARTITION BY loan_type) AS share"
+    return one_row_per_reason.selectExpr("loan_type", "main_reason", "forms", share, *figures)
 
 
 def importance_ranking(model_features: DataFrame) -> DataFrame:

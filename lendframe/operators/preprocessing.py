@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendframe.errors import SizeLimitError
 from lendframe.functions import bands
-from lendframe.functions.columns import Expression, column, constant, names_where, sql_list
+from lendframe.functions.columns import Expression, column, constant, named, names_where, sql_list
 from lendframe.functions.text import MISSING_SUFFIX, UNKNOWN
 from lendframe.operators.statistics import MAX_CATEGORIES, NumberSummary, Summaries, as_number, describe
 
@@ -108,10 +108,15 @@ class OneHotEncoder:
         """The names of the block's positions."""
         return [f"{name}_{category}" for category in self.categories[name]]
 
-    def block(self, name: str, value: Expression) -> Column:
-        """The value as an array of 0s with at most one 1."""
-        value = column(value)
-        return F.transform(constant(self.categories[name], "array<string>"), lambda c: c.eqNullSafe(value).cast("int"))
+    def place(self, name: str, value: Expression) -> Column:
+        """The value's position in its block, from 1; 0 for null and for a value unseen in training."""
+        return F.coalesce(F.array_position(constant(self.categories[name], "array<string>"), column(value)), F.lit(0))
+
+    def block(self, name: str, value: Expression, element_type: str = "int") -> Column:
+        """The value as an array of 0s with at most one 1: a window onto a constant array with a 1 in its middle."""
+        zeros = [0] * len(self.categories[name])
+        start = (len(zeros) + 2 - self.place(name, value)).cast("int")
+        return F.slice(constant([*zeros, 1, *zeros], f"array<{element_type}>"), start, len(zeros))
 
 
 class Scale(NamedTuple):
@@ -233,24 +238,23 @@ class Preprocessor:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the features by the arrays ``unscaled`` and ``scaled`` and the count of ``unseen_categories``."""
-        measures = [
-            f"coalesce({(ordinal_code if at.encoding == 'ordinal' else as_number)(at.feature)}, {at.fill_value!r}D)"
-            for at in self._measures()
-        ]
-        indicators = [f"IF({self.imputer.raw(name)} IS NULL, 1D, 0D)" for name in self.imputer.flagged]
-        blocks = [self.encoder.block(name, self.imputer.filled(name)) for name in self.encoder.categories]
-        centers = constant([at.center for at in self.positions], "array<double>")
-        spreads = constant([at.spread for at in self.positions], "array<double>")
-        return (
-            frame.withColumn("blocks", F.array(*blocks).cast("array<array<double>>"))
-            .withColumn("unscaled", F.expr(f"concat(array({', '.join(measures + indicators)}), flatten(blocks))"))
-            .withColumns(
-                {
-                    "scaled": F.transform("unscaled", lambda value, index: (value - centers[index]) / spreads[index]),
-                    "unseen_categories": F.expr("size(filter(blocks, block -> NOT array_contains(block, 1D)))"),
-                }
-            )
-            .drop("blocks", *self.features)
+        unscaled, scaled = [], []
+        for at in self._measures():
+            number = ordinal_code(at.feature) if at.encoding == "ordinal" else as_number(at.feature)
+            unscaled.append(f"coalesce({number}, {at.fill_value!r}D)")
+            scaled.append(f"({unscaled[-1]} - {at.center!r}D) / {at.spread!r}D")
+        indicators = ", ".join(f"IF({self.imputer.raw(name)} IS NULL, 1D, 0D)" for name in self.imputer.flagged)
+        choices = {name: self.imputer.filled(name) for name in self.encoder.categories}
+        blocks = [self.encoder.block(name, value, "double") for name, value in choices.items()]
+        unseen = [(self.encoder.place(name, value) == 0).cast("int") for name, value in choices.items()]
+        kept = [name for name in frame.columns if name not in self.features]
+        return frame.withColumn("flags", F.concat(F.expr(f"array({indicators})"), *blocks)).select(
+            *kept,
+            *named(
+                unscaled=f"concat(array({', '.join(unscaled)}), flags)",
+                scaled=f"concat(array({', '.join(scaled)}), flags)",
+                unseen_categories=sum(unseen, F.lit(0)),
+            ),
         )
 
     def to_document(self) -> dict[str, Any]:

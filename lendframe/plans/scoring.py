@@ -31,8 +31,7 @@ def _checked_forms(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 
 def _checked_requests(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    parsed = parse_requests(read_table(spark, data_dir, REQUESTS).distinct())
-    checked = parsed.withColumn("verdict", rules.verdict("status = 'ok'"))
+    checked = parse_requests(read_table(spark, data_dir, REQUESTS).distinct())
     return publish(checked, f"{output_dir}/checked/{REQUESTS.name}", "verdict")
 
 

@@ -12,11 +12,13 @@ from pyspark.sql import SparkSession
 
 from lendframe.errors import LendframeError
 
+# Code generated for wide rows can outgrow the largest method that the JVM compiles; Spark is to split it instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Wide feature projections can outgrow the largest method that the JVM compiles to machine code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -3,42 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.columns import named, names_where
+from lendframe.functions.columns import names_where
 from lendframe.functions.text import json_object
+from lendframe.operators import rules
 from lendframe.sources.schemas import APPLICATION_FIELDS, REQUESTS, Field, names_of
 
 
+def _stated_value(field: Field) -> str:
+    """SQL for the field as text or as a double; null if it has the wrong JSON type or is absent without a default."""
+    given = f"body.{field.name}"
+    if field.type == "string":
+        return f"IF(schema_of_variant({given}) = 'STRING', string({given}), NULL)"
+    # Quoted or not, a plain decimal number will do. An exponent is allowed only without quotes.
+    return rf"""
+        CASE WHEN {given} IS NULL THEN {"NULL" if field.default is None else field.default}
+             WHEN string({given}) RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z' OR schema_of_variant({given}) = 'DOUBLE'
+             THEN try_cast({given} AS double) END"""
+
+
 def _accepted_value(field: Field) -> str:
-    """SQL for the field's typed value, or null if it is bad, given its JSON text in ``NAME_json``."""
-    json = f"{field.name}_json"
+    """SQL for the stated value in the field's type; null if it is out of range, or not whole where it has to be."""
     if field.type == "string":
-        return f"""IF(startswith({json}, '"'), string(body.{field.name}), NULL)"""
-    # A JSON number, or a JSON string that holds a plain decimal number.
-    number = rf"""try_cast(IF({json} RLIKE r'\A(-?[0-9]|"-?[0-9]+(\.[0-9]+)?"\z)', btrim({json}, '"'), NULL) AS double)"""
-    is_acceptable = f"{number} BETWEEN {field.limits[0]} AND {field.limits[1]}"
+        return field.name
+    is_acceptable = f"{field.name} BETWEEN {field.limits[0]} AND {field.limits[1]}"
     if field.type == "int":
-        is_acceptable += f" AND {number} % 1 = 0"
-    when_absent = "NULL" if field.default is None else field.default
-    return f"CAST(CASE WHEN {json} IS NULL THEN {when_absent} WHEN {is_acceptable} THEN {number} END AS {field.type})"
+        is_acceptable += f" AND {field.name} = rint({field.name})"
+    return f"CAST(IF({is_acceptable}, {field.name}, NULL) AS {field.type})"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Each request with its ``status``, its ``bad_fields`` and, if it is 'ok', the 15 typed application fields.
+    """Each request with its ``status``, ``bad_fields``, ``verdict`` and, if it is 'ok', the 15 typed fields.
 
     A request is 'malformed' unless its payload is one JSON object, and 'invalid' if a field is absent without a
-    default, null, of the wrong type or out of range. No payload can fail the job. Works on streams too.
+    default, null, of the wrong type or out of range. No payload can fail the job. Store the result before
+    filtering it: Spark would otherwise parse the payload again for every field that the filter depends on.
     """
     names = names_of(APPLICATION_FIELDS)
     # Variants keep what a typed schema would lose: absent against null, and 44 against "44".
     body = json_object("payload", ", ".join(f"{name} variant" for name in names))
-    status = "CASE WHEN body IS NULL THEN 'malformed' WHEN size(bad_fields) > 0 THEN 'invalid' ELSE 'ok' END"
+    stated = [f"{_stated_value(field)} AS {field.name}" for field in APPLICATION_FIELDS]
+    accepted = [f"{_accepted_value(field)} AS {field.name}" for field in APPLICATION_FIELDS]
+    status = "CASE WHEN NOT is_object THEN 'malformed' WHEN size(bad_fields) > 0 THEN 'invalid' ELSE 'ok' END"
     return (
         requests.withColumn("body", body)
-        .selectExpr("*", *[f"to_json(body.{name}) AS {name}_json" for name in names])
-        .select("*", *named(**{field.name: _accepted_value(field) for field in APPLICATION_FIELDS}))
-        .withColumn("bad_fields", names_where(**{name: f"body IS NOT NULL AND {name} IS NULL" for name in sorted(names)}))
+        .selectExpr(*REQUESTS.columns, "body IS NOT NULL AS is_object", *stated)
+        .selectExpr(*REQUESTS.columns, "is_object", *accepted)
+        .withColumn("bad_fields", names_where(**{name: f"is_object AND {name} IS NULL" for name in sorted(names)}))
         .withColumn("status", F.expr(status))
         .selectExpr(
             *REQUESTS.columns, "status", "bad_fields", *[f"IF(status = 'ok', {name}, NULL) AS {name}" for name in names]
         )
+        .withColumn("verdict", rules.verdict("status = 'ok'"))
     )

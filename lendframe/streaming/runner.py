@@ -13,7 +13,7 @@ from lendframe.session import session_settings
 from lendframe.sources import storage
 from lendframe.sources.keyed_table import KeyedTable
 
-BatchWriter = Callable[[DataFrame, int], None]
+BatchWriter = Callable[[DataFrame, int], object]
 
 # A copy may come any time later, so ids are remembered for good. That state belongs on disk, not in the heap.
 STATE_ON_DISK = {
@@ -21,6 +21,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _PROGRESS_POLL_SECONDS = 5
@@ -51,9 +52,9 @@ def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("overwrite").save()
 
 
-def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch to an append-only table. A replayed batch replaces its own earlier attempt."""
-    publish(rows, f"{path}/batch={batch_id}")
+def append_batch(path: str, rows: DataFrame, batch_id: int, *partition_by: str) -> DataFrame:
+    """Add a micro-batch to an append-only table and return it as written. A replay replaces the earlier attempt."""
+    return publish(rows, f"{path}/batch={batch_id}", *partition_by)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -103,18 +104,20 @@ def maintain_table(changes: DataFrame, folder: str, key: str, trigger_seconds: i
 
 
 def maintain_totals(
-    stream: DataFrame, additions: Callable[[DataFrame], DataFrame], table: KeyedTable, checkpoint: str, trigger_seconds: int | None
+    stream: DataFrame,
+    additions: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    checkpoint: str,
+    trigger_seconds: int | None,
 ) -> DataFrame:
     """Keep a small table of sums current. ``additions`` turns a micro-batch into rows to add to their keys' sums."""
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        terms = additions(batch).unionByName(table.read(before=batch_id))
-        sums = [
-            F.sum(field.name).cast(field.dataType).alias(field.name)
-            for field in table.read(before=0).schema
-            if field.name not in table.key
-        ]
-        upsert_batch(table, terms.groupBy(*table.key).agg(*sums), batch_id)
+        stored = table.read(before=batch_id)
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in stored.dtypes if name not in table.key]
+        terms = additions(batch).withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        totals = terms.groupBy(*table.key).agg(*sums, F.bool_or("is_new").alias("is_changed"))
+        upsert_batch(table, totals.where("is_changed").drop("is_changed"), batch_id)
 
     run_stream(stream, add_batch, output_mode="append", checkpoint=checkpoint, trigger_seconds=trigger_seconds)
     return table.read()

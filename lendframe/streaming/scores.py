@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendframe.frames import cached
 from lendframe.functions.bands import FIXED_RISK_BANDS
 from lendframe.functions.columns import named
-from lendframe.operators import decisions
+from lendframe.operators import decisions, rules
 from lendframe.session import scratch_dir
 from lendframe.sources.keyed_table import KeyedTable
 from lendframe.sources.registry import ModelRegistry
@@ -35,26 +34,25 @@ def stream_score_requests(
 ) -> DataFrame:
     """Answer each JSON request once, retries or not, with the version that is active when the stream starts.
 
-    Appends the answers to ``request_answers/table/``, and rejected requests with their payloads to ``quarantine/``.
+    Appends the answers to ``request_answers/table/``. Rejected requests are quarantined with their payloads and
+    reasons under ``request_answers/checked/``.
     """
     deployment = ModelRegistry(spark, registry_dir or data_dir).load()
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/request_answers"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_requests(batch)) as parsed:
-            rejected = parsed.where("status != 'ok'").select(*REQUESTS.columns, "status", "bad_fields")
-            runner.append_batch(f"{folder}/quarantine", rejected, batch_id)
-            scored = decisions.decide(parsed.where("status = 'ok'"), deployment).selectExpr(
-                "request_id",
-                "received_at",
-                "'scored' AS status",
-                "model_version",
-                "probability",
-                "risk_category",
-                "emi_amount AS emi",
-            )
-            refusals = rejected.selectExpr("request_id", "received_at", "'rejected' AS status")
-            runner.append_batch(f"{folder}/table", scored.unionByName(refusals, allowMissingColumns=True), batch_id)
+        checked = runner.append_batch(f"{folder}/checked", parse_requests(batch), batch_id, "verdict")
+        scored = decisions.decide(rules.passed(checked), deployment).selectExpr(
+            "request_id",
+            "received_at",
+            "'scored' AS status",
+            "model_version",
+            "probability",
+            "risk_category",
+            "emi_amount AS emi",
+        )
+        rejected = rules.quarantined(checked).selectExpr("request_id", "received_at", "'rejected' AS status")
+        runner.append_batch(f"{folder}/table", scored.unionByName(rejected, allowMissingColumns=True), batch_id)
 
     runner.run_stream(
         runner.first_deliveries(read_stream(spark, data_dir, REQUESTS), "request_id"),
