@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from lendframe.errors import LendframeError
 from lendframe.plans import (
+    comparison,
     end_to_end,
     evaluation,
     feature_store,
@@ -27,8 +28,21 @@ from lendframe.session import build_session
 from lendframe.streaming import bureau, repayments, scores
 
 JOB_MODULES = (
-    *(ingest, quality, features, feature_store, preparation, training, evaluation, versions, scoring, portfolio),
-    *(end_to_end, repayments, bureau, scores),
+    ingest,
+    quality,
+    features,
+    feature_store,
+    preparation,
+    training,
+    comparison,
+    evaluation,
+    versions,
+    scoring,
+    portfolio,
+    end_to_end,
+    repayments,
+    bureau,
+    scores,
 )
 
 

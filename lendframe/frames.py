@@ -32,10 +32,10 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A frame of a few fitted values, whose size Spark knows exactly."""
+def small_frame(spark: SparkSession, rows: Iterable[Sequence | dict], ddl: str) -> DataFrame:
+    """A frame of a few fitted values, whose size Spark knows exactly. Of a dict, only the schema's keys are used."""
     schema = StructType.fromDDL(ddl)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 

@@ -26,6 +26,10 @@ class Bands:
             chosen = chosen.when(value <= limit if self.limit_in_lower_band else value < limit, label)
         return chosen.otherwise(self.labels[-1])
 
+    def rank(self, label: Expression) -> Column:
+        """The number, from 0, of the band with this label."""
+        return F.array_position(F.lit(list(self.labels)), column(label)) - 1
+
 
 # The bands that models are trained on. A missing value falls into the most cautious band.
 ADULT_AGE = 18

@@ -90,6 +90,17 @@ class Model:
         return cls(document["intercept"], tuple(ModelInput(**entry) for entry in document["inputs"]), tuple(nodes))
 
 
+@dataclass(frozen=True)
+class Deployment:
+    """A registered version, ready to score."""
+
+    version: str
+    name: str
+    threshold: float
+    location: str
+    model: Model
+
+
 def _balanced_sum(terms: list[str]) -> str:
     """SQL that adds the terms in a shallow tree; a chain of thousands would overflow the planner's stack."""
     half = len(terms) // 2

@@ -21,22 +21,28 @@ STORE_VALUES = ("credit_score", "total_loans", "postings", "late_payment_count",
 
 
 def profile_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The customer rows to upsert: each customer's newest valid update, if it is newer than what is stored."""
-    profile = ", ".join([*names_of(PROFILE_FIELDS), "updated_at"])
+    """The customer rows to upsert: each customer's newest valid update, if it is newer than what is stored.
+
+    A stored row keeps the ``update_id`` it came from, so a tie in time ends the same way in any order of delivery.
+    """
+    profile = ", ".join([*names_of(PROFILE_FIELDS), "updated_at", "update_id"])
     winners = (
         updates.groupBy("customer_id")
         .agg(*named(winner=f"max_by(struct({profile}), struct(updated_at, update_id))"))
         .select("customer_id", "winner.*")
     )
-    known = stored.selectExpr("customer_id", "true AS is_known", "created_at", "updated_at AS stored_at")
+    known = stored.selectExpr(
+        "customer_id", "true AS is_known", "created_at", "updated_at AS stored_at", "update_id AS stored_id"
+    )
     return (
         winners.join(known, "customer_id", "left")
-        .where("stored_at IS NULL OR updated_at > stored_at")
+        .where("stored_at IS NULL OR updated_at > stored_at OR (updated_at = stored_at AND update_id > stored_id)")
         .selectExpr(
             "customer_id",
             *names_of(PROFILE_FIELDS),
             "IF(is_known, created_at, updated_at) AS created_at",
             "updated_at",
+            "update_id",
             "IF(is_known, 'updated', 'inserted') AS change",
         )
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lendframe.functions.bands import FIXED_RISK_BANDS, recommended_action, threshold_risk_bands
 from lendframe.functions.columns import named
+from lendframe.models.model import Deployment
 from lendframe.operators.explanations import top_reasons
 from lendframe.operators.forms import with_model_inputs
-from lendframe.sources.registry import Deployment
 
 API_REASONS = 5
 FORM_REASONS = 10

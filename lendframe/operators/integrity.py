@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendframe.functions.columns import named, names_where
 from lendframe.functions.finance import stored_monthly_income, stored_utilization

@@ -31,6 +31,7 @@ def installment_schedule(loans: DataFrame, postings: DataFrame) -> DataFrame:
         for word in range(longest // 64 + 1)
     )
     posted = postings.where("installment_number > 0").groupBy("loan_id").agg(*named(posted=f"array({words})"))
+    still_due = F.expr("greatest(emi_amount, 0) * (loan_term_months - installment_number)")
     return (
         loans.where(f"status IN {sql_list(PAID_OUT_STATUSES)} AND emi_amount IS NOT NULL")
         .where(f"loan_term_months BETWEEN {shortest} AND {longest}")
@@ -42,7 +43,7 @@ def installment_schedule(loans: DataFrame, postings: DataFrame) -> DataFrame:
             *named(
                 due_date="add_months(application_date, installment_number)",
                 amount_due="emi_amount",
-                remaining_due="CAST(greatest(emi_amount, 0) * (loan_term_months - installment_number) AS decimal(14,2))",
+                remaining_due=still_due.cast("decimal(14,2)"),
                 is_posted="getbit(posted[int(installment_number div 64)], installment_number % 64) <=> 1",
             ),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendframe.frames import materialize, small_frame
 from lendframe.functions import bands
-from lendframe.functions.bands import DEFAULT_THRESHOLD, FIXED_RISK_BANDS, limits_exceeded
+from lendframe.functions.bands import DEFAULT_THRESHOLD, FIXED_RISK_BANDS
 from lendframe.functions.columns import column, named
 from lendframe.functions.text import or_unknown
 from lendframe.operators import forms, metrics
@@ -17,13 +17,15 @@ GROUP_ATTRIBUTES = ("gender", "marital_status", "employment_type", "city_tier")
 SKEW_TOLERANCE = 1e-9
 
 
-def decision_rates_by_group(scores: DataFrame, loans: DataFrame, customers: DataFrame, versions: DataFrame) -> DataFrame:
+def decision_rates_by_group(
+    scores: DataFrame, loans: DataFrame, customers: DataFrame, versions: DataFrame
+) -> DataFrame:
     """How often each version, at its own threshold, declines each demographic group, rightly and wrongly."""
     cases = metrics.logged_cases(scores, with_customer(loans, customers, *GROUP_ATTRIBUTES))
     thresholds = versions.select("model_version", "decision_threshold")
     groups = [F.struct(*named(attribute=F.lit(name), group_value=or_unknown(name))) for name in GROUP_ATTRIBUTES]
     return (
-        lookup_join(cases, thresholds, "model_version", "left", row_id="loan_id")
+        lookup_join(cases, thresholds, "model_version", "left", row_id="loan_id", hot_keys_of=scores)
         .withColumn("is_declined", F.expr(f"probability >= coalesce(decision_threshold, {DEFAULT_THRESHOLD}D)"))
         .select("model_version", F.inline(F.array(*groups)), "is_default", "is_declined")
         .groupBy("model_version", "attribute", "group_value")
@@ -96,17 +98,17 @@ def training_serving_skew(loans: DataFrame, customers: DataFrame) -> DataFrame:
         "employment_stability_ratio": "employment_years / age",
         "income_per_dependent": "annual_income / greatest(dependents, 1)",
         "interest_to_principal_ratio": "double(emi_amount * loan_term_months - loan_amount) / loan_amount",
-        "age_group": limits_exceeded(f"IF(age < {bands.ADULT_AGE}, 1000, age)", bands.AGE_GROUPS.limits),
-        "term_bucket": limits_exceeded("loan_term_months", bands.TERM_BUCKETS.limits),
-        "rate_tier": limits_exceeded("interest_rate", bands.RATE_TIERS.limits),
+        "age_group": bands.AGE_GROUPS.rank(bands.age_group("age")),
+        "term_bucket": bands.TERM_BUCKETS.rank(bands.TERM_BUCKETS.label("loan_term_months")),
+        "rate_tier": bands.RATE_TIERS.rank(bands.RATE_TIERS.label("interest_rate")),
     }
     serving = forms.affordability_inputs() | forms.band_inputs()
-    profile = ("age", "dependents", "double(years_employed) AS employment_years", "double(annual_income) AS annual_income")
+    as_on_forms = ["employment_years", "annual_income", "interest_rate"]
     pairs = (
-        with_customer(loans, customers, *profile)
+        with_customer(loans, customers, "age", "dependents", "annual_income", "years_employed AS employment_years")
         .where("age > 0 AND loan_amount > 0 AND loan_term_months > 0 AND dependents >= 0")
-        .dropna(subset=["employment_years", "annual_income", "interest_rate", "emi_amount"])
-        .withColumn("interest_rate", F.expr("double(interest_rate)"))
+        .dropna(subset=[*as_on_forms, "emi_amount"])
+        .withColumns({name: F.expr(f"double({name})") for name in as_on_forms})
         .select(
             *named(**{f"trained_{name}": column(value).cast("double") for name, value in training.items()}),
             *named(**{f"served_{name}": serving[name].cast("double") for name in training}),

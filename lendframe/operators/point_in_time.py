@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendframe.functions.columns import named
@@ -23,7 +23,7 @@ def borrower_state_at_application(loans: DataFrame, pulls: DataFrame, postings:
     by_day = Window.partitionBy("customer_id").orderBy("day_number")
     to_date = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def total_until(name: str, days_back: int):
+    def total_until(name: str, days_back: int) -> Column:
         return F.coalesce(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, -days_back)), F.lit(0))
 
     # Twelve months before 29 February is the 28th, one day further back than for any other date.

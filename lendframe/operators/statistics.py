@@ -169,8 +169,9 @@ def _values_at_ranks(values: DataFrame, intervals: list[tuple]) -> dict[int, dic
             .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
             .withColumn("below", F.expr("start - size") + F.sum("size").over(in_order))
             .join(current.select("slot", "start", "ranks"), ["slot", "start"])
-            .selectExpr("slot", "low", "high", "below", "size", "filter(ranks, r -> r - below BETWEEN 0 AND size - 1) r")
-            .where("size(r) > 0")
+            .withColumn("ranks", F.expr("filter(ranks, rank -> rank >= below AND rank < below + size)"))
+            .where("cardinality(ranks) > 0")
+            .selectExpr("slot", "low", "high", "below", "size", "ranks")
             .collect()
         )
 

@@ -51,13 +51,10 @@ class _Chain:
         probability = artifacts.load_model(self.spark, f"{self.folder}/logistic").probability("unscaled")
         test = read_model_matrix(self.spark, self.folder)[0].where(IS_TEST)
         cases = publish(test.select("is_default", probability.alias("probability")), f"{self.folder}/test_scores")
-        best = thresholds.cheapest(thresholds.sweep(cases, []), [])
         report, tested = run_together(
-            self.spark,
-            thresholds.threshold_documents(best, [], thresholds.USUAL_COSTS).first,
-            metrics.evaluate(cases, []).first,
+            self.spark, lambda: thresholds.threshold_report(cases), lambda: metrics.evaluate(cases, []).first()
         )
-        document = {**report.asDict(recursive=True), "test_metrics": tested.asDict()}
+        document = report | {"test_metrics": tested.asDict()}
         storage.write_json(self.spark, f"{self.folder}/threshold_report.json", document)
 
     def registration(self) -> None:

@@ -122,7 +122,9 @@ def segment_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.segment_thresholds(cases, BY_VERSION, "loan_type")
 
 
-def calibrate_to_target_rate(spark: SparkSession, data_dir: str, *, target_rate: float = TARGET_DEFAULT_RATE) -> DataFrame:
+def calibrate_to_target_rate(
+    spark: SparkSession, data_dir: str, *, target_rate: float = TARGET_DEFAULT_RATE
+) -> DataFrame:
     """The shift in log-odds that brings each version's mean probability to the target default rate."""
     return calibration.calibrate(read_table(spark, data_dir, SCORES), target_rate)
 

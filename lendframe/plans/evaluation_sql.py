@@ -27,7 +27,8 @@ def _ranked(cases: str, by: str) -> str:
                nullif(count(*) FILTER (is_default) OVER (PARTITION BY {by}), 0) AS p,
                nullif(count(*) FILTER (NOT is_default) OVER (PARTITION BY {by}), 0) AS n
         FROM {cases}
-        WINDOW rising AS (PARTITION BY {by} ORDER BY probability), falling AS (PARTITION BY {by} ORDER BY probability DESC)
+        WINDOW rising AS (PARTITION BY {by} ORDER BY probability),
+               falling AS (PARTITION BY {by} ORDER BY probability DESC)
     )"""
 
 
@@ -35,7 +36,8 @@ _AUC = "(sum(mean_rank) FILTER (is_default) - max(p) * (max(p) + 1) / 2) / (max(
 _KS = "max((tp * n - fp * p) / (p * n))"
 
 ROC_CURVE = f"""
-SELECT DISTINCT model_version, probability AS cutoff, tp, fp, tp / p AS tpr, fp / n AS fpr, tp / (tp + fp) AS "precision"
+SELECT DISTINCT model_version, probability AS cutoff, tp, fp, tp / p AS tpr, fp / n AS fpr,
+       tp / (tp + fp) AS "precision"
 FROM {_ranked(_CASES, "model_version")}
 """
 
@@ -113,7 +115,8 @@ COST_RATIO_SENSITIVITY = f"""
 SELECT *, 100 * (base_cost - total_cost) / greatest(base_cost, 1) AS savings_pct FROM (
     SELECT model_version, fp_cost, if(fp_cost = 0, 'infinity'::DOUBLE, 100000 / fp_cost) AS asymmetry_ratio, threshold,
            fn, fp, 100000 * fn + fp_cost * fp AS total_cost,
-           max(if(threshold = 0.5, 100000 * fn + fp_cost * fp, 0)) OVER (PARTITION BY model_version, fp_cost) AS base_cost
+           max(if(threshold = 0.5, 100000 * fn + fp_cost * fp, 0)) OVER (PARTITION BY model_version, fp_cost)
+               AS base_cost
     FROM (
         SELECT model_version, threshold, fn, fp, unnest([0, 5000, 10000, 20000, 50000, 100000]::BIGINT[]) AS fp_cost
         FROM {_sweep("model_version")}
@@ -206,7 +209,8 @@ _DEFINITIONS = {
 TRAINING_SERVING_SKEW = union_all(
     [
         f"""SELECT '{feature}' AS feature, count(*) AS loans, count(*) FILTER (abs(a - b) > 1e-9) AS differing,
-                   avg(a) AS training_mean, avg(b) AS serving_mean, avg(abs(a - b)) AS mean_gap, max(abs(a - b)) AS max_gap
+                   avg(a) AS training_mean, avg(b) AS serving_mean, avg(abs(a - b)) AS mean_gap,
+                   max(abs(a - b)) AS max_gap
             FROM (
                 SELECT ({training})::DOUBLE AS a, ({serving})::DOUBLE AS b
                 FROM loan_applications JOIN customers USING (customer_id)

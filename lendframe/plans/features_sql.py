@@ -34,7 +34,8 @@ SELECT credit_id, customer_id, credit_score,
        overdue_30_count, overdue_60_count, overdue_90_count,
        overdue_30_count + 3 * overdue_60_count + 10 * overdue_90_count AS delinquency_severity_score,
        if(overdue_90_count > 0, 1, 0) AS has_serious_delinquency,
-       if(granted IS NULL, 0, if(current_balance > granted, 1, current_balance::DOUBLE / granted)) AS credit_utilization,
+       if(granted IS NULL, 0, if(current_balance > granted, 1, current_balance::DOUBLE / granted))
+           AS credit_utilization,
        CASE WHEN current_balance <= 0.3 * granted THEN 'Low' WHEN current_balance <= 0.6 * granted THEN 'Moderate'
             WHEN current_balance <= 0.8 * granted THEN 'High' ELSE 'Critical' END AS utilization_bucket,
        enquiries_last_6m, enquiries_last_12m,

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendframe.frames import cached, publish
 from lendframe.functions.columns import named
@@ -97,8 +96,8 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     late and repeated updates change nothing, so the job can be run again at any time.
     """
     output_dir = output_dir or scratch_dir(spark, "customers")
-    table = KeyedTable(spark, f"{output_dir}/customers", ("customer_id",), f"{CUSTOMERS.ddl}, change string")
-    initial = read_table(spark, data_dir, CUSTOMERS).withColumn("change", F.lit("unchanged"))
+    initial = read_table(spark, data_dir, CUSTOMERS).select("*", *named(update_id="bigint(NULL)", change="'unchanged'"))
+    table = KeyedTable(spark, f"{output_dir}/customers", ("customer_id",), initial.schema)
     updates, _ = run_together(
         spark, lambda: parse_customer_updates(spark, data_dir, output_dir), lambda: table.upsert(initial, number=0)
     )

@@ -10,11 +10,14 @@ _GAINED = {
     "loan_applications": "NULL",
     "repayment_history": "NULL",
 }
-_VALID = ", ".join(f"valid_{table} AS (SELECT DISTINCT * FROM {table} WHERE NOT {breaks_a_rule(table)})" for table in _GAINED)
+_VALID = ", ".join(
+    f"valid_{table} AS (SELECT DISTINCT * FROM {table} WHERE NOT {breaks_a_rule(table)})" for table in _GAINED
+)
 _ACCOUNTS = union_all(
     [
         f"""SELECT '{table}' AS table_name, delivered AS rows_read, delivered - different AS repeated_rows,
-                   different - valid AS invalid_rows, valid - loaded AS orphan_rows, loaded AS rows_loaded, derived_total
+                   different - valid AS invalid_rows, valid - loaded AS orphan_rows, loaded AS rows_loaded,
+                   derived_total
             FROM (SELECT count(*) AS delivered, count(DISTINCT t) AS different FROM {table} t)
             POSITIONAL JOIN (SELECT count(*) AS valid FROM valid_{table})
             POSITIONAL JOIN (

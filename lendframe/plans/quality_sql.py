@@ -32,7 +32,11 @@ BREACHES = {
         ("loan_term_months", "range", "NOT BETWEEN 3 AND 360"),
         ("interest_rate", "range", "NOT BETWEEN 1 AND 40"),
         ("loan_type", "list", "NOT IN ('Personal', 'Home', 'Auto', 'Education', 'Business', 'Credit Card', 'Gold')"),
-        ("status", "list", "NOT IN ('Pending', 'Approved', 'Rejected', 'Disbursed', 'Active', 'Closed', 'Written-Off')"),
+        (
+            "status",
+            "list",
+            "NOT IN ('Pending', 'Approved', 'Rejected', 'Disbursed', 'Active', 'Closed', 'Written-Off')",
+        ),
         ("risk_grade", "list", "NOT IN ('A', 'B', 'C', 'D', 'E', 'F')"),
         ("loan_purpose", "length", ".length() > 50"),
     ],
@@ -132,7 +136,8 @@ FROM (
            expected_dpd > 0 AS expected_late, amount_paid < 0.95 * amount_due AS expected_partial,
            if(days_past_due IS DISTINCT FROM expected_dpd, ['days_past_due'], [])
            || if(is_late IS DISTINCT FROM expected_late, ['is_late'], [])
-           || if(is_partial IS DISTINCT FROM coalesce(expected_partial, is_partial), ['is_partial'], []) AS wrong_columns
+           || if(is_partial IS DISTINCT FROM coalesce(expected_partial, is_partial), ['is_partial'], [])
+               AS wrong_columns
     FROM repayment_history WHERE payment_date IS NOT NULL
 ) WHERE len(wrong_columns) > 0
 """

@@ -24,14 +24,16 @@ _FIELDS = {
 
 def _form_error(name: str, kind: str, allowed: tuple) -> str:
     if kind == "VARCHAR":
-        return f"CASE WHEN coalesce({name}, '') = '' THEN 'required' WHEN {name} NOT IN {allowed} THEN 'invalid_choice' END"
+        return f"""CASE WHEN coalesce({name}, '') = '' THEN 'required'
+                        WHEN {name} NOT IN {allowed} THEN 'invalid_choice' END"""
     return f"""CASE WHEN {name} IS NULL THEN 'required' WHEN NOT isfinite({name}::DOUBLE) THEN 'not_a_number'
                     WHEN {name} < {allowed[0]} THEN 'too_low' WHEN {name} > {allowed[1]} THEN 'too_high' END"""
 
 
 _FIELD_CHECKS = union_all(
     [
-        f"SELECT DISTINCT form_id, '{name}' AS field_name, {_form_error(name, kind, allowed)} AS error FROM application_forms"
+        f"""SELECT DISTINCT form_id, '{name}' AS field_name, {_form_error(name, kind, allowed)} AS error
+            FROM application_forms"""
         for name, (kind, allowed, _) in _FIELDS.items()
     ]
 )
@@ -61,9 +63,12 @@ WITH bodies AS (
     SELECT DISTINCT request_id, if(json_type(TRY_CAST(payload AS JSON)) = 'OBJECT', payload, NULL) AS body
     FROM api_requests
 ), typed AS (SELECT *, {", ".join(_request_value(name, *field) for name, field in _FIELDS.items())} FROM bodies),
-checked AS (SELECT *, {" || ".join(f"if({name} IS NULL, ['{name}'], [])" for name in sorted(_FIELDS))} AS bad FROM typed)
+checked AS (
+    SELECT *, {" || ".join(f"if({name} IS NULL, ['{name}'], [])" for name in sorted(_FIELDS))} AS bad FROM typed
+)
 SELECT request_id, if(body IS NULL, 'malformed', if(len(bad) > 0, 'invalid', 'ok')) AS status,
-       if(body IS NULL, [], bad) AS bad_fields, {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in _FIELDS)}
+       if(body IS NULL, [], bad) AS bad_fields,
+       {", ".join(f"if(status = 'ok', {name}, NULL) AS {name}" for name in _FIELDS)}
 FROM checked
 """
 
@@ -210,7 +215,10 @@ _FORMS_UNDER_V12 = with_scores(VALID_FORMS, f"FROM {VERSIONS} WHERE model_versio
 _ACTION = """CASE risk_category WHEN 'Low Risk' THEN 'Auto-Approve' WHEN 'Medium Risk' THEN 'Manual Review'
                                 WHEN 'High Risk' THEN 'Decline / Escalate' END"""
 
-FORM_FEATURE_VECTOR = f"{_FORMS_UNDER_V11} SELECT form_id, list(x ORDER BY feature_index) AS features FROM inputs GROUP BY 1"
+FORM_FEATURE_VECTOR = f"""{_FORMS_UNDER_V11}
+SELECT form_id, list(x ORDER BY feature_index) AS features FROM inputs GROUP BY 1
+"""
+
 LINEAR_EXPLANATIONS = f"{_FORMS_UNDER_V11} {_REASONS} SELECT * FROM reasons WHERE reason_rank <= 10"
 TREE_EXPLANATIONS = f"{_FORMS_UNDER_V12} {_REASONS} SELECT * FROM reasons WHERE reason_rank <= 10"
 
@@ -227,7 +235,8 @@ SCORED_FORMS = f"""{with_scores(VALID_FORMS, _LATEST_LOGISTIC)} {_REASONS}
 SELECT form_id, model_version, round(100 * p, 2) AS probability, p AS probability_raw,
        if(p < 0.2, 'Low Risk', if(p < 0.5, 'Medium Risk', 'High Risk')) AS risk_category,
        {_ACTION} AS recommended_action, emi, coalesce(top, []) AS top_features
-FROM scores LEFT JOIN (SELECT form_id, list(feature ORDER BY reason_rank)[:10] AS top FROM reasons GROUP BY 1) USING (form_id)
+FROM scores
+LEFT JOIN (SELECT form_id, list(feature ORDER BY reason_rank)[:10] AS top FROM reasons GROUP BY 1) USING (form_id)
 """
 
 API_RESPONSES = f"""{with_scores(ACCEPTED_REQUESTS, LATEST_VERSION)} {_REASONS}

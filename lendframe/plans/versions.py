@@ -94,5 +94,6 @@ def rollback_and_rescore(
     source = ModelRegistry(spark, data_dir)
     registry = ModelRegistry(spark, f"{output_dir or scratch_dir(spark, 'registry')}/registry").start_from(source)
     version = version or source.metadata().model_version
-    retired, active = run_together(spark, lambda: registry.load(version), lambda: registry.load(registry.retire(version)))
+    successor = registry.retire(version)
+    retired, active = run_together(spark, lambda: registry.load(version), lambda: registry.load(successor))
     return decisions.compare_decisions(forms.valid_forms(read_table(spark, data_dir, FORMS)), retired, active)

@@ -5,7 +5,8 @@ from lendframe.plans.shared_sql import VERSIONS
 
 MODEL_VERSION_LIST = f"""
 SELECT model_version, version_number, row_number() OVER (ORDER BY version_number, model_version)::INT AS list_position,
-       coalesce(model_name, 'unknown') AS model_name, coalesce(auc_roc, 0) AS auc_roc, coalesce(f1_score, 0) AS f1_score,
+       coalesce(model_name, 'unknown') AS model_name, coalesce(auc_roc, 0) AS auc_roc,
+       coalesce(f1_score, 0) AS f1_score,
        coalesce(feature_count, 0) AS feature_count, coalesce(dataset_size.train, 0) AS train_rows,
        coalesce(dataset_size.test, 0) AS test_rows, threshold AS decision_threshold, trained_at::DATE AS training_date,
        row_number() OVER (ORDER BY version_number DESC, model_version DESC) = 1 AS is_latest
@@ -33,7 +34,8 @@ def _metric(name: str) -> str:
 
 MODEL_DASHBOARD = f"""
 SELECT run_id, model_name,
-       row_number() OVER (PARTITION BY run_id ORDER BY {_metric("auc_roc")} DESC NULLS LAST, model_name)::INT AS model_rank,
+       row_number() OVER (PARTITION BY run_id ORDER BY {_metric("auc_roc")} DESC NULLS LAST, model_name)::INT
+           AS model_rank,
        {", ".join(f"{_metric(name)} AS {name}" for name in ("auc_roc", "f1_score", "ks_statistic", "gini"))},
        model_name = coalesce(report ->> 'best_model', 'leafwise_boost') AS is_best,
        coalesce((report ->> 'best_auc_roc')::DOUBLE, 0) AS best_auc,
@@ -61,6 +63,7 @@ FROM (
 
 RESCORED_FORMS = f"""{with_scores(VALID_FORMS, f"FROM {VERSIONS} ORDER BY version_number DESC LIMIT 2")}
 SELECT form_id, a.model_version AS retired_version, b.model_version AS active_version, a.p AS old_probability,
-       b.p AS new_probability, a.category AS old_category, b.category AS new_category, a.category != b.category AS changed
+       b.p AS new_probability, a.category AS old_category, b.category AS new_category,
+       a.category != b.category AS changed
 FROM scores a JOIN scores b USING (form_id) WHERE a.version_number > b.version_number
 """

@@ -16,13 +16,13 @@ from lendframe.frames import collect_bounded, small_frame
 from lendframe.functions.bands import DEFAULT_THRESHOLD
 from lendframe.functions.columns import constant, named
 from lendframe.models.forest import Node
-from lendframe.models.model import Model, ModelInput
+from lendframe.models.model import Deployment, Model, ModelInput
 from lendframe.operators.ordering import row_numbers
 from lendframe.operators.preprocessing import Preprocessor
 from lendframe.session import run_together
 from lendframe.sources import artifacts, storage
 from lendframe.sources.keyed_table import KeyedTable
-from lendframe.sources.schemas import MODEL_FEATURES, MODEL_TREES, MODEL_VERSIONS, Field, ddl_of
+from lendframe.sources.schemas import MODEL_FEATURES, MODEL_TREES, MODEL_VERSIONS, Field, Table, ddl_of
 from lendframe.sources.tables import read_table, table_path
 
 # A model is sent to every task that scores with it, so its size is checked when it is loaded.
@@ -45,23 +45,12 @@ UNKNOWN_MODEL_NAME = "unknown"
 _VERSION_NUMBER = r"try_cast(regexp_extract(model_version, r'\Av([0-9]+)\z', 1) AS bigint)"
 
 
-@dataclass(frozen=True)
-class Deployment:
-    """A registered version, ready to score."""
-
-    version: str
-    name: str
-    threshold: float
-    location: str
-    model: Model
-
-
 def read_exported_model(
     spark: SparkSession, export_dir: str, version: str, intercept: float = 0.0, with_trees: bool = True
 ) -> Model:
     """One version's model from the tables ``model_features`` and, if it is there, ``model_trees``."""
 
-    def rows_of(table, columns: Sequence[str], limit: int) -> list[Row]:
+    def rows_of(table: Table, columns: Sequence[str], limit: int) -> list[Row]:
         rows = read_table(spark, export_dir, table).where(F.col("model_version") == version).selectExpr(*columns)
         return sorted(collect_bounded(rows, limit, f"rows of {version} in {table.name}"))
 
@@ -113,7 +102,7 @@ class ModelRegistry:
         candidates = self.versions().where(F.col("model_version") == version if version else "retired_at IS NULL")
         if model_name:
             candidates = candidates.where(F.col("model_name") == model_name)
-        entry = candidates.orderBy(F.desc("version_number"), F.desc("model_version")).first()
+        entry = _highest(candidates)
         if entry is None:
             wanted = f"version {version!r}" if version else f"active {model_name or 'model'} version"
             raise RegistryError(f"The registry at {self.path} has no {wanted}.")
@@ -175,8 +164,7 @@ class ModelRegistry:
         entry = self.metadata(version)
         if entry.retired_at is not None:
             return entry.replaced_by
-        others = self.versions().where("retired_at IS NULL").where(F.col("model_version") != version)
-        successor = others.orderBy(F.desc("version_number"), F.desc("model_version")).first()
+        successor = _highest(self.versions().where("retired_at IS NULL").where(F.col("model_version") != version))
         if successor is None:
             raise RegistryError(f"Cannot retire {version}: there is no other version to fall back to.")
         marks = {"retired_at": F.current_timestamp(), "replaced_by": F.lit(successor.model_version)}
@@ -191,7 +179,9 @@ class ModelRegistry:
 
 def _as_entries(rows: DataFrame) -> DataFrame:
     """The rows under the catalog's schema, with null for what they lack."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *[f"CAST({field.name if field.name in present else 'NULL'} AS {field.type}) AS {field.name}" for field in CATALOG_FIELDS]
-    )
+    values = {field: field.name if field.name in rows.columns else "NULL" for field in CATALOG_FIELDS}
+    return rows.selectExpr(*[f"CAST({value} AS {field.type}) AS {field.name}" for field, value in values.items()])
+
+
+def _highest(versions: DataFrame) -> Row | None:
+    return versions.orderBy(F.desc("version_number"), F.desc("model_version")).first()

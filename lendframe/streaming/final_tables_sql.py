@@ -48,8 +48,10 @@ DAILY_RISK_MIX = """
 SELECT model_version, scored_at::DATE AS score_date, count(*) AS scores, count(*) - count(p) AS unusable,
        count(*) FILTER (p < 0.2) AS low_risk, count(*) FILTER (p >= 0.2 AND p < 0.5) AS medium_risk,
        count(*) FILTER (p >= 0.5) AS high_risk, avg(p) AS mean_probability
-FROM (SELECT DISTINCT *, if(NOT isnan(probability) AND probability BETWEEN 0 AND 1, probability, NULL) AS p FROM model_scores)
-GROUP BY 1, 2
+FROM (
+    SELECT DISTINCT *, if(NOT isnan(probability) AND probability BETWEEN 0 AND 1, probability, NULL) AS p
+    FROM model_scores
+) GROUP BY 1, 2
 """
 
 REQUEST_ANSWERS = f"""{with_scores(ACCEPTED_REQUESTS, LATEST_VERSION)}

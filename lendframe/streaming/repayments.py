@@ -70,7 +70,8 @@ def stream_monthly_delinquency(
     def additions(batch: DataFrame) -> DataFrame:
         # Summing first leaves the join one row per loan and month, however many postings a loan has.
         monthly = batch.groupBy("loan_id", *named(due_month="trunc(due_date, 'month')")).agg(*figures)
-        return monthly.join(loan_types, "loan_id", "left").withColumn("loan_type", or_unknown("loan_type")).drop("loan_id")
+        typed = monthly.join(loan_types, "loan_id", "left")
+        return typed.withColumn("loan_type", or_unknown("loan_type")).drop("loan_id")
 
     postings = _new_postings(spark, data_dir, "due_date", "amount_due", "amount_paid", "days_past_due", "is_late")
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/monthly_delinquency"
@@ -93,13 +94,14 @@ def stream_late_streak_alerts(
     kept per installment, not per loan, so no loan can overload a task.
     """
     late = read_stream(spark, data_dir, POSTINGS).where("is_late").select("loan_id", "installment_number")
+    reach = streak_length - 1
     alerts = (
         runner.first_deliveries(late, "loan_id", "installment_number")
-        .selectExpr("loan_id", f"explode(sequence(installment_number, installment_number + {streak_length - 1}L)) AS last")
+        .selectExpr("loan_id", f"explode(sequence(installment_number, installment_number + {reach}L)) AS last")
         .groupBy("loan_id", "last")
         .count()
         .where(f"count = {streak_length}")
-        .selectExpr("loan_id", "int(last) AS installment_number", f"int(last - {streak_length - 1}) AS first_installment")
+        .selectExpr("loan_id", "int(last) AS installment_number", f"int(last - {reach}) AS first_installment")
     )
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/late_streak_alerts"
     runner.run_stream(

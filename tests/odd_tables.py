@@ -84,7 +84,10 @@ def _value(draw, field):
 
 
 def _rows(draw, table, count):
-    return [{table.key: key + 1} | {field.name: _value(draw, field) for field in table.fields[1:]} for key in range(count)]
+    return [
+        {table.key: key} | {field.name: _value(draw, field) for field in table.fields[1:]}
+        for key in range(1, count + 1)
+    ]
 
 
 def _with_copies(draw, rows):
@@ -95,7 +98,7 @@ def _application(draw):
     application = {}
     for field in schemas.APPLICATION_FIELDS:
         kind = {"int": int, "double": float, "string": str}[field.type]
-        application[field.name] = kind(draw.choice([*(field.choices or field.limits), FORM[field.name], FORM[field.name]]))
+        application[field.name] = kind(draw.choice([*(field.choices or field.limits), *[FORM[field.name]] * 2]))
     return application
 
 
@@ -120,7 +123,8 @@ def _payload(draw):
 
 def _profile_line(draw):
     fields = PROFILE_LINE.split(",")
-    odd = ["", '""', "34.0", "34.5", "-0", "2.25", "999.95", "1", "FALSE", " 1", "+1", "9" * 40, '"a,""b"""', "a\\", "x" * 51]
+    odd = ["", '""', "34.0", "34.5", "-0", "2.25", "999.95", "1", "FALSE", " 1", "+1", "9" * 40]
+    odd += ['"a,""b"""', "a\\", "x" * 51]
     for place in draw.sample(range(12), draw.choice([0, 1, 1, 2])):
         fields[place] = draw.choice([*odd, f'"{fields[place]}"'])
     line = ",".join(fields)
@@ -140,7 +144,8 @@ def _training_runs():
         *(report(logistic=scored)[:-1], report(logistic=scored) + "}", "[]", "null", None),
     ]
     thresholds = ['{"optimal_threshold": {"threshold": 0.2}}', '{"optimal_threshold": {"threshold": 0.3}', "{}", None]
-    saved = [["logistic", "leafwise_boost", "logistic", None, "Logistic"], ["early_stop_boost", "leafwise_boost"], [], None]
+    saved = [["logistic", "leafwise_boost", "logistic", None, "Logistic"], ["early_stop_boost", "leafwise_boost"]]
+    saved += [[], None]
     return [
         {"run_id": 100 - run, "report": reports[run % 12], "threshold_report": thresholds[run // 12 % 4]}
         | {"saved_models": saved[run % 7 % 4], "train_rows": None if run % 2 else 80}
@@ -157,7 +162,8 @@ def write_odd_tables(folder, models_dir, seed=1):
         if posting["loan_id"] <= len(loans) and draw.random() < 0.9:
             posting["customer_id"] = loans[posting["loan_id"] - 1]["customer_id"]
     updates = [
-        {"update_id": key, "customer_id": _key(draw, 70), "updated_at": draw.choice(TIMES), "csv_line": _profile_line(draw)}
+        {"update_id": key, "customer_id": _key(draw, 70), "updated_at": draw.choice(TIMES)}
+        | {"csv_line": _profile_line(draw)}
         for key in range(400)
     ]
     requests = [{"request_id": key, "received_at": draw.choice(TIMES), "payload": _payload(draw)} for key in range(200)]

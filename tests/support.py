@@ -1,5 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
+import io
+import json
 import math
 import uuid
 from pathlib import Path
@@ -52,6 +55,24 @@ def by_key(frame, key):
     return {row[key]: row for row in rows}
 
 
+def read_document(path):
+    """The content of a JSON file."""
+    return json.loads(Path(path).read_text())
+
+
+def only_file(folder):
+    """The text of the one file that Spark wrote to the folder."""
+    (path,) = Path(folder).glob("part-*")
+    return path.read_text()
+
+
+def physical_plan(frame):
+    """The frame's formatted plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as connection:
