@@ -102,7 +102,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
         spark, lambda: parse_customer_updates(spark, data_dir, output_dir), lambda: table.upsert(initial, number=0)
     )
     table.upsert(changes.profile_changes(table.read(), updates.where("status = 'ok'")))
-    return table.read().drop("created_at")
+    return table.read().drop("created_at", "update_id")
 
 
 def assign_repayment_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

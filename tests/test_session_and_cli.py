@@ -12,7 +12,7 @@ from lendframe.session import scratch_dir, session_settings
 
 def session_on(master, settings):
     """A stand-in for a session on a cluster; its addresses are made up for the test."""
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
