@@ -15,6 +15,9 @@ from lendframe.models.training_set import TrainingSet
 from lendframe.operators.splitting import SEED
 from lendframe.session import scratch_dir
 
+# A tree level does little work per row, so smaller tasks would cost more to schedule than to run.
+MIN_ROWS_PER_TASK = 20_000
+
 VALIDATION_SHARE = 0.1
 
 # The validation loss has to fall by this much to count as improving.
@@ -71,7 +74,8 @@ def grow(data: TrainingSet, setting: BoostSetting, held_out: int | None = None)
     """Boost on all rows outside the held-out fold."""
     good, bad = data.class_counts(held_out)
     good_weight, bad_weight = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
-    rows = _as_mllib_rows(data.rows if held_out is None else data.rows.where(f"fold != {held_out}"))
+    rows = data.rows.coalesce(max(2, data.size // MIN_ROWS_PER_TASK))
+    rows = _as_mllib_rows(rows if held_out is None else rows.where(f"fold != {held_out}"))
     rows = rows.withColumn("weight", F.when(F.col("is_default"), float(bad_weight)).otherwise(good_weight))
     booster = GBTClassifier(
         maxIter=setting.trees,

@@ -6,7 +6,7 @@ model or segment a case belongs to. A group may hold most of the table; none is
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendframe.functions.bands import DEFAULT_THRESHOLD, Bands
@@ -54,13 +54,36 @@ def score_points(cases: DataFrame, by: Sequence[str], score: str = "probability"
     return cases.groupBy(*by, score).agg(*named(**CLASS_COUNTS))
 
 
-def curve(points: DataFrame, by: Sequence[str], ranges: Column, score: str = "probability") -> DataFrame:
-    """Add ``tp`` and ``fp``, the cases at or above each point's score, and their totals."""
+def _curve(cases: DataFrame, by: Sequence[str], ranges: Column | None) -> DataFrame:
+    """Each distinct probability with ``tp`` and ``fp``, the cases at or above it, and their totals."""
+    ranges = key_ranges(cases, "probability") if ranges is None else ranges
     sums = {"tp": "positives", "fp": "negatives"}
-    return running_totals(points, sums, by=by, order=[F.desc(score)], ranges=-ranges)
+    return running_totals(score_points(cases, by), sums, by=by, order=[F.desc("probability")], ranges=-ranges)
+
 
+def auc(points: DataFrame, by: Sequence[str], score: str, ranges: Column) -> DataFrame:
+    """Just the exact ``auc_roc`` of ``score_points``, which unlike a whole curve takes a single pass.
 
-def summarize_curve(points: DataFrame, by: Sequence[str], **others: str) -> DataFrame:
+    A default beats the good loans below it in its own range of scores, and all good loans of the lower ranges.
+    """
+
+    def wins(rising: WindowSpec, among_equals: str) -> Column:
+        good_below = F.sum("negatives").over(rising) - F.col("negatives")
+        return F.expr("double(positives)") * good_below + F.expr(among_equals)
+
+    totals = named(positives="sum(positives)", negatives="sum(negatives)", wins="sum(wins)")
+    return (
+        points.withColumn("score_range", ranges)
+        .withColumn("wins", wins(Window.partitionBy(*by, "score_range").orderBy(score), "positives / 2 * negatives"))
+        .groupBy(*by, "score_range")
+        .agg(*totals)
+        .withColumn("wins", wins(Window.partitionBy(*by).orderBy("score_range"), "wins"))
+        .groupBy(*by)
+        .agg(*named(auc_roc="try_divide(sum(wins), double(sum(positives)) * sum(negatives))"))
+    )
+
+
+def _summarize_curve(points: DataFrame, by: Sequence[str], **others: str) -> DataFrame:
     """AUC, average precision, KS and Gini of each curve, and any other aggregates over its points."""
     return points.groupBy(*by).agg(*named(**_RANKING_METRICS, **others))
 
@@ -70,8 +93,7 @@ def roc_curve(cases: DataFrame, by: Sequence[str], ranges: Column | None = None)
 
     ``ranges`` are ``key_ranges`` of the probability. Pass them when a cheaper table than the cases can supply them.
     """
-    ranges = key_ranges(cases, "probability") if ranges is None else ranges
-    return curve(score_points(cases, by), by, ranges).selectExpr(
+    return _curve(cases, by, ranges).selectExpr(
         *by,
         "probability AS cutoff",
         "tp",
@@ -84,10 +106,9 @@ def roc_curve(cases: DataFrame, by: Sequence[str], ranges: Column | None = None)
 
 def evaluate(cases: DataFrame, by: Sequence[str], ranges: Column | None = None) -> DataFrame:
     """Exact ranking metrics, the mean score, and the confusion counts and their ratios at the usual threshold."""
-    ranges = key_ranges(cases, "probability") if ranges is None else ranges
     declined = f"probability >= {DEFAULT_THRESHOLD}D"
-    summary = summarize_curve(
-        curve(score_points(cases, by), by, ranges),
+    summary = _summarize_curve(
+        _curve(cases, by, ranges),
         by,
         mean_probability="sum(probability * (positives + negatives)) / sum(positives + negatives)",
         tp=f"sum(IF({declined}, positives, 0))",
@@ -112,7 +133,7 @@ def evaluate_approximately(cases: DataFrame, by: Sequence[str]) -> DataFrame:
             fp_total=F.sum("negatives").over(all_bins),
         ),
     )
-    return summarize_curve(points, by).select(*by, "cases", "defaults", "auc_roc", "gini", "ks_statistic")
+    return _summarize_curve(points, by).select(*by, "cases", "defaults", "auc_roc", "gini", "ks_statistic")
 
 
 def leaderboard(evaluated: DataFrame, model: str) -> DataFrame:

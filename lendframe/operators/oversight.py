@@ -76,12 +76,14 @@ def leakage_report(full_features: DataFrame) -> DataFrame:
     as_doubles = ", ".join(f"double({name})" for name, _ in withheld)
     values = full_features.selectExpr("is_default", f"posexplode(array({as_doubles})) AS (slot, value)").dropna()
     points = materialize(metrics.score_points(values, ["slot"], "value"), "leakage")
-    measured = metrics.summarize_curve(
-        metrics.curve(points, ["slot"], key_ranges(points, "slot", "value"), "value"),
-        ["slot"],
-        default_mean="try_divide(sum(value * positives), sum(positives))",
-        non_default_mean="try_divide(sum(value * negatives), sum(negatives))",
+    means = points.groupBy("slot").agg(
+        *named(
+            cases="sum(positives + negatives)",
+            default_mean="try_divide(sum(value * positives), sum(positives))",
+            non_default_mean="try_divide(sum(value * negatives), sum(negatives))",
+        )
     )
+    measured = means.join(metrics.auc(points, ["slot"], "value", key_ranges(points, "slot", "value")), "slot")
     features = small_frame(
         full_features.sparkSession,
         [(slot, *feature) for slot, feature in enumerate(withheld)],
