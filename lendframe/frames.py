@@ -59,7 +59,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame cached inside the block. Its lineage stays intact, so lost blocks are recomputed."""
-    frame.persist()
+    # Without this a cached shuffle keeps all its partitions, however small, and so does everything written from it.
+    with session_settings(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

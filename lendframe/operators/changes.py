@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.frames import materialize
 from lendframe.functions.columns import named
 from lendframe.operators.joins import lookup_join
 from lendframe.operators.repayments import distinct_postings
@@ -31,8 +32,9 @@ def profile_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .agg(*named(winner=f"max_by(struct({profile}), struct(updated_at, update_id))"))
         .select("customer_id", "winner.*")
     )
-    known = stored.selectExpr(
-        "customer_id", "true AS is_known", "created_at", "updated_at AS stored_at", "update_id AS stored_id"
+    # A left join would shuffle all customers. The semi-join can broadcast a small delivery instead.
+    known = stored.join(winners, "customer_id", "left_semi").selectExpr(
+        "customer_id", "change", "created_at", "updated_at AS stored_at", "update_id AS stored_id"
     )
     return (
         winners.join(known, "customer_id", "left")
@@ -40,10 +42,10 @@ def profile_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
         .selectExpr(
             "customer_id",
             *names_of(PROFILE_FIELDS),
-            "IF(is_known, created_at, updated_at) AS created_at",
+            "created_at",
             "updated_at",
             "update_id",
-            "IF(is_known, 'updated', 'inserted') AS change",
+            "IF(change != 'inserted', 'updated', 'inserted') AS change",
         )
     )
 
@@ -53,6 +55,8 @@ def _add_to_stored(stored: DataFrame | None, additions: DataFrame, key: str, **m
     added = additions.groupBy(key).agg(*named(**merge))
     if stored is None:
         return added
+    # Once written, its size is known: a small delivery is then broadcast, and the stored totals are not shuffled.
+    added = materialize(added, "additions")
     return added.unionByName(stored.join(added, key, "left_semi")).groupBy(key).agg(*named(**merge))
 
 
@@ -64,14 +68,15 @@ def borrower_totals(stored: DataFrame | None, new_loans: DataFrame, new_pulls: D
     return _add_to_stored(stored, additions, "customer_id", pull="max(pull)", total_loans="sum(total_loans)")
 
 
-def posting_totals(stored: DataFrame | None, new_postings: DataFrame) -> DataFrame:
-    """The posting counters of every loan with a new posting, whether or not the loan itself has arrived."""
-    additions = distinct_postings(new_postings, "loan_id", "is_late", "days_past_due").selectExpr(
+def posting_totals(stored: DataFrame | None, new_loans: DataFrame, new_postings: DataFrame) -> DataFrame:
+    """The posting counters of every loan that is new or has a new posting. Postings may arrive before their loan."""
+    opened = new_loans.selectExpr("loan_id", "0L AS postings", "0L AS late_payment_count", "NULL AS max_dpd")
+    posted = distinct_postings(new_postings, "loan_id", "is_late", "days_past_due").selectExpr(
         "loan_id", "1L AS postings", "bigint(is_late IS TRUE) AS late_payment_count", "days_past_due AS max_dpd"
     )
     return _add_to_stored(
         stored,
-        additions,
+        posted.unionByName(opened),
         "loan_id",
         postings="sum(postings)",
         late_payment_count="sum(late_payment_count)",
@@ -80,11 +85,10 @@ def posting_totals(stored: DataFrame | None, new_postings: DataFrame) -> DataFra
 
 
 def new_store_rows(new_loans: DataFrame, borrowers: DataFrame, posted: DataFrame) -> DataFrame:
-    """Store rows for loans seen for the first time, given the current totals."""
+    """Store rows for loans seen for the first time, given the totals that their arrival touched."""
     loans = lookup_join(new_loans.select("loan_id", "customer_id"), borrowers, "customer_id", row_id="loan_id")
     return (
-        loans.join(posted, "loan_id", "left")
-        .fillna(0, ["postings", "late_payment_count"])
+        loans.join(posted, "loan_id")
         .withColumn("credit_score", F.col("pull.credit_score"))
         .selectExpr("loan_id", "customer_id", *STORE_VALUES, "'inserted' AS change")
     )

@@ -18,6 +18,13 @@ from lendframe.operators import rules
 from lendframe.operators.preprocessing import ONE_HOT_COLUMNS
 from lendframe.sources.schemas import APPLICATION_FIELDS, FORM_EDUCATION_LEVELS, SECURED_LOAN_TYPES, Field, names_of
 
+# The limits between the bands that a form's values are coded in.
+AGE_LIMITS = (25, 35, 50)
+CREDIT_SCORE_LIMITS = (580, 670, 740, 800)
+UTILIZATION_LIMITS = (30, 50, 75)
+TERM_LIMITS = (12, 36)
+RATE_LIMITS = (10, 15, 20)
+
 # What is assumed about an applicant where the form does not ask.
 ASSUMED_INPUTS = {
     "city_tier": 2,
@@ -102,12 +109,12 @@ def band_inputs() -> dict[str, Column]:
     """The application's bands, numbered from 0, and its flags."""
     education = " ".join(f"WHEN '{level}' THEN {code}" for code, level in enumerate(FORM_EDUCATION_LEVELS))
     return {
-        "age_group": limits_reached("age", (25, 35, 50)),
+        "age_group": limits_reached("age", AGE_LIMITS),
         "education": F.expr(f"CASE education {education} ELSE {FORM_EDUCATION_LEVELS.index(ASSUMED_EDUCATION)} END"),
-        "credit_score_tier": limits_reached("credit_score", (580, 670, 740, 800)),
-        "utilization_bucket": limits_reached("credit_utilization", (30, 50, 75)),
-        "term_bucket": limits_exceeded("loan_term_months", (12, 36)),
-        "rate_tier": limits_reached("interest_rate", (10, 15, 20)),
+        "credit_score_tier": limits_reached("credit_score", CREDIT_SCORE_LIMITS),
+        "utilization_bucket": limits_reached("credit_utilization", UTILIZATION_LIMITS),
+        "term_bucket": limits_exceeded("loan_term_months", TERM_LIMITS),
+        "rate_tier": limits_reached("interest_rate", RATE_LIMITS),
         "is_thin_file": F.expr("int(credit_score < 600 AND existing_loans <= 1)"),
         "is_secured": F.expr(f"int(loan_type IN {sql_list(SECURED_LOAN_TYPES)})"),
     }

@@ -45,6 +45,7 @@ def missing_values(frame: DataFrame, table_name: str) -> DataFrame:
 def feature_table_summary(features: DataFrame) -> DataFrame:
     """One row on a feature table: its size, default rate, share of null cells and emptiest columns."""
     names = features.columns
+    # Null counts are negated so that one ascending sort puts the emptiest column first and breaks ties by name.
     nulls = ", ".join(f"struct(count({name}) - count(*) AS negated, '{name}' AS name)" for name in names)
     counts = features.agg(
         *named(row_count="count(*)", default_rate="avg(int(is_default))", nulls=f"sort_array(array({nulls}))")

@@ -16,6 +16,12 @@ from lendframe.sources.schemas import RISK_GRADES, SECURED_LOAN_TYPES
 
 TARGET_DEFAULT_RATE = 0.17
 
+# What each scorecard adds for the borrower's kind of employment and for the loan type.
+LOGISTIC_EMPLOYMENT_POINTS = {"Unemployed": 2, "Freelance": 0.8}
+LOGISTIC_LOAN_TYPE_POINTS = {"Personal": 0.5, "Credit Card": 0.4, "Business": 0.3, "Home": -0.3}
+LINEAR_EMPLOYMENT_POINTS = {"Unemployed": 0.15, "Freelance": 0.08}
+LINEAR_LOAN_TYPE_POINTS = {"Personal": 0.08, "Credit Card": 0.07, "Business": 0.06, "Home": 0.02}
+
 # The probabilities at which each scorecard moves on to the next grade.
 LOGISTIC_GRADES = Bands(RISK_GRADES, (0.08, 0.15, 0.25, 0.40, 0.55))
 LINEAR_GRADES = Bands(RISK_GRADES, (0.10, 0.20, 0.35, 0.50, 0.65))
@@ -44,12 +50,13 @@ def logistic_scorecard(
     loans: DataFrame, customers: DataFrame, pulls: DataFrame, target_rate: float = TARGET_DEFAULT_RATE
 ) -> DataFrame:
     """Each loan's scorecard probability, that probability shifted once towards the target rate, and its grade."""
+    # Each measure enters as its weight times its distance from a typical value, in typical spreads.
     measures = F.expr("""
         -1 - (credit_score - 600D) / 150 + 0.8 * (dti_ratio - 0.3D) / 0.15
            - 0.5 * (ln(annual_income) - 13) / 1.5 - 0.15 * (age - 35D) / 12
     """)
-    employment = _points("employment_type", {"Unemployed": 2, "Freelance": 0.8}, "IF(years_employed < 1, 0.5, 0)")
-    product = _points("loan_type", {"Personal": 0.5, "Credit Card": 0.4, "Business": 0.3, "Home": -0.3}, 0)
+    employment = _points("employment_type", LOGISTIC_EMPLOYMENT_POINTS, otherwise="IF(years_employed < 1, 0.5, 0)")
+    product = _points("loan_type", LOGISTIC_LOAN_TYPE_POINTS, otherwise=0)
     arrears = clip("0.12D * overdue_30_count + 0.25D * overdue_90_count", 0, 1.5)
     scored = materialize(
         _scorable_loans(loans, customers, pulls)
@@ -68,10 +75,8 @@ def logistic_scorecard(
 def linear_scorecard(loans: DataFrame, customers: DataFrame, pulls: DataFrame) -> DataFrame:
     """Each loan's additive scorecard probability and grade, and whether the underwriter gave the same grade."""
     measures = F.expr("0.35 * (900D - credit_score) / 600") + 0.20 * clip("double(dti_ratio)", 0, 1)
-    employment = _points(
-        "employment_type", {"Unemployed": 0.15, "Freelance": 0.08}, "IF(years_employed < 1, 0.06, 0.02)"
-    )
-    product = _points("loan_type", {"Personal": 0.08, "Credit Card": 0.07, "Business": 0.06, "Home": 0.02}, 0.04)
+    employment = _points("employment_type", LINEAR_EMPLOYMENT_POINTS, otherwise="IF(years_employed < 1, 0.06, 0.02)")
+    product = _points("loan_type", LINEAR_LOAN_TYPE_POINTS, otherwise=0.04)
     return (
         _scorable_loans(loans, customers, pulls)
         .withColumn("probability", F.round(clip(measures + employment + product, 0.02, 0.85), 6))

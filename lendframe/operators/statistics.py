@@ -7,6 +7,7 @@ found by narrowing histograms instead: a few scans for all columns together, and
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +81,17 @@ class CategorySummary:
 Summaries = dict[str, NumberSummary | CategorySummary]
 
 
+class _Interval(NamedTuple):
+    """A column's ``size`` values from ``low`` to ``high``, with ``below`` values under them and wanted ``ranks``."""
+
+    slot: int
+    low: float
+    high: float
+    below: int
+    size: int
+    ranks: list[int]
+
+
 def as_number(name: str) -> str:
     """SQL for the column as a double, with NaN counted as missing."""
     return f"nanvl(double({name}), NULL)"
@@ -101,8 +113,12 @@ def describe(
     return of_numbers | of_categories
 
 
+def _stacked(frame: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per cell: the ``value`` of each SQL expression, and the ``slot`` that the expression has in the list."""
+    return frame.selectExpr(f"posexplode(array({', '.join(values)})) AS (slot, value)")
+
+
 def _describe_numbers(frame: DataFrame, names: Sequence[str], with_quartiles: Collection[str]) -> Summaries:
-    values = frame.selectExpr(f"posexplode(array({', '.join(map(as_number, names))})) AS (slot, value)")
     overview = named(
         size="count(value)",
         nulls="count(*) - count(value)",
@@ -111,7 +127,7 @@ def _describe_numbers(frame: DataFrame, names: Sequence[str], with_quartiles: Co
         low="min(value)",
         high="max(value)",
     )
-    one_row_per_column = values.groupBy("slot").agg(*overview).collect()
+    one_row_per_column = _stacked(frame, [as_number(name) for name in names]).groupBy("slot").agg(*overview).collect()
 
     intervals = []
     for row in one_row_per_column:
@@ -120,8 +136,9 @@ def _describe_numbers(frame: DataFrame, names: Sequence[str], with_quartiles: Co
         if not math.isfinite(row.high - row.low):
             raise TrainingDataError(f"{names[row.slot]} holds infinite values.")
         shares = (0.25, 0.5, 0.75) if names[row.slot] in with_quartiles else (0.5,)
-        intervals.append((row.slot, row.low, row.high, 0, row.size, _ranks_needed(row.size, row.nulls, shares)))
-    ranked = _values_at_ranks(values, intervals)
+        ranks = _ranks_needed(row.size, row.nulls, shares)
+        intervals.append(_Interval(row.slot, row.low, row.high, below=0, size=row.size, ranks=ranks))
+    ranked = _values_at_ranks(frame, names, intervals)
 
     summaries = dict.fromkeys(names, NumberSummary(0, 0, 0.0, 0.0, {}))
     for row in one_row_per_column:
@@ -143,44 +160,47 @@ def _ranks_needed(count: int, nulls: int, shares: Sequence[float]) -> list[int]:
     return sorted(rank for rank in ranks if 0 <= rank < count)
 
 
-def _values_at_ranks(values: DataFrame, intervals: list[tuple]) -> dict[int, dict[int, float]]:
-    """The value at each wanted rank (from 0) of each slot.
-
-    An interval is a slot's ``size`` values from ``low`` to ``high``, with ``below`` values under them, and holds
-    wanted ``ranks``. Each scan replaces it by those of its buckets that hold such a rank. There are never more
-    intervals than wanted ranks, which bounds what is broadcast and collected.
-    """
-    ddl = "slot int, low double, high double, below bigint, size bigint, ranks array<bigint>"
-    bucket = f"IF(size <= {LISTABLE_VALUES}, value, floor((value - low) / (high - low) * {HISTOGRAM_BUCKETS}))"
-    in_order = Window.partitionBy("slot", "start").orderBy("low")
+def _values_at_ranks(frame: DataFrame, names: Sequence[str], intervals: list[_Interval]) -> dict[int, dict[int, float]]:
+    """The value at each wanted rank of each slot. An interval is decided when all its values are equal."""
     found: dict[int, dict[int, float]] = {}
     while True:
-        for slot, low, high, _, _, ranks in intervals:
-            if low == high:
-                found.setdefault(slot, {}).update(dict.fromkeys(ranks, low))
-        undecided = [interval for interval in intervals if interval[1] != interval[2]]
+        for decided in (interval for interval in intervals if interval.low == interval.high):
+            found.setdefault(decided.slot, {}).update(dict.fromkeys(decided.ranks, decided.low))
+        undecided = [interval for interval in intervals if interval.low != interval.high]
         if not undecided:
             return found
-        current = F.broadcast(small_frame(values.sparkSession, undecided, ddl).withColumnRenamed("below", "start"))
-        intervals = (
-            values.join(current, "slot")
-            .where("value BETWEEN low AND high")
-            .groupBy("slot", "start", *named(bucket=bucket))
-            .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
-            .withColumn("below", F.expr("start - size") + F.sum("size").over(in_order))
-            .join(current.select("slot", "start", "ranks"), ["slot", "start"])
-            .withColumn("ranks", F.expr("filter(ranks, rank -> rank >= below AND rank < below + size)"))
-            .where("cardinality(ranks) > 0")
-            .selectExpr("slot", "low", "high", "below", "size", "ranks")
-            .collect()
-        )
+        intervals = _narrow(frame, names, undecided)
+
+
+def _narrow(frame: DataFrame, names: Sequence[str], intervals: list[_Interval]) -> list[_Interval]:
+    """One scan: cut each interval into buckets, and keep those that hold a wanted rank.
+
+    There are never more intervals than wanted ranks, which bounds what is broadcast and collected.
+    """
+    slots = {interval.slot for interval in intervals}
+    values = _stacked(frame, [as_number(name) if slot in slots else "NULL" for slot, name in enumerate(names)])
+    ddl = "slot int, low double, high double, start bigint, size bigint, ranks array<bigint>"
+    current = F.broadcast(small_frame(frame.sparkSession, intervals, ddl))
+    bucket = f"IF(size <= {LISTABLE_VALUES}, value, floor((value - low) / (high - low) * {HISTOGRAM_BUCKETS}))"
+    in_order = Window.partitionBy("slot", "start").orderBy("low")
+    narrowed = (
+        values.join(current, "slot")
+        .where("value BETWEEN low AND high")
+        .groupBy("slot", "start", *named(bucket=bucket))
+        .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+        .withColumn("below", F.expr("start - size") + F.sum("size").over(in_order))
+        .join(current.select("slot", "start", "ranks"), ["slot", "start"])
+        .withColumn("ranks", F.expr("filter(ranks, rank -> rank >= below AND rank < below + size)"))
+        .where("cardinality(ranks) > 0")
+    )
+    return [_Interval(*row) for row in narrowed.selectExpr(*_Interval._fields).collect()]
 
 
 def _describe_categories(frame: DataFrame, names: Sequence[str]) -> Summaries:
-    values = frame.selectExpr(f"posexplode(array({', '.join(f'string({name})' for name in names)})) AS (slot, value)")
     nulls_then_commonest = Window.partitionBy("slot").orderBy(F.isnotnull("value"), F.desc("rows"), "value")
     commonest = (
-        values.groupBy("slot", "value")
+        _stacked(frame, [f"string({name})" for name in names])
+        .groupBy("slot", "value")
         .agg(*named(rows="count(*)"))
         .withColumn("place", F.row_number().over(nulls_then_commonest))
         .where(f"place <= {MAX_CATEGORIES + 2}")

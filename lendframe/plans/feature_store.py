@@ -69,13 +69,12 @@ class FeatureStore:
         run_together(
             self.spark,
             lambda: borrowers.upsert(changes.borrower_totals(so_far(borrowers), loans, pulls), number),
-            lambda: posted.upsert(changes.posting_totals(so_far(posted), postings), number),
+            lambda: posted.upsert(changes.posting_totals(so_far(posted), loans, postings), number),
         )
-        touched_borrowers = borrowers.written_by(number)
-        rows = changes.new_store_rows(loans, touched_borrowers, posted.read())
+        touched = borrowers.written_by(number), posted.written_by(number)
+        rows = changes.new_store_rows(loans, *touched)
         if number:
-            updated = changes.changed_store_rows(self._loans.read(), touched_borrowers, posted.written_by(number))
-            rows = rows.unionByName(updated)
+            rows = rows.unionByName(changes.changed_store_rows(self._loans.read(), *touched))
         self._loans.upsert(rows.withColumn("refresh", F.lit(number)), number, applied_before=end)
 
 
@@ -89,7 +88,8 @@ def refresh_feature_store(
     """
     store = FeatureStore(spark, f"{output_dir or scratch_dir(spark, 'store')}/feature_store")
     sources = read_tables(spark, data_dir, LOANS, PULLS, POSTINGS)
-    arrivals = reduce(DataFrame.union, [source.select("created_at") for source in sources])
+    is_pending = f"created_at >= TIMESTAMP_NTZ '{store.applied_before() or cutoff}'"
+    arrivals = reduce(DataFrame.union, [source.select("created_at").where(is_pending) for source in sources])
     newest, _ = run_together(
         spark, lambda: arrivals.agg(F.max("created_at")).first()[0], lambda: store.refresh(*sources, before=cutoff)
     )

@@ -92,7 +92,7 @@ def parse_customer_updates(spark: SparkSession, data_dir: str, output_dir: str |
 def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the branches' valid updates into the stored table ``customers/``; the newest change wins.
 
-    A new table starts as the data folder's customers. ``change`` tells how each row last changed since then. Old,
+    A new table starts as the data folder's customers. ``change`` tells how each row differs from that start. Old,
     late and repeated updates change nothing, so the job can be run again at any time.
     """
     output_dir = output_dir or scratch_dir(spark, "customers")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from lendframe.frames import cached
 from lendframe.functions.columns import named
 from lendframe.functions.text import or_unknown
 from lendframe.operators.repayments import MISSED_PAYMENT
@@ -66,17 +67,25 @@ def stream_monthly_delinquency(
         amount_due="sum(amount_due)",
         amount_paid="sum(amount_paid)",
     )
+    folder = f"{output_dir or scratch_dir(spark, 'stream')}/monthly_delinquency"
+    table = KeyedTable(spark, f"{folder}/table", ("due_month", "loan_type"), _DELINQUENCY_DDL)
 
-    def additions(batch: DataFrame) -> DataFrame:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         # Summing first leaves the join one row per loan and month, however many postings a loan has.
-        monthly = batch.groupBy("loan_id", *named(due_month="trunc(due_date, 'month')")).agg(*figures)
-        typed = monthly.join(loan_types, "loan_id", "left")
-        return typed.withColumn("loan_type", or_unknown("loan_type")).drop("loan_id")
+        with cached(batch.groupBy("loan_id", *named(due_month="trunc(due_date, 'month')")).agg(*figures)) as monthly:
+            # Once counted, its size is known: a small batch is then broadcast, and the loans are not shuffled.
+            monthly.count()
+            typed = monthly.join(loan_types.join(monthly, "loan_id", "left_semi"), "loan_id", "left")
+            runner.add_batch_to_totals(table, typed.withColumn("loan_type", or_unknown("loan_type")), batch_id)
 
-    postings = _new_postings(spark, data_dir, "due_date", "amount_due", "amount_paid", "days_past_due", "is_late")
-    folder = f"{output_dir or scratch_dir(spark, 'stream')}/monthly_delinquency"
-    table = KeyedTable(spark, f"{folder}/table", ("due_month", "loan_type"), _DELINQUENCY_DDL)
-    return runner.maintain_totals(postings, additions, table, f"{folder}/checkpoint", trigger_seconds)
+    runner.run_stream(
+        _new_postings(spark, data_dir, "due_date", "amount_due", "amount_paid", "days_past_due", "is_late"),
+        add_batch,
+        output_mode="append",
+        checkpoint=f"{folder}/checkpoint",
+        trigger_seconds=trigger_seconds,
+    )
+    return table.read()
 
 
 def stream_late_streak_alerts(
@@ -125,7 +134,8 @@ def stream_closed_month_lateness(
     """Publish each loan's late count and worst days past due once per due month, to ``closed_month_lateness/``.
 
     A month stays open for ``allowed_delay_months`` after its end, and is published, for good, when the first
-    installment due after that is seen. Only open months are held as state.
+    installment due after that is seen. Only open months are held as state. Due dates are the stream's clock, so
+    the source must not post installments months ahead of time.
 
     A posting dated after its month's deadline is left out of the figures and counted in ``too_late_postings``.
     Postings that are only delivered after their month was published are counted per batch in ``after_closing/``.

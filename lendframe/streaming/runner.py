@@ -1,6 +1,7 @@
 """What all streaming jobs share: dropping redeliveries, sinks that tolerate replays, and running the query."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,15 @@ def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
         rows.write.format("noop").mode("overwrite").save()
 
 
+def add_batch_to_totals(table: KeyedTable, additions: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's rows to their keys' sums in a small table, exactly once."""
+    stored = table.read(before=batch_id)
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in stored.dtypes if name not in table.key]
+    terms = additions.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    totals = terms.groupBy(*table.key).agg(*sums, F.bool_or("is_new").alias("is_changed"))
+    upsert_batch(table, totals.where("is_changed").drop("is_changed"), batch_id)
+
+
 def append_batch(path: str, rows: DataFrame, batch_id: int, *partition_by: str) -> DataFrame:
     """Add a micro-batch to an append-only table and return it as written. A replay replaces the earlier attempt."""
     return publish(rows, f"{path}/batch={batch_id}", *partition_by)
@@ -95,29 +105,9 @@ def maintain_table(changes: DataFrame, folder: str, key: str, trigger_seconds: i
     table = KeyedTable(changes.sparkSession, f"{folder}/table", (key,), changes.schema)
     run_stream(
         changes,
-        lambda rows, batch_id: upsert_batch(table, rows, batch_id),
+        partial(upsert_batch, table),
         output_mode="update",
         checkpoint=f"{folder}/checkpoint",
         trigger_seconds=trigger_seconds,
     )
     return table.read()
-
-
-def maintain_totals(
-    stream: DataFrame,
-    additions: Callable[[DataFrame], DataFrame],
-    table: KeyedTable,
-    checkpoint: str,
-    trigger_seconds: int | None,
-) -> DataFrame:
-    """Keep a small table of sums current. ``additions`` turns a micro-batch into rows to add to their keys' sums."""
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(before=batch_id)
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in stored.dtypes if name not in table.key]
-        terms = additions(batch).withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-        totals = terms.groupBy(*table.key).agg(*sums, F.bool_or("is_new").alias("is_changed"))
-        upsert_batch(table, totals.where("is_changed").drop("is_changed"), batch_id)
-
-    run_stream(stream, add_batch, output_mode="append", checkpoint=checkpoint, trigger_seconds=trigger_seconds)
-    return table.read()

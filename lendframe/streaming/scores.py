@@ -1,5 +1,7 @@
 """Streaming jobs that score requests and watch the logged scores."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,18 +79,21 @@ def stream_daily_risk_mix(
         for label in FIXED_RISK_BANDS.labels
     }
     terms = named(
+        model_version="model_version",
         score_date="date(scored_at)",
         scores="1L",
         unusable=usable.isNull().cast("bigint"),
         **in_category,
         probability_sum=usable,
     )
-    scores = runner.first_deliveries(read_stream(spark, data_dir, SCORES).drop("loan_id"), "score_id")
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/daily_risk_mix"
     table = KeyedTable(spark, f"{folder}/table", ("model_version", "score_date"), _RISK_MIX_DDL)
-    totals = runner.maintain_totals(
-        scores, lambda batch: batch.select("model_version", *terms), table, f"{folder}/checkpoint", trigger_seconds
-    )
-    return totals.withColumn("mean_probability", F.expr("try_divide(probability_sum, scores - unusable)")).drop(
-        "probability_sum"
+    runner.run_stream(
+        runner.first_deliveries(read_stream(spark, data_dir, SCORES).drop("loan_id"), "score_id").select(*terms),
+        partial(runner.add_batch_to_totals, table),
+        output_mode="append",
+        checkpoint=f"{folder}/checkpoint",
+        trigger_seconds=trigger_seconds,
     )
+    mean_probability = F.expr("try_divide(probability_sum, scores - unusable)")
+    return table.read().withColumn("mean_probability", mean_probability).drop("probability_sum")
