@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendframe.functions.columns import Expression, column
+from lendframe.functions.columns import Expression, column, constant
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,13 @@ RATE_TIERS = Bands(
     null_label="Deep_Subprime",
 )
 
-# Risk categories from low to high, with the action that each one calls for.
-RISK_ACTIONS = {"Low Risk": "Auto-Approve", "Medium Risk": "Manual Review", "High Risk": "Decline / Escalate"}
-FIXED_RISK_BANDS = Bands(tuple(RISK_ACTIONS), (0.20, 0.50))
+# Risk categories from low to high: the action that each calls for, its colour on screen and a line for the reader.
+RISK_CATEGORIES = {
+    "Low Risk": ("Auto-Approve", "#10b981", "Default is unlikely; the loan can be approved as it is."),
+    "Medium Risk": ("Manual Review", "#f59e0b", "Default is possible; an underwriter should look at the reasons."),
+    "High Risk": ("Decline / Escalate", "#ef4444", "Default is too likely to approve without further checks."),
+}
+FIXED_RISK_BANDS = Bands(tuple(RISK_CATEGORIES), (0.20, 0.50))
 LOW_RISK_SHARE_OF_THRESHOLD = 0.4
 DEFAULT_THRESHOLD = 0.5
 
@@ -70,13 +74,16 @@ def age_group(age: Expression) -> Column:
 
 def threshold_risk_bands(threshold: float) -> Bands:
     """Risk categories that follow a model's own decision threshold."""
-    return Bands(tuple(RISK_ACTIONS), (LOW_RISK_SHARE_OF_THRESHOLD * threshold, threshold))
+    return Bands(tuple(RISK_CATEGORIES), (LOW_RISK_SHARE_OF_THRESHOLD * threshold, threshold))
 
 
-def recommended_action(risk_category: Expression) -> Column:
-    """What to do with an application of this risk category."""
-    actions = F.create_map(*[F.lit(text) for pair in RISK_ACTIONS.items() for text in pair])
-    return actions[column(risk_category)]
+def risk_guidance(risk_category: Expression) -> dict[str, Column]:
+    """The ``recommended_action``, ``risk_color`` and ``description`` of a risk category."""
+    category = column(risk_category)
+    return {
+        name: constant({key: texts[place] for key, texts in RISK_CATEGORIES.items()}, "map<string, string>")[category]
+        for place, name in enumerate(("recommended_action", "risk_color", "description"))
+    }
 
 
 def limits_reached(name: str, limits: Sequence[float]) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.bands import FIXED_RISK_BANDS, recommended_action, threshold_risk_bands
+from lendframe.functions.bands import FIXED_RISK_BANDS, risk_guidance, threshold_risk_bands
 from lendframe.functions.columns import named
 from lendframe.models.model import Deployment
 from lendframe.operators.explanations import top_reasons
@@ -44,7 +44,7 @@ def api_responses(requests: DataFrame, deployment: Deployment) -> DataFrame:
             probability_raw="round(probability, 6)",
             threshold="threshold",
             risk_category="risk_category",
-            recommended_action=recommended_action("risk_category"),
+            **risk_guidance("risk_category"),
             emi="emi_amount",
             top_features="""
                 transform(reasons, r -> struct(r.display_name AS feature, r.impact_pct AS impact, r.direction))
@@ -64,7 +64,7 @@ def form_responses(forms: DataFrame, deployment: Deployment) -> DataFrame:
             probability="round(100 * probability, 2)",
             probability_raw="probability",
             risk_category=category,
-            recommended_action=recommended_action(category),
+            **risk_guidance(category),
             emi="emi_amount",
             top_features=reasons["feature"],
         ),

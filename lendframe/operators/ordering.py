@@ -19,7 +19,7 @@ _SAMPLES_PER_RANGE = 20
 _SAMPLE_SEED = 7
 
 
-def _range_bits(frame: DataFrame) -> int:
+def range_bits(frame: DataFrame) -> int:
     """Enough bits for about four ranges per shuffle task."""
     return min((4 * shuffle_partitions(frame.sparkSession) - 1).bit_length(), MAX_RANGE_BITS)
 
@@ -30,7 +30,7 @@ def key_ranges(frame: DataFrame, *columns: str) -> Column:
     The cut points come from a small sample. The expression applies to any frame with these columns, so it can be
     learnt from a plain table scan and used on something costly that is derived from that table.
     """
-    keys, bits = frame.select(*columns), _range_bits(frame)
+    keys, bits = frame.select(*columns), range_bits(frame)
     key = F.struct(*columns)
     share = min(1.0, _SAMPLES_PER_RANGE * 2**bits / max(keys.count(), 1))
     ordered = F.sort_array(F.collect_list(key))
@@ -47,7 +47,7 @@ def key_ranges(frame: DataFrame, *columns: str) -> Column:
 
 def hash_ranges(frame: DataFrame, hash_column: str) -> Column:
     """Range numbers for an order by a 64-bit hash, which is spread evenly without any sampling."""
-    return F.shiftright(hash_column, 64 - _range_bits(frame))
+    return F.shiftright(hash_column, 64 - range_bits(frame))
 
 
 def running_totals(

@@ -1,9 +1,11 @@
 """Exactly stratified train/test splits and folds that depend on nothing but the loans' ids and labels."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendframe.operators.ordering import hash_ranges, row_numbers
+from lendframe.operators.ordering import hash_ranges, range_bits, row_numbers
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -11,8 +13,6 @@ FOLDS = 5
 
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
-_DRAW_PREFIX_DIGITS = 4
-
 
 def with_split(loans: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for the share of each class with the lowest hash, else 'train'; null without a label.
@@ -22,7 +22,7 @@ def with_split(loans: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
     """
     draw = f"md5(concat('{seed}|', loan_id))"
     draws = loans.where("is_default IS NOT NULL").selectExpr(
-        "is_default", "loan_id", f"{draw} AS draw", f"left({draw}, {_DRAW_PREFIX_DIGITS}) AS prefix"
+        "is_default", "loan_id", f"{draw} AS draw", f"left({draw}, {math.ceil(range_bits(loans) / 4)}) AS prefix"
     )
     per_class = Window.partitionBy("is_default")
     test_rows = F.round(F.sum("count").over(per_class) * test_share)

@@ -16,6 +16,9 @@ from lendframe.sources.requests import parse_requests
 from lendframe.sources.schemas import FORMS, REQUESTS
 from lendframe.sources.tables import read_table
 
+# Written with every response for the front end, and left out of the results that jobs return for analysis.
+DISPLAY_COLUMNS = ("risk_color", "description")
+
 
 def _valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.valid_forms(read_table(spark, data_dir, FORMS))
@@ -88,7 +91,8 @@ def score_application_forms(
         lambda: ModelRegistry(spark, registry_dir or data_dir).load(model_name="logistic"),
         lambda: _checked_forms(spark, data_dir, output_dir),
     )
-    return publish(decisions.form_responses(rules.passed(checked), deployment), f"{output_dir}/scored_forms")
+    responses = publish(decisions.form_responses(rules.passed(checked), deployment), f"{output_dir}/scored_forms")
+    return responses.drop(*DISPLAY_COLUMNS)
 
 
 def score_api_requests(
@@ -111,7 +115,7 @@ def score_api_requests(
     )
     responses = publish(decisions.api_responses(rules.passed(checked), deployment), f"{output_dir}/responses")
     rejections = rules.quarantined(checked).selectExpr("request_id", "'rejected' AS status")
-    return responses.unionByName(rejections, allowMissingColumns=True)
+    return responses.drop(*DISPLAY_COLUMNS).unionByName(rejections, allowMissingColumns=True)
 
 
 def linear_explanations(spark: SparkSession, data_dir: str, *, version: str = "v11") -> DataFrame:

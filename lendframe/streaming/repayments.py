@@ -20,6 +20,9 @@ _DELINQUENCY_DDL = (
     "due_month date, loan_type string, postings bigint, late_count bigint, dpd_30_59 bigint, dpd_60_89 bigint, "
     "dpd_90_plus bigint, amount_due decimal(20,2), amount_paid decimal(20,2)"
 )
+_CLOSED_MONTH_DDL = (
+    "loan_id bigint, due_month date, postings bigint, late_count bigint, max_dpd int, too_late_postings bigint"
+)
 _DAYS_PER_MONTH = 365.25 / 12
 
 
@@ -151,20 +154,19 @@ def stream_closed_month_lateness(
     )
     # Event times are first days of months, so half a month on top makes the delay independent of month lengths.
     delay = f"{round((allowed_delay_months + 0.5) * _DAYS_PER_MONTH)} days"
-    figures = {
-        "postings": "count_if(NOT too_late)",
-        "late_count": "count_if(is_late AND NOT too_late)",
-        "max_dpd": "max(IF(too_late, NULL, days_past_due))",
-        "too_late_postings": "count_if(too_late)",
-    }
-    closed = (
-        runner.without_bursts(postings, "repayment_id")
-        .withWatermark("month_start", delay)
-        .dropDuplicates(["repayment_id", "month_start"])
-        .groupBy("loan_id", "month_start")
-        .agg(*named(**figures))
-        .selectExpr("loan_id", "date(month_start) AS due_month", *figures)
-    )
+    # Grouping by every column keeps each posting once, and releases a whole month's postings when it closes.
+    released = postings.withWatermark("month_start", delay).groupBy(*postings.columns).count()
+
+    def publish_closed_months(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.groupBy("loan_id", *named(due_month="date(month_start)")).agg(
+            *named(
+                postings="count_if(NOT too_late)",
+                late_count="count_if(is_late AND NOT too_late)",
+                max_dpd="max(days_past_due) FILTER (WHERE NOT too_late)",
+                too_late_postings="count_if(too_late)",
+            )
+        )
+        runner.append_batch(f"{folder}/table", closed, batch_id)
 
     def count_dropped(progress: StreamingQueryProgress) -> None:
         dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
@@ -172,11 +174,11 @@ def stream_closed_month_lateness(
         storage.write_json(spark, f"{folder}/after_closing/{progress.batchId:010d}.json", document)
 
     runner.run_stream(
-        closed,
-        partial(runner.append_batch, f"{folder}/table"),
+        released,
+        publish_closed_months,
         output_mode="append",
         checkpoint=f"{folder}/checkpoint",
         trigger_seconds=trigger_seconds,
         on_progress=count_dropped,
     )
-    return runner.read_appended(spark, f"{folder}/table", closed.schema)
+    return runner.read_appended(spark, f"{folder}/table", _CLOSED_MONTH_DDL)

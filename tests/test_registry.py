@@ -71,6 +71,7 @@ def test_requests_are_answered_or_quarantined_under_a_chosen_version(spark, data
     quarantined = by_key(spark.read.parquet(f"{tmp_path}/checked/api_requests/verdict=quarantined"), "request_id")
     assert sorted([*responses, *quarantined]) == sorted(answers)
     assert {(row["model_name"], row["threshold"]) for row in responses.values()} == {("unknown", 0.5)}
+    assert ("High Risk", "#ef4444") in {(row["risk_category"], row["risk_color"]) for row in responses.values()}
     assert any(row["payload"] and row["bad_fields"] for row in quarantined.values())
 
 
