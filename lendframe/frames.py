@@ -9,7 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendframe.errors import SizeLimitError
-from lendframe.session import WIDE_ROW_SETTINGS, scratch_dir, session_settings
+from lendframe.session import EXECUTION_SETTINGS, scratch_dir, session_settings
+
+_MIN_BYTES_PER_TASK = 256 * 1024
+_SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -24,6 +27,13 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return input_bytes(frame) <= threshold
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out the rows of a small input, which Spark would give to few cores, before costly work on each row."""
+    size, cores = input_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_FILE_SPLIT else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame of parameters or summaries. Fails, rather than cut it short, beyond ``limit``."""
     rows = frame.limit(limit + 1).collect()
@@ -46,7 +56,7 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def publish(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write the frame as a Parquet table, replacing the earlier one, and return the written table."""
-    with session_settings(frame.sparkSession, WIDE_ROW_SETTINGS):
+    with session_settings(frame.sparkSession, EXECUTION_SETTINGS):
         frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

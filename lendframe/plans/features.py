@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendframe.frames import spread
 from lendframe.operators import borrowers, feature_tables, point_in_time, profiles, repayments
 from lendframe.operators.feature_tables import APPLICATION_TABLE_DDL, AS_OF
 from lendframe.session import scratch_dir
@@ -80,7 +81,7 @@ def build_application_features(spark: SparkSession, data_dir: str, output_dir: s
     and missing values. Returns the table as read back.
     """
     output_dir = output_dir or scratch_dir(spark, "features")
-    write_csv(application_features(spark, data_dir), f"{output_dir}/application_features")
+    write_csv(spread(application_features(spark, data_dir)), f"{output_dir}/application_features")
     published = read_application_features(spark, output_dir)
     summary = profiles.feature_table_summary(published).first()
     storage.write_json(spark, f"{output_dir}/application_features.json", summary.asDict(recursive=True))

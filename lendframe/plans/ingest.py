@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.frames import cached, publish
+from lendframe.frames import cached, publish, spread
 from lendframe.functions.columns import named
 from lendframe.operators import changes, integrity, loan_book, rules
 from lendframe.session import run_together, scratch_dir
@@ -18,10 +18,8 @@ from lendframe.sources.tables import read_table, table_path
 
 def export_lending_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
     """Write each of the four lending tables as a folder of CSV files."""
-    exports = [
-        partial(write_csv, read_table(spark, data_dir, table), f"{csv_dir}/{table.name}") for table in LENDING_TABLES
-    ]
-    run_together(spark, *exports)
+    tables = {table.name: spread(read_table(spark, data_dir, table)) for table in LENDING_TABLES}
+    run_together(spark, *[partial(write_csv, rows, f"{csv_dir}/{name}") for name, rows in tables.items()])
 
 
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,11 +12,16 @@ from pyspark.sql import SparkSession
 
 from lendframe.errors import LendframeError
 
-# Code generated for wide rows can outgrow the largest method that the JVM compiles; Spark is to split it instead.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+# In a session that leaves these unset, they apply while a job writes a table.
+EXECUTION_SETTINGS = {
+    # Code generated for wide rows can outgrow the largest method that the JVM compiles; Spark is to split it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Parsing and scoring cost much per byte, so even small shuffles are worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 SESSION_DEFAULTS = {
-    **WIDE_ROW_SETTINGS,
+    **EXECUTION_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

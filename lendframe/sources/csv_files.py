@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendframe.session import WIDE_ROW_SETTINGS, session_settings
+from lendframe.session import EXECUTION_SETTINGS, session_settings
 from lendframe.sources import storage
 
 # Standard CSV: inner quotes are doubled, a backslash is an ordinary character, nothing is trimmed.
@@ -33,7 +33,7 @@ def write_csv(frame: DataFrame, path: str, *partition_by: str) -> None:
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
         partitionOverwriteMode="static",
     )
-    with session_settings(frame.sparkSession, WIDE_ROW_SETTINGS):
+    with session_settings(frame.sparkSession, EXECUTION_SETTINGS):
         writer.csv(path, mode="overwrite")
 
 
