@@ -4,11 +4,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.functions.columns import constant
 from lendframe.models.forest import Node
 from lendframe.models.model import Model, ModelInput
 from lendframe.models.training_set import TrainingSet
@@ -23,7 +25,7 @@ VALIDATION_SHARE = 0.1
 # The validation loss has to fall by this much to count as improving.
 MIN_IMPROVEMENT = 1e-4
 
-# With early stopping, this many trees are grown first, and twice as many each time that was not enough.
+# With early stopping, this many trees are grown first, and four times as many each time that was not enough.
 FIRST_TREE_BUDGET = 64
 
 
@@ -66,12 +68,27 @@ def stopping_point(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
+def fit_boosted(data: TrainingSet, setting: BoostSetting, held_out: int | None = None) -> Model:
+    """The model for one setting, fitted on all rows outside the held-out fold."""
+    return _as_model(data, *_grow(data, setting, held_out))
+
+
+def held_out_scores(data: TrainingSet, setting: BoostSetting, fold: int) -> DataFrame:
+    """The fold's labels, with the probability (``score``) under trees that were grown on the other folds."""
+    grown, kept = _grow(data, setting, fold)
+    rows = data.rows.where(f"fold = {fold}")
+    if kept < grown.getNumTrees:
+        return rows.select("is_default", _as_model(data, grown, kept).probability("unscaled").alias("score"))
+    scored = grown.transform(_as_mllib_rows(rows))
+    return scored.select("is_default", vector_to_array(F.col("probability"))[1].alias("score"))
+
+
 def _as_mllib_rows(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"features": array_to_vector(F.col("unscaled")), "label": F.expr("double(is_default)")})
 
 
-def grow(data: TrainingSet, setting: BoostSetting, held_out: int | None = None) -> GBTClassificationModel:
-    """Boost on all rows outside the held-out fold."""
+def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tuple[GBTClassificationModel, int]:
+    """The grown trees, and how many of them count."""
     good, bad = data.class_counts(held_out)
     good_weight, bad_weight = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
     rows = data.rows.coalesce(max(2, data.size // MIN_ROWS_PER_TASK))
@@ -89,49 +106,48 @@ def grow(data: TrainingSet, setting: BoostSetting, held_out: int | None = None)
         seed=SEED,
     )
     if setting.patience is None:
-        return booster.fit(rows)
+        return booster.fit(rows), setting.trees
 
-    # MLlib's own early stopping gives up at the first tree that does not help. With a fixed seed a shorter run is
-    # the start of a longer one, so the stopping point can be read off the losses of a run that went past it.
+    # MLlib's own early stopping gives up at the first tree that does not help. The stopping point is therefore read
+    # off the validation losses of a run that went past it.
     is_held_back = F.expr(f"pmod(xxhash64('validation', {SEED}, loan_id), 1000) < {1000 * VALIDATION_SHARE}")
     budget = min(setting.trees, FIRST_TREE_BUDGET)
     while True:
         grown = booster.setMaxIter(budget).fit(rows.where(~is_held_back))
         stop = stopping_point(grown.evaluateEachIteration(rows.where(is_held_back)), setting.patience)
-        if stop and stop < budget:
-            return booster.setMaxIter(stop).fit(rows.where(~is_held_back))
         if stop or budget == setting.trees:
-            return grown
-        budget = min(setting.trees, 2 * budget)
-
-
-def predictions(grown: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    """The rows' labels and the ``score`` that the trees give them."""
-    scored = grown.transform(_as_mllib_rows(rows))
-    return scored.select("is_default", vector_to_array(F.col("rawPrediction"))[1].alias("score"))
+            return grown, stop or budget
+        budget = min(setting.trees, 4 * budget)
 
 
-def fit_boosted(data: TrainingSet, setting: BoostSetting) -> Model:
-    """The model for one setting, fitted on all rows."""
-    grown, spark = grow(data, setting), data.rows.sparkSession
+def _as_model(data: TrainingSet, grown: GBTClassificationModel, kept: int) -> Model:
+    """The first ``kept`` trees, read from MLlib's saved form. An input's importance is its share of the split gain."""
+    spark = data.rows.sparkSession
     saved = scratch_dir(spark, "trees")
     grown.save(saved)
     # MLlib's trees add up to half the log-odds.
-    tree_weight = 2 * F.lit(list(grown.treeWeights))[F.col("treeID")]
-    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*", tree_weight.alias("tree_weight"))
-    nodes = nodes.selectExpr(
-        "treeID",
-        "id",
-        "split.featureIndex + 1",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0)",
-        "leftChild",
-        "rightChild",
-        "IF(leftChild < 0, prediction * tree_weight, 0)",
-        "rawCount",
+    tree_weight = 2 * constant(list(grown.treeWeights), "array<double>")[F.col("treeID")]
+    nodes = (
+        spark.read.parquet(f"{saved}/data")
+        .where(f"treeID < {kept}")
+        .select("treeID", "nodeData.*", tree_weight.alias("tree_weight"))
+        .selectExpr(
+            "treeID AS tree_no",
+            "id AS node_no",
+            "split.featureIndex + 1 AS feature_index",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS split_value",
+            "leftChild AS left_node",
+            "rightChild AS right_node",
+            "IF(leftChild < 0, prediction * tree_weight, 0) AS leaf_value",
+            "rawCount AS cover",
+            "IF(leftChild < 0, 0, gain * impurityStats[0]) AS weighted_gain",
+        )
+        .collect()
     )
-    inputs = zip(data.positions, grown.featureImportances.toArray(), data.means, strict=True)
+    gains = np.bincount([node.feature_index for node in nodes], [node[-1] for node in nodes], len(data.positions) + 1)
+    inputs = zip(data.positions, gains[1:] / (gains.sum() or 1), data.means, strict=True)
     return Model(
         intercept=0.0,
         inputs=tuple(ModelInput(at.feature, float(share), train_mean=float(mean)) for at, share, mean in inputs),
-        nodes=tuple(sorted(Node(*row) for row in nodes.collect())),
+        nodes=tuple(sorted(Node(*node[:-1]) for node in nodes)),
     )

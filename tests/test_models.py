@@ -138,11 +138,12 @@ def test_a_fit_needs_both_outcomes(spark):
 
 def test_converted_trees_score_like_mllib_and_keep_their_limits(data):
     setting = BoostSetting(3, 0.3, max_depth=None, max_leaves=7, row_share=0.7, min_leaf_rows=20, balanced=True)
-    model = boosting.fit_boosted(data, setting)
+    model = boosting.fit_boosted(data, setting, held_out=0)
     assert Model.from_document(model.to_document()) == model
-    margins = np.array([row.score for row in boosting.predictions(boosting.grow(data, setting), data.rows).collect()])
-    probabilities = [row[0] for row in data.rows.select(model.probability("unscaled")).collect()]
-    assert probabilities == pytest.approx(1 / (1 + np.exp(-2 * margins)))
+    ours = [row[0] for row in data.rows.where("fold = 0").select(model.probability("unscaled")).collect()]
+    assert ours == pytest.approx([row.score for row in boosting.held_out_scores(data, setting, 0).collect()])
+    assert model.importances()[0][0] == "first"
+    assert model.inputs[3].weight == 0
 
     nodes = {(node.tree_no, node.node_no): node for node in model.nodes}
     leaves = [node for node in model.nodes if node.left_node < 0]
@@ -161,7 +162,11 @@ def test_patience(losses, stop):
 
 def test_boosting_stops_when_it_overfits(data, monkeypatch):
     monkeypatch.setattr(boosting, "FIRST_TREE_BUDGET", 2)
-    assert 3 <= boosting.grow(data, BoostSetting(500, 1.0, patience=2)).getNumTrees <= 16
+    setting = BoostSetting(500, 1.0, patience=2)
+    model = boosting.fit_boosted(data, setting, held_out=0)
+    assert 3 <= model.tree_count <= 16
+    ours = [row[0] for row in data.rows.where("fold = 0").select(model.probability("unscaled")).collect()]
+    assert ours == pytest.approx([row.score for row in boosting.held_out_scores(data, setting, 0).collect()])
 
 
 def test_drawn_settings_are_distinct_and_repeatable():
