@@ -62,9 +62,14 @@ def with_defaults(frame: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def each_once(frame: DataFrame, table: Table) -> DataFrame:
+    """The table's rows without repeated deliveries. A table that cannot have any is spared the shuffle."""
+    return frame.distinct() if table.has_copies else frame
+
+
 def check_records(frame: DataFrame, table: Table) -> DataFrame:
     """Each record once, with its ``violations`` and its ``verdict``."""
-    checked = frame.distinct().withColumn("violations", violations(table.fields))
+    checked = each_once(frame, table).withColumn("violations", violations(table.fields))
     return checked.withColumn("verdict", verdict("violations IS NULL"))
 
 

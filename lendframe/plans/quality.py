@@ -71,9 +71,8 @@ def approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medians and quartiles of eight measures from mergeable sketches, for a quick look at very large tables."""
     found = []
     for table, columns in QUARTILE_COLUMNS.items():
-        values = read_table(spark, data_dir, table).select(table.key, *columns)
-        has_copies = table in (PULLS, POSTINGS)
-        found.append(profiles.approximate_quartiles(values.distinct() if has_copies else values, table.name, columns))
+        values = rules.each_once(read_table(spark, data_dir, table).select(table.key, *columns), table)
+        found.append(profiles.approximate_quartiles(values, table.name, columns))
     return reduce(DataFrame.union, found)
 
 

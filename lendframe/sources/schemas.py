@@ -33,10 +33,11 @@ def names_of(fields: Iterable[Field]) -> list[str]:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. Its first column identifies a record; rows that agree in it are repeated deliveries."""
+    """A named table whose first column identifies a record. With ``has_copies``, a record may be delivered again."""
 
     name: str
     fields: tuple[Field, ...]
+    has_copies: bool = False
 
     @property
     def key(self) -> str:
@@ -130,6 +131,7 @@ PULLS = Table(
         Field("bureau_pull_date", "date"),
         Field("created_at", "timestamp_ntz"),
     ),
+    has_copies=True,
 )
 
 LOANS = Table(
@@ -177,6 +179,7 @@ POSTINGS = Table(
         Field("payment_method", "string", choices=PAYMENT_METHODS),
         Field("created_at", "timestamp_ntz"),
     ),
+    has_copies=True,
 )
 
 CUSTOMER_UPDATES = Table(
@@ -187,14 +190,19 @@ CUSTOMER_UPDATES = Table(
         Field("updated_at", "timestamp_ntz"),
         Field("csv_line", "string"),
     ),
+    has_copies=True,
 )
 
 FORMS = Table(
-    "application_forms", (Field("form_id", "bigint"), Field("submitted_at", "timestamp_ntz"), *APPLICATION_FIELDS)
+    "application_forms",
+    (Field("form_id", "bigint"), Field("submitted_at", "timestamp_ntz"), *APPLICATION_FIELDS),
+    has_copies=True,
 )
 
 REQUESTS = Table(
-    "api_requests", (Field("request_id", "bigint"), Field("received_at", "timestamp_ntz"), Field("payload", "string"))
+    "api_requests",
+    (Field("request_id", "bigint"), Field("received_at", "timestamp_ntz"), Field("payload", "string")),
+    has_copies=True,
 )
 
 SCORES = Table(
@@ -206,6 +214,7 @@ SCORES = Table(
         Field("probability", "double"),
         Field("scored_at", "timestamp_ntz"),
     ),
+    has_copies=True,
 )
 
 RECORDED_METRICS = ("auc_roc", "auc_pr", "f1_score", "ks_statistic", "gini")

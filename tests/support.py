@@ -39,7 +39,9 @@ def deliver(folder, table, rows):
     target = Path(folder) / f"{table.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table.ddl, rows)
-    pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips hidden files, so a running stream never sees half a file.
+    pq.write_table(content, target / ".arriving")
+    (target / ".arriving").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

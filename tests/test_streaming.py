@@ -1,5 +1,8 @@
 """Streams end with the batch result, whatever the arrival order and however they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -44,6 +47,25 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, data_dir, tmp_path,
     assert_matches_sql(job(spark, folder, out), sql, data_dir)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    def pull(key, day):
+        return [{"credit_id": key, "customer_id": 1, "bureau_pull_date": day}]
+
+    folder = deliver(tmp_path / "in", schemas.PULLS, pull(1, "2025-03-01"))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(bureau.stream_latest_bureau, spark, folder, f"{tmp_path}/out", trigger_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for rows in (pull(2, "2025-06-01"), pull(3, "2025-01-01")):
+                deliver(folder, schemas.PULLS, rows)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row.credit_id for row in running.result().collect()] == [2]
+
+
 def test_a_month_is_published_once_and_late_postings_are_counted(spark, tmp_path):
     def posting(key, due_date, created_at):
         figures = {"loan_id": 1, "is_late": True, "days_past_due": key}
