@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lendframe.functions.batches import to_matrix
 from lendframe.functions.numeric import sigmoid
 from lendframe.models.forest import Node, leaf_sums, leaves_of, shapley_values
+from lendframe.operators.preprocessing import Preprocessor
 
 
 class ModelInput(NamedTuple):
@@ -92,13 +93,13 @@ class Model:
 
 @dataclass(frozen=True)
 class Deployment:
-    """A registered version, ready to score."""
+    """A registered version, ready to score. An exported version comes without the preprocessing of its training."""
 
     version: str
     name: str
     threshold: float
-    location: str
     model: Model
+    preprocessor: Preprocessor | None = None
 
 
 def _balanced_sum(terms: list[str]) -> str:

@@ -23,57 +23,84 @@ def latest_pulls(pulls: DataFrame, *columns: str) -> DataFrame:
     return pulls.groupBy("customer_id").agg(newest).select("customer_id", "pull.*")
 
 
-def demographic_features(customers: DataFrame) -> DataFrame:
-    """Age, income, job-stability and verification features, one row per customer."""
+def with_demographic_measures(customers: DataFrame) -> DataFrame:
+    """Add age, income, job-stability and verification measures to rows that carry a customer's profile."""
     income = F.expr("double(annual_income)")
-    return customers.select(
+    return customers.withColumns(
+        {
+            "age_group": bands.age_group("age"),
+            "annual_income": income,
+            "monthly_income": income / 12,
+            "log_annual_income": log_amount(income),
+            "employment_stability_ratio": ratio("years_employed", "age", otherwise=0.0),
+            "income_per_dependent": ratio(income, "dependents", otherwise=income),
+            "verification_score": F.expr("int(phone_verified IS TRUE) + int(email_verified IS TRUE)"),
+        }
+    )
+
+
+def demographic_features(customers: DataFrame) -> DataFrame:
+    """The profile features, one row per customer."""
+    return with_demographic_measures(customers).selectExpr(
         "customer_id",
         "age",
-        bands.age_group("age").alias("age_group"),
+        "age_group",
         "gender",
         "marital_status",
         "dependents",
         "education",
         "employment_type",
-        *named(
-            annual_income=income,
-            monthly_income=income / 12,
-            log_annual_income=log_amount(income),
-            employment_stability_ratio=ratio("years_employed", "age", otherwise=0.0),
-            income_per_dependent=ratio(income, "dependents", otherwise=income),
-        ),
+        "annual_income",
+        "monthly_income",
+        "log_annual_income",
+        "employment_stability_ratio",
+        "income_per_dependent",
         "city_tier",
         "phone_verified",
         "email_verified",
-        *named(verification_score="int(phone_verified IS TRUE) + int(email_verified IS TRUE)"),
+        "verification_score",
     )
 
 
-def bureau_features(pulls: DataFrame) -> DataFrame:
-    """Score tier, delinquency, utilisation, enquiry and thin-file features, one row per input row."""
+def with_bureau_measures(pulls: DataFrame) -> DataFrame:
+    """Add score tier, delinquency, utilisation, enquiry and thin-file measures to rows that carry a pull's figures."""
     # Whole cents are exact as doubles, so a balance of exactly 30% of the limit lands in the right bucket.
     used = ratio("current_balance * 100", "total_credit_limit * 100")
-    return pulls.select(
+    return pulls.withColumns(
+        {
+            "credit_score_tier": bands.CREDIT_SCORE_TIERS.label("credit_score"),
+            "active_account_ratio": ratio("active_accounts", "total_accounts", otherwise=0.0),
+            "delinquency_severity_score": delinquency_severity(),
+            "has_serious_delinquency": F.expr("IF(overdue_90_count > 0, 1, 0)"),
+            "credit_utilization": F.when(F.expr("total_credit_limit > 0"), clip(used, high=1)).otherwise(0.0),
+            "utilization_bucket": bands.UTILIZATION_BUCKETS.label(used),
+            "enquiry_velocity": ratio("enquiries_last_6m", "enquiries_last_12m", otherwise=0.0),
+            "is_thin_file": F.expr("IF(credit_history_length_months < 12, 1, 0)"),
+        }
+    )
+
+
+def bureau_features(pulls: DataFrame) -> DataFrame:
+    """The bureau features, one row per input row."""
+    return with_bureau_measures(pulls).selectExpr(
         "credit_id",
         "customer_id",
         "credit_score",
-        bands.CREDIT_SCORE_TIERS.label("credit_score").alias("credit_score_tier"),
+        "credit_score_tier",
         "total_accounts",
         "active_accounts",
         "closed_accounts",
-        ratio("active_accounts", "total_accounts", otherwise=0.0).alias("active_account_ratio"),
+        "active_account_ratio",
         *OVERDUE_COUNTS,
-        *named(
-            delinquency_severity_score=delinquency_severity(),
-            has_serious_delinquency="IF(overdue_90_count > 0, 1, 0)",
-            credit_utilization=F.when(F.expr("total_credit_limit > 0"), clip(used, high=1)).otherwise(0.0),
-            utilization_bucket=bands.UTILIZATION_BUCKETS.label(used),
-        ),
+        "delinquency_severity_score",
+        "has_serious_delinquency",
+        "credit_utilization",
+        "utilization_bucket",
         "enquiries_last_6m",
         "enquiries_last_12m",
-        ratio("enquiries_last_6m", "enquiries_last_12m", otherwise=0.0).alias("enquiry_velocity"),
+        "enquiry_velocity",
         "credit_history_length_months",
-        *named(is_thin_file="IF(credit_history_length_months < 12, 1, 0)"),
+        "is_thin_file",
     )
 
 

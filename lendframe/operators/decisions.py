@@ -7,7 +7,7 @@ from lendframe.functions.bands import FIXED_RISK_BANDS, risk_guidance, threshold
 from lendframe.functions.columns import named
 from lendframe.models.model import Deployment
 from lendframe.operators.explanations import top_reasons
-from lendframe.operators.forms import with_model_inputs
+from lendframe.operators.forms import with_model_inputs, with_trained_inputs
 
 API_REASONS = 5
 FORM_REASONS = 10
@@ -25,9 +25,16 @@ def with_decision(rows: DataFrame, deployment: Deployment, features: str = "feat
     return scored.withColumn("risk_category", threshold_risk_bands(deployment.threshold).label("probability"))
 
 
+def with_inputs(applications: DataFrame, deployment: Deployment) -> DataFrame:
+    """Add ``emi_amount`` and ``features``, derived from the 15 application fields in the way the model expects."""
+    if deployment.preprocessor:
+        return with_trained_inputs(applications, deployment.preprocessor)
+    return with_model_inputs(applications, deployment.model.input_names)
+
+
 def decide(applications: DataFrame, deployment: Deployment) -> DataFrame:
-    """Derive the model's inputs from the 15 application fields and add the decision."""
-    return with_decision(with_model_inputs(applications, deployment.model.input_names), deployment)
+    """Add the model's inputs and its decision to valid applications."""
+    return with_decision(with_inputs(applications, deployment), deployment)
 
 
 def api_responses(requests: DataFrame, deployment: Deployment) -> DataFrame:
@@ -76,7 +83,7 @@ def compare_decisions(forms: DataFrame, retired: Deployment, active: Deployment)
     before = decide(forms, retired).withColumnsRenamed(
         {"model_version": "retired_version", "probability": "old_probability", "risk_category": "old_category"}
     )
-    same_inputs = retired.model.input_names == active.model.input_names
+    same_inputs = (retired.model.input_names, retired.preprocessor) == (active.model.input_names, active.preprocessor)
     return (with_decision if same_inputs else decide)(before, active).selectExpr(
         "form_id",
         "retired_version",

@@ -100,7 +100,7 @@ APPLICATION_TABLE_DDL = "is_default boolean, loan_id bigint, " + ", ".join(
 _BOOKED_AMOUNTS = ("loan_amount", "interest_rate", "emi_amount", "collateral_value", "dti_ratio", "ltv_ratio")
 
 
-def _with_loan_measures(loans: DataFrame) -> DataFrame:
+def with_loan_measures(loans: DataFrame) -> DataFrame:
     """Add size, term, price and affordability measures to loans that carry their borrower's ``annual_income``."""
     interest = F.expr("double(emi_amount * loan_term_months - loan_amount)")
     return loans.withColumns(
@@ -125,7 +125,7 @@ def with_customer(loans: DataFrame, customers: DataFrame, *columns: str, how: st
 
 def loan_features(loans: DataFrame, customers: DataFrame) -> DataFrame:
     """Size, term, price, collateral and affordability features of every loan of a known customer."""
-    return _with_loan_measures(with_customer(loans, customers, "annual_income")).selectExpr(
+    return with_loan_measures(with_customer(loans, customers, "annual_income")).selectExpr(
         "loan_id",
         "customer_id",
         "loan_amount",
@@ -163,7 +163,7 @@ def _loans_with_borrower(customers: DataFrame, pulls: DataFrame, loans: DataFram
     bureau = borrowers.bureau_features(borrowers.latest_pulls(pulls, *figures))
     borrower = borrowers.with_loan_history(borrowers.demographic_features(customers), loans, as_of)
     borrower = borrower.join(bureau, "customer_id", "left")
-    return _with_loan_measures(lookup_join(loans, borrower, "customer_id", row_id="loan_id"))
+    return with_loan_measures(lookup_join(loans, borrower, "customer_id", row_id="loan_id"))
 
 
 def application_features(customers: DataFrame, pulls: DataFrame, loans: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Validate application forms, and derive the inputs that the registered models expect from their 15 fields.
 
-A form tells less than the lending tables do, so several inputs are defined differently here than in training, and
-some are assumed. ``oversight.training_serving_skew`` measures the effect.
+A form tells less than the lending tables do, so some figures are assumed. Exported models also expect several inputs
+to be defined differently than in the training table; ``oversight.training_serving_skew`` measures that gap. Models
+trained with this package are given exactly the definitions that they were trained on.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,9 @@ from lendframe.functions.columns import column, sql_list
 from lendframe.functions.finance import installment
 from lendframe.functions.text import MISSING_SUFFIX
 from lendframe.operators import rules
-from lendframe.operators.preprocessing import ONE_HOT_COLUMNS
+from lendframe.operators.borrowers import with_bureau_measures, with_demographic_measures
+from lendframe.operators.feature_tables import with_loan_measures
+from lendframe.operators.preprocessing import ONE_HOT_COLUMNS, Preprocessor
 from lendframe.sources.schemas import APPLICATION_FIELDS, FORM_EDUCATION_LEVELS, SECURED_LOAN_TYPES, Field, names_of
 
 # The limits between the bands that a form's values are coded in.
@@ -40,6 +43,9 @@ ASSUMED_INPUTS = {
 ASSUMED_EXISTING_LOAN_AMOUNT = 100_000
 ASSUMED_EDUCATION = "Bachelor"
 
+# The form's school levels under the names that customer records use.
+RECORDED_EDUCATION = {"Below Secondary": "Other", "Secondary": "High School", "Higher Secondary": "High School"}
+
 
 def _is_acceptable(field: Field) -> str:
     """SQL that is true for a filled field within its limits, in a form that Parquet scans can filter on."""
@@ -121,7 +127,7 @@ def band_inputs() -> dict[str, Column]:
 
 
 def with_model_inputs(applications: DataFrame, input_names: Sequence[str]) -> DataFrame:
-    """Add ``emi_amount`` and ``features``, the named model inputs as one unscaled array."""
+    """Add ``emi_amount`` and ``features``, the named inputs of an exported model as one unscaled array."""
     derived = affordability_inputs() | band_inputs()
     derived |= {"emi_to_income_ratio": derived["dti_ratio"], "total_loans": F.col("existing_loans")}
     stated = ["emi_amount", *(field.name for field in APPLICATION_FIELDS if field.limits)]
@@ -140,3 +146,35 @@ def with_model_inputs(applications: DataFrame, input_names: Sequence[str]) -> Da
 
     features = F.array(*map(model_input, input_names)).cast("array<double>")
     return applications.withColumn("emi_amount", monthly_installment()).withColumn("features", features)
+
+
+def with_trained_inputs(applications: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Add ``emi_amount`` and ``features`` for a model that was trained behind this preprocessing.
+
+    The application is recast as the customer, bureau pull and loan that it describes, and then takes the same path
+    as a training loan.
+    """
+    priced = applications.drop("features").withColumn("emi_amount", monthly_installment())
+    estimates = affordability_inputs()
+    as_recorded = {
+        "years_employed": "employment_years",
+        "phone_verified": "true",
+        "email_verified": "true",
+        "current_balance": "credit_utilization",
+        "total_credit_limit": "100",
+        "enquiries_last_12m": F.lit(ASSUMED_INPUTS["enquiries_last_6m"] / ASSUMED_INPUTS["enquiry_velocity"]),
+        "is_secured": band_inputs()["is_secured"] == 1,
+        "collateral_value": "double(NULL)",
+        "ltv_ratio": "double(NULL)",
+        "dti_ratio": F.least(estimates["dti_ratio"], F.lit(1.0)),
+        "total_loans": "existing_loans + 1",
+        "loan_type_diversity": F.greatest(estimates["loan_type_diversity"], F.lit(1)),
+    }
+    assumed = {name: F.lit(value) for name, value in ASSUMED_INPUTS.items()}
+    records = (
+        priced.withColumn("application", F.struct("*"))
+        .withColumns(assumed | estimates | {name: column(value) for name, value in as_recorded.items()})
+        .replace(RECORDED_EDUCATION, subset=["education"])
+    )
+    features = with_loan_measures(with_bureau_measures(with_demographic_measures(records)))
+    return preprocessor.transform(features).selectExpr("application.*", "unscaled AS features")

@@ -76,7 +76,7 @@ class _Chain:
         deployment = ModelRegistry(self.spark, f"{self.folder}/registry").load()
         trained_on = read_model_matrix(self.spark, self.folder)[0].where(IS_TRAIN)
         unseen = read_application_features(self.spark, self.folder).join(trained_on, "loan_id", "left_anti")
-        inputs = artifacts.load_preprocessor(self.spark, deployment.location).transform(unseen)
+        inputs = deployment.preprocessor.transform(unseen)
         decided = decisions.with_decision(inputs, deployment, "unscaled").selectExpr(
             "loan_id",
             "IF(is_default IS NULL, 'unlabelled', 'test') AS population",

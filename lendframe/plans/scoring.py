@@ -1,6 +1,6 @@
 """Jobs that validate, score, explain and price applications.
 
-Models come from the registry in ``registry_dir``, by default the tables exported to the data folder.
+Models are those exported to the data folder, or those of the registry in ``registry_dir`` where a job takes one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,5 +140,6 @@ def decline_reasons(
     spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, version: str = "v11"
 ) -> DataFrame:
     """For audit: per loan type, which input was most often the main reason for declining a form."""
-    model = ModelRegistry(spark, registry_dir or data_dir).load(version).model
-    return explanations.decline_reasons(_form_inputs(spark, data_dir, model), model)
+    deployment = ModelRegistry(spark, registry_dir or data_dir).load(version)
+    inputs = decisions.with_inputs(_valid_forms(spark, data_dir), deployment)
+    return explanations.decline_reasons(inputs, deployment.model)

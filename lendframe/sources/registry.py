@@ -113,14 +113,18 @@ class ModelRegistry:
         entry = self.metadata(version, model_name)
         if artifacts.has_model(self.spark, entry.location):
             model = artifacts.load_model(self.spark, entry.location)
-        else:
+            preprocessor = artifacts.load_preprocessor(self.spark, entry.location)
+        elif storage.exists(self.spark, table_path(entry.location, MODEL_FEATURES)):
             model = read_exported_model(self.spark, entry.location, entry.model_version, entry.intercept)
+            preprocessor = None
+        else:
+            raise RegistryError(f"The model of version {entry.model_version} is missing from {entry.location}.")
         return Deployment(
             version=entry.model_version,
             name=UNKNOWN_MODEL_NAME if entry.model_name is None else entry.model_name,
             threshold=DEFAULT_THRESHOLD if entry.decision_threshold is None else entry.decision_threshold,
-            location=entry.location,
             model=model,
+            preprocessor=preprocessor,
         )
 
     def start_from(self, other: "ModelRegistry") -> "ModelRegistry":

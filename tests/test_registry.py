@@ -32,6 +32,8 @@ def test_registering_keeps_old_entries_and_adds_nothing_twice(spark, data_dir, t
     assert len(entries) == len(first)
     assert all(("spark", spark.version) in entry["software"] and entry["registered_at"] for entry in entries.values())
     assert "learning_rate" in entries["v13"]["hyperparameters"]
+    with pytest.raises(RegistryError, match="v13 is missing"):
+        ModelRegistry(spark, f"{tmp_path}/registry").load("v13")
     skipped = spark.read.csv(f"{tmp_path}/skipped_models", header=True)
     assert {row.reason for row in skipped.collect()} == {"unreadable_report", "not_saved", "unknown_model"}
 

@@ -1,16 +1,18 @@
 """The training jobs, judged by held-out accuracy and by what they leave behind."""
 
 import csv
-from pathlib import Path
 
 import numpy as np
 import pytest
 
+from lendframe.operators.feature_tables import application_features
+from lendframe.operators.forms import with_trained_inputs
 from lendframe.plans import comparison, end_to_end, preparation, scoring, training, versions
 from lendframe.sources import artifacts
 from lendframe.sources.registry import ModelRegistry
-from lendframe.sources.schemas import CUSTOMERS, LOANS, PULLS
-from tests.support import by_key, deliver, pairwise_auc, read_document, records
+from lendframe.sources.schemas import CUSTOMERS, FORMS, LOANS, PULLS
+from tests.odd_tables import FORM
+from tests.support import by_key, deliver, frame_of, pairwise_auc, read_document, records
 
 USEFUL_AUC = 0.70
 
@@ -113,9 +115,31 @@ def test_compared_models_can_be_registered_and_served(spark, training_dir, data_
         deployment = ModelRegistry(spark, f"{tmp_path}/registry").load(entry["model_version"])
         assert USEFUL_AUC < row["auc_roc"] == pytest.approx(auc_under(deployment.model, held_out))
         assert row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["test_rows"]
-        assert "Confusion matrix" in Path(deployment.location, "classification_report.txt").read_text()
+        assert "Confusion" in (tmp_path / "runs" / "1" / entry["model_name"] / "classification_report.txt").read_text()
     answers = scoring.score_api_requests(spark, data_dir, registry_dir=f"{tmp_path}/registry")
     assert {row["model_version"] for row in records(answers)} == {"v4", None}
+    scored = records(scoring.score_application_forms(spark, data_dir, registry_dir=f"{tmp_path}/registry"))
+    assert {row["risk_category"] for row in scored} == {"Low Risk", "Medium Risk", "High Risk"}
+
+
+def test_a_form_gets_the_inputs_of_the_loan_that_it_describes(spark, matrix_dir):
+    def stated(table):
+        return {name: value for name, value in FORM.items() if name in table.columns} | {"customer_id": 1}
+
+    customer = {"education": "High School", "years_employed": 4, "city_tier": 2}
+    customer |= {"phone_verified": True, "email_verified": True}
+    pull = {"credit_id": 1, "total_accounts": 2, "active_accounts": 1, "credit_history_length_months": 48}
+    pull |= {"total_credit_limit": 50_000, "current_balance": 15_000, "enquiries_last_6m": 1, "enquiries_last_12m": 2}
+    pull |= {f"overdue_{days}_count": 0 for days in (30, 60, 90)}
+    loan = {"loan_id": 1, "emi_amount": "14520.23", "dti_ratio": "0.2723", "is_secured": True}
+    tables = {CUSTOMERS: customer, PULLS: pull, LOANS: loan}
+    booked = application_features(*(frame_of(spark, table, [stated(table) | row]) for table, row in tables.items()))
+    form = frame_of(spark, FORMS, [FORM | {"education": "Secondary", "employment_years": 4.0, "existing_loans": 0}])
+
+    preprocessor = artifacts.load_preprocessor(spark, matrix_dir)
+    (served,) = records(with_trained_inputs(form, preprocessor))
+    assert served["features"] == pytest.approx(preprocessor.transform(booked).first().unscaled, abs=1e-4)
+    assert (served["education"], served["credit_utilization"]) == ("Secondary", 30)
 
 
 def test_chain_resumes_after_a_stop_and_decides_with_the_registered_model(spark, training_dir, tmp_path, monkeypatch):
