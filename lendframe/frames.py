@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from lendframe.errors import SizeLimitError
 from lendframe.session import EXECUTION_SETTINGS, scratch_dir, session_settings
 
+# Files are compressed, so a generous threshold in the session is not followed beyond this.
+_MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
+
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
@@ -24,7 +27,7 @@ def input_bytes(frame: DataFrame) -> int:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether everything the frame reads is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(frame) <= threshold
+    return input_bytes(frame) <= min(threshold, _MAX_BROADCAST_FILE_BYTES)
 
 
 def spread(frame: DataFrame) -> DataFrame:

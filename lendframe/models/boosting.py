@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.columns import constant
+from lendframe.functions.columns import constant, named
 from lendframe.models.forest import Node
 from lendframe.models.model import Model, ModelInput
 from lendframe.models.training_set import TrainingSet
@@ -79,12 +79,7 @@ def held_out_scores(data: TrainingSet, setting: BoostSetting, fold: int) -> Data
     rows = data.rows.where(f"fold = {fold}")
     if kept < grown.getNumTrees:
         return rows.select("is_default", _as_model(data, grown, kept).probability("unscaled").alias("score"))
-    scored = grown.transform(_as_mllib_rows(rows))
-    return scored.select("is_default", vector_to_array(F.col("probability"))[1].alias("score"))
-
-
-def _as_mllib_rows(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"features": array_to_vector(F.col("unscaled")), "label": F.expr("double(is_default)")})
+    return grown.transform(rows).select("is_default", vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tuple[GBTClassificationModel, int]:
@@ -92,8 +87,11 @@ def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tup
     good, bad = data.class_counts(held_out)
     good_weight, bad_weight = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
     rows = data.rows.coalesce(max(2, data.size // MIN_ROWS_PER_TASK))
-    rows = _as_mllib_rows(rows if held_out is None else rows.where(f"fold != {held_out}"))
-    rows = rows.withColumn("weight", F.when(F.col("is_default"), float(bad_weight)).otherwise(good_weight))
+    rows = (rows if held_out is None else rows.where(f"fold != {held_out}")).select(
+        "loan_id",
+        "features",
+        *named(label="double(is_default)", weight=f"IF(is_default, {bad_weight!r}D, {good_weight!r}D)"),
+    )
     booster = GBTClassifier(
         maxIter=setting.trees,
         stepSize=setting.learning_rate,

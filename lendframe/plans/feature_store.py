@@ -37,9 +37,9 @@ class FeatureStore:
         return last and datetime.fromisoformat(last["applied_before"])
 
     def read(self) -> DataFrame:
-        """Every stored loan, with the ``change`` that the last refresh made to it."""
+        """Every stored loan, with the ``change`` that the last refresh after the first build made to it."""
         last = self._loans.last_commit() or {"number": -1}
-        change = F.expr(f"IF(refresh = {last['number']}, change, 'unchanged')")
+        change = F.expr(f"IF(refresh > 0 AND refresh = {last['number']}, change, 'unchanged')")
         return self._loans.read().withColumn("change", change).drop("refresh")
 
     def refresh(self, loans: DataFrame, pulls: DataFrame, postings: DataFrame, before: datetime) -> None:

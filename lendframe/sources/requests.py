@@ -14,10 +14,11 @@ def _stated_value(field: Field) -> str:
     given = f"body.{field.name}"
     if field.type == "string":
         return f"IF(schema_of_variant({given}) = 'STRING', string({given}), NULL)"
-    # Quoted or not, a plain decimal number will do. An exponent is allowed only without quotes.
+    # Any JSON number will do, and so will a string that holds a plain decimal number.
     return rf"""
         CASE WHEN {given} IS NULL THEN {"NULL" if field.default is None else field.default}
-             WHEN string({given}) RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z' OR schema_of_variant({given}) = 'DOUBLE'
+             WHEN substring_index(schema_of_variant({given}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
+                  OR string({given}) RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z'
              THEN try_cast({given} AS double) END"""
 
 

@@ -77,6 +77,7 @@ def test_request_fields_are_coerced_or_rejected(spark):
     cases = [
         *((with_raw("age", raw), "ok", [], 44) for raw in ("44", "44.0", '"44"', '"44.00"', "4.4e1")),
         *((with_raw("age", raw), "invalid", ["age"], None) for raw in ("44.5", '"4.4e1"', '"44\\n"', "1e999", "[44]")),
+        *((with_raw("employment_years", raw), "ok", [], 35) for raw in ("0.00000001", "-0.0", "1E-3", '"007"')),
         (with_raw("dependents", "null"), "invalid", ["dependents"], None),
         (with_raw("dependents", "true"), "invalid", ["dependents"], None),
         (with_raw("gender", "1"), "invalid", ["gender"], None),

@@ -56,6 +56,13 @@ def test_of_two_updates_at_one_time_the_higher_id_wins_whichever_came_first(spar
     assert found == [(22, "inserted"), (24, "inserted"), (50, "unchanged")]
 
 
+def test_feature_store_without_new_rows_reports_no_change(spark, tmp_path):
+    folder = deliver(tmp_path, LOANS, [{"loan_id": 1, "customer_id": 1, "created_at": "2025-01-01"}])
+    deliver(folder, PULLS, [])
+    deliver(folder, POSTINGS, [])
+    assert feature_store.refresh_feature_store(spark, folder).collect() == [(1, 1, None, 1, 0, 0, None, "unchanged")]
+
+
 def test_feature_store_finishes_a_stopped_refresh_and_rewrites_only_what_changed(spark, tmp_path, monkeypatch):
     def posting(key, loan_id, day):
         return {"repayment_id": key, "loan_id": loan_id, "is_late": True, "days_past_due": key, "created_at": day}
