@@ -8,6 +8,13 @@ from lendframe.operators import rules
 from lendframe.sources.csv_files import DIALECT
 from lendframe.sources.schemas import CUSTOMER_UPDATES, PROFILE_FIELDS, Field, names_of
 
+# Twelve fields, each either quoted from end to end or not starting with a quote. Spark's parser is more forgiving.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+|)'
+_WELL_FORMED = rf"\A(?:{_FIELD},){{{len(PROFILE_FIELDS) - 1}}}{_FIELD}\z"
+
+# No line is a comment. Unless it is given another marker, the parser skips lines that start with '#'.
+_LINE_OPTIONS = {**DIALECT, "comment": "￾"}
+
 
 def _converted(field: Field) -> str:
     """SQL for the field's typed value; null where the text is not strictly of that type or does not fit it."""
@@ -27,18 +34,17 @@ def parse_profile_lines(updates: DataFrame) -> DataFrame:
     'invalid' (a customer rule is broken) and 'ok'. No line can fail the job.
     """
     names = names_of(PROFILE_FIELDS)
-    as_text = ", ".join(f"{name} string" for name in [*names, "unsplit"])
-    raw = F.from_csv("csv_line", as_text, {**DIALECT, "columnNameOfCorruptRecord": "unsplit"})
+    raw = F.from_csv("csv_line", ", ".join(f"{name} string" for name in names), _LINE_OPTIONS)
     unconverted = ", ".join(f"IF(raw.{name} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in names)
     status = """
-        CASE WHEN csv_line IS NULL OR csv_line = '' OR raw.unsplit IS NOT NULL THEN 'malformed'
+        CASE WHEN raw IS NULL THEN 'malformed'
              WHEN size(unconverted) > 0 THEN 'bad_type'
              WHEN violations IS NOT NULL THEN 'invalid'
              ELSE 'ok' END
     """
     checked = (
         updates.distinct()
-        .withColumn("raw", raw)
+        .withColumn("raw", F.when(F.col("csv_line").rlike(_WELL_FORMED), raw))
         .select("*", *named(**{field.name: _converted(field) for field in PROFILE_FIELDS}))
         .select(
             "*", *named(unconverted=f"array_compact(array({unconverted}))", violations=rules.violations(PROFILE_FIELDS))

@@ -95,6 +95,9 @@ def test_bad_profile_lines_keep_their_text_and_name_their_fields(spark):
     cases = [
         (PROFILE_LINE, "ok", None),
         (PROFILE_LINE + ",extra", "malformed", None),
+        (PROFILE_LINE.replace("False", '"False'), "malformed", None),
+        ("#" + PROFILE_LINE, "bad_type", ["age"]),
+        (PROFILE_LINE.replace("Tarnavi", '"' + 'a"",' * 50_000 + '"'), "invalid", ["state"]),
         (PROFILE_LINE.replace("41", "forty").replace("True", "yes"), "bad_type", ["age", "phone_verified"]),
         (PROFILE_LINE.replace("41", "17").replace("Male", " Male"), "invalid", ["age", "gender"]),
     ]
