@@ -17,9 +17,6 @@ from lendframe.models.training_set import TrainingSet
 from lendframe.operators.splitting import SEED
 from lendframe.session import scratch_dir
 
-# A tree level does little work per row, so smaller tasks would cost more to schedule than to run.
-MIN_ROWS_PER_TASK = 20_000
-
 VALIDATION_SHARE = 0.1
 
 # The validation loss has to fall by this much to count as improving.
@@ -86,14 +83,13 @@ def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tup
     """The grown trees, and how many of them count."""
     good, bad = data.class_counts(held_out)
     good_weight, bad_weight = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
-    rows = data.rows.coalesce(max(2, data.size // MIN_ROWS_PER_TASK))
+    rows = data.rows.coalesce(data.tasks_per_fit)
     rows = (rows if held_out is None else rows.where(f"fold != {held_out}")).select(
         "loan_id",
         "features",
         *named(label="double(is_default)", weight=f"IF(is_default, {bad_weight!r}D, {good_weight!r}D)"),
     )
     booster = GBTClassifier(
-        maxIter=setting.trees,
         stepSize=setting.learning_rate,
         maxDepth=setting.depth,
         subsamplingRate=setting.row_share,
@@ -103,15 +99,20 @@ def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tup
         weightCol="weight",
         seed=SEED,
     )
+
+    def fit(trees: int, on: DataFrame) -> GBTClassificationModel:
+        with data.fit_slots:
+            return booster.setMaxIter(trees).fit(on)
+
     if setting.patience is None:
-        return booster.fit(rows), setting.trees
+        return fit(setting.trees, rows), setting.trees
 
     # MLlib's own early stopping gives up at the first tree that does not help. The stopping point is therefore read
     # off the validation losses of a run that went past it.
     is_held_back = F.expr(f"pmod(xxhash64('validation', {SEED}, loan_id), 1000) < {1000 * VALIDATION_SHARE}")
     budget = min(setting.trees, FIRST_TREE_BUDGET)
     while True:
-        grown = booster.setMaxIter(budget).fit(rows.where(~is_held_back))
+        grown = fit(budget, rows.where(~is_held_back))
         stop = stopping_point(grown.evaluateEachIteration(rows.where(is_held_back)), setting.patience)
         if stop or budget == setting.trees:
             return grown, stop or budget

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lendframe.functions.columns import named
+from lendframe.functions.columns import constant, named
 from lendframe.session import shuffle_partitions
 
 MAX_RANGE_BITS = 15
@@ -30,19 +30,26 @@ def key_ranges(frame: DataFrame, *columns: str) -> Column:
     The cut points come from a small sample. The expression applies to any frame with these columns, so it can be
     learnt from a plain table scan and used on something costly that is derived from that table.
     """
-    keys, bits = frame.select(*columns), range_bits(frame)
+    keys, bits = frame.select(*columns).dropna("all"), range_bits(frame)
     key = F.struct(*columns)
     share = min(1.0, _SAMPLES_PER_RANGE * 2**bits / max(keys.count(), 1))
     ordered = F.sort_array(F.collect_list(key))
     evenly_spaced = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
     cuts_json = keys.sample(share, seed=_SAMPLE_SEED).select(F.to_json(evenly_spaced)).first()[0]
     cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema))
+    if len(columns) == 1:
+        # Plain values compare several times faster than structs. No cut point is null, and a null key comes first.
+        key, cuts = F.col(columns[0]), cuts[columns[0]]
+    steps = constant([2**bit for bit in range(bits, -1, -1)], "array<int>")
+
+    def search(value: Column) -> Column:
+        """Binary search: take each step that still lands on a cut point at or below the value."""
+        return F.aggregate(
+            steps, F.lit(-1), lambda at, step: F.when(F.get(cuts, at + step) <= value, at + step).otherwise(at)
+        )
 
-    # Binary search: take each step that still lands on a cut point at or below the key.
-    steps = F.expr(f"array({', '.join(str(2**bit) for bit in range(bits, -1, -1))})")
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - 1) <= key, at + step).otherwise(at)
-    )
+    # Passing the key through a lambda builds it once per row, not once per step.
+    return F.transform(F.array(key), search)[0]
 
 
 def hash_ranges(frame: DataFrame, hash_column: str) -> Column:

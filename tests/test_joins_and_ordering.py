@@ -60,6 +60,14 @@ def test_ranges_split_one_very_common_value(skewed):
     assert max(sizes) < 6000 / 10
 
 
+def test_ranges_follow_sparks_order_of_odd_doubles(spark):
+    odd = "CASE id % 7 WHEN 0 THEN NULL WHEN 1 THEN double('NaN') WHEN 2 THEN double('-Infinity') ELSE sin(id) END"
+    values = spark.range(3000).selectExpr(f"{odd} AS value")
+    ranges = [row[1] for row in values.select("value", key_ranges(values, "value")).orderBy("value").collect()]
+    assert ranges == sorted(ranges)
+    assert len(set(ranges)) > 15
+
+
 def test_row_numbers_have_no_gaps_and_put_nulls_first(skewed):
     numbered = records(row_numbers(skewed[0], "place", order=["key", "id"]), "place")
     assert [row["place"] for row in numbered] == list(range(1, 6001))
