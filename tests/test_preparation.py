@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendframe.errors import MissingInputError
-from lendframe.frames import small_frame
+from lendframe.frames import materialize, small_frame
 from lendframe.operators.preprocessing import Preprocessor, Scaler
 from lendframe.operators.splitting import with_class_weights, with_folds, with_split
 from lendframe.operators.statistics import describe
 from lendframe.plans import preparation
+from lendframe.plans.features import application_features
 from tests.support import by_key, read_document, records
 
 KINDS = {
@@ -125,6 +126,20 @@ def test_matrix_job_leaves_what_later_jobs_need(spark, data_dir, tmp_path):
     assert {len(row["unscaled"]) for row in new} == {len(report["inputs"])}
 
 
+def test_test_loans_never_affect_what_is_fitted(spark, data_dir):
+    features = materialize(application_features(spark, data_dir), "features")
+    is_test = with_split(features).select("loan_id", F.expr("split = 'test' AS is_test"))
+    tampered = features.join(is_test, "loan_id").withColumns(
+        {
+            "annual_income": F.expr("IF(is_test, 1e12, annual_income)"),
+            "age": F.expr("IF(is_test, NULL, age)"),
+            "gender": F.expr("IF(is_test, 'only in test', gender)"),
+        }
+    )
+    honest, other = (preparation.fit_matrix(table)[1].positions for table in (features, tampered))
+    assert [list(position) for position in other] == [pytest.approx(list(position)) for position in honest]
+
+
 def test_missing_steps_are_named(spark, data_dir, tmp_path):
     with pytest.raises(MissingInputError, match="the table customers"):
         preparation.prepare_model_matrix(spark, str(tmp_path))

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from lendframe.plans import feature_store, feature_store_sql, ingest, ingest_sql
+from lendframe.plans import feature_store, feature_store_sql, ingest, ingest_sql, quality
 from lendframe.sources.keyed_table import KeyedTable
 from lendframe.sources.schemas import CUSTOMER_UPDATES, CUSTOMERS, LOANS, POSTINGS, PULLS
 from tests.odd_tables import copy_tables
@@ -36,6 +36,19 @@ def test_a_rejected_customer_takes_loans_and_postings_along(spark, tmp_path):
     assert orphan["missing_parents"] == ["loan_applications"]
 
 
+def test_checked_records_are_written_apart_and_none_is_lost(spark, tmp_path):
+    customers = [{"customer_id": 1, "age": 80, "annual_income": 1}, {"customer_id": 2, "age": 81, "gender": "male"}]
+    folder = deliver(tmp_path / "in", CUSTOMERS, customers)
+    deliver(folder, PULLS, [{"credit_id": 1, "customer_id": 1, "credit_score": 999}] * 3)
+    assert quality.borrower_rule_violations(spark, folder, str(tmp_path)).count() == 4
+
+    checked = tmp_path / "checked"
+    assert list(by_key(spark.read.parquet(f"{checked}/customers/verdict=passed"), "customer_id")) == [1]
+    (rejected,) = records(spark.read.parquet(f"{checked}/customers/verdict=quarantined"))
+    assert [violation["rule"] for violation in rejected["violations"]] == ["range", "list", "required"]
+    assert spark.read.parquet(f"{checked}/credit_history/verdict=quarantined").count() == 1
+
+
 def test_customer_updates_in_any_order_and_twice_give_the_same_table(spark, data_dir, tmp_path):
     updates = pq.read_table(f"{data_dir}/customer_updates.parquet").sort_by([("updated_at", "descending")])
     folder = copy_tables(data_dir, tmp_path / "in", CUSTOMERS)

@@ -7,12 +7,12 @@ import pytest
 
 from lendframe.operators.feature_tables import application_features
 from lendframe.operators.forms import with_trained_inputs
-from lendframe.plans import comparison, end_to_end, preparation, scoring, training, versions
+from lendframe.plans import comparison, end_to_end, features_sql, preparation, scoring, training, versions
 from lendframe.sources import artifacts
 from lendframe.sources.registry import ModelRegistry
 from lendframe.sources.schemas import CUSTOMERS, FORMS, LOANS, PULLS
 from tests.odd_tables import FORM
-from tests.support import by_key, deliver, frame_of, pairwise_auc, read_document, records
+from tests.support import by_key, deliver, frame_of, pairwise_auc, read_document, records, run_sql
 
 USEFUL_AUC = 0.70
 
@@ -38,11 +38,22 @@ def auc_under(model, loans):
     return auc_of(records(loans.select("is_default", model.probability("unscaled").alias("probability"))))
 
 
-def test_compact_model_has_sensible_signs(spark, training_dir):
+def test_compact_model_equals_plain_proximal_descent(spark, training_dir):
+    names = training.COMPACT_INPUTS
+    loans = run_sql(features_sql.APPLICATION_FEATURE_TABLE, training_dir).select([*names, "is_default"]).drop_null()
+    values, labels = np.column_stack([loans[name] for name in names]), loans["is_default"].to_numpy()
+    inputs = np.column_stack([(values - values.mean(axis=0)) / values.std(axis=0), np.ones(len(labels))])
+    weights = 0.1 * len(labels) / (2 * np.where(labels, labels.sum(), (~labels).sum()))
+    expected, step = np.zeros(8), 1 / weights.sum()
+    for _ in range(3000):
+        expected -= step * (weights * (1 / (1 + np.exp(-inputs @ expected)) - labels)) @ inputs
+        expected[:7] -= expected[:7].clip(-step, step)
+
     terms = by_key(training.fit_logistic_coefficients(spark, training_dir), "term")
-    assert set(terms) == {*training.COMPACT_INPUTS, "intercept"}
-    assert terms["credit_score"]["coefficient"] < 0 < terms["dti_ratio"]["coefficient"]
-    assert sum(terms[name]["importance"] for name in training.COMPACT_INPUTS) == pytest.approx(1)
+    assert [terms[name]["coefficient"] for name in (*names, "intercept")] == pytest.approx(expected, abs=1e-5)
+    assert [terms[name]["spread"] for name in names] == pytest.approx(values.std(axis=0))
+    assert sum(terms[name]["importance"] for name in names) == pytest.approx(1)
+    assert list(terms["intercept"].values())[1:4] == [len(labels), 0, 1]
 
 
 @pytest.mark.parametrize(("outcomes", "rows"), [([False, False, None], 0), ([False, True, False], 8)])
