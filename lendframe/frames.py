@@ -1,4 +1,4 @@
-"""Size checks and intermediate results: the only ways in which rows leave, enter or are kept by Spark."""
+"""Size checks, small frames of fitted values, and writing or caching intermediate results."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +14,7 @@ from lendframe.session import EXECUTION_SETTINGS, scratch_dir, session_settings
 # Files are compressed, so a generous threshold in the session is not followed beyond this.
 _MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
 
+# Spark does not split files finer than 4 MB, although much less is worth a task when rows are costly.
 _MIN_BYTES_PER_TASK = 256 * 1024
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 

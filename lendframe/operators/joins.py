@@ -1,5 +1,6 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,11 @@ from pyspark.sql import functions as F
 from lendframe.frames import fits_broadcast
 from lendframe.session import shuffle_partitions
 
-HOT_KEY_SHARE = 0.005
+# The keys that the sketch reports. Any other key holds less than a thousandth of the rows.
+COMMONEST_KEYS = 1000
+
+# A key is hot if it fills more than this share of an average task, and is then cut into pieces of that size.
+PIECE_OF_TASK = 0.25
 
 
 def lookup_join(
@@ -23,7 +28,7 @@ def lookup_join(
     """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup whose input is within the broadcast threshold is broadcast. Otherwise the rows of hot keys, such as
-    a dealer account, are salted over all tasks by ``row_id``, and only those keys' lookup rows are copied. Adaptive
+    a dealer account, are salted over many tasks by ``row_id``, and only those keys' lookup rows are copied. Adaptive
     execution cannot be left to do this alone: it does not split a join that reads straight from an aggregation.
 
     Hot keys are looked for in ``facts`` or, where those are costly to compute, in the table ``hot_keys_of``.
@@ -32,17 +37,23 @@ def lookup_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _frequent_values((facts if hot_keys_of is None else hot_keys_of).selectExpr(f"{key_hash} AS key_hash"))
-    if not hot_hashes:
+    # Equal keys hash alike only if they are of one type on both sides.
+    typed_keys = [f"try_cast({name} AS {kind})" for name, kind in facts.select(*keys).dtypes]
+    key_hash = f"xxhash64({', '.join(typed_keys)})"
+    pieces = _hot_key_pieces(facts if hot_keys_of is None else hot_keys_of, key_hash)
+    if not pieces:
         return facts.join(lookup, keys, how)
 
-    salts = f"IF({key_hash} IN ({', '.join(map(str, hot_hashes))}), {4 * shuffle_partitions(facts.sparkSession)}, 1)"
+    # Spark searches a map entry by entry, so the many ordinary rows are first told apart with a set.
+    by_hash = ", ".join(f"{hashed}L, {count}" for hashed, count in pieces.items())
+    salts = f"IF({key_hash} IN ({', '.join(map(str, pieces))}), map({by_hash})[{key_hash}], 1)"
     salted_facts = facts.withColumn("salt", F.expr(f"pmod(hash({row_id}), {salts})"))
     copied_lookup = lookup.withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
     return salted_facts.join(copied_lookup, [*keys, "salt"], how).drop("salt")
 
 
-def _frequent_values(values: DataFrame) -> list[int]:
-    """Every value above the hot share, and possibly others: at most ``1 / HOT_KEY_SHARE``, found in one scan."""
-    return values.stat.freqItems(values.columns, HOT_KEY_SHARE).first()[0]
+def _hot_key_pieces(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """Into how many pieces each hot key is cut, from one scan. An estimate affects only balance, not the result."""
+    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {COMMONEST_KEYS})").first()
+    piece = max(PIECE_OF_TASK * total / shuffle_partitions(rows.sparkSession), 1)
+    return {hashed: math.ceil(count / piece) for hashed, count in commonest if count > piece}

@@ -35,6 +35,18 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, without_broadcast):
     assert max(task["count"] for task in tasks) < 6000 / 4
 
 
+def test_evenly_spread_keys_are_not_salted(skewed, without_broadcast):
+    facts, lookup = skewed
+    assert "salt" in physical_plan(lookup_join(facts, lookup, "key", row_id="id"))
+    assert "salt" not in physical_plan(lookup_join(facts.where("key > 1"), lookup, "key", row_id="id"))
+    assert lookup_join(facts.where("id < 0"), lookup, "key", row_id="id").isEmpty()
+
+
+def test_keys_of_different_widths_still_meet(skewed, without_broadcast):
+    facts, lookup = skewed[0], skewed[1].selectExpr("int(key) AS key")
+    assert lookup_join(facts, lookup, "key", row_id="id").count() == facts.join(lookup, "key").count()
+
+
 def test_small_lookup_is_broadcast(skewed):
     assert "BroadcastHashJoin" in physical_plan(lookup_join(*skewed, "key", row_id="id"))
 
