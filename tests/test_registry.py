@@ -7,7 +7,7 @@ import pytest
 from lendframe.errors import RegistryError
 from lendframe.plans import scoring, versions
 from lendframe.sources.registry import ModelRegistry
-from lendframe.sources.schemas import FORMS, MODEL_VERSIONS, REQUESTS
+from lendframe.sources.schemas import FORMS, MODEL_VERSIONS, REQUESTS, TRAINING_REPORTS
 from lendframe.sources.tables import read_table
 from tests.odd_tables import copy_tables
 from tests.support import by_key, deliver, only_file, records
@@ -22,6 +22,13 @@ def test_only_v_and_digits_is_a_version(spark, tmp_path):
     assert ModelRegistry(spark, folder).metadata().model_version == "v10"
 
 
+def test_dashboard_survives_wrong_types_and_repeated_names(spark, tmp_path):
+    # A deliberately corrupted report, made up for the test.
+    report = '{"model_details": {"a": {}, "b": {"metrics": {"auc_roc": "high"}}, "a": {"metrics": {"auc_roc": 0.7}}}}'
+    dashboard = versions.model_dashboard(spark, deliver(tmp_path, TRAINING_REPORTS, [{"run_id": 1, "report": report}]))
+    assert dashboard.orderBy("model_rank").select("model_name", "auc_roc").collect() == [("a", 0.7), ("b", None)]
+
+
 def test_registering_keeps_old_entries_and_adds_nothing_twice(spark, data_dir, tmp_path):
     first = records(versions.register_trained_models(spark, data_dir, str(tmp_path)), "model_version")
     assert records(versions.register_trained_models(spark, data_dir, str(tmp_path)), "model_version") == first
