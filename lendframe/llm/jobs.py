@@ -7,7 +7,19 @@ compared between runs. The folder holds ``documents``, ``benchmark``, ``embeddin
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendframe.llm import decontamination, language, mixing, token_counts, token_store, vocabularies
+from lendframe.llm import (
+    byte_repeats,
+    decontamination,
+    language,
+    mixing,
+    neighbours,
+    simhash,
+    token_counts,
+    token_store,
+    vocabularies,
+    web_archives,
+    word_repeats,
+)
 from lendframe.session import scratch_dir
 from lendframe.sources import storage
 
@@ -38,6 +50,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_word_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in 20-word runs that came before, and a digest of the words that stay."""
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return word_repeats.remove_repeated_words(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("n_removed"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_byte_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes and runs covered by 100-byte strings that came before, and a digest of what stays."""
+    return byte_repeats.remove_repeated_bytes(_texts(spark, data_dir)).select(
+        "doc_id",
+        _n_bytes().alias("n_bytes"),
+        (_n_bytes() - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint in hex and the smallest id that it reaches in steps of at most four bits."""
+    groups = simhash.near_duplicate_groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, *, query_every: int = 20) -> DataFrame:
+    """The 20 nearest neighbours, among all embeddings, of each one whose id is divisible by ``query_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0))
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, storing each distinct payload once, and account for what is read back from the packages."""
+    folder = output_dir or scratch_dir(spark, "web-archive")
+    web_archives.write_packages(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = web_archives.read_records(web_archives.read_index(web_archives.list_packages(spark, folder)))
+    resolved = web_archives.resolve_revisits(records.drop("payload"))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, token_limit: int = 512
 ) -> DataFrame:

@@ -96,3 +96,18 @@ def from_lists(lists: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     structs = lists.flatten()
     fields = {field.name: structs.field(field.name).to_numpy(zero_copy_only=False) for field in structs.type}
     return fields, owners(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
+def covered_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple:
+    """Which elements lie in any of these ranges of their sequences, and per sequence its maximal such ranges."""
+    order = np.lexsort([starts, rows])
+    rows, base = rows[order], offsets[rows[order]]
+    starts, reach = base + starts[order], np.maximum.accumulate(base + ends[order])
+    heads = run_heads(rows)
+    heads[1:] |= starts[1:] > reach[:-1]
+    rows, base, starts, ends = rows[heads], base[heads], starts[heads], reach[run_offsets(heads)[1:] - 1]
+
+    edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), offsets[-1:]])
+    covered = np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+    ranges = pa.StructArray.from_arrays([starts - base, ends - base], ["start", "end"])
+    return covered, to_lists(ranges, np.searchsorted(rows, np.arange(len(offsets))))
