@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lendframe.errors import SizeLimitError
 from lendframe.session import EXECUTION_SETTINGS, scratch_dir, session_settings
+from lendframe.sources import storage
 
 # Files are compressed, so a generous threshold in the session is not followed beyond this.
 _MAX_BROADCAST_FILE_BYTES = 32 * 1024 * 1024
@@ -70,6 +71,17 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return publish(frame, scratch_dir(frame.sparkSession, purpose))
 
 
+@contextmanager
+def temporary(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only inside the block and is removed after it."""
+    path = scratch_dir(frame.sparkSession, purpose)
+    try:
+        yield publish(frame, path)
+    finally:
+        file_system, location = storage.locate(frame.sparkSession, path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep the frame cached inside the block. Its lineage stays intact, so lost blocks are recomputed."""

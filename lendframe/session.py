@@ -1,7 +1,9 @@
 """Session set-up, scratch space on shared storage, and running independent Spark actions side by side."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +31,10 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# How many open ``session_settings`` blocks rely on each temporary setting of each session.
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Any other session works too; no job depends on these settings."""
@@ -57,15 +63,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, give a value to each of these settings that the user has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Inside the block, give a value to each of these settings that the user has left unset.
+
+    Blocks may overlap in several threads. A setting keeps its first value until the last of them has ended.
+    """
+    with _settings_lock:
+        held = [key for key in settings if _setting_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _setting_users[spark, key]:
+                spark.conf.set(key, settings[key])
+            _setting_users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in held:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 from lendframe.errors import MissingInputError
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path object for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -29,7 +30,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folder's entries; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -37,7 +38,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
@@ -54,14 +55,14 @@ def write_marker(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file that appears whole or not at all, to mark the data beside it as finished."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(_locate(spark, draft)[1], location):
+    file_system, location = locate(spark, path)
+    if not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"Cannot create {path}; another run may have written it first.")
 
 
 def read_json(spark: SparkSession, path: str, what: str) -> Any:
     """The content of one JSON file."""
-    file_system, location = _locate(spark, require(spark, path, what))
+    file_system, location = locate(spark, require(spark, path, what))
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -11,6 +11,12 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that jobs are run on")
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -27,13 +33,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+    return sample_folder(request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
 def training_dir():
     """Tables with enough labelled loans for held-out accuracy to mean something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture
