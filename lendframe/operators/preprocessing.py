@@ -8,11 +8,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.errors import SizeLimitError
 from lendframe.functions import bands
 from lendframe.functions.columns import Expression, column, constant, named, names_where, sql_list
 from lendframe.functions.text import MISSING_SUFFIX, UNKNOWN
-from lendframe.operators.statistics import MAX_CATEGORIES, NumberSummary, Summaries, as_number, describe
+from lendframe.operators.statistics import NumberSummary, Summaries, as_number, describe
 
 # The ordered categories, lowest first, and the unordered ones.
 ORDINAL_LEVELS = {
@@ -58,9 +57,10 @@ class Imputer:
     def fit(cls, summaries: Summaries, flags: Iterable[str] = ()) -> "Imputer":
         """Numbers get their median; text, and the 0/1 ``flags``, their commonest value, the smallest on ties."""
         fills = {
-            name: summary.median if isinstance(summary, NumberSummary) else next(iter(summary.counts), UNKNOWN)
+            name: summary.median if isinstance(summary, NumberSummary) else summary.mode
             for name, summary in summaries.items()
         }
+        fills |= {name: UNKNOWN for name, fill in fills.items() if fill is None}
         fills |= {name: float(summaries[name].mean > 0.5) for name in flags}
         return cls(fills, {name: summary.nulls for name, summary in summaries.items()})
 
@@ -97,12 +97,8 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, summaries: Summaries, names: Iterable[str], filled: bool = False) -> "OneHotEncoder":
         """With ``filled``, the layout is that of the columns after imputation."""
-        categories = {}
-        for name in names:
-            if not summaries[name].is_complete:
-                raise SizeLimitError(f"{name} has more than {MAX_CATEGORIES} values, too many to encode one-hot.")
-            categories[name] = sorted(summaries[name].counts) or ([UNKNOWN] if filled and summaries[name].nulls else [])
-        return cls(categories)
+        only_nulls = {name: [UNKNOWN] if filled and summaries[name].nulls else [] for name in names}
+        return cls({name: list(summaries[name].values) or fallback for name, fallback in only_nulls.items()})
 
     def position_names(self, name: str) -> list[str]:
         """The names of the block's positions."""
@@ -192,6 +188,7 @@ class Preprocessor:
             numbers=[name for name, kind in features.items() if kind != "string"],
             categories=[name for name, kind in features.items() if kind == "string"],
             with_quartiles=ROBUST_SCALED,
+            with_values=ONE_HOT_COLUMNS,
         )
         summaries = {name: summaries[name] for name in features}
         return cls(

@@ -5,7 +5,7 @@ found by narrowing histograms instead: a few scans for all columns together, and
 """
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,9 +21,6 @@ from lendframe.session import run_together
 HISTOGRAM_BUCKETS = 2048
 LISTABLE_VALUES = 50_000
 
-# Per text column, the commonest values up to this number are described. Under 1,000, Spark picks them map-side.
-MAX_CATEGORIES = 990
-
 
 @dataclass(frozen=True)
 class NumberSummary:
@@ -67,15 +64,11 @@ class NumberSummary:
 
 @dataclass(frozen=True)
 class CategorySummary:
-    """A text column's ``nulls`` and ``counts`` by value: commonest first, then by code point."""
+    """A text column's ``nulls`` and its commonest value, the first by code point on ties; all ``values`` if asked."""
 
-    nulls: int
-    counts: dict[str, int]
-
-    @property
-    def is_complete(self) -> bool:
-        """Whether ``counts`` holds all of the column's values."""
-        return len(self.counts) <= MAX_CATEGORIES
+    nulls: int = 0
+    mode: str | None = None
+    values: Sequence[str] = ()
 
 
 Summaries = dict[str, NumberSummary | CategorySummary]
@@ -103,31 +96,43 @@ def describe(
     numbers: Sequence[str] = (),
     categories: Sequence[str] = (),
     with_quartiles: Collection[str] = (),
+    with_values: Collection[str] = (),
 ) -> Summaries:
-    """Summaries of the named columns. All numbers get an exact median; those in ``with_quartiles`` quartiles too."""
+    """Summaries of the named columns.
+
+    All numbers get an exact median, and those in ``with_quartiles`` quartiles too. All categories get their mode, and
+    those in ``with_values``, which a model is to have an input for each of, their sorted values.
+    """
     of_numbers, of_categories = run_together(
         frame.sparkSession,
         lambda: _describe_numbers(frame, numbers, with_quartiles) if numbers else {},
-        lambda: _describe_categories(frame, categories) if categories else {},
+        lambda: _describe_categories(frame, categories, with_values) if categories else {},
     )
     return of_numbers | of_categories
 
 
-def _stacked(frame: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per cell: the ``value`` of each SQL expression, and the ``slot`` that the expression has in the list."""
-    return frame.selectExpr(f"posexplode(array({', '.join(values)})) AS (slot, value)")
+def deciles(frame: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
+    """Of each column's n values, those at the ranks ceil(k * n / 10) for k from 1 to 9; none if n is 0."""
+    overview = frame.selectExpr(*[f"struct(count({x}), min({x}), max({x}))" for x in map(as_number, names)]).first()
+    ranks = [[(k * size - 1) // 10 for k in range(1, 10) if size] for size, _, _ in overview]
+    intervals = [_Interval(slot, low, high, 0, size, ranks[slot]) for slot, (size, low, high) in enumerate(overview)]
+    found = _values_at_ranks(frame, names, intervals)
+    return {name: [found[slot][rank] for rank in ranks[slot]] for slot, name in enumerate(names)}
+
+
+def _stacked(frame: DataFrame, values: Mapping[int, str]) -> DataFrame:
+    """One row per cell: the ``value`` of each SQL expression, and its key as ``slot``."""
+    cells = frame.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (place, value)")
+    return cells.selectExpr(f"array({', '.join(map(str, values))})[place] AS slot", "value")
 
 
 def _describe_numbers(frame: DataFrame, names: Sequence[str], with_quartiles: Collection[str]) -> Summaries:
-    overview = named(
-        size="count(value)",
-        nulls="count(*) - count(value)",
-        mean="avg(value)",
-        variance="var_pop(value)",
-        low="min(value)",
-        high="max(value)",
-    )
-    one_row_per_column = _stacked(frame, [as_number(name) for name in names]).groupBy("slot").agg(*overview).collect()
+    overviews = [
+        f"struct({slot} AS slot, count({x}) AS size, count(*) - count({x}) AS nulls, avg({x}) AS mean, "
+        f"var_pop({x}) AS variance, min({x}) AS low, max({x}) AS high)"
+        for slot, x in enumerate(map(as_number, names))
+    ]
+    one_row_per_column = frame.selectExpr(*overviews).first()
 
     intervals = []
     for row in one_row_per_column:
@@ -140,7 +145,7 @@ def _describe_numbers(frame: DataFrame, names: Sequence[str], with_quartiles: Co
         intervals.append(_Interval(row.slot, row.low, row.high, below=0, size=row.size, ranks=ranks))
     ranked = _values_at_ranks(frame, names, intervals)
 
-    summaries = dict.fromkeys(names, NumberSummary(0, 0, 0.0, 0.0, {}))
+    summaries = {}
     for row in one_row_per_column:
         # A constant column must have a spread of exactly zero, not a rounding error to divide by.
         mean, variance = (row.low or 0.0, 0.0) if row.low == row.high else (row.mean, row.variance)
@@ -177,8 +182,7 @@ def _narrow(frame: DataFrame, names: Sequence[str], intervals: list[_Interval])
 
     There are never more intervals than wanted ranks, which bounds what is broadcast and collected.
     """
-    slots = {interval.slot for interval in intervals}
-    values = _stacked(frame, [as_number(name) if slot in slots else "NULL" for slot, name in enumerate(names)])
+    values = _stacked(frame, {interval.slot: as_number(names[interval.slot]) for interval in intervals})
     ddl = "slot int, low double, high double, start bigint, size bigint, ranks array<bigint>"
     current = F.broadcast(small_frame(frame.sparkSession, intervals, ddl))
     bucket = f"IF(size <= {LISTABLE_VALUES}, value, floor((value - low) / (high - low) * {HISTOGRAM_BUCKETS}))"
@@ -196,17 +200,21 @@ def _narrow(frame: DataFrame, names: Sequence[str], intervals: list[_Interval])
     return [_Interval(*row) for row in narrowed.selectExpr(*_Interval._fields).collect()]
 
 
-def _describe_categories(frame: DataFrame, names: Sequence[str]) -> Summaries:
-    nulls_then_commonest = Window.partitionBy("slot").orderBy(F.isnotnull("value"), F.desc("rows"), "value")
-    commonest = (
-        _stacked(frame, [f"string({name})" for name in names])
+def _describe_categories(frame: DataFrame, names: Sequence[str], with_values: Collection[str]) -> Summaries:
+    is_listed = f"array({', '.join(str(name in with_values) for name in names)})[slot]"
+    one_row_per_column = (
+        _stacked(frame, {slot: f"string({name})" for slot, name in enumerate(names)})
         .groupBy("slot", "value")
-        .agg(*named(rows="count(*)"))
-        .withColumn("place", F.row_number().over(nulls_then_commonest))
-        .where(f"place <= {MAX_CATEGORIES + 2}")
+        .count()
+        .groupBy("slot")
+        .agg(
+            *named(
+                nulls="sum(IF(value IS NULL, count, 0))",
+                mode="min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL)",
+                values=f"sort_array(collect_list(IF({is_listed}, value, NULL)))",
+            )
+        )
         .collect()
     )
-    counts: dict[str, dict] = {name: {} for name in names}
-    for row in sorted(commonest, key=lambda row: row.place):
-        counts[names[row.slot]][row.value] = row.rows
-    return {name: CategorySummary(by_value.pop(None, 0), by_value) for name, by_value in counts.items()}
+    found = {names[slot]: CategorySummary(*summary) for slot, *summary in one_row_per_column}
+    return dict.fromkeys(names, CategorySummary()) | found

@@ -83,11 +83,21 @@ def build_application_features(spark: SparkSession, data_dir: str, output_dir: s
     output_dir = output_dir or scratch_dir(spark, "features")
     write_csv(spread(application_features(spark, data_dir)), f"{output_dir}/application_features")
     published = read_application_features(spark, output_dir)
-    summary = profiles.feature_table_summary(published).first()
-    storage.write_json(spark, f"{output_dir}/application_features.json", summary.asDict(recursive=True))
+    _write_summary(published, output_dir)
     return published
 
 
+def publish_application_features(stored: DataFrame, output_dir: str) -> None:
+    """Write the files of ``build_application_features`` from a table that is stored already."""
+    write_csv(stored, f"{output_dir}/application_features")
+    _write_summary(stored, output_dir)
+
+
+def _write_summary(features: DataFrame, output_dir: str) -> None:
+    summary = profiles.feature_table_summary(features).first().asDict(recursive=True)
+    storage.write_json(features.sparkSession, f"{output_dir}/application_features.json", summary)
+
+
 def read_application_features(spark: SparkSession, features_dir: str) -> DataFrame:
     """The table that ``build_application_features`` published in this folder."""
     what = "the published feature table (run build_application_features first)"

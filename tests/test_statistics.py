@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lendframe.errors import SizeLimitError, TrainingDataError
+from lendframe.errors import TrainingDataError
 from lendframe.frames import small_frame
 from lendframe.operators import profiles, statistics
 from lendframe.operators.preprocessing import Imputer, OneHotEncoder
@@ -54,12 +54,11 @@ def test_infinite_values_are_refused(spark):
         statistics.describe(small_frame(spark, [[1.0], [np.inf]], "amount double"), numbers=["amount"])
 
 
-def test_text_with_very_many_values_has_an_exact_mode_but_no_one_hot_layout(spark):
+def test_text_with_very_many_values_has_an_exact_mode_and_a_whole_one_hot_layout(spark):
     texts = spark.range(3000).selectExpr("CASE WHEN id < 2 THEN 'zz' WHEN id > 2 THEN string(id) END AS text")
-    summaries = statistics.describe(texts, categories=["text"])
+    summaries = statistics.describe(texts, categories=["text"], with_values=["text"])
     assert Imputer.fit(summaries) == Imputer({"text": "zz"}, {"text": 1})
-    with pytest.raises(SizeLimitError):
-        OneHotEncoder.fit(summaries, ["text"])
+    assert OneHotEncoder.fit(summaries, ["text"]).categories == {"text": sorted(["zz", *map(str, range(3, 3000))])}
 
 
 def assert_near_quartiles(row, values):
