@@ -1,57 +1,158 @@
-"""Gradient-boosted trees with MLlib, and their conversion to the registry's model format."""
+"""Gradient-boosted trees, with any number of fits sharing each scan of the binned rows.
+
+A scan sums gradients per leaf and bin; only these histograms leave the tasks. Trees are grown in a pipeline: while one
+gets its leaf values, the next gets its last level, and so on, so a tree costs one scan instead of one per level. Upper
+splits are thus proposed from gradients that are a few trees old, but gains and values always come from current ones.
+
+Sums are whole numbers, and samples are drawn by loan id, so a model does not depend on how the rows are partitioned.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import random
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.functions.columns import constant, named
+from lendframe.frames import cached, temporary
+from lendframe.functions.batches import from_matrix, to_matrix
+from lendframe.models import tree_growth
+from lendframe.models.binning import Binning
 from lendframe.models.forest import Node
 from lendframe.models.model import Model, ModelInput
-from lendframe.models.training_set import TrainingSet
-from lendframe.operators.splitting import SEED
-from lendframe.session import scratch_dir
+from lendframe.models.training_set import FULL_TASK_ROWS, TrainingSet
+from lendframe.models.tree_growth import BoostSetting, Router, Tree
+from lendframe.session import shuffle_partitions
 
-VALIDATION_SHARE = 0.1
-
-# The validation loss has to fall by this much to count as improving.
+# With a patience, one row in so many is held back, and their mean loss has to fall by this much to count as improving.
+VALIDATION_EVERY = 10
 MIN_IMPROVEMENT = 1e-4
 
-# With early stopping, this many trees are grown first, and four times as many each time that was not enough.
-FIRST_TREE_BUDGET = 64
+# The rows' log-odds are stored this often, so that a scan has to apply only the trees since then.
+SCANS_BETWEEN_SAVES = 20
+
+# A task holds about this many bytes of histograms. If all tasks' together are fewer than the second, no shuffle is run.
+HISTOGRAM_BYTES_PER_TASK = 128 * 1024 * 1024
+UNSHUFFLED_BYTES = 64 * 1024 * 1024
+
+_MAX_PIPELINE_STAGES = 8
+
+
+@dataclass
+class Booster:
+    """One fit and the trees that it has so far."""
+
+    setting: BoostSetting
+    held_out: int
+    weights: tuple[float, float]
+    intercept: float
+    # Gradients are counted in units this small.
+    unit: float
+    trees: list[Tree] = field(default_factory=list)
+    steps: list[tuple[Router, np.ndarray]] = field(default_factory=list)
+    growing: list[Tree] = field(default_factory=list)
+    losses: list[float] = field(default_factory=list)
+    saved_trees: int = 0
+    is_finished: bool = False
 
 
-@dataclass(frozen=True)
-class BoostSetting:
-    """How trees are grown.
+class _Scan(NamedTuple):
+    """What tasks need to know about one fit."""
 
-    ``feature_share`` is a share, 'sqrt' or 'log2'. ``max_leaves`` is met by limiting the depth, since MLlib grows
-    trees level by level. With a ``patience``, a tenth of the rows is held back and boosting stops after that many
-    trees in a row have not improved their loss.
-    """
+    setting: BoostSetting
+    held_out: int
+    weights: tuple[float, float]
+    unit: float
+    unsaved_steps: list[tuple[Router, np.ndarray]]
+    losses_wanted: int
+    growing: list[tuple[Tree, Router]]
 
-    trees: int
-    learning_rate: float
-    max_depth: int | None = 3
-    max_leaves: int | None = None
-    row_share: float = 1.0
-    feature_share: float | str = 1.0
-    min_leaf_rows: int = 1
-    min_leaf_weight: float = 0.0
-    default_weight: float = 1.0
-    balanced: bool = False
-    patience: int | None = None
 
-    @property
-    def depth(self) -> int:
-        """The deepest level that respects both ``max_depth`` and ``max_leaves``."""
-        by_leaves = self.max_leaves and int(math.log2(self.max_leaves))
-        return min(limit for limit in (self.max_depth, by_leaves) if limit is not None)
+class BinnedRows(NamedTuple):
+    """A training set as stored bins."""
+
+    data: TrainingSet
+    binning: Binning
+    rows: DataFrame
+
+
+@contextmanager
+def binned_rows(data: TrainingSet) -> Iterator[BinnedRows]:
+    """Bin the training set for the fits inside the block."""
+    data.class_counts()
+    binning = Binning.fit(data)
+    with temporary(binning.transform(data.rows), "bins") as rows:
+        yield BinnedRows(data, binning, rows)
+
+
+def fit_boosted(data: TrainingSet, setting: BoostSetting, held_out: int | None = None) -> Model:
+    """The model for one setting, fitted on all rows outside the held-out fold."""
+    with binned_rows(data) as binned:
+        return as_model(binned, *grow(binned, [(setting, held_out)]))
+
+
+def grow(binned: BinnedRows, requests: Sequence[tuple[BoostSetting, int | None]]) -> list[Booster]:
+    """One finished fit per pair of setting and held-out fold (``None`` for none). No tree is grown twice."""
+    boosters = [_new_booster(binned.data, *request) for request in requests]
+    rows = binned.rows.withColumn("log_odds", F.lit([booster.intercept for booster in boosters]))
+    with ExitStack() as storage:
+        while True:
+            with cached(rows):
+                for _ in range(SCANS_BETWEEN_SAVES):
+                    unfinished = [fit for fit, booster in enumerate(boosters) if not booster.is_finished]
+                    if not unfinished:
+                        return boosters
+                    scans = {fit: _next_scan(boosters[fit], binned.binning) for fit in unfinished}
+                    for fit, outcome in _run_scans(rows, scans, binned).items():
+                        _take_in(boosters[fit], binned.binning, *outcome)
+            # The table that is replaced goes only when the new one has been written.
+            with storage.pop_all():
+                rows = storage.enter_context(temporary(_with_new_log_odds(rows, boosters, binned.binning), "log-odds"))
+
+
+def held_out_scores(binned: BinnedRows, boosters: Sequence[Booster]) -> DataFrame:
+    """``fit``, its place in the list, with the ``is_default`` and log-odds (``score``) of each row it held out."""
+    fits, width = [(booster.held_out, booster.intercept, booster.steps) for booster in boosters], len(binned.binning.first)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit, (fold, intercept, steps) in enumerate(fits):
+                rows = batch.filter(batch["fold"].to_numpy() == fold)
+                scores = _after_steps(np.full(len(rows), intercept), _bins(rows, width), steps)
+                yield pa.record_batch({"fit": np.full(len(rows), fit), "is_default": rows["is_default"], "score": scores})
+
+    return binned.rows.mapInArrow(score, "fit long, is_default boolean, score double")
+
+
+def as_model(binned: BinnedRows, booster: Booster) -> Model:
+    """The fit as a model of unscaled inputs. An input's importance is its share of the split gain."""
+    nodes, gains = zip(*nodes_with_gains(binned.binning, booster))
+    width = len(binned.data.positions)
+    by_input = np.bincount([node.feature_index for node in nodes], [gain or 0.0 for gain in gains], width + 1)[1:]
+    inputs = zip(binned.data.positions, by_input / (by_input.sum() or 1), binned.data.means, strict=True)
+    terms = tuple(ModelInput(at.feature, float(share), train_mean=float(mean)) for at, share, mean in inputs)
+    return Model(booster.intercept, terms, nodes)
+
+
+def nodes_with_gains(binning: Binning, booster: Booster) -> Iterator[tuple[Node, float | None]]:
+    """Every node, with the gain of its split. A node's cover counts all of the fit's rows, sampled or not."""
+    for tree in booster.trees:
+        values = dict(zip(tree.leaves, tree.values.tolist()))
+        numbers = {node: number for number, node in enumerate(sorted(tree.covers))}
+        for node, number in numbers.items():
+            if node in values:
+                yield Node(tree.number, number, 0, 0.0, -1, -1, values[node], tree.covers[node]), None
+                continue
+            cell, gain = tree.splits[node]
+            test = int(binning.input[cell]) + 1, float(binning.limit[cell])
+            yield Node(tree.number, number, *test, numbers[2 * node], numbers[2 * node + 1], 0.0, tree.covers[node]), gain
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> int | None:
@@ -65,88 +166,170 @@ def stopping_point(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def fit_boosted(data: TrainingSet, setting: BoostSetting, held_out: int | None = None) -> Model:
-    """The model for one setting, fitted on all rows outside the held-out fold."""
-    return _as_model(data, *_grow(data, setting, held_out))
-
-
-def held_out_scores(data: TrainingSet, setting: BoostSetting, fold: int) -> DataFrame:
-    """The fold's labels, with the probability (``score``) under trees that were grown on the other folds."""
-    grown, kept = _grow(data, setting, fold)
-    rows = data.rows.where(f"fold = {fold}")
-    if kept < grown.getNumTrees:
-        return rows.select("is_default", _as_model(data, grown, kept).probability("unscaled").alias("score"))
-    return grown.transform(rows).select("is_default", vector_to_array(F.col("probability"))[1].alias("score"))
-
-
-def _grow(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> tuple[GBTClassificationModel, int]:
-    """The grown trees, and how many of them count."""
-    good, bad = data.class_counts(held_out)
-    good_weight, bad_weight = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
-    rows = data.rows.coalesce(data.tasks_per_fit)
-    rows = (rows if held_out is None else rows.where(f"fold != {held_out}")).select(
-        "loan_id",
-        "features",
-        *named(label="double(is_default)", weight=f"IF(is_default, {bad_weight!r}D, {good_weight!r}D)"),
-    )
-    booster = GBTClassifier(
-        stepSize=setting.learning_rate,
-        maxDepth=setting.depth,
-        subsamplingRate=setting.row_share,
-        featureSubsetStrategy="all" if setting.feature_share == 1 else str(setting.feature_share),
-        minInstancesPerNode=setting.min_leaf_rows,
-        minWeightFractionPerNode=min(setting.min_leaf_weight / (good * good_weight + bad * bad_weight), 0.49),
-        weightCol="weight",
-        seed=SEED,
-    )
-
-    def fit(trees: int, on: DataFrame) -> GBTClassificationModel:
-        with data.fit_slots:
-            return booster.setMaxIter(trees).fit(on)
-
-    if setting.patience is None:
-        return fit(setting.trees, rows), setting.trees
-
-    # MLlib's own early stopping gives up at the first tree that does not help. The stopping point is therefore read
-    # off the validation losses of a run that went past it.
-    is_held_back = F.expr(f"pmod(xxhash64('validation', {SEED}, loan_id), 1000) < {1000 * VALIDATION_SHARE}")
-    budget = min(setting.trees, FIRST_TREE_BUDGET)
-    while True:
-        grown = fit(budget, rows.where(~is_held_back))
-        stop = stopping_point(grown.evaluateEachIteration(rows.where(is_held_back)), setting.patience)
-        if stop or budget == setting.trees:
-            return grown, stop or budget
-        budget = min(setting.trees, 4 * budget)
-
-
-def _as_model(data: TrainingSet, grown: GBTClassificationModel, kept: int) -> Model:
-    """The first ``kept`` trees, read from MLlib's saved form. An input's importance is its share of the split gain."""
-    spark = data.rows.sparkSession
-    saved = scratch_dir(spark, "trees")
-    grown.save(saved)
-    # MLlib's trees add up to half the log-odds.
-    tree_weight = 2 * constant(list(grown.treeWeights), "array<double>")[F.col("treeID")]
-    nodes = (
-        spark.read.parquet(f"{saved}/data")
-        .where(f"treeID < {kept}")
-        .select("treeID", "nodeData.*", tree_weight.alias("tree_weight"))
-        .selectExpr(
-            "treeID AS tree_no",
-            "id AS node_no",
-            "split.featureIndex + 1 AS feature_index",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS split_value",
-            "leftChild AS left_node",
-            "rightChild AS right_node",
-            "IF(leftChild < 0, prediction * tree_weight, 0) AS leaf_value",
-            "rawCount AS cover",
-            "IF(leftChild < 0, 0, gain * impurityStats[0]) AS weighted_gain",
-        )
-        .collect()
-    )
-    gains = np.bincount([node.feature_index for node in nodes], [node[-1] for node in nodes], len(data.positions) + 1)
-    inputs = zip(data.positions, gains[1:] / (gains.sum() or 1), data.means, strict=True)
-    return Model(
-        intercept=0.0,
-        inputs=tuple(ModelInput(at.feature, float(share), train_mean=float(mean)) for at, share, mean in inputs),
-        nodes=tuple(sorted(Node(*node[:-1]) for node in nodes)),
-    )
+def _new_booster(data: TrainingSet, setting: BoostSetting, held_out: int | None) -> Booster:
+    weights = data.balanced_weights(held_out) if setting.balanced else (1.0, setting.default_weight)
+    good, bad = np.multiply(data.class_counts(held_out), weights)
+    # As fine as keeps every sum over all rows exact in a double.
+    unit = 2.0 ** (math.ceil(math.log2(good + bad)) - 50)
+    return Booster(setting, -1 if held_out is None else held_out, weights, math.log(bad / good), unit)
+
+
+def _trees_per_scan(setting: BoostSetting) -> int:
+    return max(int(round(setting.joint_step / setting.learning_rate, 6)), 1)
+
+
+def _next_scan(booster: Booster, binning: Binning) -> _Scan:
+    """Feed new trees into the fit's pipeline and describe the work of one scan."""
+    setting, at_once = booster.setting, _trees_per_scan(booster.setting)
+    started = len(booster.trees) + len(booster.growing)
+    last = min(started + at_once, len(booster.trees) + _MAX_PIPELINE_STAGES * at_once, setting.trees)
+    growing = [(tree, tree.router(binning)) for tree in [*booster.growing, *map(Tree, range(started, last))]]
+    losses_wanted = len(booster.trees) - len(booster.losses) if setting.patience else 0
+    unsaved = booster.steps[booster.saved_trees :]
+    return _Scan(setting, booster.held_out, booster.weights, booster.unit, unsaved, losses_wanted, growing)
+
+
+def _take_in(booster: Booster, binning: Binning, losses: list[float], finished: list[Tree], growing: list[Tree]) -> None:
+    booster.losses += losses
+    booster.trees += finished
+    booster.steps += [(tree.router(binning), tree.values) for tree in finished]
+    booster.growing = growing
+    stop = stopping_point(booster.losses, booster.setting.patience) or booster.setting.trees
+    if len(booster.trees) >= stop:
+        booster.trees, booster.steps, booster.is_finished = booster.trees[:stop], booster.steps[:stop], True
+
+
+def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) -> dict[int, tuple]:
+    """One Spark job. Tasks differ in their rows and, if these are few or the histograms many, in their fits."""
+    spark, binning = rows.sparkSession, binned.binning
+    cores = spark.sparkContext.defaultParallelism
+    size = 24 * len(binning.input) * sum(len(tree.open) for scan in scans.values() for tree, _ in scan.growing)
+    row_tasks = min(max(binned.data.size // FULL_TASK_ROWS, 2), max(cores, shuffle_partitions(spark)))
+    groups = min(max(cores // row_tasks, math.ceil(size / HISTOGRAM_BYTES_PER_TASK), 1), len(scans))
+    row_tasks = max(row_tasks, cores // groups)
+
+    dealt = [dict(list(scans.items())[group::groups]) for group in range(groups)]
+    read = rows.coalesce(row_tasks).mapInArrow
+    parts = reduce(DataFrame.union, [read(partial(_sum_rows, some, binning), "fit long, sums binary") for some in dealt])
+    if size * row_tasks <= UNSHUFFLED_BYTES:
+        sums = parts.toArrow()
+        fits = sums["fit"].to_numpy()
+        return {fit: _outcome(scan, _added(sums["sums"].filter(fits == fit)), binning) for fit, scan in scans.items()}
+
+    without_steps = {fit: scan._replace(unsaved_steps=[]) for fit, scan in scans.items()}
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            fit, total = batch["fit"][0].as_py(), total + _added(batch["sums"])
+        yield pa.record_batch({"fit": [fit], "outcome": [cloudpickle.dumps(_outcome(without_steps[fit], total, binning))]})
+
+    by_fit = parts.repartition(min(len(scans), cores), "fit").groupBy("fit")
+    outcomes = by_fit.applyInArrow(decide, "fit long, outcome binary").collect()
+    return {fit: cloudpickle.loads(outcome) for fit, outcome in outcomes}
+
+
+def _added(sums: pa.Array) -> np.ndarray:
+    return sum(np.frombuffer(part.as_buffer()) for part in sums)
+
+
+def _bins(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8).reshape(-1, width)
+
+
+def _after_steps(log_odds: np.ndarray, bins: np.ndarray, steps: Sequence[tuple[Router, np.ndarray]]) -> np.ndarray:
+    return sum((values[router.leaves_of(bins)] for router, values in steps), log_odds)
+
+
+def _sum_rows(scans: dict[int, _Scan], binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = {}
+    for batch in batches:
+        bins, log_odds = _bins(batch, len(binning.first)), to_matrix(batch["log_odds"], -1)
+        cells = bins + binning.first
+        is_unusual = cells != binning.usual
+        unusual = cells[is_unusual], is_unusual.sum(axis=1)
+        for fit, scan in scans.items():
+            pieces = _sum_batch(scan, batch, bins, log_odds[:, fit], *unusual, len(binning.input))
+            sums[fit] = sums.get(fit, 0.0) + np.concatenate(list(pieces))
+    for fit, total in sums.items():
+        yield pa.record_batch({"fit": [fit], "sums": [total.tobytes()]})
+
+
+def _sum_batch(
+    scan: _Scan,
+    batch: pa.RecordBatch,
+    bins: np.ndarray,
+    log_odds: np.ndarray,
+    cells: np.ndarray,
+    cells_per_row: np.ndarray,
+    histogram_size: int,
+) -> Iterator[np.ndarray]:
+    """The number of held-back rows and their losses; then per tree its leaves' covers and sums, and its histograms."""
+    labels, draws = batch["is_default"].to_numpy(zero_copy_only=False), batch["draw"].to_numpy().view(np.uint64)
+    in_fit = batch["fold"].to_numpy() != scan.held_out
+    held_back = in_fit & (draws % VALIDATION_EVERY == 0) & bool(scan.setting.patience)
+    yield [held_back.sum()]
+    for left_after, step in zip(range(len(scan.unsaved_steps))[::-1], scan.unsaved_steps):
+        log_odds = _after_steps(log_odds, bins, [step])
+        if left_after < scan.losses_wanted:
+            yield [np.rint(np.logaddexp(0, np.where(labels, -log_odds, log_odds)[held_back]) / scan.unit).sum()]
+
+    probability, weight = (1 + np.tanh(log_odds / 2)) / 2, np.take(scan.weights, labels) / scan.unit
+    terms = [np.rint(weight * (probability - labels)), np.rint(weight * probability * (1 - probability)), None]
+    terms_per_cell = [np.repeat(terms[0], cells_per_row), np.repeat(terms[1], cells_per_row), None]
+    for tree, router in scan.growing:
+        leaf, leaves, open_leaves = router.leaves_of(bins), len(tree.splits) + 1, len(tree.open)
+        yield np.bincount(leaf[in_fit], minlength=leaves)
+        lot = draws * np.uint64(random.Random(tree.number).getrandbits(64) | 1) / 2.0**64
+        # Rows that are left out are counted in one more place, which is cut off.
+        leaf[~in_fit | held_back | (lot > scan.setting.row_share)] = leaves
+        yield from (np.bincount(leaf, term, leaves)[:leaves] for term in terms)
+        if size := open_leaves * histogram_size:
+            places = np.repeat(np.minimum(leaf, open_leaves) * histogram_size, cells_per_row) + cells
+            yield from (np.bincount(places, term, size)[:size] for term in terms_per_cell)
+
+
+def _outcome(scan: _Scan, sums: np.ndarray, binning: Binning) -> tuple[list[float], list[Tree], list[Tree]]:
+    """From the sums of ``_sum_batch`` over all rows: the validation losses, the trees now finished, and the others."""
+    losses = (sums[1 : 1 + scan.losses_wanted] * scan.unit / max(sums[0], 1)).tolist()
+    units, rest = np.array([scan.unit, scan.unit, 1]), sums[1 + scan.losses_wanted :]
+    finished, growing = [], []
+    for tree, _ in scan.growing:
+        leaves, open_leaves = len(tree.splits) + 1, len(tree.open)
+        ends = np.cumsum([leaves, 3 * leaves, 3 * open_leaves * len(binning.input)])
+        covers, totals, histograms, rest = np.split(rest, ends)
+        totals = totals.reshape(3, leaves)
+        if tree.open:
+            totals = totals[:, :open_leaves]
+            below = _sums_below(histograms.reshape(3, open_leaves, -1), totals, binning) * units[:, None, None]
+            growing.append(tree_growth.deepen(tree, totals * units[:, None], below, scan.setting, binning))
+        elif growing or len(finished) == _trees_per_scan(scan.setting):
+            growing.append(tree)
+        else:
+            finished.append(tree_growth.finish(tree, totals * units[:, None], covers, scan.setting))
+    return losses, finished, growing
+
+
+def _sums_below(histograms: np.ndarray, totals: np.ndarray, binning: Binning) -> np.ndarray:
+    """Fill in each input's usual cell, and add up its cells from the left."""
+    cells, totals = histograms.astype(np.int64), totals.astype(np.int64)[:, :, None]
+    cells[:, :, binning.usual] = totals - np.add.reduceat(cells, binning.first, axis=2)
+    cells[:, :, binning.first[1:]] -= totals
+    return cells.cumsum(axis=2)
+
+
+def _with_new_log_odds(rows: DataFrame, boosters: Sequence[Booster], binning: Binning) -> DataFrame:
+    """Apply the trees whose validation loss, if one is wanted, is known, and count them as saved."""
+    width, unsaved = len(binning.first), []
+    for booster in boosters:
+        settled = len(booster.losses if booster.setting.patience else booster.trees)
+        unsaved.append([] if booster.is_finished else booster.steps[booster.saved_trees : settled])
+        booster.saved_trees = settled
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, before = _bins(batch, width), to_matrix(batch["log_odds"], len(unsaved)).T
+            after = np.column_stack([_after_steps(column, bins, steps) for column, steps in zip(before, unsaved)])
+            yield batch.drop_columns("log_odds").append_column("log_odds", from_matrix(after))
+
+    return rows.mapInArrow(apply, "is_default boolean, fold int, draw long, bins binary, log_odds array<double>")

@@ -44,6 +44,15 @@ class Model:
     def tree_count(self) -> int:
         return len({node.tree_no for node in self.nodes})
 
+    @property
+    def base_log_odds(self) -> float:
+        """The mean log-odds of the training rows."""
+        if not self.nodes:
+            return self.intercept + sum(at.weight * (at.train_mean - at.center) / at.spread for at in self.inputs)
+        rows = {node.tree_no: node.cover for node in self.nodes if node.node_no == 0}
+        leaves = [node for node in self.nodes if node.left_node < 0]
+        return self.intercept + sum(leaf.leaf_value * leaf.cover / rows[leaf.tree_no] for leaf in leaves)
+
     def probability(self, features: str) -> Column:
         """The probability of default, given the name of a column that holds the inputs as an array."""
         if not self.nodes:

@@ -3,6 +3,8 @@
 import itertools
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -13,11 +15,11 @@ from pyspark.sql import functions as F
 from lendframe.errors import TrainingDataError
 from lendframe.frames import small_frame
 from lendframe.models import boosting, logistic, search
-from lendframe.models.boosting import BoostSetting
 from lendframe.models.forest import Node, leaf_sums, leaves_of, shapley_values
 from lendframe.models.logistic import LogisticSetting
 from lendframe.models.model import Model
 from lendframe.models.training_set import training_set
+from lendframe.models.tree_growth import BoostSetting
 from lendframe.operators.preprocessing import Position
 from tests.support import pairwise_auc, records
 
@@ -136,21 +138,87 @@ def test_a_fit_needs_both_outcomes(spark):
         logistic.fit_logistic(data, LogisticSetting())
 
 
-def test_converted_trees_score_like_mllib_and_keep_their_limits(data):
-    setting = BoostSetting(3, 0.3, max_depth=None, max_leaves=7, row_share=0.7, min_leaf_rows=20, balanced=True)
-    model = boosting.fit_boosted(data, setting, held_out=0)
+def test_a_fit_that_does_not_converge_says_so(data, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 1)
+    with pytest.raises(TrainingDataError, match="not converged"):
+        logistic.fit_logistic(data, LogisticSetting())
+
+
+def test_rare_one_hot_inputs_without_a_full_hessian_reach_the_same_optimum(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    number, first, second = draw.normal(size=1500), draw.integers(30, size=1500), draw.integers(20, size=1500)
+    labels = draw.random(1500) < 1 / (1 + np.exp(1 - number - np.sin(first) - np.cos(second)))
+    inputs = np.column_stack([np.eye(30)[first], number, np.eye(20)[second]])
+    rows = small_frame(spark, zip(range(1500), labels.tolist(), inputs.tolist(), strict=True), ROWS_DDL)
+    requests = [(LogisticSetting(penalty, 0.5), None) for penalty in ("l1", "l2")]
+    with training_set(rows, [Position(str(at), "numeric" if at == 30 else "one_hot") for at in range(51)]) as wide:
+        full = logistic.fit_many(wide, requests)
+        monkeypatch.setattr(logistic, "DENSE_INPUTS", 16)
+        for one, other in zip(full, logistic.fit_many(wide, requests), strict=True):
+            log_odds = [inputs @ weights_of(model) + model.intercept for model in (one, other)]
+            assert log_odds[0] == pytest.approx(log_odds[1], abs=0.01)
+
+
+def unscaled_arrays(data):
+    rows = records(data.rows, "loan_id")
+    return (np.array([row[name] for row in rows]) for name in ("unscaled", "is_default", "fold"))
+
+
+def test_every_gain_value_and_cover_follows_from_the_trees_before(data, monkeypatch):
+    monkeypatch.setattr(boosting, "SCANS_BETWEEN_SAVES", 4)
+    limits = {"min_leaf_weight": 3.0, "min_split_gain": 1.5, "feature_share": 0.8}
+    setting = BoostSetting(8, 0.3, l1=0.5, l2=2.0, default_weight=1.5, **limits)
+    with boosting.binned_rows(data) as binned:
+        (booster,) = boosting.grow(binned, [(setting, 0)])
+    inputs, labels, folds = unscaled_arrays(data)
+    weights, log_odds = np.where(labels, 1.5, 1) * (folds != 0), np.full(len(labels), booster.intercept)
+    assert booster.intercept == pytest.approx(math.log(weights[labels].sum() / weights[~labels].sum()))
+
+    def sums(rows):
+        gradient = (weights * (chance - labels))[rows].sum()
+        return gradient - np.clip(gradient, -0.5, 0.5), (weights * chance * (1 - chance))[rows].sum()
+
+    for node, gain in boosting.nodes_with_gains(binned.binning, booster):
+        if node.node_no == 0:
+            chance, reach = 1 / (1 + np.exp(-log_odds)), {0: folds != 0}
+        rows = reach[node.node_no]
+        assert node.cover == rows.sum()
+        if gain is None:
+            assert node.leaf_value == pytest.approx(-0.3 * sums(rows)[0] / (sums(rows)[1] + 2))
+            log_odds[rows] += node.leaf_value
+            continue
+        goes_left = inputs[:, node.feature_index - 1] <= node.split_value
+        reach[node.left_node], reach[node.right_node] = rows & goes_left, rows & ~goes_left
+        gradients, curvatures = np.transpose([sums(part) for part in (rows & goes_left, rows & ~goes_left, rows)])
+        assert 1.5 < gain == pytest.approx(gradients**2 / (curvatures + 2) @ [1, 1, -1]) and curvatures.min() >= 3
+    assert node.tree_no == 7
+
+
+def test_trees_keep_their_limits_and_do_not_depend_on_layout_or_plan(data, monkeypatch):
+    setting = BoostSetting(6, 0.05, max_depth=None, max_leaves=7, row_share=0.7, min_leaf_rows=20, balanced=True)
+    model = boosting.fit_boosted(data, setting)
     assert Model.from_document(model.to_document()) == model
-    ours = [row[0] for row in data.rows.where("fold = 0").select(model.probability("unscaled")).collect()]
-    assert ours == pytest.approx([row.score for row in boosting.held_out_scores(data, setting, 0).collect()])
     assert model.importances()[0][0] == "first"
     assert model.inputs[3].weight == 0
 
-    nodes = {(node.tree_no, node.node_no): node for node in model.nodes}
     leaves = [node for node in model.nodes if node.left_node < 0]
-    assert len(leaves) <= 3 * 7
+    assert max(Counter(leaf.tree_no for leaf in leaves).values()) == 7
     assert min(leaf.cover for leaf in leaves) >= 20
-    for node in set(model.nodes) - set(leaves):
-        assert node.cover == nodes[node.tree_no, node.left_node].cover + nodes[node.tree_no, node.right_node].cover
+    inputs, *_ = unscaled_arrays(data)
+    assert model.base_log_odds == pytest.approx(model.intercept + leaf_sums(leaves_of(model.nodes), inputs.T).mean())
+
+    monkeypatch.setattr(boosting, "UNSHUFFLED_BYTES", 0)
+    assert boosting.fit_boosted(replace(data, rows=data.rows.repartition(5)), setting) == model
+
+
+def test_fits_that_share_scans_equal_fits_on_their_own(data):
+    settings = [BoostSetting(1, 0.3, max_depth=1), BoostSetting(4, 0.3, max_depth=2, feature_share="sqrt")]
+    only_stump, both = search.search_boosted(data, settings[:1], settings)
+    assert (only_stump.model.tree_count, both.best.setting, both.model.tree_count) == (1, settings[1], 4)
+
+    inputs, labels, folds = unscaled_arrays(data)
+    scores = leaf_sums(leaves_of(boosting.fit_boosted(data, settings[1], held_out=2).nodes), inputs[folds == 2].T)
+    assert both.best.fold_aucs[2] == pytest.approx(pairwise_auc(labels[folds == 2], scores))
 
 
 @pytest.mark.parametrize(
@@ -161,12 +229,11 @@ def test_patience(losses, stop):
 
 
 def test_boosting_stops_when_it_overfits(data, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_TREE_BUDGET", 2)
     setting = BoostSetting(500, 1.0, patience=2)
     model = boosting.fit_boosted(data, setting, held_out=0)
     assert 3 <= model.tree_count <= 16
-    ours = [row[0] for row in data.rows.where("fold = 0").select(model.probability("unscaled")).collect()]
-    assert ours == pytest.approx([row.score for row in boosting.held_out_scores(data, setting, 0).collect()])
+    monkeypatch.setattr(boosting, "SCANS_BETWEEN_SAVES", 2)
+    assert boosting.fit_boosted(data, setting, held_out=0) == model
 
 
 def test_drawn_settings_are_distinct_and_repeatable():
@@ -174,3 +241,5 @@ def test_drawn_settings_are_distinct_and_repeatable():
     assert len(set(search.draw_settings(space, 50))) == 50
     assert search.draw_settings(space, 5) == search.draw_settings(space, 5) != search.draw_settings(space, 5, seed=1)
     assert len(search.draw_settings({"trees": (5, 5, 9), "learning_rate": (0.1,)}, 10)) == 2
+    unreachable = {"trees": (5,), "learning_rate": (0.1,), "max_depth": (3,), "max_leaves": (7, 8, 31)}
+    assert {setting.max_leaves for setting in search.draw_settings(unreachable, 10)} == {7, None}

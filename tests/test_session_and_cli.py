@@ -1,5 +1,6 @@
 """Scratch space, session settings and the command line."""
 
+from contextlib import ExitStack
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,7 +8,9 @@ import pytest
 
 from lendframe import cli
 from lendframe.errors import LendframeError
+from lendframe.frames import temporary
 from lendframe.session import scratch_dir, session_settings
+from lendframe.sources import storage
 
 
 def session_on(master, settings):
@@ -35,11 +38,27 @@ def test_temporary_settings_leave_the_users_own_alone(spark):
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
 
 
+def test_a_temporary_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.minPartitionNum"
+    with ExitStack() as second:
+        with session_settings(spark, {key: "3"}):
+            second.enter_context(session_settings(spark, {key: "3"}))
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key, None) is None
+
+
+def test_a_temporary_table_is_removed_after_its_block(spark):
+    with temporary(spark.range(3), "numbers") as table:
+        (file, *_) = table.inputFiles()
+        assert table.count() == 3
+    assert not storage.exists(spark, file)
+
+
 def test_options_are_typed_like_the_jobs_arguments():
     parse = cli.build_parser().parse_args
     assert parse(["build_full_features", "in", "--as-of", "2024-02-29"]).as_of == date(2024, 2, 29)
     assert parse(["boosted_random_search", "in", "--tree-counts", "100", "200"]).tree_counts == [100, 200]
-    assert parse(["train_and_compare_models", "in", "--full-search"]).full_search is True
+    assert parse(["train_and_compare_models", "in", "--leafwise-candidates", "50"]).leafwise_candidates == 50
     assert parse(["optimize_decision_threshold", "in", "--tn-cost", "-5"]).tn_cost == -5
     assert "stream_latest_bureau" in cli.build_parser().format_help()
 
