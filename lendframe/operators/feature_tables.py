@@ -166,10 +166,13 @@ def _loans_with_borrower(customers: DataFrame, pulls: DataFrame, loans: DataFram
     return with_loan_measures(lookup_join(loans, borrower, "customer_id", row_id="loan_id"))
 
 
-def application_features(customers: DataFrame, pulls: DataFrame, loans: DataFrame) -> DataFrame:
-    """The label, the loan's id and the 45 features that are free of repayments and of any loan's outcome."""
+def application_features(customers: DataFrame, pulls: DataFrame, loans: DataFrame, *also: str) -> DataFrame:
+    """The label, the loan's id and the 45 features that are free of repayments and of any loan's outcome.
+
+    Further columns of the loan can be asked for in ``also``.
+    """
     loans = _loans_with_borrower(customers, pulls, loans, AS_OF)
-    return loans.selectExpr("is_default", "loan_id", *APPLICATION_FEATURES)
+    return loans.selectExpr("is_default", "loan_id", *APPLICATION_FEATURES, *also)
 
 
 def full_features(
@@ -179,10 +182,5 @@ def full_features(
 
     Repayment figures are those of the loan's own customer; a posting under another one never doubles the loan.
     """
-    payer = ["loan_id", "customer_id"]
-    return (
-        _loans_with_borrower(customers, pulls, loans, as_of)
-        .join(repayments.repayment_features(postings), payer, "left")
-        .join(repayments.recent_repayment_features(postings), payer, "left")
-        .selectExpr("is_default", "loan_id", *FULL_FEATURES)
-    )
+    features = repayments.with_repayment_behaviour(_loans_with_borrower(customers, pulls, loans, as_of), postings)
+    return features.selectExpr("is_default", "loan_id", *FULL_FEATURES)

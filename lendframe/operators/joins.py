@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.frames import fits_broadcast
+from lendframe.frames import fits_broadcast, input_bytes
 from lendframe.session import shuffle_partitions
 
 # The keys that the sketch reports. Any other key holds less than a thousandth of the rows.
@@ -52,8 +54,25 @@ def lookup_join(
     return salted_facts.join(copied_lookup, [*keys, "salt"], how).drop("salt")
 
 
+@dataclass(frozen=True)
+class _KeyScan:
+    """A column of key hashes. Scans count as equal if they have the same plan over inputs of the same size."""
+
+    hashes: DataFrame = field(compare=False)
+    plan: int
+    size: int
+    tasks: int
+
+
 def _hot_key_pieces(rows: DataFrame, key_hash: str) -> dict[int, int]:
-    """Into how many pieces each hot key is cut, from one scan. An estimate affects only balance, not the result."""
-    total, commonest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {COMMONEST_KEYS})").first()
-    piece = max(PIECE_OF_TASK * total / shuffle_partitions(rows.sparkSession), 1)
+    """Into how many pieces each hot key is cut. An estimate, even a stale one, affects only balance, not the result."""
+    hashes = rows.selectExpr(f"{key_hash} AS key")
+    scan = _KeyScan(hashes, hashes.semanticHash(), input_bytes(rows), shuffle_partitions(rows.sparkSession))
+    return _scan_for_pieces(scan)
+
+
+@lru_cache(maxsize=64)
+def _scan_for_pieces(scan: _KeyScan) -> dict[int, int]:
+    total, commonest = scan.hashes.selectExpr("count(*)", f"approx_top_k(key, {COMMONEST_KEYS})").first()
+    piece = max(PIECE_OF_TASK * total / scan.tasks, 1)
     return {hashed: math.ceil(count / piece) for hashed, count in commonest if count > piece}

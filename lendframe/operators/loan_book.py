@@ -9,8 +9,11 @@ from lendframe.functions.text import or_unknown
 from lendframe.operators.feature_tables import with_customer
 from lendframe.operators.ordering import key_ranges, row_numbers
 from lendframe.operators.repayments import DPD_TREND, distinct_postings, recent_payments
+from lendframe.session import shuffle_partitions
 from lendframe.sources.schemas import PAID_OUT_STATUSES, TERM_LIMITS
 
+_LONG_LIST = 1000
+
 
 def posting_keys(postings: DataFrame) -> DataFrame:
     """Each posting once, with a ``posting_key`` from 1 to n in order of loan, installment and id."""
@@ -90,22 +93,25 @@ def worsening_loans(loans: DataFrame, postings: DataFrame, per_loan_type: int) -
         .where("dpd_trend > 0")
     )
     in_arrears = postings.where("days_past_due >= 60").selectExpr("loan_id", "true AS in_arrears").distinct()
-    steepest_first = Window.partitionBy("loan_type").orderBy(F.desc("dpd_trend"), "loan_id")
-    return (
+    watched = (
         loans.where("status = 'Active'")
         .select("loan_id", "customer_id", *named(loan_type=or_unknown("loan_type")))
         .join(trends, "loan_id")
         .join(in_arrears, "loan_id", "left")
-        .withColumn("watch_rank", F.row_number().over(steepest_first))
-        .where(F.col("watch_rank") <= per_loan_type)
-        .selectExpr(
-            "loan_id",
-            "customer_id",
-            "loan_type",
-            "watch_rank",
-            "dpd_trend",
-            "late_count_last_3",
-            "outstanding_balance",
-            "in_arrears IS TRUE AS ever_60_plus_dpd",
-        )
+    )
+    # Spark ranks within each task first only for short lists. A long one is shortlisted per share of the loans.
+    shares = [F.pmod(F.hash("loan_id"), F.lit(shuffle_partitions(loans.sparkSession)))]
+    for within in ([shares, []] if per_loan_type >= _LONG_LIST else [[]]):
+        steepest_first = Window.partitionBy("loan_type", *within).orderBy(F.desc("dpd_trend"), "loan_id")
+        watched = watched.withColumn("watch_rank", F.row_number().over(steepest_first))
+        watched = watched.where(F.col("watch_rank") <= per_loan_type)
+    return watched.selectExpr(
+        "loan_id",
+        "customer_id",
+        "loan_type",
+        "watch_rank",
+        "dpd_trend",
+        "late_count_last_3",
+        "outstanding_balance",
+        "in_arrears IS TRUE AS ever_60_plus_dpd",
     )

@@ -13,6 +13,8 @@ DPD_TREND = """
     round(avg(days_past_due) FILTER (WHERE recency <= 3) - avg(days_past_due) FILTER (WHERE recency IN (4, 5, 6)), 2)
 """
 
+_PAYER = ["loan_id", "customer_id"]
+
 # Installment numbers are 32-bit, so a loan has at most 2**16 blocks of 2**16 numbers each.
 _BLOCK_BITS = 16
 
@@ -22,12 +24,12 @@ def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
     return postings.selectExpr("repayment_id", *columns).distinct()
 
 
-def repayment_features(postings: DataFrame) -> DataFrame:
-    """The whole repayment record of every pair of loan and paying customer."""
-    once = distinct_postings(
+def _full_postings(postings: DataFrame) -> DataFrame:
+    return distinct_postings(
         postings,
         "loan_id",
         "customer_id",
+        "installment_number",
         "due_date",
         "payment_date",
         "amount_due",
@@ -37,6 +39,11 @@ def repayment_features(postings: DataFrame) -> DataFrame:
         "is_partial",
         "payment_method = 'Auto-Debit' AS is_auto_debit",
     )
+
+
+def repayment_features(postings: DataFrame) -> DataFrame:
+    """The whole repayment record of every pair of loan and paying customer."""
+    once = _full_postings(postings)
     return once.groupBy("loan_id", "customer_id").agg(
         *named(
             total_installments_due="count(*)",
@@ -70,31 +77,59 @@ def recent_payments(postings: DataFrame, count: int, *columns: str) -> DataFrame
     from any other task.
     """
     paid = distinct_postings(postings.where("payment_date IS NOT NULL"), "loan_id", "installment_number", *columns)
-    newest_first = Window.partitionBy("loan_id").orderBy(F.desc("installment_number"), F.desc("repayment_id"))
-    return paid.withColumn("recency", F.row_number().over(newest_first)).where(f"recency <= {count}")
+    return _newest_paid(paid.withColumn("is_paid", F.lit(True)), count)
 
 
 def recent_repayment_features(postings: DataFrame) -> DataFrame:
     """Lateness over the last 3, 6 and 12 payments, its trend, and the loan's longest late streak."""
+    columns = (*_PAYER, "installment_number", "days_past_due", "is_late")
+    paid = distinct_postings(postings.where("payment_date IS NOT NULL"), *columns)
+    newest = _newest_paid(paid.withColumn("is_paid", F.lit(True)), max(RECENT_SPANS))
+    # A customer whose payments on a loan all lie further back still gets a row. Both sides read one shuffle.
+    recent = _recent_measures(newest.unionByName(paid.select(*_PAYER), allowMissingColumns=True))
+    return lookup_join(recent, _longest_streaks(postings), "loan_id", "left", row_id="customer_id", hot_keys_of=postings)
+
+
+def with_repayment_behaviour(loans: DataFrame, postings: DataFrame) -> DataFrame:
+    """Add to each loan the whole and the recent repayment features of its own customer.
+
+    The postings are deduplicated once for both, and scanned once more only for their late installments.
+    """
+    keyed = postings.where("loan_id IS NOT NULL AND customer_id IS NOT NULL")
+    once = _full_postings(keyed).withColumn("is_paid", F.col("payment_date").isNotNull())
+    of_payers = {f"late_count_last_{span}": f"coalesce(late_count_last_{span}, 0)" for span in RECENT_SPANS}
+    of_payers["max_consecutive_late_payments"] = "max_consecutive_late_payments"
+    return (
+        loans.join(repayment_features(keyed), _PAYER, "left")
+        .join(_recent_measures(_newest_paid(once, max(RECENT_SPANS))), _PAYER, "left")
+        .join(_longest_streaks(postings), "loan_id", "left")
+        .withColumns({name: F.expr(f"IF(last_payment_date IS NULL, NULL, {sql})") for name, sql in of_payers.items()})
+    )
+
+
+def _newest_paid(once: DataFrame, count: int) -> DataFrame:
+    order = [F.desc(name) for name in ("is_paid", "installment_number", "repayment_id")]
+    ranked = once.withColumn("recency", F.row_number().over(Window.partitionBy("loan_id").orderBy(*order)))
+    return ranked.where(f"is_paid AND recency <= {count}").drop("is_paid")
+
+
+def _recent_measures(ranked: DataFrame) -> DataFrame:
     measures = {}
     for span in RECENT_SPANS:
         measures[f"avg_dpd_last_{span}"] = f"round(avg(days_past_due) FILTER (WHERE recency <= {span}), 2)"
         measures[f"late_count_last_{span}"] = f"count_if(is_late) FILTER (WHERE recency <= {span})"
-    # A customer whose payments on a loan all lie further back still gets a row.
-    payers = postings.where("payment_date IS NOT NULL").select("loan_id", "customer_id")
-    recent = (
-        recent_payments(postings, max(RECENT_SPANS), "customer_id", "days_past_due", "is_late")
-        .unionByName(payers, allowMissingColumns=True)
-        .groupBy("loan_id", "customer_id")
-        .agg(*named(**measures, dpd_trend_3v6=DPD_TREND))
-    )
-    longest = _late_runs(postings).groupBy("loan_id").agg(*named(max_consecutive_late_payments="max(streak_length)"))
-    return lookup_join(recent, longest, "loan_id", "left", row_id="customer_id", hot_keys_of=payers)
+    return ranked.groupBy(*_PAYER).agg(*named(**measures, dpd_trend_3v6=DPD_TREND))
+
+
+def _longest_streaks(postings: DataFrame) -> DataFrame:
+    runs = _across_blocks(_runs_within_blocks(postings))
+    return runs.groupBy("loan_id").agg(*named(max_consecutive_late_payments="max(streak_length)"))
 
 
 def late_streaks(postings: DataFrame) -> DataFrame:
     """Every unbroken run of late installments, with each loan's longest (the earliest on ties) marked."""
-    return _with_length_rank(_late_runs(postings)).selectExpr(
+    runs = _across_blocks(_with_length_rank(_runs_within_blocks(postings)), also="length_rank = 1")
+    return _with_length_rank(runs).selectExpr(
         "loan_id",
         "first_installment",
         "int(first_installment + streak_length - 1) AS last_installment",
@@ -105,24 +140,24 @@ def late_streaks(postings: DataFrame) -> DataFrame:
     )
 
 
-def _late_runs(postings: DataFrame) -> DataFrame:
-    """The maximal runs of late installment numbers, found without bringing a whole loan to one task.
-
-    Runs are first found within blocks of numbers. At most three runs of a block matter to the rest of the loan:
-    the two at its edges, which may continue, and its longest. These meet in the loan's null block.
-    """
+def _runs_within_blocks(postings: DataFrame) -> DataFrame:
+    """The runs of late installments within blocks of numbers, so that no whole loan has to meet in one task."""
     late_installments = (
         postings.where("is_late")
         .groupBy("loan_id", *named(first_installment="installment_number"))
         .agg(*named(first_due_date="min(due_date)", max_dpd="max(days_past_due)"))
         .selectExpr("*", "1L AS streak_length", f"shiftright(first_installment, {_BLOCK_BITS}) AS block")
     )
+    return _join_adjacent(late_installments)
+
+
+def _across_blocks(runs: DataFrame, also: str = "false") -> DataFrame:
+    """The maximal runs. Only those at a block's edges, and any picked by ``also``, meet in the loan's null block."""
     at_edge = f"""
         shiftright(first_installment - 1L, {_BLOCK_BITS}) != block
         OR shiftright(first_installment + streak_length, {_BLOCK_BITS}) != block
     """
-    within_blocks = _with_length_rank(_join_adjacent(late_installments))
-    return _join_adjacent(within_blocks.withColumn("block", F.expr(f"IF(length_rank = 1 OR {at_edge}, NULL, block)")))
+    return _join_adjacent(runs.withColumn("block", F.expr(f"IF({also} OR {at_edge}, NULL, block)")))
 
 
 def _join_adjacent(runs: DataFrame) -> DataFrame:

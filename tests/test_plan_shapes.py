@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lendframe.operators import joins
 from lendframe.plans import evaluation, features, portfolio, quality, scoring
 from tests.support import physical_plan
 
@@ -52,3 +53,19 @@ def test_both_passes_of_a_running_total_share_their_input(spark, data_dir):
     executed = physical_plan(curve).partition("== Initial Plan ==")[0]
     assert executed.count("Scan parquet") == 2
     assert "ReusedExchange" in executed
+
+
+@pytest.mark.parametrize("job", [features.build_full_features, features.recent_repayment_features])
+def test_postings_are_scanned_only_twice(spark, data_dir, without_broadcast, job):
+    result = job(spark, data_dir)
+    result.collect()
+    plan = physical_plan(result)
+    scans = set(re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0]))
+    of_postings = set(re.findall(r"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation: .*repayment_history", plan))
+    assert len(scans & of_postings) == 2
+
+
+def test_registering_views_looks_for_each_tables_hot_keys_once(spark, data_dir, without_broadcast):
+    joins._scan_for_pieces.cache_clear()
+    features.register_views(spark, data_dir)
+    assert joins._scan_for_pieces.cache_info().misses == 2
