@@ -50,6 +50,11 @@ def profile_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def unseen(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The delivered rows whose key is not stored. A small delivery is broadcast, so the stored keys are not shuffled."""
+    return delivered.join(stored.select(key).join(delivered, key, "left_semi"), key, "left_anti")
+
+
 def _add_to_stored(stored: DataFrame | None, additions: DataFrame, key: str, **merge: str) -> DataFrame:
     """New totals for the keys that ``additions`` touches; other stored rows are neither returned nor changed."""
     added = additions.groupBy(key).agg(*named(**merge))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendframe.functions.columns import named, names_where
 from lendframe.functions.finance import stored_monthly_income, stored_utilization
@@ -74,15 +75,17 @@ def screen_for_load(frame: DataFrame, table: Table, loaded_parents: Mapping[Tabl
     """Each distinct row with defaults filled, its ``copies``, ``violations``, ``missing_parents`` and ``verdict``.
 
     Links are checked against the parents as loaded, so a rejected customer takes their loans and postings along.
+    A record that could not be parsed comes with its text in ``unreadable``, which is then its only violation.
     """
     rows = rules.with_defaults(count_copies(frame), table.fields)
     for parent, loaded in loaded_parents.items():
         present = loaded.selectExpr(parent.key, f"true AS in_{parent.name}")
         rows = lookup_join(rows, present, parent.key, "left", row_id=table.key)
     missing_parents = names_where(**{parent.name: f"in_{parent.name} IS NULL" for parent in loaded_parents})
-    return rows.select(
-        *table.columns, "copies", *named(violations=rules.violations(table.fields), missing_parents=missing_parents)
-    ).withColumn("verdict", rules.verdict("violations IS NULL AND size(missing_parents) = 0"))
+    not_parsed = F.expr("array(struct(string(NULL) AS column_name, 'type' AS rule, unreadable AS bad_value))")
+    violations = F.when(F.col("unreadable").isNull(), rules.violations(table.fields)).otherwise(not_parsed)
+    screened = rows.select(*table.columns, "copies", *named(violations=violations, missing_parents=missing_parents))
+    return screened.withColumn("verdict", rules.verdict("violations IS NULL AND size(missing_parents) = 0"))
 
 
 def loadable_rows(screened: DataFrame, table: Table) -> DataFrame:

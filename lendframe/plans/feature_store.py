@@ -1,27 +1,32 @@
-"""A stored per-loan feature table that is kept current from newly arrived rows only."""
+"""A stored per-loan feature table that is kept current from newly delivered files only."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendframe.frames import empty_frame, publish
 from lendframe.operators import changes
 from lendframe.session import run_together, scratch_dir
 from lendframe.sources import storage
 from lendframe.sources.keyed_table import KeyedTable
 from lendframe.sources.schemas import LOANS, POSTINGS, PULLS
-from lendframe.sources.tables import read_tables
+from lendframe.sources.tables import FILES_DDL, list_files, read_files, read_tables
 
 FIRST_BUILD_CUTOFF = datetime(2025, 12, 1)
 
+_SOURCES = (LOANS, PULLS, POSTINGS)
+
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """The per-loan table and the two tables of running totals behind it, all under ``path``.
+    """The per-loan table, the two tables of running totals behind it, and a log of deliveries, all under ``path``.
 
-    Sources are applied in slices of ``created_at``. Copies of a row share that time, so they fall into one slice.
+    What is new in a delivery is decided by ids, never by times, and is logged before it is applied. So rows may come in
+    any order and any number of times, and a stopped refresh is finished as it began.
     """
 
     spark: SparkSession
@@ -31,35 +36,52 @@ class FeatureStore:
     def _loans(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/loans", ("loan_id",), f"{changes.STORE_DDL}, refresh int")
 
-    def applied_before(self) -> datetime | None:
-        """Every source row created before this time is in the store; ``None`` before the first build."""
-        last = self._loans.last_commit()
-        return last and datetime.fromisoformat(last["applied_before"])
+    def refreshes(self) -> int:
+        """How many deliveries are in the store, the first build included."""
+        return (self._loans.last_commit() or {"number": -1})["number"] + 1
+
+    def applied_files(self) -> DataFrame:
+        """The source files all of whose rows are in the store."""
+        return self._logged("files", FILES_DDL, range(self.refreshes()))
 
     def read(self) -> DataFrame:
         """Every stored loan, with the ``change`` that the last refresh after the first build made to it."""
-        last = self._loans.last_commit() or {"number": -1}
-        change = F.expr(f"IF(refresh > 0 AND refresh = {last['number']}, change, 'unchanged')")
+        change = F.expr(f"IF(refresh > 0 AND refresh = {self.refreshes() - 1}, change, 'unchanged')")
         return self._loans.read().withColumn("change", change).drop("refresh")
 
-    def refresh(self, loans: DataFrame, pulls: DataFrame, postings: DataFrame, before: datetime) -> None:
-        """Apply the source rows created before this time that are not in the store yet."""
-        while (applied := self.applied_before()) is None or applied < before:
-            number = self._loans.last_commit()["number"] + 1 if applied else 0
-            end = self._planned_end(number, before)
-            in_slice = f"created_at < TIMESTAMP_NTZ '{end}'" + (
-                f" AND created_at >= TIMESTAMP_NTZ '{applied}'" if applied else " OR created_at IS NULL"
-            )
-            self._apply(number, end, loans.where(in_slice), pulls.where(in_slice), postings.where(in_slice))
-
-    def _planned_end(self, number: int, wanted: datetime) -> str:
-        """The end of a slice is recorded before it is applied, so a stopped refresh is finished as it began."""
-        plan = f"{self.path}/slices/{number:010d}.json"
-        if not storage.exists(self.spark, plan):
-            storage.write_marker(self.spark, plan, {"before": wanted.isoformat()})
-        return storage.read_json(self.spark, plan, "the plan of a refresh")["before"]
-
-    def _apply(self, number: int, end: str, loans: DataFrame, pulls: DataFrame, postings: DataFrame) -> None:
+    def refresh(self, loans: DataFrame, pulls: DataFrame, postings: DataFrame, files: DataFrame | None = None) -> None:
+        """Merge in those of the rows that the store has not seen, and count the ``files`` as applied."""
+        self.resume()
+        number = self.refreshes()
+        new = {
+            LOANS.name: loans.select("loan_id", "customer_id"),
+            PULLS.name: pulls.select("customer_id", "bureau_pull_date", "credit_id", "credit_score"),
+            POSTINGS.name: postings.select("repayment_id", "loan_id", "is_late", "days_past_due"),
+            "files": empty_frame(self.spark, FILES_DDL) if files is None else files,
+        }
+        if number:
+            # Pulls need no such check: the latest of them stays the same however often one is merged in.
+            counted = self._logged(POSTINGS.name, POSTINGS.ddl, range(number))
+            new[POSTINGS.name] = changes.unseen(new[POSTINGS.name], counted, "repayment_id")
+            new[LOANS.name] = changes.unseen(new[LOANS.name], self._loans.read(), "loan_id")
+        folder = self._delivery(number)
+        run_together(self.spark, *[partial(publish, rows, f"{folder}/{name}") for name, rows in new.items()])
+        storage.write_marker(self.spark, f"{folder}/_logged.json", {"number": number})
+        self.resume()
+
+    def resume(self) -> None:
+        """Apply the delivery that is logged but not yet in the store, if there is one."""
+        number = self.refreshes()
+        if storage.exists(self.spark, f"{self._delivery(number)}/_logged.json"):
+            self._apply(number, *[self._logged(table.name, table.ddl, [number]) for table in _SOURCES])
+
+    def _delivery(self, number: int) -> str:
+        return f"{self.path}/deliveries/{number:010d}"
+
+    def _logged(self, name: str, ddl: str, numbers: Sequence[int]) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*[f"{self._delivery(number)}/{name}" for number in numbers])
+
+    def _apply(self, number: int, loans: DataFrame, pulls: DataFrame, postings: DataFrame) -> None:
         borrowers = KeyedTable(self.spark, f"{self.path}/borrowers", ("customer_id",), changes.BORROWER_TOTALS_DDL)
         posted = KeyedTable(self.spark, f"{self.path}/postings", ("loan_id",), changes.POSTING_TOTALS_DDL)
 
@@ -75,7 +97,7 @@ class FeatureStore:
         rows = changes.new_store_rows(loans, *touched)
         if number:
             rows = rows.unionByName(changes.changed_store_rows(self._loans.read(), *touched))
-        self._loans.upsert(rows.withColumn("refresh", F.lit(number)), number, applied_before=end)
+        self._loans.upsert(rows.withColumn("refresh", F.lit(number)), number)
 
 
 def refresh_feature_store(
@@ -83,16 +105,18 @@ def refresh_feature_store(
 ) -> DataFrame:
     """Bring the feature store up to date with the loans, bureau pulls and repayments that have arrived.
 
-    A new store is first built from the rows created before ``cutoff``. Only new and affected loans are rewritten,
-    and a run that finds nothing new changes nothing.
+    A new store is first built from the rows created before ``cutoff``. After that, only new or changed files are read
+    and only new and affected loans are rewritten. A run that finds no such file changes nothing.
     """
     store = FeatureStore(spark, f"{output_dir or scratch_dir(spark, 'store')}/feature_store")
-    sources = read_tables(spark, data_dir, LOANS, PULLS, POSTINGS)
-    is_pending = f"created_at >= TIMESTAMP_NTZ '{store.applied_before() or cutoff}'"
-    arrivals = reduce(DataFrame.union, [source.select("created_at").where(is_pending) for source in sources])
-    newest, _ = run_together(
-        spark, lambda: arrivals.agg(F.max("created_at")).first()[0], lambda: store.refresh(*sources, before=cutoff)
-    )
-    if newest:
-        store.refresh(*sources, before=newest + timedelta(microseconds=1))
+    store.resume()
+    listing = list_files(spark, data_dir, *_SOURCES).exceptAll(store.applied_files()).toArrow()
+    files = spark.createDataFrame(listing, FILES_DDL)
+
+    is_left = F.lit(True)
+    if not store.refreshes():
+        is_left = F.expr(f"(created_at >= TIMESTAMP_NTZ '{cutoff}') IS TRUE")
+        store.refresh(*[rows.where(~is_left) for rows in read_tables(spark, data_dir, *_SOURCES)])
+    if len(listing):
+        store.refresh(*[read_files(spark, listing, table).where(is_left) for table in _SOURCES], files)
     return store.read()

@@ -22,18 +22,21 @@ def export_lending_tables(spark: SparkSession, data_dir: str, csv_dir: str) -> N
     run_together(spark, *[partial(write_csv, rows, f"{csv_dir}/{name}") for name, rows in tables.items()])
 
 
-def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, single_line_records: bool = False
+) -> DataFrame:
     """Load the four lending tables from folders of CSV files, and account for every row read.
 
-    Copies are dropped and defaults filled. Rows that break a rule, or whose customer or loan was not loaded, go to
-    ``quarantine/`` with their reasons. The rest replace the tables in ``tables/``, a data folder for other jobs.
+    Copies are dropped and defaults filled. Rows that cannot be parsed, break a rule, or whose customer or loan was not
+    loaded, go to ``quarantine/`` with their reasons. The rest replace the tables in ``tables/``, a data folder for
+    other jobs. If no value holds a line break, ``single_line_records`` lets many tasks read one large file.
     """
     output_dir = output_dir or scratch_dir(spark, "load")
     loaded: dict[Table, DataFrame] = {}
-    accounts = []
+    accounts, multi_line = [], not single_line_records
     while waiting := [table for table in LENDING_TABLES if table not in loaded]:
         ready = [table for table in waiting if all(parent in loaded for parent in PARENTS[table])]
-        loads = [partial(_load_table, spark, data_dir, output_dir, table, loaded) for table in ready]
+        loads = [partial(_load_table, spark, data_dir, output_dir, table, loaded, multi_line) for table in ready]
         for table, (rows, account) in zip(ready, run_together(spark, *loads), strict=True):
             loaded[table] = rows
             accounts.append(account)
@@ -41,10 +44,16 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _load_table(
-    spark: SparkSession, csv_dir: str, output_dir: str, table: Table, loaded: Mapping[Table, DataFrame]
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    table: Table,
+    loaded: Mapping[Table, DataFrame],
+    multi_line: bool,
 ) -> tuple[DataFrame, DataFrame]:
     """The written table, and one row that tells where the rows read have gone."""
-    delivered = read_csv(spark, f"{csv_dir}/{table.name}", table.ddl, f"the CSV files of {table.name}")
+    path, what = f"{csv_dir}/{table.name}", f"the CSV files of {table.name}"
+    delivered = read_csv(spark, path, table.ddl, what, multi_line=multi_line, keep_unreadable=True)
     parents = {parent: loaded[parent] for parent in PARENTS[table]}
     with cached(integrity.screen_for_load(delivered, table, parents)) as screened:
         counts = screened.agg(

@@ -37,12 +37,19 @@ def write_csv(frame: DataFrame, path: str, *partition_by: str) -> None:
         writer.csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, ddl: str, what: str) -> DataFrame:
-    """Read CSV files under a declared schema. A wrong header or a value of the wrong type fails the job."""
+def read_csv(
+    spark: SparkSession, path: str, ddl: str, what: str, *, multi_line: bool = True, keep_unreadable: bool = False
+) -> DataFrame:
+    """Read CSV files under a declared schema. Without ``multi_line``, many tasks can share one large file.
+
+    A wrong header fails the job. So does a record that does not fit the schema, unless its text is to be kept in one
+    more column, ``unreadable``.
+    """
+    reader = spark.read.schema(ddl).option("mode", "FAILFAST")
+    if keep_unreadable:
+        reader = spark.read.schema(f"{ddl}, unreadable string").option("columnNameOfCorruptRecord", "unreadable")
     # Spark takes any text equal to ``nullValue`` as null, by default a quoted empty text too. No text equals this.
-    reader = spark.read.schema(ddl).options(
-        **_FILE_OPTIONS, multiLine="true", nullValue=uuid.uuid4().hex, enforceSchema="false", mode="FAILFAST"
-    )
+    reader = reader.options(**_FILE_OPTIONS, multiLine=multi_line, nullValue=uuid.uuid4().hex, enforceSchema="false")
     return reader.csv(storage.require(spark, path, what))
 
 

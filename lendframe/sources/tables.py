@@ -3,6 +3,9 @@
 A data folder holds one ``NAME.parquet`` per table, either a single file or a folder of files.
 """
 
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendframe.sources import storage
@@ -10,6 +13,8 @@ from lendframe.sources.schemas import Table
 
 STREAM_BYTES_PER_CORE = 64 * 1024 * 1024
 
+FILES_DDL = "table_name string, path string, length bigint, modified_micros bigint"
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where the table lies in a data folder."""
@@ -27,10 +32,28 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The table's files, present and future, as a stream whose batches are sized to the cluster."""
+def list_files(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
+    """The tables' files as they are now, without opening any. A file that is replaced gets another row."""
+
+    def files_of(table: Table) -> DataFrame:
+        path = storage.require(spark, table_path(data_dir, table), f"the table {table.name}")
+        columns = (f"'{table.name}' AS table_name", "path", "length", "unix_micros(modificationTime) AS modified_micros")
+        return spark.read.format("binaryFile").load(path).selectExpr(*columns)
+
+    return reduce(DataFrame.union, map(files_of, tables))
+
+
+def read_files(spark: SparkSession, files: pa.Table, table: Table) -> DataFrame:
+    """The table's rows in the given rows of ``list_files``."""
+    paths = [file["path"] for file in files.to_pylist() if file["table_name"] == table.name]
+    return spark.read.schema(table.ddl).parquet(*paths)
+
+
+def read_stream(spark: SparkSession, data_dir: str, table: Table, whole_backlog: bool = False) -> DataFrame:
+    """The table's files, present and future, as a stream. A batch is sized to the cluster, or takes all that waits."""
     storage.require(spark, table_path(data_dir, table), f"the table {table.name}")
-    batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(table.ddl)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # A file stream accepts a single file only through a pattern; this one matches just the table.
-    pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")

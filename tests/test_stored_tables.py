@@ -35,6 +35,13 @@ def test_a_rejected_customer_takes_loans_and_postings_along(spark, tmp_path):
     (orphan,) = records(spark.read.parquet(f"{tmp_path}/out/quarantine/repayment_history.parquet"))
     assert orphan["missing_parents"] == ["loan_applications"]
 
+    # A deliberately corrupted record, made up for the test.
+    broken = "3,forty" + "," * (len(CUSTOMERS.columns) - 2)
+    (tmp_path / "out" / "csv" / "customers" / "outside.csv").write_text(f"{','.join(CUSTOMERS.columns)}\n{broken}\n")
+    ingest.load_csv_tables(spark, f"{tmp_path}/out/csv", f"{tmp_path}/out", single_line_records=True)
+    unreadable = by_key(spark.read.parquet(f"{tmp_path}/out/quarantine/customers.parquet"), "customer_id")[3]
+    assert unreadable["violations"] == [{"column_name": None, "rule": "type", "bad_value": broken}]
+
 
 def test_checked_records_are_written_apart_and_none_is_lost(spark, tmp_path):
     customers = [{"customer_id": 1, "age": 80, "annual_income": 1}, {"customer_id": 2, "age": 81, "gender": "male"}]
@@ -106,3 +113,19 @@ def test_feature_store_finishes_a_stopped_refresh_and_rewrites_only_what_changed
     assert Counter(row["change"] for row in records(store)) == {"updated": 2, "unchanged": 1, "inserted": 1}
     last_written = max((tmp_path / "out" / "feature_store" / "loans").iterdir())
     assert set(by_key(spark.read.parquet(str(last_written)), "loan_id")) == {1, 2, 4}
+
+
+def test_feature_store_takes_in_rows_of_any_age_and_ignores_late_copies(spark, tmp_path):
+    def delivery(first_key, days):
+        for key, day in enumerate(days, first_key):
+            row = {"customer_id": 1, "created_at": day}
+            deliver(folder, LOANS, [row | {"loan_id": key}])
+            deliver(folder, PULLS, [row | {"credit_id": key, "credit_score": 600 + key}])
+            deliver(folder, POSTINGS, [row | {"repayment_id": key, "loan_id": 1, "days_past_due": key}])
+
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    delivery(1, ["2025-12-05"])
+    feature_store.refresh_feature_store(spark, folder, out)
+    delivery(1, ["2025-12-05", None, "2025-12-05", "2020-01-01"])
+    store = feature_store.refresh_feature_store(spark, folder, out).orderBy("loan_id").collect()
+    assert store == [(1, 1, 604, 4, 4, 0, 4, "updated"), *[(key, 1, 604, 4, 0, 0, None, "inserted") for key in (2, 3, 4)]]
