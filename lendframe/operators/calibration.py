@@ -2,16 +2,17 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendframe.frames import cached, collect_bounded, small_frame
+from lendframe.frames import cached, materialize, small_frame
 from lendframe.functions.columns import named
 from lendframe.functions.numeric import logit, sigmoid
 from lendframe.operators.metrics import latest_scores
 
-MAX_VERSIONS = 100_000
+VERSIONS_AT_ONCE = 50_000
 SHIFT_TOLERANCE = 1e-10
 
 _RESULT_DDL = (
@@ -53,30 +54,37 @@ class _Search:
 def calibrate(scores: DataFrame, target: float) -> DataFrame:
     """Per version, the shift that reaches the target exactly, beside the single correction that only nears it.
 
-    All versions are solved together: each step is one aggregation over every score, giving two numbers per version.
+    Versions are solved together: each step is one aggregation over their scores, giving two numbers per version. More
+    than ``VERSIONS_AT_ONCE`` of them take turns.
     """
     latest = latest_scores(scores.where("probability > 0 AND probability < 1")).drop("loan_id")
-    overview = named(scores="count(*)", mean="avg(probability)", lowest="min(probability)", highest="max(probability)")
     with cached(latest):
-        versions = collect_bounded(latest.groupBy("model_version").agg(*overview), MAX_VERSIONS, "model versions")
-        one_step = {row.model_version: _logit(target) - _logit(min(row.mean, row.highest)) for row in versions}
-        searches = {
-            row.model_version: _Search(
-                shift=one_step[row.model_version],
-                low=_logit(target) - _logit(row.highest),
-                high=_logit(target) - _logit(row.lowest),
-            )
-            for row in versions
-        }
-        while shifts := {version: search.shift for version, search in searches.items() if search.final_mean is None}:
-            for row in _means_at(latest, shifts):
-                searches[row.model_version].advance(row.mean, row.slope, target)
+        turns = latest.agg(F.approx_count_distinct("model_version")).first()[0] // VERSIONS_AT_ONCE + 1
+        shares = (latest.where(f"pmod(xxhash64(model_version), {turns}) = {turn}") for turn in range(turns))
+        return reduce(DataFrame.union, [materialize(_solve(share, target), "calibration") for share in shares])
+
+
+def _solve(latest: DataFrame, target: float) -> DataFrame:
+    overview = named(scores="count(*)", mean="avg(probability)", lowest="min(probability)", highest="max(probability)")
+    versions = latest.groupBy("model_version").agg(*overview).collect()
+    one_step = {row.model_version: _logit(target) - _logit(min(row.mean, row.highest)) for row in versions}
+    searches = {
+        row.model_version: _Search(
+            shift=one_step[row.model_version],
+            low=_logit(target) - _logit(row.highest),
+            high=_logit(target) - _logit(row.lowest),
+        )
+        for row in versions
+    }
+    while shifts := {version: search.shift for version, search in searches.items() if search.final_mean is None}:
+        for row in _means_at(latest, shifts):
+            searches[row.model_version].advance(row.mean, row.slope, target)
 
     rows = [
         (row.model_version, row.scores, row.mean, one_step[row.model_version], at.first_mean, at.shift, at.final_mean)
         for row, at in zip(versions, searches.values(), strict=True)
     ]
-    return small_frame(scores.sparkSession, rows, _RESULT_DDL)
+    return small_frame(latest.sparkSession, rows, _RESULT_DDL)
 
 
 def _means_at(latest: DataFrame, shifts: dict[str, float]) -> list[Row]:

@@ -20,7 +20,7 @@ class KeyedTable:
     An upsert writes only the changed rows into a new folder, so its cost follows the change and not the table.
     Readers lay the changes over the last full copy; after ``max_changes`` upserts the next one writes a new full
     copy. A folder counts once its marker exists, so a stopped upsert is invisible and can simply be repeated.
-    Superseded folders are left for the storage's own retention rules.
+    Nothing is deleted here; ``superseded_folders`` tells a retention job what it may remove.
     """
 
     spark: SparkSession
@@ -60,6 +60,14 @@ class KeyedTable:
         storage.write_marker(self.spark, f"{self._folder(number)}/{_MARKER}", marker)
         return True
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither the current rows nor a replay of the last upsert can need."""
+        last = self.last_commit()
+        needed = last and self._live_commits(before=last["number"])
+        names = storage.list_names(self.spark, self.path)
+        folders = [f"{self.path}/{name}" for name in names if name.startswith("commit=")]
+        return [folder for folder in folders if needed and folder < self._folder(needed[0]["number"])]
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/commit={number:010d}"
 

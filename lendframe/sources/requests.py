@@ -14,9 +14,12 @@ def _stated_value(field: Field) -> str:
     given = f"body.{field.name}"
     if field.type == "string":
         return f"IF(schema_of_variant({given}) = 'STRING', string({given}), NULL)"
+    # A fraction is looked for in the text, since a double would lose a tiny one.
+    has_unwanted_fraction = rf"string({given}) RLIKE r'\.0*+[1-9][0-9]*+\z'" if field.type == "int" else "false"
     # Any JSON number will do, and so will a string that holds a plain decimal number.
     return rf"""
         CASE WHEN {given} IS NULL THEN {"NULL" if field.default is None else field.default}
+             WHEN {has_unwanted_fraction} THEN NULL
              WHEN substring_index(schema_of_variant({given}), '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')
                   OR string({given}) RLIKE r'\A-?[0-9]+(\.[0-9]+)?\z'
              THEN try_cast({given} AS double) END"""

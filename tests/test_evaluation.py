@@ -67,7 +67,8 @@ def test_approximate_metrics_of_the_score_log(spark, data_dir):
             assert found[exact["model_version"]][name] == pytest.approx(exact[name], abs=1e-3)
 
 
-def test_calibration_equals_plain_bisection(spark):
+def test_calibration_equals_plain_bisection(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "VERSIONS_AT_ONCE", 2)
     usable = {
         "spread": np.random.default_rng(4).beta(0.4, 0.6, 400).clip(1e-9, 1 - 1e-9).tolist(),
         "stuck": [0.3] * 3,

@@ -51,6 +51,7 @@ def test_keyed_table_upserts_compacts_and_ignores_replays(spark, tmp_path):
     assert not table.upsert(small_frame(spark, [(1, "stale")], table.schema), 2)
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"commit=0000000003", "commit=0000000004"}
     assert dict(table.read(before=2).collect()) == {1: "a", 2: "c"}
+    assert [folder[-1] for folder in table.superseded_folders()] == ["0", "1", "2"]
 
 
 def test_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -78,6 +79,7 @@ def test_request_fields_are_coerced_or_rejected(spark):
         *((with_raw("age", raw), "ok", [], 44) for raw in ("44", "44.0", '"44"', '"44.00"', "4.4e1")),
         *((with_raw("age", raw), "invalid", ["age"], None) for raw in ("44.5", '"4.4e1"', '"44\\n"', "1e999", "[44]")),
         *((with_raw("employment_years", raw), "ok", [], 35) for raw in ("0.00000001", "-0.0", "1E-3", '"007"')),
+        *((with_raw("age", raw % ("0" * 18)), "invalid", ["age"], None) for raw in ("44.%s1", '"44.%s1"')),
         (with_raw("dependents", "null"), "invalid", ["dependents"], None),
         (with_raw("dependents", "true"), "invalid", ["dependents"], None),
         (with_raw("gender", "1"), "invalid", ["gender"], None),
