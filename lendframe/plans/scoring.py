@@ -24,8 +24,15 @@ def _valid_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.valid_forms(read_table(spark, data_dir, FORMS))
 
 
-def _form_inputs(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    return forms.with_model_inputs(_valid_forms(spark, data_dir), model.input_names)
+def _form_inputs(
+    spark: SparkSession, data_dir: str, registry_dir: str | None, version: str, with_trees: bool
+) -> tuple[DataFrame, Model]:
+    """The valid forms with the inputs of a registered or exported version, and its model."""
+    if registry_dir:
+        deployment = ModelRegistry(spark, registry_dir).load(version)
+        return decisions.with_inputs(_valid_forms(spark, data_dir), deployment), deployment.model
+    model = read_exported_model(spark, data_dir, version, with_trees=with_trees)
+    return forms.with_model_inputs(_valid_forms(spark, data_dir), model.input_names), model
 
 
 def _checked_forms(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -118,22 +125,28 @@ def score_api_requests(
     return responses.drop(*DISPLAY_COLUMNS).unionByName(rejections, allowMissingColumns=True)
 
 
-def linear_explanations(spark: SparkSession, data_dir: str, *, version: str = "v11") -> DataFrame:
+def linear_explanations(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, version: str = "v11"
+) -> DataFrame:
     """The ten inputs that move each valid form's logistic score furthest from that of the average loan."""
-    model = read_exported_model(spark, data_dir, version, with_trees=False)
-    return explanations.reason_rows(_form_inputs(spark, data_dir, model), "form_id", model, FORM_REASONS)
+    inputs, model = _form_inputs(spark, data_dir, registry_dir, version, with_trees=False)
+    return explanations.reason_rows(inputs, "form_id", model, FORM_REASONS)
 
 
-def tree_explanations(spark: SparkSession, data_dir: str, *, version: str = "v12") -> DataFrame:
+def tree_explanations(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, version: str = "v12"
+) -> DataFrame:
     """The ten largest exact Shapley contributions to each valid form's boosted-tree score."""
-    model = read_exported_model(spark, data_dir, version)
-    return explanations.reason_rows(_form_inputs(spark, data_dir, model), "form_id", model, FORM_REASONS)
+    inputs, model = _form_inputs(spark, data_dir, registry_dir, version, with_trees=True)
+    return explanations.reason_rows(inputs, "form_id", model, FORM_REASONS)
 
 
-def importance_explanations(spark: SparkSession, data_dir: str, *, version: str = "v12") -> DataFrame:
+def importance_explanations(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, version: str = "v12"
+) -> DataFrame:
     """A fallback that needs no trees: each valid form's values on the version's ten most important inputs."""
-    model = read_exported_model(spark, data_dir, version, with_trees=False)
-    return explanations.importance_rows(_form_inputs(spark, data_dir, model), "form_id", model, FORM_REASONS)
+    inputs, model = _form_inputs(spark, data_dir, registry_dir, version, with_trees=False)
+    return explanations.importance_rows(inputs, "form_id", model, FORM_REASONS)
 
 
 def decline_reasons(

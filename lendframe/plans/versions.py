@@ -4,10 +4,16 @@ The data folder's registry is only read. A job that changes it keeps its own in
 which starts with the data folder's entries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendframe.frames import small_frame
 from lendframe.functions.bands import DEFAULT_THRESHOLD
 from lendframe.functions.columns import named
+from lendframe.functions.text import json_object
 from lendframe.operators import decisions, explanations, forms
 from lendframe.operators.ordering import row_numbers
 from lendframe.session import run_together, scratch_dir
@@ -39,14 +45,98 @@ def list_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_importance_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every registered model's inputs by importance. Writes one CSV per version to ``feature_importance/``."""
-    ranking = explanations.importance_ranking(read_table(spark, data_dir, MODEL_FEATURES))
+def model_version_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, retire: str = "v5"
+) -> DataFrame:
+    """Register the reported runs, retire one version if it is there, and return every version's full record."""
+    output_dir = output_dir or scratch_dir(spark, "registry")
+    register_trained_models(spark, data_dir, output_dir)
+    registry = ModelRegistry(spark, f"{output_dir}/registry")
+    if not registry.versions().where(F.col("model_version") == retire).isEmpty():
+        registry.retire(retire)
+    return _full_records(registry, registry.versions())
+
+
+def describe_model_version(spark: SparkSession, data_dir: str, *, version: str | None = None) -> DataFrame:
+    """The full record of one version, by default the latest, of the registry in ``data_dir``; none if it is unknown."""
+    registry = ModelRegistry(spark, data_dir)
+    wanted = registry.versions() if version is None else registry.versions().where(F.col("model_version") == version)
+    return _full_records(registry, wanted.orderBy(F.desc("version_number"), F.desc("model_version")).limit(1))
+
+
+def activate_model_version(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    version: str | None = None,
+    active_from: datetime | None = None,
+) -> DataFrame:
+    """Roll serving back or forward to a version, by default the highest that can serve, and return all records."""
+    registry = ModelRegistry(spark, f"{output_dir or scratch_dir(spark, 'registry')}/registry")
+    registry.start_from(ModelRegistry(spark, data_dir))
+    registry.activate(version or registry.metadata(at=datetime.min).model_version, active_from)
+    return _full_records(registry, registry.versions())
+
+
+def _full_records(registry: ModelRegistry, versions: DataFrame) -> DataFrame:
+    active = registry.active_entry()
+    return versions.select(
+        "model_version",
+        *named(
+            model_name=f"coalesce(model_name, '{UNKNOWN_MODEL_NAME}')",
+            trained_at="trained_at",
+            **{name: f"coalesce({name}, 0)" for name in (*RECORDED_METRICS, "feature_count")},
+            settings=_settings(),
+            train_rows="coalesce(dataset_size.train, 0)",
+            test_rows="coalesce(dataset_size.test, 0)",
+            decision_threshold=f"coalesce(decision_threshold, {DEFAULT_THRESHOLD}D)",
+            notes="coalesce(notes, '')",
+            has_model="has_model IS TRUE",
+            is_retired="retired_at IS NOT NULL",
+            is_active=F.col("model_version").eqNullSafe(active and active.model_version),
+            registered_at="convert_timezone('UTC', CAST(registered_at AS timestamp_ntz))",
+            software="to_json(software)",
+        ),
+    )
+
+
+def _settings() -> Column:
+    """The entries of ``hyperparameters`` by name, each as a number or a text; none unless it is one JSON object."""
+    entries = F.expr("""
+        array_sort(transform(map_entries(from_json(hyperparameters, 'map<string, variant>')), entry -> struct(
+            entry.key AS name,
+            IF(schema_of_variant(entry.value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', double(entry.value), NULL) AS number,
+            IF(schema_of_variant(entry.value) = 'STRING', string(entry.value), NULL) AS text)))""")
+    return F.coalesce(F.when(json_object("hyperparameters", "name string").isNotNull(), entries), F.array())
+
+
+def feature_importance_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, registry_dir: str | None = None
+) -> DataFrame:
+    """The inputs of every exported model, or of every model in ``registry_dir``, by importance.
+
+    Writes one CSV per version to ``feature_importance/``.
+    """
+    inputs = _model_inputs(spark, registry_dir) if registry_dir else read_table(spark, data_dir, MODEL_FEATURES)
+    ranking = explanations.importance_ranking(inputs)
     path = f"{output_dir or scratch_dir(spark, 'importance')}/feature_importance"
     write_csv(ranking.sortWithinPartitions("model_version", "importance_rank"), path, "model_version")
     return ranking
 
 
+def _model_inputs(spark: SparkSession, registry_dir: str) -> DataFrame:
+    registry = ModelRegistry(spark, registry_dir)
+
+    def inputs_of(version: str) -> list[tuple]:
+        terms = enumerate(registry.load(version).model.inputs, start=1)
+        return [(version, index, term.feature, term.weight) for index, term in terms]
+
+    names = registry.versions().where("has_model").select("model_version").collect()
+    rows = [row for inputs in run_together(spark, *[partial(inputs_of, *name) for name in names]) for row in inputs]
+    return small_frame(spark, rows, "model_version string, feature_index int, feature string, weight double")
+
+
 def model_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training run's models side by side, with the best model's top features. Broken reports are left out."""
     parsed = training_reports.parse_reports(read_table(spark, data_dir, TRAINING_REPORTS))

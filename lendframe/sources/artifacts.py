@@ -1,7 +1,8 @@
 """Fitted models and preprocessing as JSON files, which any Spark version, and any person, can read."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lendframe.frames import empty_frame
 from lendframe.models.model import Model
 from lendframe.operators.preprocessing import Preprocessor
 from lendframe.sources import storage
@@ -25,9 +26,22 @@ def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
 def save_model(spark: SparkSession, folder: str, model: Model, preprocessor: Preprocessor) -> None:
     """Write the model, the preprocessing that it was trained behind, and its inputs by importance."""
     save_preprocessor(spark, folder, preprocessor)
+    save_importances(spark, folder, model)
+    storage.write_json(spark, f"{folder}/{_MODEL_FILE}", model.to_document())
+
+
+def save_importances(spark: SparkSession, folder: str, model: Model) -> None:
+    """Write each input's importance and its share of the total, largest first."""
     header = ("feature", "importance", "importance_normalized")
     write_csv_report(spark, f"{folder}/feature_importance.csv", header, model.importances())
-    storage.write_json(spark, f"{folder}/{_MODEL_FILE}", model.to_document())
+
+
+def model_folders(spark: SparkSession, runs_dir: str) -> DataFrame:
+    """As ``folder``, each ``RUN/NAME`` under ``runs_dir`` that ``save_model`` has written to."""
+    if not storage.exists(spark, runs_dir):
+        return empty_frame(spark, "folder string")
+    files = spark.read.load(runs_dir, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_MODEL_FILE)
+    return files.selectExpr("regexp_extract(path, '([^/]+/[^/]+)/[^/]+$') AS folder").distinct()
 
 
 def has_model(spark: SparkSession, folder: str) -> bool:

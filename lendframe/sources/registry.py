@@ -4,7 +4,8 @@ import platform
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from datetime import datetime, timezone
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -32,6 +33,7 @@ MAX_MODEL_NODES = 1_000_000
 CATALOG_FIELDS = (
     *MODEL_VERSIONS.fields,
     Field("location", "string"),
+    Field("has_model", "boolean"),
     Field("source", "string"),
     Field("run_id", "bigint"),
     Field("report_timestamp", "string"),
@@ -43,6 +45,14 @@ CATALOG_FIELDS = (
 
 UNKNOWN_MODEL_NAME = "unknown"
 _VERSION_NUMBER = r"try_cast(regexp_extract(model_version, r'\Av([0-9]+)\z', 1) AS bigint)"
+_CAN_SERVE = "retired_at IS NULL AND has_model IS NOT FALSE"
+
+
+class Activation(NamedTuple):
+    """A version is to serve from this time on, on the UTC clock."""
+
+    active_from: datetime
+    version: str
 
 
 def read_exported_model(
@@ -76,8 +86,9 @@ class ModelRegistry:
     """The registry in a folder.
 
     The folder holds a ``catalog/`` written by this class or, until the first change, the exported tables
-    ``model_versions``, ``model_features`` and ``model_trees``. A version is named 'v' plus digits. The active one is
-    the highest that has not been retired; no model is ever deleted.
+    ``model_versions``, ``model_features`` and ``model_trees``. A version is named 'v' plus digits. It can serve if it
+    has a model and has not been retired. Of those, the one activated last is active or, if none was, the highest. No
+    model is ever deleted.
     """
 
     spark: SparkSession
@@ -91,18 +102,30 @@ class ModelRegistry:
         """Every catalog entry, stray ones included."""
         if self._table.last_commit() or not storage.exists(self.spark, table_path(self.path, MODEL_VERSIONS)):
             return self._table.read()
-        return _as_entries(read_table(self.spark, self.path, MODEL_VERSIONS).withColumn("location", F.lit(self.path)))
+        exported = read_table(self.spark, self.path, MODEL_VERSIONS).withColumn("location", F.lit(self.path))
+        if storage.exists(self.spark, table_path(self.path, MODEL_FEATURES)):
+            first_inputs = read_table(self.spark, self.path, MODEL_FEATURES).where("feature_index = 1")
+            exported = exported.join(first_inputs, "model_version", "left")
+            exported = exported.withColumn("has_model", F.col("feature_index").isNotNull())
+        return _as_entries(exported)
 
     def versions(self) -> DataFrame:
         """The entries that are versions, with their ``version_number``."""
         return self.entries().withColumn("version_number", F.expr(_VERSION_NUMBER)).where("version_number IS NOT NULL")
 
-    def metadata(self, version: str | None = None, model_name: str | None = None) -> Row:
-        """The entry of the given version, retired or not; by default the active one, optionally of one family."""
-        candidates = self.versions().where(F.col("model_version") == version if version else "retired_at IS NULL")
+    def active_entry(self, model_name: str | None = None, at: datetime | None = None) -> Row | None:
+        """The entry of the version, optionally of one family, that is active at a time, by default now."""
+        candidates, at = self.versions().where(_CAN_SERVE), at or _now()
         if model_name:
             candidates = candidates.where(F.col("model_name") == model_name)
-        entry = _highest(candidates)
+        return self._preferred(candidates, at)
+
+    def metadata(self, version: str | None = None, model_name: str | None = None, at: datetime | None = None) -> Row:
+        """The entry of the given version, retired or not; by default the ``active_entry``."""
+        if version:
+            entry = self.versions().where(F.col("model_version") == version).first()
+        else:
+            entry = self.active_entry(model_name, at)
         if entry is None:
             wanted = f"version {version!r}" if version else f"active {model_name or 'model'} version"
             raise RegistryError(f"The registry at {self.path} has no {wanted}.")
@@ -157,24 +180,54 @@ class ModelRegistry:
         location = f"{self.path}/models/{uuid.uuid4().hex}"
         artifacts.save_model(self.spark, location, model, preprocessor)
         values = {"source": source, "location": location, "intercept": model.intercept, **metadata}
-        values["feature_count"] = len(model.inputs)
+        values |= {"has_model": True, "feature_count": len(model.inputs)}
         types = {field.name: field.type for field in CATALOG_FIELDS}
         entry = small_frame(self.spark, [list(values.values())], ", ".join(f"{name} {types[name]}" for name in values))
         self.add(entry, order=["source"])
         return self.entries().where(F.col("source") == source).first().model_version
 
+    def activations(self) -> list[Activation]:
+        """All activations by the time from which they hold; of two for one time, the later made comes last."""
+        folder = f"{self.path}/activations"
+        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
+        records = [storage.read_json(self.spark, f"{folder}/{name}", "an activation") for name in names]
+        history = [Activation(datetime.fromisoformat(record["active_from"]), record["version"]) for record in records]
+        return sorted(history, key=lambda activation: activation.active_from)
+
+    def activate(self, version: str, active_from: datetime | None = None) -> None:
+        """Make any version active from a time on, by default now, until the next activation. A retired one returns.
+
+        Raises ``RegistryError``, and changes nothing, for an unknown version or one without a model. Repeating an
+        activation changes nothing either.
+        """
+        entry, history = self.versions().where(F.col("model_version") == version).first(), self.activations()
+        if entry is None or entry.has_model is False:
+            raise RegistryError(f"Cannot activate {version!r}: {'it has no model' if entry else 'no such version'}.")
+        if (activation := Activation(active_from or _now(), version)) in history:
+            return
+        if entry.retired_at is not None:
+            self._upsert(self.entries().where(F.col("model_version") == version).drop("retired_at", "replaced_by"))
+        record = {"active_from": activation.active_from.isoformat(), "version": version}
+        storage.write_marker(self.spark, f"{self.path}/activations/{len(history):010d}.json", record)
+
     def retire(self, version: str) -> str:
         """Take a version out of service, once, and return the version that became active in its place."""
         entry = self.metadata(version)
         if entry.retired_at is not None:
             return entry.replaced_by
-        successor = _highest(self.versions().where("retired_at IS NULL").where(F.col("model_version") != version))
+        others = self.versions().where(_CAN_SERVE).where(F.col("model_version") != version)
+        successor = self._preferred(others, _now())
         if successor is None:
             raise RegistryError(f"Cannot retire {version}: there is no other version to fall back to.")
         marks = {"retired_at": F.current_timestamp(), "replaced_by": F.lit(successor.model_version)}
         self._upsert(self.entries().where(F.col("model_version") == version).withColumns(marks))
         return successor.model_version
 
+    def _preferred(self, candidates: DataFrame, at: datetime) -> Row | None:
+        newest_first = [version for active_from, version in reversed(self.activations()) if active_from <= at]
+        place = F.nullif(F.array_position(constant(newest_first, "array<string>"), F.col("model_version")), F.lit(0))
+        return candidates.orderBy(place.asc_nulls_last(), F.desc("version_number"), F.desc("model_version")).first()
+
     def _upsert(self, rows: DataFrame) -> None:
         if not self._table.last_commit() and storage.exists(self.spark, table_path(self.path, MODEL_VERSIONS)):
             self.start_from(self)
@@ -187,5 +240,5 @@ def _as_entries(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*[f"CAST({value} AS {field.type}) AS {field.name}" for field, value in values.items()])
 
 
-def _highest(versions: DataFrame) -> Row | None:
-    return versions.orderBy(F.desc("version_number"), F.desc("model_version")).first()
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -1,6 +1,7 @@
 """Registering, loading and retiring versions, and scoring with them."""
 
 import csv
+from datetime import datetime
 
 import pytest
 
@@ -29,6 +30,53 @@ def test_dashboard_survives_wrong_types_and_repeated_names(spark, tmp_path):
     assert dashboard.orderBy("model_rank").select("model_name", "auc_roc").collect() == [("a", 0.7), ("b", None)]
 
 
+def test_one_broken_entry_of_a_report_costs_no_other_its_metrics(spark, tmp_path):
+    # A deliberately corrupted report, made up for the test.
+    report = '{"model_details":{"b":[1],"logistic":{"metrics":{"auc_roc":0.8}}}}'
+    folder = deliver(tmp_path, TRAINING_REPORTS, [{"run_id": 1, "report": report, "saved_models": ["logistic"]}])
+    shown = versions.model_dashboard(spark, folder).select("model_name", "auc_roc")
+    assert dict(shown.collect()) == {"logistic": 0.8, "b": None}
+    assert versions.register_trained_models(spark, folder).first().auc_roc == 0.8
+
+
+def test_full_records_and_serving_after_registering_versions_without_models(spark, data_dir, tmp_path):
+    found = by_key(versions.model_version_metadata(spark, data_dir, str(tmp_path)), "model_version")
+    assert [[name for name in found if found[name][flag]] for flag in ("is_retired", "is_active")] == [["v5"], ["v12"]]
+    added = found["v13"]
+    assert (added["has_model"], added["trained_at"], added["feature_count"]) == (False, None, 0)
+    assert added["notes"].startswith("Registered from existing training run (20")
+    assert added["registered_at"] and spark.version in added["software"] and added["settings"]
+
+    registry_dir = f"{tmp_path}/registry"
+    answers = scoring.score_api_requests(spark, data_dir, registry_dir=registry_dir)
+    assert {row["model_version"] for row in records(answers)} == {"v12", None}
+    with pytest.raises(RegistryError, match="it has no model"):
+        ModelRegistry(spark, registry_dir).activate("v13")
+
+
+def test_settings_are_listed_only_for_a_json_object(spark, tmp_path):
+    texts = [None, "[1]", '{"a": 1} more', '{"b": "2", "a": 1e-2, "Z": [3], "c": null}']
+    rows = [{"model_version": f"v{number}", "hyperparameters": text} for number, text in enumerate(texts)]
+    folder = deliver(tmp_path, MODEL_VERSIONS, rows)
+    latest = versions.describe_model_version(spark, folder).first()
+    assert latest.settings == [("Z", None, None), ("a", 0.01, None), ("b", None, "2"), ("c", None, None)]
+    for version in ("v0", "v1", "v2"):
+        assert versions.describe_model_version(spark, folder, version=version).first().settings == []
+    assert versions.describe_model_version(spark, folder, version="v4").isEmpty()
+
+
+def test_any_version_can_be_made_active_even_a_retired_one(spark, data_dir, tmp_path):
+    rolled_back = versions.activate_model_version(spark, data_dir, str(tmp_path), version="v3")
+    assert rolled_back.where("is_active").first().model_version == "v3"
+    registry = ModelRegistry(spark, f"{tmp_path}/registry")
+    assert registry.retire("v3") == "v12"
+    for _ in range(2):
+        registry.activate("v7", datetime(2999, 1, 1))
+    registry.activate("v3")
+    assert registry.load().version == "v3"
+    assert [activation.version for activation in registry.activations()] == ["v3", "v3", "v7"]
+
+
 def test_registering_keeps_old_entries_and_adds_nothing_twice(spark, data_dir, tmp_path):
     first = records(versions.register_trained_models(spark, data_dir, str(tmp_path)), "model_version")
     assert records(versions.register_trained_models(spark, data_dir, str(tmp_path)), "model_version") == first
