@@ -2,7 +2,7 @@
 
 from lendframe.plans.features_sql import BUREAU_FEATURES
 from lendframe.plans.scoring_sql import ACCEPTED_REQUESTS, LATEST_VERSION, with_scores
-from lendframe.plans.shared_sql import LATEST_PULLS, POSTINGS
+from lendframe.plans.shared_sql import LATEST_PULLS, POSTINGS, VERSIONS
 
 REPAYMENT_COUNTERS = f"""
 SELECT loan_id, count(*) AS postings, count(*) FILTER (is_late) AS late_count,
@@ -36,7 +36,10 @@ FROM (
     SELECT *, date_trunc('month', due_date)::DATE AS due_month, due_month + INTERVAL 4 MONTH AS deadline,
            coalesce(created_at < deadline, true) AS in_time
     FROM {POSTINGS}
-) WHERE deadline <= (SELECT max(due_date) FROM repayment_history) GROUP BY 1, 2
+) WHERE deadline <= (
+    SELECT max(due_date) FROM repayment_history
+    WHERE due_date <= (SELECT least(max(created_at) FILTER (created_at < now())::DATE, today()) FROM repayment_history)
+) GROUP BY 1, 2
 """
 
 LATEST_BUREAU = f"""
@@ -59,3 +62,16 @@ SELECT DISTINCT request_id, received_at, if(p IS NULL, 'rejected', 'scored') AS
        category AS risk_category, emi
 FROM api_requests LEFT JOIN scores ON request_id = form_id
 """
+
+_ACTIVATED = f"FROM {VERSIONS} WHERE model_version IN ('v7', 'v10', 'v12')"
+
+ANSWERS_THROUGH_ROLLBACKS = f"""{with_scores(ACCEPTED_REQUESTS, _ACTIVATED)}
+SELECT request_id, received_at, if(p IS NULL, 'rejected', 'scored') AS status, serving AS model_version, v.threshold,
+       p AS probability, category AS risk_category
+FROM (
+    SELECT DISTINCT request_id, received_at,
+           CASE WHEN received_at < '2025-10-21' OR received_at >= '2025-12-01' THEN 'v12'
+                WHEN received_at < '2025-11-15' THEN 'v7' ELSE 'v10' END AS serving
+    FROM api_requests
+) JOIN versions v ON v.model_version = serving LEFT JOIN scores s ON request_id = form_id AND s.model_version = serving
+"""

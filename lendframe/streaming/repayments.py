@@ -1,9 +1,10 @@
 """Streaming jobs on repayment postings."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql import functions as F
 
 from lendframe.frames import cached
 from lendframe.functions.columns import named
@@ -23,7 +24,7 @@ _DELINQUENCY_DDL = (
 _CLOSED_MONTH_DDL = (
     "loan_id bigint, due_month date, postings bigint, late_count bigint, max_dpd int, too_late_postings bigint"
 )
-_DAYS_PER_MONTH = 365.25 / 12
+_LEDGER_DDL = "loan_id bigint, due_month date, is_late boolean, days_past_due int, arrival string"
 
 
 def _new_postings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -58,7 +59,8 @@ def stream_monthly_delinquency(
 ) -> DataFrame:
     """Keep collections and days-past-due bands by due month and loan type in ``monthly_delinquency/``.
 
-    No month is ever closed: a posting that comes months late corrects the month in which it was due.
+    No month is ever closed: a posting that comes months late corrects the month in which it was due. The loans'
+    types are read once, when the stream starts, and stay cached.
     """
     loan_types = read_table(spark, data_dir, LOANS).select("loan_id", "loan_type")
     figures = named(
@@ -81,13 +83,14 @@ def stream_monthly_delinquency(
             typed = monthly.join(loan_types.join(monthly, "loan_id", "left_semi"), "loan_id", "left")
             runner.add_batch_to_totals(table, typed.withColumn("loan_type", or_unknown("loan_type")), batch_id)
 
-    runner.run_stream(
-        _new_postings(spark, data_dir, "due_date", "amount_due", "amount_paid", "days_past_due", "is_late"),
-        add_batch,
-        output_mode="append",
-        checkpoint=f"{folder}/checkpoint",
-        trigger_seconds=trigger_seconds,
-    )
+    with cached(loan_types):
+        runner.run_stream(
+            _new_postings(spark, data_dir, "due_date", "amount_due", "amount_paid", "days_past_due", "is_late"),
+            add_batch,
+            output_mode="append",
+            checkpoint=f"{folder}/checkpoint",
+            trigger_seconds=trigger_seconds,
+        )
     return table.read()
 
 
@@ -136,49 +139,62 @@ def stream_closed_month_lateness(
 ) -> DataFrame:
     """Publish each loan's late count and worst days past due once per due month, to ``closed_month_lateness/``.
 
-    A month stays open for ``allowed_delay_months`` after its end, and is published, for good, when the first
-    installment due after that is seen. Only open months are held as state. Due dates are the stream's clock, so
-    the source must not post installments months ahead of time.
+    A month stays open for ``allowed_delay_months`` after its end, and is published, for good, once an installment due
+    after that has been seen. Each batch takes in all files that are waiting before it closes anything, so a backlog
+    gives the same result in any order and on any cluster. A due date that lies ahead of today, or of every posting
+    time in its batch, closes nothing.
 
-    A posting dated after its month's deadline is left out of the figures and counted in ``too_late_postings``.
-    Postings that are only delivered after their month was published are counted per batch in ``after_closing/``.
+    Every posting is kept once in ``postings/``, with its ``arrival``. One dated after its month's deadline is
+    'too_late': left out of the figures and counted in ``too_late_postings``. One delivered when its month had been
+    published is 'after_closing'.
     """
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/closed_month_lateness"
-    postings = read_stream(spark, data_dir, POSTINGS).selectExpr(
-        "repayment_id",
-        "loan_id",
-        "is_late",
-        "days_past_due",
-        "timestamp(trunc(due_date, 'month')) AS month_start",
-        f"(date(created_at) >= add_months(trunc(due_date, 'month'), {allowed_delay_months + 1})) IS TRUE AS too_late",
-    )
-    # Event times are first days of months, so half a month on top makes the delay independent of month lengths.
-    delay = f"{round((allowed_delay_months + 0.5) * _DAYS_PER_MONTH)} days"
-    # Grouping by every column keeps each posting once, and releases a whole month's postings when it closes.
-    released = postings.withWatermark("month_start", delay).groupBy(*postings.columns).count()
-
-    def publish_closed_months(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.groupBy("loan_id", *named(due_month="date(month_start)")).agg(
-            *named(
-                postings="count_if(NOT too_late)",
-                late_count="count_if(is_late AND NOT too_late)",
-                max_dpd="max(days_past_due) FILTER (WHERE NOT too_late)",
-                too_late_postings="count_if(too_late)",
-            )
-        )
-        runner.append_batch(f"{folder}/table", closed, batch_id)
 
-    def count_dropped(progress: StreamingQueryProgress) -> None:
-        dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        document = {"batch": progress.batchId, "postings": dropped}
-        storage.write_json(spark, f"{folder}/after_closing/{progress.batchId:010d}.json", document)
+    def close_months(batch: DataFrame, batch_id: int) -> None:
+        open_from = _first_open_month(spark, folder, batch_id - 1)
+        arrival = f"""
+            CASE WHEN due_month < DATE '{open_from}' THEN 'after_closing'
+                 WHEN date(created_at) >= add_months(due_month, {allowed_delay_months + 1}) THEN 'too_late'
+                 ELSE 'in_time' END"""
+        dated = batch.withColumn("due_month", F.trunc("due_date", "month")).withColumn("arrival", F.expr(arrival))
+        # Sorted files let a later closing skip the months that it does not need.
+        kept = runner.append_batch(f"{folder}/postings", dated.sortWithinPartitions("due_month"), batch_id)
+        open_after = max(open_from, _first_month_within_delay(kept, allowed_delay_months))
+
+        if open_after > open_from:
+            closing = runner.read_appended(spark, f"{folder}/postings", _LEDGER_DDL).where(
+                f"due_month >= DATE '{open_from}' AND due_month < DATE '{open_after}'"
+            )
+            figures = named(
+                postings="count_if(arrival = 'in_time')",
+                late_count="count_if(is_late AND arrival = 'in_time')",
+                max_dpd="max(days_past_due) FILTER (WHERE arrival = 'in_time')",
+                too_late_postings="count_if(arrival = 'too_late')",
+            )
+            runner.append_batch(f"{folder}/table", closing.groupBy("loan_id", "due_month").agg(*figures), batch_id)
+        storage.write_json(spark, f"{folder}/open_from/{batch_id:010d}.json", open_after.isoformat())
 
+    columns = ("repayment_id", "loan_id", "due_date", "is_late", "days_past_due", "created_at")
+    postings = read_stream(spark, data_dir, POSTINGS, whole_backlog=True).select(*columns)
     runner.run_stream(
-        released,
-        publish_closed_months,
+        runner.first_deliveries(postings, "repayment_id"),
+        close_months,
         output_mode="append",
         checkpoint=f"{folder}/checkpoint",
         trigger_seconds=trigger_seconds,
-        on_progress=count_dropped,
     )
     return runner.read_appended(spark, f"{folder}/table", _CLOSED_MONTH_DDL)
+
+
+def _first_open_month(spark: SparkSession, folder: str, after_batch: int) -> date:
+    if after_batch < 0:
+        return date.min
+    return date.fromisoformat(storage.read_json(spark, f"{folder}/open_from/{after_batch:010d}.json", "the open months"))
+
+
+def _first_month_within_delay(postings: DataFrame, allowed_delay_months: int) -> date:
+    """The first month that the postings' latest plausible due date leaves open."""
+    horizon = postings.selectExpr("least(max(date(created_at)) FILTER (WHERE created_at < now()), current_date())")
+    fallen_due = postings.where(F.col("due_date") <= horizon.scalar())
+    first_open = F.add_months(F.trunc(F.max("due_date"), "month"), -allowed_delay_months)
+    return fallen_due.select(first_open).first()[0] or date.min

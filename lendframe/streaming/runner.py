@@ -1,12 +1,11 @@
 """What all streaming jobs share: dropping redeliveries, sinks that tolerate replays, and running the query."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from lendframe.frames import empty_frame, publish
@@ -25,20 +24,19 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_PROGRESS_POLL_SECONDS = 5
-
 
 def without_bursts(stream: DataFrame, *key: str) -> DataFrame:
     """Drop the copies of a row that a task reads close together.
 
     Streaming deduplication has no map-side step, so a flood of one row's copies would otherwise all go to one task.
+    Only the key is handed to Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(list(key)).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(*keys: pa.Array) -> pa.Array:
+        return pa.array(~pa.table(list(keys), key).to_pandas().duplicated().to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema)
+    return stream.where(is_first.asNondeterministic()(*key))
 
 
 def first_deliveries(stream: DataFrame, *key: str) -> DataFrame:
@@ -81,7 +79,6 @@ def run_stream(
     output_mode: str,
     checkpoint: str,
     trigger_seconds: int | None,
-    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> None:
     """Run until the available input is used up or, with ``trigger_seconds``, until the query is stopped."""
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
@@ -89,13 +86,7 @@ def run_stream(
     with session_settings(stream.sparkSession, STATE_ON_DISK):
         query = writer.foreachBatch(write_batch).start()
     try:
-        finished, reported = False, -1
-        while not finished:
-            finished = query.awaitTermination(_PROGRESS_POLL_SECONDS)
-            for progress in query.recentProgress if on_progress else ():
-                if progress.numInputRows and progress.batchId > reported:
-                    on_progress(progress)
-                    reported = progress.batchId
+        query.awaitTermination()
     finally:
         query.stop()
 

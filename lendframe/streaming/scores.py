@@ -1,14 +1,18 @@
 """Streaming jobs that score requests and watch the logged scores."""
 
-from functools import partial
+from collections.abc import Sequence
+from datetime import datetime
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendframe.errors import RegistryError
 from lendframe.functions.bands import FIXED_RISK_BANDS
 from lendframe.functions.columns import named
 from lendframe.operators import decisions, rules
-from lendframe.session import scratch_dir
+from lendframe.session import run_together, scratch_dir
+from lendframe.sources import storage
 from lendframe.sources.keyed_table import KeyedTable
 from lendframe.sources.registry import ModelRegistry
 from lendframe.sources.requests import parse_requests
@@ -20,6 +24,10 @@ _ANSWER_DDL = (
     "request_id bigint, received_at timestamp_ntz, status string, model_version string, probability double, "
     "risk_category string, emi double"
 )
+_DATED_ANSWER_DDL = (
+    "request_id bigint, received_at timestamp_ntz, status string, model_version string, threshold double, "
+    "probability double, risk_category string"
+)
 _RISK_MIX_DDL = (
     "model_version string, score_date date, scores bigint, unusable bigint, low_risk bigint, medium_risk bigint, "
     "high_risk bigint, probability_sum double"
@@ -32,14 +40,15 @@ def stream_score_requests(
     output_dir: str | None = None,
     *,
     registry_dir: str | None = None,
+    version: str | None = None,
     trigger_seconds: int | None = None,
 ) -> DataFrame:
-    """Answer each JSON request once, retries or not, with the version that is active when the stream starts.
+    """Answer each JSON request once, retries or not, with ``version`` or the one active when the stream starts.
 
     Appends the answers to ``request_answers/table/``. Rejected requests are quarantined with their payloads and
     reasons under ``request_answers/checked/``.
     """
-    deployment = ModelRegistry(spark, registry_dir or data_dir).load()
+    deployment = ModelRegistry(spark, registry_dir or data_dir).load(version)
     folder = f"{output_dir or scratch_dir(spark, 'stream')}/request_answers"
 
     def answer(batch: DataFrame, batch_id: int) -> None:
@@ -66,6 +75,61 @@ def stream_score_requests(
     return runner.read_appended(spark, f"{folder}/table", _ANSWER_DDL)
 
 
+def serve_through_rollbacks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    activations: Sequence[str] = ("v7@2025-10-21", "v6@2025-11-01", "v10@2025-11-15", "v12@2025-12-01"),
+    version: str | None = None,
+    trigger_seconds: int | None = None,
+) -> DataFrame:
+    """Answer each JSON request once with the version that was active when it was received, however late it arrives.
+
+    ``activations``, each VERSION@TIME, are first recorded in ``registry/``, or with their reason in
+    ``refused_activations.json``. The history is read anew for every batch; ``version`` overrides it. Answers and
+    quarantined requests go to ``served_requests/``.
+    """
+    output_dir = output_dir or scratch_dir(spark, "stream")
+    registry = ModelRegistry(spark, f"{output_dir}/registry").start_from(ModelRegistry(spark, data_dir))
+    refused = {}
+    for activation in activations:
+        name, _, time = activation.rpartition("@")
+        try:
+            registry.activate(name, datetime.fromisoformat(time))
+        except RegistryError as reason:
+            refused[activation] = str(reason)
+    storage.write_json(spark, f"{output_dir}/refused_activations.json", refused)
+
+    folder, load = f"{output_dir}/served_requests", cache(registry.load)
+    first_version = registry.metadata(version, at=datetime.min).model_version
+
+    def answers_of(checked: DataFrame, name: str) -> DataFrame:
+        scored = decisions.decide(rules.passed(checked), load(name)).withColumn("status", F.lit("scored"))
+        fixed = {"status": "rejected", "model_version": name, "threshold": load(name).threshold}
+        rejected = rules.quarantined(checked).withColumns({column: F.lit(value) for column, value in fixed.items()})
+        answers = scored.unionByName(rejected, allowMissingColumns=True)
+        return answers.select("request_id", "received_at", *fixed, "probability", "risk_category")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        checked = runner.append_batch(f"{folder}/checked", parse_requests(batch), batch_id, "verdict")
+        serving, names = F.lit(first_version), {first_version}
+        for active_from, name in [] if version else registry.activations():
+            serving = F.when(F.expr(f"received_at >= TIMESTAMP_NTZ '{active_from}'"), name).otherwise(serving)
+            names.add(name)
+        answers = run_together(spark, *[partial(answers_of, checked.where(serving == name), name) for name in names])
+        runner.append_batch(f"{folder}/table", reduce(DataFrame.union, answers), batch_id)
+
+    runner.run_stream(
+        runner.first_deliveries(read_stream(spark, data_dir, REQUESTS), "request_id"),
+        answer,
+        output_mode="append",
+        checkpoint=f"{folder}/checkpoint",
+        trigger_seconds=trigger_seconds,
+    )
+    return runner.read_appended(spark, f"{folder}/table", _DATED_ANSWER_DDL)
+
+
 def stream_daily_risk_mix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trigger_seconds: int | None = None
 ) -> DataFrame:

@@ -8,18 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lendframe.sources import schemas
+from lendframe.sources import schemas, tables
 from lendframe.streaming import bureau, final_tables_sql, repayments, runner, scores
 from tests.odd_tables import copy_tables
-from tests.support import assert_matches_sql, deliver, read_document, records
+from tests.support import assert_matches_sql, deliver, records
 
 STREAMS = {
     repayments.stream_repayment_counters: (schemas.POSTINGS, final_tables_sql.REPAYMENT_COUNTERS),
     repayments.stream_monthly_delinquency: (schemas.POSTINGS, final_tables_sql.MONTHLY_DELINQUENCY),
     repayments.stream_late_streak_alerts: (schemas.POSTINGS, final_tables_sql.LATE_STREAK_ALERTS),
+    repayments.stream_closed_month_lateness: (schemas.POSTINGS, None),
     bureau.stream_latest_bureau: (schemas.PULLS, final_tables_sql.LATEST_BUREAU),
     scores.stream_daily_risk_mix: (schemas.SCORES, final_tables_sql.DAILY_RISK_MIX),
     scores.stream_score_requests: (schemas.REQUESTS, final_tables_sql.REQUEST_ANSWERS),
+    scores.serve_through_rollbacks: (schemas.REQUESTS, final_tables_sql.ANSWERS_THROUGH_ROLLBACKS),
 }
 FIXED_TABLES = (schemas.LOANS, schemas.MODEL_VERSIONS, schemas.MODEL_FEATURES, schemas.MODEL_TREES)
 
@@ -44,7 +46,30 @@ def test_shuffled_overlapping_deliveries_and_a_crash(spark, data_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(runner, "run_stream", crash_after_writing)
         job(spark, deliver(folder, table, rows[len(rows) // 3 :]), out)
-    assert_matches_sql(job(spark, folder, out), sql, data_dir)
+    if sql:
+        assert_matches_sql(job(spark, folder, out), sql, data_dir)
+    else:
+        assert_every_posting_is_accounted_for(job(spark, folder, out), out, len(rows["repayment_id"].unique()))
+
+
+def assert_every_posting_is_accounted_for(closed, output_dir, postings):
+    months = records(closed)
+    ledger = records(closed.sparkSession.read.parquet(f"{output_dir}/closed_month_lateness/postings"))
+    last_closed = max(month["due_month"] for month in months)
+    published = sum(month["postings"] + month["too_late_postings"] for month in months)
+    after_closing = sum(posting["arrival"] == "after_closing" for posting in ledger)
+    still_open = sum(posting["due_month"] > last_closed for posting in ledger)
+    assert min(published, after_closing, still_open) > 0
+    assert published + after_closing + still_open == postings
+
+
+def test_a_backlog_in_many_files_closes_the_same_months_as_in_one(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "STREAM_BYTES_PER_CORE", 1)
+    rows = pq.read_table(f"{data_dir}/repayment_history.parquet")
+    for share in range(6):
+        deliver(tmp_path, schemas.POSTINGS, rows.filter(rows["loan_id"].to_numpy() % 6 == share))
+    closed = repayments.stream_closed_month_lateness(spark, str(tmp_path))
+    assert_matches_sql(closed, final_tables_sql.CLOSED_MONTH_LATENESS, data_dir)
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
@@ -77,7 +102,8 @@ def test_a_month_is_published_once_and_late_postings_are_counted(spark, tmp_path
         return [[row["due_month"].month, *list(row.values())[2:]] for row in records(closed, "due_month")]
 
     first = posting(1, "2025-01-31", "2025-02-01")
-    assert publish(first, posting(2, "2025-02-28", None)) == []
+    misdated = [posting(key, "2052-01-01", day) for key, day in enumerate(["2025-02-01", "2052-01-01", None], 90)]
+    assert publish(first, posting(2, "2025-02-28", None), *misdated) == []
 
     just_in_time, too_late = posting(3, "2025-01-01", "2025-02-28 23:59:59"), posting(4, "2025-01-15", "2025-03-01")
     january = [1, 2, 2, 3, 1]
@@ -85,5 +111,6 @@ def test_a_month_is_published_once_and_late_postings_are_counted(spark, tmp_path
 
     after_closing = [posting(key, "2025-01-15", "2025-01-20") for key in (6, 7)]
     assert publish(*after_closing, posting(8, "2025-04-01", "2025-04-01")) == [january, [2, 1, 1, 2, 0]]
-    counts = sorted((tmp_path / "out" / "closed_month_lateness" / "after_closing").glob("*.json"))
-    assert [read_document(path)["postings"] for path in counts] == [0, 0, 2]
+    ledger = spark.read.parquet(f"{tmp_path}/out/closed_month_lateness/postings").where("arrival != 'in_time'")
+    arrivals = dict(ledger.select("repayment_id", "arrival").collect())
+    assert arrivals == {4: "too_late", 6: "after_closing", 7: "after_closing"}
