@@ -14,9 +14,11 @@ from lendframe.plans import (
     comparison,
     end_to_end,
     evaluation,
+    explaining,
     feature_store,
     features,
     ingest,
+    monitoring,
     portfolio,
     preparation,
     quality,
@@ -36,8 +38,10 @@ JOB_MODULES = (
     training,
     comparison,
     evaluation,
+    monitoring,
     versions,
     scoring,
+    explaining,
     portfolio,
     end_to_end,
     repayments,

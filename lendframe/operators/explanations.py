@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendframe.frames import small_frame
 from lendframe.functions.bands import DEFAULT_THRESHOLD
-from lendframe.functions.batches import to_arrays, to_matrix
+from lendframe.functions.batches import from_matrix, to_arrays, to_matrix
 from lendframe.functions.columns import constant, named
 from lendframe.functions.text import display_name
 from lendframe.models.model import Model
@@ -21,6 +21,17 @@ _REASONS_DDL = """array<struct<
     direction: string, impact_pct: double>>"""
 
 
+def contributions(model: Model, features: str = "features") -> Column:
+    """What each input adds to the model's ``base_log_odds`` for this row, as an array."""
+    explain, width = model.explainer(), len(model.inputs)
+
+    @F.arrow_udf("array<double>")
+    def by_input(rows: pa.Array) -> pa.Array:
+        return from_matrix(explain(to_matrix(rows, width)))
+
+    return by_input(features)
+
+
 def top_reasons(spark: SparkSession, model: Model, count: int, features: str = "features") -> Column:
     """The row's largest contributions, in order. They are ranked within the row, so nothing is shuffled.
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendframe.functions.columns import named
+from lendframe.functions.numeric import ratio
+from lendframe.operators import borrowers
+from lendframe.operators.feature_tables import APPLICATION_FEATURES, with_loan_measures
 from lendframe.operators.joins import lookup_join
 from lendframe.operators.repayments import distinct_postings
 
@@ -31,8 +34,10 @@ def borrower_state_at_application(loans: DataFrame, pulls: DataFrame, postings:
         F.expr("month(day) = 2 AND dayofmonth(day) = 29"), total_until("loans", _EVEN_CALENDAR_YEAR + 2)
     ).otherwise(total_until("loans", _EVEN_CALENDAR_YEAR + 1))
 
+    paid_late = postings.where("is_late AND payment_date IS NOT NULL")
+    late_payments = distinct_postings(paid_late, "customer_id", "payment_date AS day")
     states = (
-        _daily_events(loans, pulls, postings)
+        _daily_events(loans, pulls, late_payments=late_payments)
         .withColumn("day_number", F.expr(_EVEN_CALENDAR_DAY))
         .select(
             "customer_id",
@@ -62,20 +67,41 @@ def borrower_state_at_application(loans: DataFrame, pulls: DataFrame, postings:
     )
 
 
-def _daily_events(loans: DataFrame, pulls: DataFrame, postings: DataFrame) -> DataFrame:
-    """One row per customer and day on which a loan was applied for, the bureau was asked or a payment came late."""
-    late_payments = distinct_postings(
-        postings.where("is_late AND payment_date IS NOT NULL"), "customer_id", "payment_date"
+def features_on_application_day(customers: DataFrame, pulls: DataFrame, loans: DataFrame) -> DataFrame:
+    """The training features with the pull in force, ``credit_id``, and the customer's loans up to and on that day."""
+    to_date = Window.partitionBy("customer_id").orderBy("day")
+    figures = named(
+        application_date="day",
+        credit_id=F.max("pull").over(to_date)["credit_id"],
+        total_loans=F.sum("loans").over(to_date),
+        total_exposure=F.sum("exposure").over(to_date),
+        loan_type_diversity=F.coalesce(F.sum("new_loan_types").over(to_date), F.lit(0)),
     )
+    bureau = borrowers.bureau_features(pulls.drop("bureau_pull_date", "created_at").distinct())
+    # A customer has one state per calendar day at most, so these two joins have no hot key.
+    states = (
+        _daily_events(loans, pulls)
+        .select("customer_id", "loans", *figures)
+        .where("loans > 0")
+        .join(borrowers.demographic_features(customers), "customer_id")
+        .join(bureau, ["customer_id", "credit_id"], "left")
+        .withColumn("total_exposure_to_income", ratio("total_exposure", "annual_income"))
+    )
+    features = with_loan_measures(lookup_join(loans, states, ["customer_id", "application_date"], row_id="loan_id"))
+    return features.select("is_default", "loan_id", "application_date", "credit_id", *APPLICATION_FEATURES)
+
+
+def _daily_events(loans: DataFrame, pulls: DataFrame, **counted: DataFrame) -> DataFrame:
+    """One row per customer and ``day`` with an application, a bureau pull or any of the ``counted`` events."""
     first_of_type = loans.where("loan_type IS NOT NULL").groupBy("customer_id", "loan_type")
     events = [
         loans.selectExpr("customer_id", "application_date AS day", "1 AS loans", "loan_amount AS exposure"),
         first_of_type.agg(*named(day="min(application_date)")).selectExpr("customer_id", "day", "1 AS new_loan_types"),
-        late_payments.selectExpr("customer_id", "payment_date AS day", "1 AS late_payments"),
+        *[rows.selectExpr("customer_id", "day", f"1 AS {name}") for name, rows in counted.items()],
         pulls.where("bureau_pull_date IS NOT NULL").selectExpr(
             "customer_id", "bureau_pull_date AS day", "struct(bureau_pull_date, credit_id, credit_score) AS pull"
         ),
     ]
-    sums = {name: f"sum({name})" for name in ("loans", "exposure", "new_loan_types", "late_payments")}
+    sums = {name: f"sum({name})" for name in ("loans", "exposure", "new_loan_types", *counted)}
     timeline = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), events)
     return timeline.groupBy("customer_id", "day").agg(*named(**sums, pull="max(pull)"))

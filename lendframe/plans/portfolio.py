@@ -1,10 +1,19 @@
 """Jobs that report on and grade the loan book."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendframe.operators import loan_book, scorecards
+from lendframe.frames import publish
+from lendframe.functions.columns import named
+from lendframe.operators import loan_book, outcomes, scorecards
+from lendframe.operators.feature_tables import AS_OF
+from lendframe.operators.outcomes import LOSS_GIVEN_DEFAULT
 from lendframe.operators.scorecards import TARGET_DEFAULT_RATE
-from lendframe.sources.schemas import CUSTOMERS, LOANS, POSTINGS, PULLS
+from lendframe.session import scratch_dir
+from lendframe.sources import storage
+from lendframe.sources.schemas import CUSTOMERS, LOANS, POSTINGS, PULLS, SCORES
 from lendframe.sources.tables import read_tables
 
 
@@ -31,3 +40,28 @@ def logistic_scorecard(spark: SparkSession, data_dir: str, *, target_rate: float
 def linear_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade loans A to F with the fixed additive scorecard, as a second opinion on the underwriters' grades."""
     return scorecards.linear_scorecard(*read_tables(spark, data_dir, LOANS, CUSTOMERS, PULLS))
+
+
+def derive_default_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Label each loan from its repayments, at 90 and at 60 days past due, and compare with the stored label.
+
+    Writes ``default_labels/``, and the share of positives under each definition to ``default_rates.json``.
+    """
+    output_dir = output_dir or scratch_dir(spark, "labels")
+    derived = outcomes.default_labels(*read_tables(spark, data_dir, LOANS, POSTINGS), as_of)
+    labels = publish(derived, f"{output_dir}/default_labels")
+    definitions = {"stored": "is_default", "days_90": "derived_default", "days_60": "early_warning"}
+    rates = labels.agg(*named(**{name: f"avg(int({label}))" for name, label in definitions.items()})).first()
+    storage.write_json(spark, f"{output_dir}/default_rates.json", rates.asDict())
+    return labels
+
+
+def expected_credit_loss(
+    spark: SparkSession, data_dir: str, *, version: str = "v12", loss_given_default: float = LOSS_GIVEN_DEFAULT
+) -> DataFrame:
+    """Each open loan's expected loss: its logged probability of default times the share lost times what is owed."""
+    loans, postings, scores = read_tables(spark, data_dir, LOANS, POSTINGS, SCORES)
+    of_version = scores.where(F.col("model_version") == version)
+    return outcomes.expected_losses(loans, postings, of_version, loss_given_default)

@@ -76,3 +76,30 @@ SELECT loan_id,
        grade = risk_grade AS agrees
 FROM {_SCORABLE}
 """
+
+DEFAULT_LABELS = """
+SELECT loan_id, is_default, derived_default, default_date, early_warning, warning_date,
+       derived_default = is_default AS agrees
+FROM loan_applications LEFT JOIN (
+    SELECT loan_id, min(due_date + 90) FILTER (days_past_due >= 90 AND due_date + 90 <= '2025-12-31') AS default_date,
+           min(due_date + 60) FILTER (days_past_due >= 60 AND due_date + 60 <= '2025-12-31') AS warning_date,
+           default_date IS NOT NULL AS derived_default, warning_date IS NOT NULL AS early_warning
+    FROM repayment_history WHERE due_date <= '2025-12-31' AND days_past_due IS NOT NULL GROUP BY 1
+) USING (loan_id)
+"""
+
+EXPECTED_LOSSES = """
+SELECT loan_id, coalesce(loan_type, 'Unknown') AS loan_type, probability, if(owed < 0, 0, owed) AS exposure,
+       probability * 0.67 * exposure AS expected_loss
+FROM (
+    SELECT *,
+           (SELECT probability FROM model_scores s
+            WHERE s.loan_id = l.loan_id AND model_version = 'v12' AND NOT isnan(probability)
+                  AND probability BETWEEN 0 AND 1
+            ORDER BY score_id DESC LIMIT 1) AS probability,
+           coalesce((SELECT outstanding_balance FROM repayment_history r
+                     WHERE r.loan_id = l.loan_id AND payment_date IS NOT NULL AND outstanding_balance IS NOT NULL
+                     ORDER BY installment_number DESC, repayment_id DESC LIMIT 1), loan_amount) AS owed
+    FROM loan_applications l WHERE status IN ('Active', 'Disbursed')
+)
+"""

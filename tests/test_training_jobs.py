@@ -5,9 +5,23 @@ import csv
 import numpy as np
 import pytest
 
+from lendframe.errors import RegistryError
+from lendframe.models.logistic import LogisticSetting, fit_many
+from lendframe.models.training_set import training_set
 from lendframe.operators.feature_tables import application_features
 from lendframe.operators.forms import with_trained_inputs
-from lendframe.plans import comparison, end_to_end, features_sql, preparation, scoring, training, versions
+from lendframe.operators.point_in_time import features_on_application_day
+from lendframe.plans import (
+    comparison,
+    end_to_end,
+    explaining,
+    features_sql,
+    monitoring,
+    preparation,
+    scoring,
+    training,
+    versions,
+)
 from lendframe.sources import artifacts
 from lendframe.sources.registry import ModelRegistry
 from lendframe.sources.schemas import CUSTOMERS, FORMS, LOANS, PULLS
@@ -68,6 +82,35 @@ def test_compact_model_on_constant_inputs(spark, tmp_path, outcomes, rows):
     ] * rows
 
 
+def test_a_constant_spread_over_two_files_has_a_spread_of_one(spark, tmp_path):
+    loan = {"customer_id": 1, "dti_ratio": "0.1", "interest_rate": "12.30", "loan_term_months": 12}
+    for keys in (range(41), range(41, 86)):
+        deliver(tmp_path, LOANS, [loan | {"loan_id": key, "is_default": key % 3 == 0} for key in keys])
+    deliver(tmp_path, CUSTOMERS, [{"customer_id": 1, "age": 30, "annual_income": 7}])
+    deliver(tmp_path, PULLS, [{"credit_id": 1, "customer_id": 1, "credit_score": 700, "overdue_90_count": 0}])
+    assert {term["spread"] for term in records(training.fit_logistic_coefficients(spark, str(tmp_path)))} == {1}
+
+
+def test_five_thousand_loan_types_are_encoded_and_fitted(spark, tmp_path):
+    types = [f"type {key}" if key < 6300 else ("Good", "Bad")[key % 2] for key in range(6700)]
+    loans = [{"loan_id": key, "loan_type": name, "is_default": key % 2 == 1} for key, name in enumerate(types)]
+    folder = deliver(tmp_path, LOANS, [loan | {"customer_id": 1} for loan in loans])
+    deliver(folder, CUSTOMERS, [{"customer_id": 1}])
+    deliver(folder, PULLS, [])
+
+    encoded = preparation.encode_categories(spark, folder).where("split = 'train'")
+    places = encoded.selectExpr("loan_id", "size(loan_type_block)", "array_position(loan_type_block, 1)").collect()
+    layout = sorted({types[key] for key, _, _ in places})
+    assert len(layout) > 5000
+    assert all((size, layout[place - 1]) == (len(layout), types[key]) for key, size, place in places)
+
+    matrix = preparation.prepare_model_matrix(spark, folder, f"{folder}/out")
+    positions = artifacts.load_preprocessor(spark, f"{folder}/out").positions
+    with training_set(matrix.where("split = 'train'"), positions) as data:
+        for model in fit_many(data, [(LogisticSetting(penalty), None) for penalty in ("l1", "l2")]):
+            assert {name for name, _, _ in model.importances()[:2]} == {"loan_type_Good", "loan_type_Bad"}
+
+
 def test_logistic_grid(spark, training_dir, matrix_dir, held_out, tmp_path):
     trials = records(training.logistic_grid_search(spark, training_dir, str(tmp_path), matrix_dir=matrix_dir))
     (best,) = [trial for trial in trials if trial["is_best"]]
@@ -80,7 +123,7 @@ def test_logistic_grid(spark, training_dir, matrix_dir, held_out, tmp_path):
 def test_boosted_search(spark, training_dir, matrix_dir, held_out, tmp_path):
     found = training.boosted_random_search(spark, training_dir, str(tmp_path), matrix_dir=matrix_dir, tree_counts=[2])
     trials = records(found, "cv_auc")
-    assert [trial["is_best"] for trial in trials] == [False, False, True]
+    assert [trial["is_best"] for trial in trials] == [False, False, False, True]
     assert {len(trial["fold_aucs"]) for trial in trials} == {5}
     assert trials[-1]["cv_auc"] > USEFUL_AUC
     assert artifacts.load_model(spark, f"{tmp_path}/depthwise_boost").tree_count == 2
@@ -102,6 +145,60 @@ def test_early_stopped_trees(spark, training_dir, matrix_dir):
     assert 1 <= rows[0]["trees_used"] <= rows[0]["max_trees"]
 
 
+def test_pruned_trees_publish_the_winning_gain(spark, training_dir, matrix_dir, tmp_path):
+    options = {"matrix_dir": matrix_dir, "split_gains": [1e6, 5.0], "trees": 6, "learning_rate": 0.3}
+    nodes = records(training.tune_pruned_trees(spark, training_dir, str(tmp_path), **options))
+    (without_splits, pruned), splits = nodes[0]["cv_aucs"], [node for node in nodes if node["left_node"] >= 0]
+    assert without_splits == 0.5 and pruned > USEFUL_AUC
+    assert all(node["gain"] > node["min_split_gain"] == 5 for node in splits)
+    assert sum(node["gain"] is None for node in nodes) == len(splits) + 6
+    assert len((tmp_path / "pruned_trees" / "fold_aucs.csv").read_text().splitlines()) == 11
+
+
+def test_contributions_of_reloaded_models_add_up_to_their_scores(spark, training_dir, data_dir, tmp_path):
+    rows = records(explaining.explain_trained_models(spark, training_dir, str(tmp_path), trees=8, learning_rate=0.3))
+    for version in ("v1", "v2"):
+        own = [row for row in rows if row["model_version"] == version]
+        log_odds = np.array([row["base_log_odds"] + sum(row["contributions"]) for row in own])
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx([row["probability"] for row in own], abs=1e-9)
+        assert auc_of([row for row in own if row["is_default"] is not None]) > USEFUL_AUC
+        reasons = spark.read.parquet(f"{tmp_path}/explanations/{version}/reasons")
+        assert reasons.count() == sum(len(row["top_features"]) for row in own)
+
+    registry = {"registry_dir": f"{tmp_path}/registry"}
+    assert explaining.explain_registered_model(spark, data_dir, **registry).first().model_version == "v2"
+    assert scoring.tree_explanations(spark, data_dir, version="v2", **registry).first().reason_rank == 1
+    ranking = versions.feature_importance_ranking(spark, data_dir, **registry)
+    assert ranking.count() == 2 * len(rows[0]["contributions"])
+    with pytest.raises(RegistryError, match="no version 'v3'"):
+        explaining.explain_registered_model(spark, data_dir, version="v3", **registry)
+
+
+def test_features_of_the_application_day_ignore_what_came_later(spark):
+    def loan(key, day, loan_type):
+        return {"loan_id": key, "customer_id": 1, "application_date": day, "loan_type": loan_type, "loan_amount": 50}
+
+    loans = [loan(1, "2020-01-01", None), loan(2, "2021-01-01", "Auto"), loan(3, "2021-01-01", "Home")]
+    days = {1: None, 2: "2021-01-01", 3: "2021-01-01", 4: "2021-01-02"}
+    pulls = [{"credit_id": key, "customer_id": 1, "bureau_pull_date": day} for key, day in days.items()] * 2
+    tables = {CUSTOMERS: [{"customer_id": 1, "annual_income": 100}], PULLS: pulls, LOANS: loans}
+    features = features_on_application_day(*(frame_of(spark, *table) for table in tables.items())).orderBy("loan_id")
+    shown = ("credit_id", "credit_score_tier", "total_loans", "total_exposure_to_income", "loan_type_diversity")
+    assert features.select(*shown).collect() == [(None, None, 1, 0.5, 0), *[(3, "Very_Poor", 3, 1.5, 2)] * 2]
+
+
+def test_backtest_scores_each_year_with_the_years_before(spark, training_dir, tmp_path):
+    rows = records(monitoring.walk_forward_backtest(spark, training_dir, str(tmp_path)))
+    report = read_document(tmp_path / "backtest" / "report.json")
+    assert report["skipped_years"] == [2020]
+    assert [year["test_year"] for year in report["years"]] == [2021, 2022, 2023, 2024, 2025]
+    for year in report["years"]:
+        earlier = sum(row["test_year"] < year["test_year"] for row in rows)
+        assert year["train_rows"] == report["years"][0]["train_rows"] + earlier
+        assert year["auc_roc"] == pytest.approx(auc_of([row for row in rows if row["test_year"] == year["test_year"]]))
+        assert year["train_rows"] < 1000 or year["auc_roc"] > 0.73
+
+
 def test_withheld_features_inflate_the_test_auc(spark, training_dir, tmp_path):
     rows = records(training.leakage_ablation(spark, training_dir, str(tmp_path)))
     honest, leaky = auc_of(rows, "application_probability"), auc_of(rows, "full_probability")
@@ -111,8 +208,10 @@ def test_withheld_features_inflate_the_test_auc(spark, training_dir, tmp_path):
 
 
 def test_compared_models_can_be_registered_and_served(spark, training_dir, data_dir, matrix_dir, held_out, tmp_path):
-    compared = comparison.train_and_compare_models(spark, training_dir, str(tmp_path), matrix_dir=matrix_dir)
+    options = {"matrix_dir": matrix_dir, "tree_counts": [8], "early_stop_candidates": 3}
+    compared = comparison.train_and_compare_models(spark, training_dir, str(tmp_path), **options)
     compared = by_key(compared, "model_name")
+    assert [compared[name]["candidates"] for name in sorted(compared)] == [2, 3, 2, 14]
     ranked = sorted(compared, key=lambda name: -compared[name]["auc_roc"])
     assert [compared[name]["is_best"] for name in ranked] == [True, False, False, False]
     with open(tmp_path / "runs" / "1" / "model_comparison.csv") as lines:
