@@ -20,7 +20,7 @@ def ten_word_documents(counts):
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
-    docs = frame(spark, ten_word_documents({"Z": 5, "a": 100, "é": 40, None: 255}))
+    docs = frame(spark, ten_word_documents({"Z": 5, "a": 100, "é": 40, None: 255}), SOURCED)
     plan = plan_mix(docs, cycle_schedules(docs, jobs.SCHEDULES), budget=1.5, max_repeats=2).collect()
     # Of 6,000 words by 3:1:2:3, Z can take only 100 and é only 800; the other 5,100 go by 1:3.
     targets = {"Z": 100, "a": 1275, "é": 800, None: 3825}
@@ -31,7 +31,7 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
 
 
 def test_sources_follow_their_schedules_through_training(spark):
-    docs = frame(spark, ten_word_documents({"rising": 400, "falling": 400, "unscheduled": 10}))
+    docs = frame(spark, ten_word_documents({"rising": 400, "falling": 400, "unscheduled": 10}), SOURCED)
     schedules = frame(spark, [("rising", [0.0, 0.5, 1.0]), ("falling", [1.0, 0.5, 0.0])], SCHEDULES)
     mix = mix_sources(docs, schedules).collect()
     assert len(mix) == 800
