@@ -20,6 +20,7 @@ from lendframe.llm import (
     web_archives,
     word_repeats,
 )
+from lendframe.llm.documents import stage
 from lendframe.session import scratch_dir
 from lendframe.sources import storage
 
@@ -119,10 +120,13 @@ def token_store_checksums(spark: SparkSession, path: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words taken from it and their training positions, in a mix of 150% of the corpus."""
+    """Per document, the words that the training order of a 150% mix takes from it, and where it first comes."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     plan = mixing.plan_mix(docs, mixing.cycle_schedules(docs, SCHEDULES), **MIX_SETTINGS)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", 0).alias("first_position"))
+    order = stage(mixing.training_order(plan), "training-order")
+    uses = order.groupBy(*mixing.PLAN_KEY).agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
+    accounts = plan.join(uses, mixing.PLAN_KEY, "left").fillna(0, ["taken"])
+    return accounts.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 
 def document_languages(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:

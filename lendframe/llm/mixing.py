@@ -17,6 +17,7 @@ from lendframe.operators.ordering import hash_ranges, row_numbers, running_total
 
 _WORD = r"\S+"
 _ROW = [*KEYS, "other_columns"]
+PLAN_KEY = [*_ROW, "draw"]
 
 
 def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:
@@ -30,7 +31,7 @@ def cycle_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFr
 def plan_mix(
     docs: DataFrame, schedules: DataFrame, *, budget: float = 1.0, max_repeats: int = 1, seed: int = 42
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
+    """Per row of ``docs``: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``positions``.
 
     ``schedules`` has one row per source, with ``source`` and ``schedule``: equally many weights each, two at least and
     none negative. The sources share ``budget`` times the corpus's words by weight. A target stops at ``max_repeats``
@@ -39,9 +40,14 @@ def plan_mix(
 
     Null is a source like any other, and a source without a schedule gets nothing. A null or empty text has size 0 and
     is never taken. Repeated rows and rows with null ids count as documents of their own. The plan depends on the rows
-    and the seed, not on their order or partitioning.
+    and the seed, not on their order or partitioning. It is stored, and the columns ``PLAN_KEY`` tell its rows apart.
     """
-    return _plan(docs, schedules, budget, max_repeats, seed).drop(*_ROW, "draw")
+    return stage(_plan(docs, schedules, budget, max_repeats, seed), "mix-plan")
+
+
+def training_order(plan: DataFrame) -> DataFrame:
+    """Each row of a plan once per use, with its ``position``, and range-sorted by that."""
+    return plan.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", "draw")
 
 
 def mix_sources(
@@ -54,12 +60,10 @@ def mix_sources(
     position_column: str | None = "position",
 ) -> DataFrame:
     """The rows as often as ``plan_mix`` takes them, range-sorted by position, which is added unless unnamed."""
-    plan = _plan(docs, schedules, budget, max_repeats, seed)
-    taken = stage(plan.where(F.col("taken") > 0).select(*_ROW, "draw", "positions"), "mix-plan")
+    plan = plan_mix(docs, schedules, budget=budget, max_repeats=max_repeats, seed=seed)
     rows = packed(docs, other_columns_hash(docs).alias("other_columns")).dropDuplicates(_ROW)
-    uses = lookup_join(taken, rows, _ROW, row_id="draw").withColumn("position", F.explode("positions"))
-    outputs = {position_column: F.col("position")} if position_column else {}
-    return unpacked(uses.orderBy("position", "draw"), **outputs)
+    planned = lookup_join(plan.select(*PLAN_KEY, "positions"), rows, _ROW, row_id="draw")
+    return unpacked(training_order(planned), **({position_column: F.col("position")} if position_column else {}))
 
 
 def _source_key() -> Column:
@@ -93,14 +97,12 @@ def _plan(docs: DataFrame, schedules: DataFrame, budget: float, max_repeats: int
     demanded = F.filter(middles, lambda middle: (F.col("size") > 0) & (middle < F.col("target")))
     positions = F.transform(demanded, lambda middle: _demand(all_sources, _moment_of(F.col("rates"), middle)))
     return joined.select(
-        *_ROW,
-        "draw",
+        *PLAN_KEY,
         "doc_id",
         "source",
         "size",
         "source_size",
         "target",
-        (F.size(demanded) * F.col("size")).alias("taken"),
         F.transform(positions, lambda position: F.round(position).cast("long")).alias("positions"),
     )
 

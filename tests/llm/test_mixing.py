@@ -26,7 +26,7 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
     targets = {"Z": 100, "a": 1275, "é": 800, None: 3825}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     for source, target in targets.items():
-        taken = [row.taken for row in plan if row.source == source]
+        taken = [row.size * len(row.positions) for row in plan if row.source == source]
         assert abs(sum(taken) - target) <= 5 and set(taken) <= {10, 20}
 
 
