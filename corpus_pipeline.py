@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a token store in the order in which the rows lie in their files, and account for what is read back."""
     path = output_dir or scratch_dir(spark, "training-tokens")
-    file_order = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    file = F.input_file_name()
+    file_order = [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
     tokenizer_file = vocabularies.tokenizer_path(jobs.TOKENIZER)
     token_store.write_token_store(docs, path, tokenizer_file, end_id=jobs.END_ID, order_by=file_order)
     return jobs.token_store_checksums(spark, path)
