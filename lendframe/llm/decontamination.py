@@ -147,9 +147,8 @@ def _verified(missing_shingles: int) -> Column:
         shingles = F.size(window) - width + 1
 
         def occurs(start: Column) -> Column:
-            in_place = F.filter(
-                F.sequence(F.lit(1), shingles), lambda at: F.slice(words, start + at, width) == F.slice(window, at, width)
-            )
+            places = F.sequence(F.lit(1), shingles)
+            in_place = F.filter(places, lambda at: F.slice(words, start + at, width) == F.slice(window, at, width))
             return F.size(in_place) >= F.greatest(shingles - missing_shingles, F.lit(1))
 
         return candidate.withField("starts", F.filter(candidate["starts"], occurs))

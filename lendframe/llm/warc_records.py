@@ -39,7 +39,7 @@ def format_record(page: Mapping, date: str) -> bytes:
 
 
 def parse_record(data: bytes) -> dict:
-    """The fields of one plain or gzipped record, with the digest computed from the payload. A revisit has no payload."""
+    """The fields of one plain or gzipped record, with the digest computed from the payload, if it has one."""
     head, _, rest = (gzip.decompress(data) if data.startswith(_GZIP_MAGIC) else data).partition(_BLANK_LINE)
     fields = _header_fields(head)
     if not head.startswith(b"WARC/") or not 0 <= int(fields.get("content-length", -1)) <= len(rest):

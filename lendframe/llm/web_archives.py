@@ -39,7 +39,9 @@ _MAX_INDEX_BYTES = 32 * 1024 * 1024
 _ENTRIES_PER_BATCH = 10_000
 
 _PLACE_FIELDS = [("file", pa.string()), ("offset", pa.int64())]
-_INDEX = pa.schema([*_PLACE_FIELDS, ("length", pa.int64()), *[(name, pa.string()) for name in ("url", "mime", "digest")]])
+_INDEX = pa.schema(
+    [*_PLACE_FIELDS, ("length", pa.int64()), *[(name, pa.string()) for name in ("url", "mime", "digest")]]
+)
 _RECORDS = pa.schema(
     [
         *_PLACE_FIELDS,
@@ -78,7 +80,7 @@ def write_packages(
 
 
 def list_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file`` of each package: those in the folder's manifest or, without one, its ``.wacz`` and ``.zip`` files."""
+    """The ``file`` of each package: those in the folder's manifest, or else its ``.wacz`` and ``.zip`` files."""
     if storage.exists(spark, f"{folder}/{_MANIFEST}"):
         names = spark.read.parquet(f"{folder}/{_MANIFEST}")
         return names.select(F.concat(F.lit(f"{files.address_of(spark, folder)}/packages/"), "name").alias("file"))
@@ -123,7 +125,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = records.where(~is_revisit)
     targets = originals.select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *shared)
     revisits = records.where(is_revisit).drop(*shared)
-    resolved = lookup_join(revisits, targets.dropDuplicates(["refers_to_id"]), "refers_to_id", "left", row_id="record_id")
+    targets = targets.dropDuplicates(["refers_to_id"])
+    resolved = lookup_join(revisits, targets, "refers_to_id", "left", row_id="record_id")
     return originals.unionByName(resolved, allowMissingColumns=True)
 
 
@@ -160,7 +163,8 @@ def _records_to_write(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         _record_id("content", "page", "copy").alias("record_id"),
         _record_id("content").alias("refers_to_id"),
     )
-    return responses.withColumns(summary).unionByName(revisits, allowMissingColumns=True).select("page.*", "*").drop("page")
+    records = responses.withColumns(summary).unionByName(revisits, allowMissingColumns=True)
+    return records.select("page.*", "*").drop("page")
 
 
 def _write_partition(
@@ -189,9 +193,10 @@ def _fill_package(package: zipfile.ZipFile, pages: Iterator[dict], date: str, pa
                 break
     index = b"".join(sorted(lines))
     package.writestr(index_path, index)
+    members = [(archive_path, offset, archive_hash), (index_path, len(index), hashlib.sha256(index))]
     resources = [
         {"name": posixpath.basename(path), "path": path, "bytes": size, "hash": f"sha256:{digest.hexdigest()}"}
-        for path, size, digest in [(archive_path, offset, archive_hash), (index_path, len(index), hashlib.sha256(index))]
+        for path, size, digest in members
     ]
     package.writestr("datapackage.json", json.dumps({"profile": "data-package", "resources": resources}))
 

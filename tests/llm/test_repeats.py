@@ -50,7 +50,9 @@ def test_odd_corpus_with_and_without_spreading_hot_seeds(spark, without_broadcas
     check(spark, support.repetitive_corpus(), window, segments_per_route=segments_per_route)
 
 
-@pytest.mark.parametrize(("check", "window"), [(check_bytes, 5), (check_bytes, 27), (check_words, 2), (check_words, 12)])
+@pytest.mark.parametrize(
+    ("check", "window"), [(check_bytes, 5), (check_bytes, 27), (check_words, 2), (check_words, 12)]
+)
 def test_a_two_word_language_repeats_by_chance_everywhere(spark, check, window):
     draw = random.Random(window)
     check(spark, [(number, " ".join(draw.choices("ab", k=draw.randrange(120)))) for number in range(80)], window)

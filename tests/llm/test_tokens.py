@@ -18,7 +18,7 @@ from tests.llm import support
 from tests.llm.support import frame, prose, tuples
 
 # Every three of these in a row try the borders between kinds of characters.
-FRAGMENTS = ["a", "é", "à", "7", " ", "  ", "\n", "\xa0", " ", "\x1c", "'", "'s", ".", "漢", "🙂", "<|endoftext|>"]
+FRAGMENTS = ["a", "é", "à", "7", " ", "  ", "\n", "\xa0", "\u2003", "\x1c", "'", "'s", ".", "漢", "🙂", "<|endoftext|>"]
 ODD_TEXTS = [
     None,
     "",
@@ -34,7 +34,8 @@ ODD_TEXTS = [
 
 
 def library_ids(tokenizer_file, texts):
-    encodings = Tokenizer.from_file(tokenizer_file).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
