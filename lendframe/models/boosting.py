@@ -75,6 +75,14 @@ class _Scan(NamedTuple):
     growing: list[tuple[Tree, Router]]
 
 
+class _Outcome(NamedTuple):
+    """What one scan did for one fit."""
+
+    losses: list[float]
+    finished: list[Tree]
+    growing: list[Tree]
+
+
 class BinnedRows(NamedTuple):
     """A training set as stored bins."""
 
@@ -111,7 +119,7 @@ def grow(binned: BinnedRows, requests: Sequence[tuple[BoostSetting, int | None]]
                         return boosters
                     scans = {fit: _next_scan(boosters[fit], binned.binning) for fit in unfinished}
                     for fit, outcome in _run_scans(rows, scans, binned).items():
-                        _take_in(boosters[fit], binned.binning, *outcome)
+                        _take_in(boosters[fit], outcome, binned.binning)
             # The table that is replaced goes only when the new one has been written.
             with storage.pop_all():
                 rows = storage.enter_context(temporary(_with_new_log_odds(rows, boosters, binned.binning), "log-odds"))
@@ -119,14 +127,15 @@ def grow(binned: BinnedRows, requests: Sequence[tuple[BoostSetting, int | None]]
 
 def held_out_scores(binned: BinnedRows, boosters: Sequence[Booster]) -> DataFrame:
     """``fit``, its place in the list, with the ``is_default`` and log-odds (``score``) of each row it held out."""
-    fits, width = [(booster.held_out, booster.intercept, booster.steps) for booster in boosters], len(binned.binning.first)
+    fits = [(booster.held_out, booster.intercept, booster.steps) for booster in boosters]
+    width, columns = len(binned.binning.first), ["fit", "is_default", "score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for fit, (fold, intercept, steps) in enumerate(fits):
                 rows = batch.filter(batch["fold"].to_numpy() == fold)
                 scores = _after_steps(np.full(len(rows), intercept), _bins(rows, width), steps)
-                yield pa.record_batch({"fit": np.full(len(rows), fit), "is_default": rows["is_default"], "score": scores})
+                yield pa.record_batch([np.full(len(rows), fit), rows["is_default"], scores], columns)
 
     return binned.rows.mapInArrow(score, "fit long, is_default boolean, score double")
 
@@ -152,7 +161,8 @@ def nodes_with_gains(binning: Binning, booster: Booster) -> Iterator[tuple[Node,
                 continue
             cell, gain = tree.splits[node]
             test = int(binning.input[cell]) + 1, float(binning.limit[cell])
-            yield Node(tree.number, number, *test, numbers[2 * node], numbers[2 * node + 1], 0.0, tree.covers[node]), gain
+            children = numbers[2 * node], numbers[2 * node + 1]
+            yield Node(tree.number, number, *test, *children, 0.0, tree.covers[node]), gain
 
 
 def stopping_point(losses: Sequence[float], patience: int) -> int | None:
@@ -189,7 +199,8 @@ def _next_scan(booster: Booster, binning: Binning) -> _Scan:
     return _Scan(setting, booster.held_out, booster.weights, booster.unit, unsaved, losses_wanted, growing)
 
 
-def _take_in(booster: Booster, binning: Binning, losses: list[float], finished: list[Tree], growing: list[Tree]) -> None:
+def _take_in(booster: Booster, outcome: _Outcome, binning: Binning) -> None:
+    losses, finished, growing = outcome
     booster.losses += losses
     booster.trees += finished
     booster.steps += [(tree.router(binning), tree.values) for tree in finished]
@@ -199,7 +210,7 @@ def _take_in(booster: Booster, binning: Binning, losses: list[float], finished:
         booster.trees, booster.steps, booster.is_finished = booster.trees[:stop], booster.steps[:stop], True
 
 
-def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) -> dict[int, tuple]:
+def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) -> dict[int, _Outcome]:
     """One Spark job. Tasks differ in their rows and, if these are few or the histograms many, in their fits."""
     spark, binning = rows.sparkSession, binned.binning
     cores = spark.sparkContext.defaultParallelism
@@ -209,8 +220,8 @@ def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) ->
     row_tasks = max(row_tasks, cores // groups)
 
     dealt = [dict(list(scans.items())[group::groups]) for group in range(groups)]
-    read = rows.coalesce(row_tasks).mapInArrow
-    parts = reduce(DataFrame.union, [read(partial(_sum_rows, some, binning), "fit long, sums binary") for some in dealt])
+    read = partial(rows.coalesce(row_tasks).mapInArrow, schema="fit long, sums binary")
+    parts = reduce(DataFrame.union, [read(partial(_sum_rows, some, binning)) for some in dealt])
     if size * row_tasks <= UNSHUFFLED_BYTES:
         sums = parts.toArrow()
         fits = sums["fit"].to_numpy()
@@ -222,7 +233,8 @@ def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) ->
         total = 0
         for batch in batches:
             fit, total = batch["fit"][0].as_py(), total + _added(batch["sums"])
-        yield pa.record_batch({"fit": [fit], "outcome": [cloudpickle.dumps(_outcome(without_steps[fit], total, binning))]})
+        outcome = _outcome(without_steps[fit], total, binning)
+        yield pa.record_batch({"fit": [fit], "outcome": [cloudpickle.dumps(outcome)]})
 
     by_fit = parts.repartition(min(len(scans), cores), "fit").groupBy("fit")
     outcomes = by_fit.applyInArrow(decide, "fit long, outcome binary").collect()
@@ -289,7 +301,7 @@ def _sum_batch(
             yield from (np.bincount(places, term, size)[:size] for term in terms_per_cell)
 
 
-def _outcome(scan: _Scan, sums: np.ndarray, binning: Binning) -> tuple[list[float], list[Tree], list[Tree]]:
+def _outcome(scan: _Scan, sums: np.ndarray, binning: Binning) -> _Outcome:
     """From the sums of ``_sum_batch`` over all rows: the validation losses, the trees now finished, and the others."""
     losses = (sums[1 : 1 + scan.losses_wanted] * scan.unit / max(sums[0], 1)).tolist()
     units, rest = np.array([scan.unit, scan.unit, 1]), sums[1 + scan.losses_wanted :]
@@ -307,7 +319,7 @@ def _outcome(scan: _Scan, sums: np.ndarray, binning: Binning) -> tuple[list[floa
             growing.append(tree)
         else:
             finished.append(tree_growth.finish(tree, totals * units[:, None], covers, scan.setting))
-    return losses, finished, growing
+    return _Outcome(losses, finished, growing)
 
 
 def _sums_below(histograms: np.ndarray, totals: np.ndarray, binning: Binning) -> np.ndarray:

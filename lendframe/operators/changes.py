@@ -51,7 +51,7 @@ def profile_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def unseen(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivered rows whose key is not stored. A small delivery is broadcast, so the stored keys are not shuffled."""
+    """The delivered rows whose key is not stored. A small delivery is broadcast, so stored keys are not shuffled."""
     return delivered.join(stored.select(key).join(delivered, key, "left_semi"), key, "left_anti")
 
 

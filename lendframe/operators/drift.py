@@ -27,7 +27,7 @@ def cut_points(baseline: DataFrame) -> dict[str, list[float]]:
 
 
 def bin_counts(loans: DataFrame, cuts: Mapping[str, Sequence[float]], *by: str) -> DataFrame:
-    """The ``loans`` in each ``bin`` of each ``feature``: a number of cut points below the value, a category, or null."""
+    """The ``loans`` in each ``bin`` of each ``feature``: a count of lower cut points, a category, or null."""
 
     def bin_of(name: str) -> str:
         if name not in cuts:

@@ -43,7 +43,7 @@ def default_labels(loans: DataFrame, postings: DataFrame, as_of: date) -> DataFr
 
 
 def expected_losses(loans: DataFrame, postings: DataFrame, scores: DataFrame, loss_given_default: float) -> DataFrame:
-    """Per open loan: its last usable score from one version, the principal left after its last payment, and the loss."""
+    """Per open loan: one version's last usable score, the principal left after its last payment, and the loss."""
     balances = (
         postings.dropna(subset=["payment_date", "outstanding_balance"])
         .groupBy("loan_id")

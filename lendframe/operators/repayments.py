@@ -87,7 +87,8 @@ def recent_repayment_features(postings: DataFrame) -> DataFrame:
     newest = _newest_paid(paid.withColumn("is_paid", F.lit(True)), max(RECENT_SPANS))
     # A customer whose payments on a loan all lie further back still gets a row. Both sides read one shuffle.
     recent = _recent_measures(newest.unionByName(paid.select(*_PAYER), allowMissingColumns=True))
-    return lookup_join(recent, _longest_streaks(postings), "loan_id", "left", row_id="customer_id", hot_keys_of=postings)
+    longest = _longest_streaks(postings)
+    return lookup_join(recent, longest, "loan_id", "left", row_id="customer_id", hot_keys_of=postings)
 
 
 def with_repayment_behaviour(loans: DataFrame, postings: DataFrame) -> DataFrame:

@@ -67,12 +67,12 @@ def explain_registered_model(
 ) -> DataFrame:
     """Split a trained version's log-odds for each test or unlabelled loan into one exact contribution per input.
 
-    The version, by default the active one, is not refitted. Under ``explanations/VERSION/`` go each loan's ``reasons/``,
-    the ``importance_fallback/`` that needs no trees, and ``feature_importance.csv``.
+    The version, by default the active one, is not refitted. Under ``explanations/VERSION/`` go each loan's
+    ``reasons/``, the ``importance_fallback/`` that needs no trees, and ``feature_importance.csv``.
     """
     deployment = ModelRegistry(spark, registry_dir or data_dir).load(version)
     if deployment.preprocessor is None:
-        raise RegistryError(f"Version {deployment.version} was exported without its preprocessing; it explains only forms.")
+        raise RegistryError(f"Version {deployment.version} has no preprocessing, so it can explain only forms.")
     return _explain(_split_loans(spark, data_dir), deployment, output_dir or scratch_dir(spark, "explanations"))
 
 

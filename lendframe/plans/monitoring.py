@@ -43,7 +43,8 @@ def feature_drift_report(
         if baseline_dir is None:
             earlier = features.where(F.col("application_date") < cutoff)
             cuts = drift.cut_points(earlier)
-            publish(drift.bin_counts(earlier, cuts).withColumn("share", F.col("loans") / earlier.count()), f"{saved}/bins")
+            share = F.col("loans") / earlier.count()
+            publish(drift.bin_counts(earlier, cuts).withColumn("share", share), f"{saved}/bins")
             storage.write_json(spark, f"{saved}/cut_points.json", cuts)
         cuts = storage.read_json(spark, f"{saved}/cut_points.json", "a saved drift baseline")
         recent = features.where(F.col("application_date") >= cutoff)

@@ -7,17 +7,20 @@ from lendframe.plans.shared_sql import union_all
 
 def _cells(name: str, kind: str) -> str:
     number, text = ("NULL", name) if kind in ("string", "boolean") else (name, "NULL")
-    return f"SELECT '{name}' AS feature, quarter_start, round({number}::DOUBLE, 6) AS x, {text}::TEXT AS text FROM dated"
+    values = f"round({number}::DOUBLE, 6) AS x, {text}::TEXT AS text"
+    return f"SELECT '{name}' AS feature, quarter_start, {values} FROM dated"
 
 
 FEATURE_DRIFT = f"""
 WITH dated AS MATERIALIZED (
-    SELECT f.*, if(application_date < '2025-01-01', NULL, date_trunc('quarter', application_date)::DATE) AS quarter_start
+    SELECT f.*,
+           if(application_date < '2025-01-01', NULL, date_trunc('quarter', application_date)::DATE) AS quarter_start
     FROM ({APPLICATION_FEATURE_TABLE}) f JOIN loan_applications USING (loan_id)
 ), cells AS MATERIALIZED ({union_all([_cells(*feature) for feature in APPLICATION_FEATURES.items()])}),
 cuts AS (
     SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS points
-    FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM cells WHERE quarter_start IS NULL AND x IS NOT NULL GROUP BY 1)
+    FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM cells
+          WHERE quarter_start IS NULL AND x IS NOT NULL GROUP BY 1)
 ), shares AS MATERIALIZED (
     SELECT feature, quarter_start, if(x IS NULL, text, coalesce(len([p FOR p IN points IF p < x]), 0)::TEXT) AS bin,
            count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY feature, quarter_start) AS share

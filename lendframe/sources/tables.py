@@ -37,8 +37,8 @@ def list_files(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
 
     def files_of(table: Table) -> DataFrame:
         path = storage.require(spark, table_path(data_dir, table), f"the table {table.name}")
-        columns = (f"'{table.name}' AS table_name", "path", "length", "unix_micros(modificationTime) AS modified_micros")
-        return spark.read.format("binaryFile").load(path).selectExpr(*columns)
+        columns = ("path", "length", "unix_micros(modificationTime) AS modified_micros")
+        return spark.read.format("binaryFile").load(path).selectExpr(f"'{table.name}' AS table_name", *columns)
 
     return reduce(DataFrame.union, map(files_of, tables))
 

@@ -189,7 +189,8 @@ def stream_closed_month_lateness(
 def _first_open_month(spark: SparkSession, folder: str, after_batch: int) -> date:
     if after_batch < 0:
         return date.min
-    return date.fromisoformat(storage.read_json(spark, f"{folder}/open_from/{after_batch:010d}.json", "the open months"))
+    path = f"{folder}/open_from/{after_batch:010d}.json"
+    return date.fromisoformat(storage.read_json(spark, path, "the first open month"))
 
 
 def _first_month_within_delay(postings: DataFrame, allowed_delay_months: int) -> date:

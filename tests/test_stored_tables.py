@@ -128,4 +128,5 @@ def test_feature_store_takes_in_rows_of_any_age_and_ignores_late_copies(spark, t
     feature_store.refresh_feature_store(spark, folder, out)
     delivery(1, ["2025-12-05", None, "2025-12-05", "2020-01-01"])
     store = feature_store.refresh_feature_store(spark, folder, out).orderBy("loan_id").collect()
-    assert store == [(1, 1, 604, 4, 4, 0, 4, "updated"), *[(key, 1, 604, 4, 0, 0, None, "inserted") for key in (2, 3, 4)]]
+    assert store[0] == (1, 1, 604, 4, 4, 0, 4, "updated")
+    assert store[1:] == [(key, 1, 604, 4, 0, 0, None, "inserted") for key in (2, 3, 4)]

@@ -17,7 +17,7 @@ def given(tmp_path):
     """Deliver rows, numbered from 1, of the named columns and with values that all of them share."""
 
     def add(table, names, *rows, **shared):
-        numbered = [{table.key: key, **shared, **dict(zip(names.split(), row))} for key, row in enumerate(rows, start=1)]
+        numbered = [{table.key: key, **shared, **dict(zip(names.split(), row))} for key, row in enumerate(rows, 1)]
         return deliver(tmp_path, table, numbered)
 
     return add
