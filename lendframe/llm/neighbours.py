@@ -72,7 +72,7 @@ def build_index(
     sample_values: int = SAMPLE_VALUES,
     seed: int = 42,
 ) -> NeighbourIndex | None:
-    """Fit a forest on at most ``sample_values`` numbers and file all usable rows in it; None if there is no such row."""
+    """Fit a forest on at most ``sample_values`` numbers and file all usable rows in it; None if there are none."""
     if min(k, trees, leaf_rows) < 1:
         raise ValueError("k, trees and leaf_rows must be at least 1.")
     lengths = _usable(candidates).groupBy(F.size("embedding").alias("dimensions")).count()
@@ -82,8 +82,8 @@ def build_index(
 
     # Copies of a vector tie for every query, so no answer can hold any but the first k of them that are not the query.
     place_among_copies = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    usable = _usable(candidates, commonest.dimensions).distinct()
-    vectors = stage(usable.withColumn("place", place_among_copies).where(F.col("place") <= k + 1).drop("place"), "vectors")
+    usable = _usable(candidates, commonest.dimensions).distinct().withColumn("place", place_among_copies)
+    vectors = stage(usable.where(F.col("place") <= k + 1).drop("place"), "vectors")
 
     sample = _matrix(_sample(vectors, max(sample_values // commonest.dimensions, 1))["embedding"])
     wanted_depth = max(int(math.log2(vectors.count() / leaf_rows)), _MIN_DEPTH)
@@ -113,8 +113,8 @@ def leaves_for_recall(
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             query, row, score = _best(own_ids, vectors, batch["vec_id"].to_numpy(), _matrix(batch["embedding"]), k)
-            found = batch.take(row)
-            yield pa.record_batch({"query": query, "score": score, "vec_id": found["vec_id"], "leaves": found["leaves"]})
+            found = {name: batch[name].take(row) for name in ("vec_id", "leaves")}
+            yield pa.record_batch({"query": query, "score": score, **found})
 
     scored = index.rows.mapInArrow(brute_force, "query long, score double, vec_id long, leaves array<int>")
     truth = scored.withColumn("rank", _rank("query")).where(F.col("rank") <= k)
@@ -196,7 +196,9 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(embeddings), len(values) // max(len(embeddings), 1))
 
 
-def _choose_leaves(forest: ProjectionForest, sizes: np.ndarray, query: np.ndarray, leaves: int, k: int) -> Iterator[int]:
+def _choose_leaves(
+    forest: ProjectionForest, sizes: np.ndarray, query: np.ndarray, leaves: int, k: int
+) -> Iterator[int]:
     # The leaves of one tree share no row, so k + 1 rows in one tree are k candidates besides the query itself.
     rows_by_tree = Counter()
     for visit, leaf in enumerate(forest.visits(query), start=1):
@@ -243,4 +245,5 @@ def _merge_shortlists(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         found, rows = ragged.from_lists(batch["found"])
         queries = batch["query_id"].to_numpy()[rows]
-        yield pa.record_batch({"query_id": queries, **found}).take(_first_k(queries, found["vec_id"], found["score"], k))
+        best = _first_k(queries, found["vec_id"], found["score"], k)
+        yield pa.record_batch({"query_id": queries, **found}).take(best)

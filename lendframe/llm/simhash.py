@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, radius: int
     """
     grouped = _grouped(docs, shingle_words, radius, TILE_SIZE)
     is_first = (F.col("doc_rank") == F.col("first.doc_rank")) & (F.col("row_key") == F.col("first.row_key"))
-    firsts = stage(grouped.where(is_first).select(KEYS), "group-firsts")
+    firsts = stage(grouped.where(is_first).select(KEYS).distinct(), "group-firsts")
     copy = F.row_number().over(Window.partitionBy(*KEYS).orderBy("other_columns"))
     rows = packed(docs, other_columns_hash(docs).alias("other_columns")).withColumn("copy", copy)
     return unpacked(rows.where(F.col("copy") == 1).join(firsts, KEYS, "left_semi"))
