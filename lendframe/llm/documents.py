@@ -15,6 +15,7 @@ KEYS = ["doc_rank", "row_key"]
 
 _LAST_RANK = 2**63 - 1
 _COPIES_PER_PIECE = 4096
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 _STAGE_SETTINGS = {
     # Once a table is written, the shuffles behind it only take up disk.
@@ -73,6 +74,12 @@ def repeat_rows(frame: DataFrame, copies: str, key: str) -> DataFrame:
     )
 
 
+def limit_arrow_batches(frame: DataFrame) -> None:
+    """Unless the session says otherwise, have it hand Python small batches, which are copied several times on the way."""
+    if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write the frame to shared scratch space and return the table, which outlives the loss of any executor."""
     return _write(frame, scratch_dir(frame.sparkSession, purpose))
@@ -90,5 +97,6 @@ def staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
+    limit_arrow_batches(frame)
     with session_settings(frame.sparkSession, _STAGE_SETTINGS):
         return publish(frame, path)

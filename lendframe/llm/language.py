@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendframe.frames import collect_bounded, small_frame
 from lendframe.llm import chunks, ragged
-from lendframe.llm.documents import staged, valid_text
+from lendframe.llm.documents import limit_arrow_batches, staged, valid_text
 from lendframe.llm.lattice import Lattice, PieceTrie
 
 UNDETERMINED = "und"
@@ -155,6 +155,7 @@ def _expected_counts(chunk_counts: DataFrame, trie: PieceTrie, log_probabilities
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    limit_arrow_batches(docs)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in portions of about this size, which bounds a task's arrays whatever the Arrow batch size.
-PORTION_BYTES = 2 * 1024 * 1024
+PORTION_BYTES = 3 * 1024 * 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
