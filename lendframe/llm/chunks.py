@@ -1,6 +1,7 @@
 """Cut texts where no token can span the cut, so that costly work is done once per distinct chunk."""
 
 from collections.abc import Callable, Iterable, Sequence
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,10 @@ import pyarrow as pa
 
 from lendframe.llm import ragged
 
-_MEMO_BYTES = 64 * 1024 * 1024
+# What a table of cuts can say about two bytes: cut between them always, or only if the first one begins a chunk.
+ALWAYS, AFTER_A_CUT = 1, 2
+
+_MEMO_BYTES = 80 * 1024 * 1024
 _ENTRY_OVERHEAD_BYTES = 120
 
 
@@ -29,11 +33,13 @@ def pairs_within(tokens: Iterable[bytes]) -> np.ndarray:
 
 
 def split(texts: pa.Array, cuts: np.ndarray) -> Chunks:
-    """Cut each text between every two bytes for which the 256 x 256 table ``cuts`` is true."""
+    """Cut each text between two bytes where the 256 x 256 table ``cuts`` says so."""
     data, offsets = ragged.from_binary(texts)
     heads = np.zeros(len(data) + 1, bool)
-    heads[1 : len(data)] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    kinds = cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:]).view(np.uint8)
+    heads[1 : len(data)] = kinds == ALWAYS
     heads[offsets] = True
+    heads[1 : len(data)] |= (kinds == AFTER_A_CUT) & heads[: len(kinds)]
     bounds = np.flatnonzero(heads)
     encoded = ragged.to_binary(data, bounds).dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -52,8 +58,7 @@ class Memo:
     def __call__(self, chunks: list[bytes]) -> list:
         if self._size > _MEMO_BYTES:
             self._known, self._size = {}, 0
-        known = self._known
-        if new := [chunk for chunk in chunks if chunk not in known]:
-            known.update(zip(new, self._compute(new), strict=True))
+        if new := list(filterfalse(self._known.__contains__, chunks)):
+            self._known.update(zip(new, self._compute(new), strict=True))
             self._size += 2 * sum(map(len, new)) + self._entry_bytes * len(new)
-        return [known[chunk] for chunk in chunks]
+        return list(map(self._known.__getitem__, chunks))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from lendframe.llm import chunks, ragged, vocabularies
-from lendframe.llm.documents import valid_text
+from lendframe.llm.documents import limit_arrow_batches, valid_text
 
 _NO_PAIR = np.iinfo(np.int32).max
 
@@ -32,7 +32,8 @@ class MergeTable:
     # The two ids of each merge in one number, and the id that they become, by rank.
     pairs: pd.Index
     merged: np.ndarray
-    added_tokens: re.Pattern
+    # Longest first, as they are matched.
+    added_tokens: list[str]
     cuts: np.ndarray
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -61,8 +62,7 @@ def load_merge_table(tokenizer_file: str) -> MergeTable:
     alphabet = np.zeros(max(map(ord, characters)) + 1, np.int32)
     alphabet[[ord(character) for character in characters]] = [ids[character] for character in characters]
     added = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-    added_pattern = re.compile("|".join(map(re.escape, added)) or "(?!)")
-    return MergeTable(alphabet, pd.Index(left << 32 | right), merged, added_pattern, vocabularies.safe_cuts(definition))
+    return MergeTable(alphabet, pd.Index(left << 32 | right), merged, added, vocabularies.safe_cuts(definition))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     without a shuffle, so repeated rows, null ids and empty tables come out as they went in.
     """
     table = load_merge_table(tokenizer_file)
+    limit_arrow_batches(docs)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -114,13 +115,16 @@ def surviving_symbols(symbols: np.ndarray, lengths: np.ndarray, table: MergeTabl
 
 
 def _count_chunks(texts: list[bytes], table: MergeTable) -> list[int]:
+    is_plain, pre_tokens = vocabularies.plain_words(texts, table.added_tokens)
+    owners, counts = np.flatnonzero(is_plain).tolist(), np.zeros(len(texts), np.int64)
     split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
-    pre_tokens, offsets, added = [], [0], []
-    for text in texts:
-        parts = table.added_tokens.split(text.decode())
+    added_token = re.compile("|".join(map(re.escape, table.added_tokens)) or "(?!)")
+    for number in np.flatnonzero(~is_plain).tolist():
+        parts = added_token.split(texts[number].decode())
         pre_tokens += [pre_token for part in parts for pre_token, _ in split(part)]
-        offsets.append(len(pre_tokens))
-        added.append(len(parts) - 1)
+        owners += [number] * (len(pre_tokens) - len(owners))
+        counts[number] = len(parts) - 1
     symbols = table.alphabet[np.frombuffer("".join(pre_tokens).encode("utf-16-le"), "<u2")]
     survivors = surviving_symbols(symbols, np.fromiter(map(len, pre_tokens), np.int64), table)
-    return (ragged.sums(survivors, np.array(offsets)) + added).tolist()
+    np.add.at(counts, np.array(owners, np.int64), survivors)
+    return counts.tolist()

@@ -36,7 +36,6 @@ DICTIONARY_DOCUMENTS = 2000
 # The dictionary is for short documents and learns only from those, so its sample is bounded in bytes too.
 SHORT_DOCUMENT_BYTES = 8 * 1024
 
-_CHUNKS_PER_CALL = 4096
 _PLACES = "doc_id long, part int, start long, n_tokens long, shard string, offset long, length long"
 _INDEX = "doc_id long, start long, n_tokens long, shard string, offset long, length long"
 
@@ -49,6 +48,7 @@ class IdSerializer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts, self._end_id = cuts, end_id
+        self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 2**16 else "<u4")
 
     def serialize(self, texts: pa.Array, ids_of: chunks.Memo) -> list[bytes]:
@@ -60,15 +60,18 @@ class IdSerializer:
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text, straight from the tokenizer."""
-        serialized = []
-        for first in range(0, len(texts), _CHUNKS_PER_CALL):
-            strings = [text.decode() for text in texts[first : first + _CHUNKS_PER_CALL]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), self.id_type)
-            offsets = ragged.offsets_of(np.fromiter(map(len, ids), np.int64))
-            serialized.extend(ragged.to_binary(flat, offsets).to_numpy(zero_copy_only=False))
-        return serialized
+        """The ids of each text. A plain word goes straight to the tokenizer's model, which is several times cheaper."""
+        is_plain, words = np.zeros(len(texts), bool), []
+        if self._cuts.any():
+            is_plain, words = vocabularies.plain_words(texts, self._added_tokens)
+        tokenized_words, ids, offsets = map(self._tokenizer.model.tokenize, words), [], [0]
+        for text, is_word in zip(texts, is_plain.tolist()):
+            if is_word:
+                ids += [token.id for token in next(tokenized_words)]
+            else:
+                ids += self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return ragged.to_binary(np.array(ids, self.id_type), np.array(offsets)).to_numpy(zero_copy_only=False).tolist()
 
 
 def write_token_store(

@@ -1,11 +1,17 @@
 """Files of public tokenizers. They are read where the job is submitted and travel to the tasks from there."""
 
 import base64
+import codecs
 import os
+import re
 import string
+from collections.abc import Iterable
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lendframe.errors import MissingInputError
 from lendframe.llm import chunks
@@ -13,6 +19,13 @@ from lendframe.llm import chunks
 # The characters beyond ASCII that regular-expression engines count, or once counted, as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
+# The byte-level alphabet: a visible byte stands for itself, and the others take the code points from 256 on, in order.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+
+# Latin and Cyrillic letters, which are letters in every version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a file in the folder, which defaults to the environment variable ``TOKENIZER_DIR``."""
@@ -39,16 +52,30 @@ def is_plain_byte_level(definition: dict) -> bool:
     )
 
 
+def plain_words(texts: list[bytes], added_tokens: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+    """Which texts are plain words, which the byte-level pattern is known to leave whole, and those as pre-tokens."""
+    strings = pa.array(texts, pa.string())
+    is_plain = pc.match_substring_regex(strings, _PLAIN_WORD)
+    for token in added_tokens:
+        if re.match(_PLAIN_WORD, token + "a"):
+            is_plain = pc.and_not(is_plain, pc.match_substring(strings, token))
+    is_plain = is_plain.to_numpy(zero_copy_only=False)
+    joined = codecs.charmap_decode(b"\0".join([*compress(texts, is_plain), b""]), "strict", _BYTE_ALPHABET)[0]
+    return is_plain, joined.split(_BYTE_ALPHABET[0])[:-1]
+
+
 def safe_cuts(definition: dict) -> np.ndarray:
     """The pairs of bytes between which a text can be cut without changing its tokens; none for an unknown splitter.
 
     The byte-level pattern never puts white space after anything else into one pre-token, nor punctuation after a
-    letter, and it looks ahead only from white space.
+    letter, and it looks ahead only from white space. A single line break before a letter is a pre-token of its own.
     """
-    cuts = np.zeros((256, 256), bool)
+    cuts = np.zeros((256, 256), np.uint8)
     if is_plain_byte_level(definition):
         never_space = {*range(0x21, 0x7F), *range(0x80, 0xC0)} - {chr(code).encode()[-1] for code in _WIDE_SPACES}
-        cuts[np.ix_(sorted(never_space), list(b" \t\r\n"))] = True
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        cuts &= ~chunks.pairs_within(token["content"].encode() for token in definition["added_tokens"])
+        letters = list(string.ascii_letters.encode())
+        cuts[np.ix_(sorted(never_space), list(b" \t\r\n"))] = chunks.ALWAYS
+        cuts[np.ix_(letters, list(string.punctuation.encode()))] = chunks.ALWAYS
+        cuts[ord("\n"), [*letters, "É".encode()[0]]] = chunks.AFTER_A_CUT
+        cuts[chunks.pairs_within(token["content"].encode() for token in definition["added_tokens"])] = 0
     return cuts
