@@ -1,14 +1,13 @@
 """The identity of a document row, and joining computed facts back to documents without name clashes."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendframe.frames import publish
-from lendframe.llm import files
-from lendframe.session import scratch_dir, session_settings
+from lendframe.frames import materialize, temporary
+from lendframe.session import session_settings
 
 # Rows are ordered and told apart by these two. They depend on content alone, so every retry sees the same values.
 KEYS = ["doc_rank", "row_key"]
@@ -75,28 +74,23 @@ def repeat_rows(frame: DataFrame, copies: str, key: str) -> DataFrame:
 
 
 def limit_arrow_batches(frame: DataFrame) -> None:
-    """Unless the session says otherwise, have it hand Python small batches, which are copied several times on the way."""
+    """Unless the session says otherwise, have it hand Python small batches; they are copied several times."""
     if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
         frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Write the frame to shared scratch space and return the table, which outlives the loss of any executor."""
-    return _write(frame, scratch_dir(frame.sparkSession, purpose))
+    limit_arrow_batches(frame)
+    with session_settings(frame.sparkSession, _STAGE_SETTINGS):
+        return materialize(frame, purpose)
 
 
 @contextmanager
 def staged(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``stage``, for a large table that is needed only inside the block and is removed after it."""
-    path = scratch_dir(frame.sparkSession, purpose)
-    try:
-        yield _write(frame, path)
-    finally:
-        file_system, location = files.locate(frame.sparkSession, path)
-        file_system.delete(location, True)
-
-
-def _write(frame: DataFrame, path: str) -> DataFrame:
     limit_arrow_batches(frame)
-    with session_settings(frame.sparkSession, _STAGE_SETTINGS):
-        return publish(frame, path)
+    with ExitStack() as block:
+        with session_settings(frame.sparkSession, _STAGE_SETTINGS):
+            table = block.enter_context(temporary(frame, purpose))
+        yield table

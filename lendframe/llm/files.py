@@ -1,7 +1,6 @@
 """Binary files on shared storage that tasks write whole and read by byte range."""
 
 from collections.abc import Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendframe.llm import ragged
 from lendframe.session import shuffle_partitions
+from lendframe.sources.storage import locate
 
 # Ranges that lie this close together are fetched with one request, of about this size at most.
 _MAX_GAP_BYTES = 64 * 1024
@@ -20,12 +20,6 @@ _REQUEST_BYTES = 2 * 1024 * 1024
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system and path object for a path."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder and return its full address."""
     file_system, location = locate(spark, path)
