@@ -220,8 +220,8 @@ def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) ->
     row_tasks = max(row_tasks, cores // groups)
 
     dealt = [dict(list(scans.items())[group::groups]) for group in range(groups)]
-    read = partial(rows.coalesce(row_tasks).mapInArrow, schema="fit long, sums binary")
-    parts = reduce(DataFrame.union, [read(partial(_sum_rows, some, binning)) for some in dealt])
+    per_group = [rows.coalesce(row_tasks).selectExpr("*", f"{group} AS fits") for group in range(groups)]
+    parts = reduce(DataFrame.union, per_group).mapInArrow(partial(_sum_rows, dealt, binning), "fit long, sums binary")
     if size * row_tasks <= UNSHUFFLED_BYTES:
         sums = parts.toArrow()
         fits = sums["fit"].to_numpy()
@@ -253,14 +253,16 @@ def _after_steps(log_odds: np.ndarray, bins: np.ndarray, steps: Sequence[tuple[R
     return sum((values[router.leaves_of(bins)] for router, values in steps), log_odds)
 
 
-def _sum_rows(scans: dict[int, _Scan], binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_rows(
+    groups: list[dict[int, _Scan]], binning: Binning, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     sums = {}
     for batch in batches:
         bins, log_odds = _bins(batch, len(binning.first)), to_matrix(batch["log_odds"], -1)
         cells = bins + binning.first
         is_unusual = cells != binning.usual
         unusual = cells[is_unusual], is_unusual.sum(axis=1)
-        for fit, scan in scans.items():
+        for fit, scan in groups[batch["fits"][0].as_py()].items():
             pieces = _sum_batch(scan, batch, bins, log_odds[:, fit], *unusual, len(binning.input))
             sums[fit] = sums.get(fit, 0.0) + np.concatenate(list(pieces))
     for fit, total in sums.items():
