@@ -86,7 +86,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel, *, min_score: float = 0.65, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows identified with at least ``min_score`` as one of ``languages``, by default any that the model knows.
 
