@@ -21,14 +21,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lendframe.llm import ragged
 from lendframe.llm.documents import KEYS, keyed, stage, staged
 from lendframe.operators.joins import lookup_join
+from lendframe.session import shuffle_partitions
 
 SOURCE_KEYS = ["source_rank", "source_key"]
 
+# A route gets about this many different segments at most, and the second number times as many counting their copies.
 SEGMENTS_PER_ROUTE = 1024
+_COPIES_PER_SEGMENT = 64
 
 _MAX_SEGMENT_WINDOWS = 256
-_HASHED_BYTES = 256 * 1024
-_CUT_BYTES = 1024 * 1024
+_HASHED_WINDOWS = 100_000
+_CUT_WINDOWS = 500_000
 _MATCHED_WINDOWS = 100_000
 _HOT_SEED_SAMPLE = 0.02
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -97,42 +100,51 @@ def _doubling_steps(length: int) -> list[int]:
 
 
 def _find_seeds(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut documents into segments: runs of windows that have the same seed."""
-    choices = matcher.window - matcher.seed + 1
-    for batch in ragged.text_portions(batches, "text", _HASHED_BYTES):
+    """The segments of all documents. A long text is hashed in overlapping stretches, so the arrays stay small."""
+    for batch in ragged.text_portions(batches, "text"):
         symbols, offsets = matcher.symbols(batch["text"])
-        seeds = hashes = rolling_hashes(symbols, matcher.seed) * np.uint64(_ODD_MULTIPLIER)
-        for step in _doubling_steps(choices):
-            seeds = np.minimum(seeds[:-step], seeds[step:])
-
-        heads = ragged.run_heads(seeds)
-        heads[offsets[offsets < len(heads)]] = True
-        bounds = ragged.run_offsets(heads)
-        cuts = (np.diff(bounds) - 1) // _MAX_SEGMENT_WINDOWS
-        heads[np.repeat(bounds[:-1], cuts) + _MAX_SEGMENT_WINDOWS * ragged.spans(1, cuts)] = True
-
-        bounds = ragged.run_offsets(heads)
-        rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
-        ends = np.minimum(bounds[1:], offsets[rows + 1] - matcher.window + 1)
-        # A seed that stays although it has left the window occurs again within the segment, as in periodic text.
-        uses = np.ones(len(rows), np.int8)
-        stays = np.flatnonzero(hashes[: len(seeds)][:-1] == seeds[:-1])
-        uses[np.searchsorted(bounds, stays[~heads[stays + 1]], "right") - 1] = 2
-
-        inside = bounds[:-1] < ends
-        starts, ends, rows = bounds[:-1][inside], ends[inside], rows[inside]
-        running = np.cumulative_sum(hashes, include_initial=True)
-        content = (running[ends + choices - 1] - running[starts]) >> np.uint64(16)
-        zeros = np.bitwise_count(~content & (content - np.uint64(1)))
-        columns = [starts - offsets[rows], ends - starts, seeds[starts].view(np.int64), uses[inside], zeros]
-        yield pa.record_batch([*batch.select(KEYS).take(rows).columns, *columns], schema=_SEEDS)
+        for first in range(0, len(symbols), _HASHED_WINDOWS):
+            stretch = symbols[first : first + _HASHED_WINDOWS + matcher.window - 1]
+            rows, *columns = _segments(matcher, stretch, offsets - first)
+            yield pa.record_batch([*batch.select(KEYS).take(rows).columns, *columns], schema=_SEEDS)
+
+
+def _segments(matcher: WindowMatcher, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each run of windows with one seed: its text, start, windows, seed, uses of it, and zeros in its hash."""
+    choices = matcher.window - matcher.seed + 1
+    seeds = hashes = rolling_hashes(symbols, matcher.seed) * np.uint64(_ODD_MULTIPLIER)
+    for step in _doubling_steps(choices):
+        seeds = np.minimum(seeds[:-step], seeds[step:])
+
+    heads = ragged.run_heads(seeds)
+    heads[offsets[(offsets >= 0) & (offsets < len(heads))]] = True
+    bounds = ragged.run_offsets(heads)
+    cuts = (np.diff(bounds) - 1) // _MAX_SEGMENT_WINDOWS
+    heads[np.repeat(bounds[:-1], cuts) + _MAX_SEGMENT_WINDOWS * ragged.spans(1, cuts)] = True
+
+    bounds = ragged.run_offsets(heads)
+    rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
+    ends = np.minimum(bounds[1:], offsets[rows + 1] - matcher.window + 1)
+    # A seed that stays although it has left the window occurs again within the segment, as in periodic text.
+    uses = np.ones(len(rows), np.int8)
+    stays = np.flatnonzero(hashes[: len(seeds)][:-1] == seeds[:-1])
+    uses[np.searchsorted(bounds, stays[~heads[stays + 1]], "right") - 1] = 2
+
+    inside = bounds[:-1] < ends
+    starts, ends, rows = bounds[:-1][inside], ends[inside], rows[inside]
+    running = np.cumulative_sum(hashes, include_initial=True)
+    content = (running[ends + choices - 1] - running[starts]) >> np.uint64(16)
+    zeros = np.bitwise_count(~content & (content - np.uint64(1)))
+    return rows, starts - offsets[rows], ends - starts, seeds[starts].view(np.int64), uses[inside], zeros
 
 
 def _segments_to_send(seeds: DataFrame, segments_per_route: int) -> DataFrame:
     """Per document, the segments whose seed occurs more than once, and over how many routes that seed is spread."""
     # The most trailing zeros in a content hash estimate the number of different segments. It affects only balance.
     different = F.least(F.sum("uses"), F.pow(2, F.max("zeros")))
-    census = seeds.groupBy("seed").agg(F.sum("uses").alias("uses"), F.ceil(different / segments_per_route).alias("routes"))
+    after_combining = F.least(F.sum("uses"), different * shuffle_partitions(seeds.sparkSession))
+    routes = F.ceil(F.greatest(different, after_combining / _COPIES_PER_SEGMENT) / segments_per_route)
+    census = seeds.groupBy("seed").agg(F.sum("uses").alias("uses"), routes.alias("routes"))
     repeated = stage(census.where(F.col("uses") > 1).drop("uses"), "repeated-seeds")
     sample = seeds.sample(_HOT_SEED_SAMPLE, seed=0)
     return (
@@ -143,61 +155,79 @@ def _segments_to_send(seeds: DataFrame, segments_per_route: int) -> DataFrame:
 
 
 def _send(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Address each distinct segment to its route. Its later copies in this task are repeats already."""
-    held = []
-    for batch in ragged.text_portions(batches, "text", _CUT_BYTES):
-        segments = pa.concat_batches([*held, _cut(matcher, batch)])
+    """Address each distinct segment to its route, and likewise each distinct window of a seed that is spread."""
+    whole, single = _Combiner(), _Combiner()
+
+    def addressed(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        is_spread = segments["routes"].to_numpy() > 1
+        yield _message(segments.filter(~is_spread).rename_columns({"seed": "route"}))
+        for windows in _single_windows(matcher, segments.filter(is_spread)):
+            yield from map(_message, single.add(windows))
+
+    for copies, released in map(whole.add, _cut(matcher, batches)):
+        yield _message(copies)
+        yield from addressed(released)
+    for segments in whole.held:
+        yield from addressed(segments)
+    yield from map(_message, single.held)
+
+
+class _Combiner:
+    """Holds a segment back for as long as copies of it keep coming, so that a hot one leaves each task only once."""
+
+    def __init__(self) -> None:
+        self.held: list[pa.RecordBatch] = []
+
+    def add(self, new: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The later copies, which are repeats already and may take any route, and the segments that had no copy."""
+        segments = pa.concat_batches([*self.held, new])
         content = segments["units"].dictionary_encode().indices.to_numpy()
         order = np.lexsort([*(segments[name].to_numpy() for name in reversed(_PLACE)), content])
         is_first = ragged.run_heads(content[order])
+        later, has_copies = np.flatnonzero(~is_first), np.diff(ragged.run_offsets(is_first)) > 1
 
-        later = np.flatnonzero(~is_first)
+        self.held = [segments.take(order[is_first][has_copies])]
         copies = _repeats(segments, order[later], 0, segments["windows"].take(order[later]), order[later - 1], 0)
-        no_units = pa.nulls(len(copies), pa.binary())
-        yield pa.record_batch([*copies.columns, copies["row_key"], no_units], schema=_MESSAGES)
-
-        # A segment is held back for as long as copies keep coming, so a hot one leaves each task only once.
-        has_copies = np.diff(ragged.run_offsets(is_first)) > 1
-        held = [segments.take(order[is_first][has_copies])]
-        yield from _addressed(matcher, segments.take(order[is_first][~has_copies]))
-    for segments in held:
-        yield from _addressed(matcher, segments)
+        return copies.append_column("route", copies["row_key"]), segments.take(order[is_first][~has_copies])
 
 
-def _cut(matcher: WindowMatcher, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each of the documents' ``segments``, with its units."""
-    symbols, offsets = matcher.symbols(batch["text"])
-    fields, rows = ragged.from_lists(batch["segments"])
-    lengths = fields["windows"] + matcher.depth - 1
-    units = matcher.units(symbols)[ragged.spans(offsets[rows] + fields["start"], lengths)]
-    keys = {name: batch[name].take(rows) for name in KEYS}
-    return pa.record_batch({**keys, **fields, "units": ragged.to_binary(units, ragged.offsets_of(lengths))})
-
-
-def _addressed(matcher: WindowMatcher, segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    def message(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-        *segment, route, units = columns
-        no_source = [pa.nulls(len(units), _MESSAGES.field(name).type) for name in _SOURCE_PLACE]
-        return pa.record_batch([*segment, *no_source, route, units], schema=_MESSAGES)
-
-    is_spread = segments["routes"].to_numpy() > 1
-    yield message(*segments.filter(~is_spread).select([*_PLACE, "windows", "seed", "units"]).columns)
-
-    spread = segments.filter(is_spread)
-    for rows in ragged.portions(spread["windows"].to_numpy(), _MATCHED_WINDOWS):
-        units, starts, segment, within = _windows_of(matcher, spread[rows])
-        single = spread[rows].drop_columns("units").take(segment)
+    for batch in ragged.text_portions(batches, "text"):
+        symbols, offsets = matcher.symbols(batch["text"])
+        fields, rows = ragged.from_lists(batch["segments"])
+        segments = pa.record_batch({**{name: batch[name].take(rows) for name in KEYS}, **fields})
+        units, starts = matcher.units(symbols), offsets[rows] + fields["start"]
+        for some in ragged.portions(fields["windows"], _CUT_WINDOWS):
+            lengths = fields["windows"][some] + matcher.depth - 1
+            content = ragged.to_binary(units[ragged.spans(starts[some], lengths)], ragged.offsets_of(lengths))
+            yield segments[some].append_column("units", content)
+
+
+def _single_windows(matcher: WindowMatcher, segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each window as a segment of its own, on the one of its seed's routes that its hash picks."""
+    for rows in ragged.portions(segments["windows"].to_numpy(), _MATCHED_WINDOWS):
+        units, starts, segment, within = _windows_of(matcher, segments[rows])
+        parent = segments[rows].drop_columns("units").take(segment)
         share = (rolling_hashes(units, matcher.depth)[starts] >> np.uint64(1)).view(np.int64)
         content = np.lib.stride_tricks.sliding_window_view(units, matcher.depth)[starts]
-        yield message(
-            *single.select(KEYS).columns,
-            single["start"].to_numpy() + within,
-            np.ones(len(starts), np.int32),
-            single["seed"].to_numpy() ^ (share % single["routes"].to_numpy()),
-            ragged.to_binary(content.ravel(), matcher.depth * np.arange(len(starts) + 1)),
+        yield pa.record_batch(
+            {
+                **{name: parent[name] for name in KEYS},
+                "start": parent["start"].to_numpy() + within,
+                "windows": np.ones(len(starts), np.int32),
+                "route": parent["seed"].to_numpy() ^ (share % parent["routes"].to_numpy()),
+                "units": ragged.to_binary(content.ravel(), matcher.depth * np.arange(len(starts) + 1)),
+            }
         )
 
 
+def _message(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Repeats, which have no units, and segments, which have no source yet, in the one form that is shuffled."""
+    columns = [rows[name] if name in rows.schema.names else pa.nulls(len(rows)) for name in _MESSAGES.names]
+    return pa.record_batch(columns, schema=_MESSAGES)
+
+
 def _match(matcher: WindowMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through the routes in corpus order. Of an unfinished route, only segments with new windows are kept."""
     kept = pa.RecordBatch.from_pylist([], _MESSAGES)
