@@ -49,6 +49,8 @@ def fit_language_model(
     ``documents_per_language`` of them per language, drawn by a hash of the text; copies of a text count once there.
     Without such rows the model knows no language.
     """
+    if min(documents_per_language, iterations) < 1:
+        raise ValueError("documents_per_language and iterations must be at least 1.")
     spark, trie = labelled.sparkSession, PieceTrie(pieces)
     rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna().where(_has_letter())
     census = rows.groupBy("lang").agg(
@@ -64,9 +66,11 @@ def fit_language_model(
             (row.lang, number, row.lowest_draw + 2 * documents_per_language / max(row.texts, 1))
             for number, row in enumerate(languages)
         ]
-        sample = _sample(rows, small_frame(spark, shares, "lang string, language int, share double"))
-        counts = _chunk_counts(sample.where(F.col("place") <= documents_per_language), trie.cuts)
-        with staged(counts, "language-chunks") as stored:
+        shortlist = _shortlist(rows, small_frame(spark, shares, "lang string, language int, share double"))
+        with (
+            staged(shortlist, "language-shortlist") as texts,
+            staged(_chunk_counts(_lowest_draws(texts, documents_per_language), trie.cuts), "language-chunks") as stored,
+        ):
             for _ in range(iterations):
                 expected = _expected_counts(stored, trie, log_probabilities)
                 log_probabilities = _log_shares(expected + _PSEUDO_COUNT)
@@ -113,11 +117,17 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
-def _sample(rows: DataFrame, shares: DataFrame) -> DataFrame:
-    """The distinct texts within each language's share of the draws, numbered in ``place``."""
-    drawn = rows.join(F.broadcast(shares), "lang").where(_draw() <= F.col("share"))
-    by_draw = Window.partitionBy("language").orderBy(_draw(), "text")
-    return drawn.select("language", "text").distinct().withColumn("place", F.row_number().over(by_draw))
+def _shortlist(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """The distinct texts within each language's share of the draws: about twice as many as the sample needs."""
+    drawn = rows.join(F.broadcast(shares), "lang").withColumn("draw", _draw())
+    return drawn.where(F.col("draw") <= F.col("share")).select("language", "draw", "text").distinct()
+
+
+def _lowest_draws(shortlist: DataFrame, count: int) -> DataFrame:
+    """Each language's ``count`` texts with the lowest draws. Only the draws are gathered; the texts stay spread out."""
+    last_draw = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, count))
+    one_per_language = shortlist.groupBy("language").agg(last_draw.alias("last_draw"))
+    return shortlist.join(F.broadcast(one_per_language), "language").where(F.col("draw") <= F.col("last_draw"))
 
 
 def _chunk_counts(sample: DataFrame, cuts: np.ndarray) -> DataFrame:

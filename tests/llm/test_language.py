@@ -78,6 +78,18 @@ def test_without_labels_nothing_is_predicted_and_only_letterless_texts_go(spark)
     assert tuples(keep_identified(docs, blank), "doc_id") == {(1,): 1}
 
 
+def test_the_sample_is_the_lowest_hashes_in_any_layout_and_priors_count_every_row(spark):
+    rows = [(number, prose(number, 30, letters), letters) for letters in ("abc", "xyz") for number in range(60)]
+    docs = frame(spark, [*rows, *[rows[0]] * 59], LABELLED)
+    by_hash = sorted(docs.select("*", F.xxhash64("text")).distinct().collect(), key=lambda row: row[3] % 2**64)
+    lowest = [row[:3] for letters in ("abc", "xyz") for row in [row for row in by_hash if row.lang == letters][:20]]
+
+    sampled = fit_language_model(docs.repartition(7), PIECES, documents_per_language=20, iterations=1)
+    expected = fit_language_model(frame(spark, lowest, LABELLED), PIECES, iterations=1)
+    assert sampled.log_probabilities == pytest.approx(expected.log_probabilities)
+    assert np.exp(sampled.log_priors) == pytest.approx(np.array([119, 60, 1]) / 180, rel=1e-5)
+
+
 def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, training_dir, tmp_path):
     docs = jobs.read_corpus_table(spark, training_dir, "documents")
     truth = {row.doc_id: row.lang for row in docs.select("doc_id", "lang").collect()}
