@@ -51,7 +51,7 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
             raise LendframeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="lendframe-")
     if not context.getCheckpointDir():
-        # MLlib cuts the lineage of long boosting runs only if the context knows the folder too.
+        # The context remembers the folder, so a local session makes only one.
         context.setCheckpointDir(root)
     return f"{root.rstrip('/')}/lendframe/{purpose}-{uuid.uuid4().hex}"
 
