@@ -2,14 +2,15 @@
 
 A scan sums gradients per leaf and bin; only these histograms leave the tasks. Trees are grown in a pipeline: while one
 gets its leaf values, the next gets its last level, and so on, so a tree costs one scan instead of one per level. Upper
-splits are thus proposed from gradients that are a few trees old, but gains and values always come from current ones.
+splits are thus proposed from gradients that are a few trees old, and all from rounded ones, but gains and values always
+come from current, precise ones.
 
 Sums are whole numbers, and samples are drawn by loan id, so a model does not depend on how the rows are partitioned.
 """
 
 import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import partial, reduce
@@ -23,13 +24,13 @@ from pyspark.sql import functions as F
 
 from lendframe.frames import cached, temporary
 from lendframe.functions.batches import from_matrix, to_matrix
-from lendframe.models import tree_growth
+from lendframe.models import histograms, tree_growth
 from lendframe.models.binning import Binning
 from lendframe.models.forest import Node
 from lendframe.models.model import Model, ModelInput
 from lendframe.models.training_set import FULL_TASK_ROWS, TrainingSet
 from lendframe.models.tree_growth import BoostSetting, Router, Tree
-from lendframe.session import shuffle_partitions
+from lendframe.session import session_settings, shuffle_partitions
 
 # With a patience, one row in so many is held back, and their mean loss has to fall by this much to count as improving.
 VALIDATION_EVERY = 10
@@ -43,6 +44,9 @@ HISTOGRAM_BYTES_PER_TASK = 128 * 1024 * 1024
 UNSHUFFLED_BYTES = 64 * 1024 * 1024
 
 _MAX_PIPELINE_STAGES = 8
+_SUMS = "fit long, precise binary, histograms binary, is_narrow boolean"
+# A search runs hundreds of shuffles, each of which is of no use once its scan is over.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass
@@ -75,6 +79,20 @@ class _Scan(NamedTuple):
     growing: list[tuple[Tree, Router]]
 
 
+class _Sums(NamedTuple):
+    """What some rows add to one fit's scan.
+
+    ``precise`` has the number of held-back rows and their losses, then the covers and sums of each complete tree's
+    leaves. ``histograms`` are those of the other trees' open leaves.
+    """
+
+    precise: np.ndarray
+    histograms: np.ndarray
+
+    def plus(self, other: "_Sums") -> "_Sums":
+        return _Sums(self.precise + other.precise, np.add(self.histograms, other.histograms, dtype=np.int64))
+
+
 class _Outcome(NamedTuple):
     """What one scan did for one fit."""
 
@@ -134,7 +152,7 @@ def held_out_scores(binned: BinnedRows, boosters: Sequence[Booster]) -> DataFram
         for batch in batches:
             for fit, (fold, intercept, steps) in enumerate(fits):
                 rows = batch.filter(batch["fold"].to_numpy() == fold)
-                scores = _after_steps(np.full(len(rows), intercept), _bins(rows, width), steps)
+                scores = _after_steps(np.full(len(rows), intercept), _bins(rows, width).T.copy(), steps)
                 yield pa.record_batch([np.full(len(rows), fit), rows["is_default"], scores], columns)
 
     return binned.rows.mapInArrow(score, "fit long, is_default boolean, score double")
@@ -220,116 +238,117 @@ def _run_scans(rows: DataFrame, scans: dict[int, _Scan], binned: BinnedRows) ->
     row_tasks = max(row_tasks, cores // groups)
 
     dealt = [dict(list(scans.items())[group::groups]) for group in range(groups)]
-    per_group = [rows.coalesce(row_tasks).selectExpr("*", f"{group} AS fits") for group in range(groups)]
-    parts = reduce(DataFrame.union, per_group).mapInArrow(partial(_sum_rows, dealt, binning), "fit long, sums binary")
+    per_group = [
+        rows.coalesce(row_tasks).selectExpr(
+            "* EXCEPT (log_odds)",
+            f"{group} AS fits",
+            f"array({', '.join(f'log_odds[{fit}]' for fit in fits)}) AS log_odds",
+        )
+        for group, fits in enumerate(dealt)
+    ]
+    parts = reduce(DataFrame.union, per_group).mapInArrow(partial(_sum_rows, dealt, binning), _SUMS)
     if size * row_tasks <= UNSHUFFLED_BYTES:
-        sums = parts.toArrow()
-        fits = sums["fit"].to_numpy()
-        return {fit: _outcome(scan, _added(sums["sums"].filter(fits == fit)), binning) for fit, scan in scans.items()}
+        by_fit = _added(parts.toArrow().to_batches())
+        return {fit: _outcome(scan, by_fit[fit], binning) for fit, scan in scans.items()}
 
     without_steps = {fit: scan._replace(unsaved_steps=[]) for fit, scan in scans.items()}
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            fit, total = batch["fit"][0].as_py(), total + _added(batch["sums"])
-        outcome = _outcome(without_steps[fit], total, binning)
-        yield pa.record_batch({"fit": [fit], "outcome": [cloudpickle.dumps(outcome)]})
+        for fit, sums in _added(batches).items():
+            outcome = _outcome(without_steps[fit], sums, binning)
+            yield pa.record_batch({"fit": [fit], "outcome": [cloudpickle.dumps(outcome)]})
 
     by_fit = parts.repartition(min(len(scans), cores), "fit").groupBy("fit")
-    outcomes = by_fit.applyInArrow(decide, "fit long, outcome binary").collect()
+    with session_settings(spark, _FREE_SHUFFLES):
+        outcomes = by_fit.applyInArrow(decide, "fit long, outcome binary").collect()
     return {fit: cloudpickle.loads(outcome) for fit, outcome in outcomes}
 
 
-def _added(sums: pa.Array) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer()) for part in sums)
+def _added(batches: Iterable[pa.RecordBatch]) -> dict[int, _Sums]:
+    """Each fit's total of the rows that ``_sum_rows`` gave."""
+    totals = {}
+    for fit, precise, cells, is_narrow in (row for batch in batches for row in zip(*batch.columns)):
+        cells = np.frombuffer(cells.as_buffer(), np.int32 if is_narrow.as_py() else np.int64)
+        _add_to(totals, fit.as_py(), _Sums(np.frombuffer(precise.as_buffer()), cells))
+    return totals
+
+
+def _add_to(totals: dict[int, _Sums], fit: int, sums: _Sums) -> None:
+    totals[fit] = totals[fit].plus(sums) if fit in totals else sums
 
 
 def _bins(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8).reshape(-1, width)
 
 
-def _after_steps(log_odds: np.ndarray, bins: np.ndarray, steps: Sequence[tuple[Router, np.ndarray]]) -> np.ndarray:
-    return sum((values[router.leaves_of(bins)] for router, values in steps), log_odds)
+def _after_steps(log_odds: np.ndarray, columns: np.ndarray, steps: Sequence[tuple[Router, np.ndarray]]) -> np.ndarray:
+    return sum((values[router.leaves_of(columns)] for router, values in steps), log_odds)
 
 
 def _sum_rows(
     groups: list[dict[int, _Scan]], binning: Binning, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums = {}
-    for batch in batches:
-        bins, log_odds = _bins(batch, len(binning.first)), to_matrix(batch["log_odds"], -1)
-        cells = bins + binning.first
-        is_unusual = cells != binning.usual
-        unusual = cells[is_unusual], is_unusual.sum(axis=1)
-        for fit, scan in groups[batch["fits"][0].as_py()].items():
-            pieces = _sum_batch(scan, batch, bins, log_odds[:, fit], *unusual, len(binning.input))
-            sums[fit] = sums.get(fit, 0.0) + np.concatenate(list(pieces))
-    for fit, total in sums.items():
-        yield pa.record_batch({"fit": [fit], "sums": [total.tobytes()]})
+    totals, most = {}, histograms.MAX_ROWS
+    for batch in (whole.slice(start, most) for whole in batches for start in range(0, len(whole), most)):
+        bins, scans = _bins(batch, len(binning.first)), groups[batch["fits"][0].as_py()]
+        columns, cells = bins.T.copy(), histograms.Cells.of(bins, binning)
+        for (fit, scan), log_odds in zip(scans.items(), to_matrix(batch["log_odds"], len(scans)).T):
+            _add_to(totals, fit, _sum_batch(scan, batch, columns, cells, log_odds))
+    for fit, (precise, cells) in totals.items():
+        is_narrow = np.abs(cells).max(initial=0) < 2**31
+        cells = cells.astype(np.int32 if is_narrow else np.int64, copy=False)
+        row = {"fit": fit, "precise": precise.tobytes(), "histograms": cells.tobytes(), "is_narrow": is_narrow}
+        yield pa.RecordBatch.from_pylist([row])
 
 
 def _sum_batch(
-    scan: _Scan,
-    batch: pa.RecordBatch,
-    bins: np.ndarray,
-    log_odds: np.ndarray,
-    cells: np.ndarray,
-    cells_per_row: np.ndarray,
-    histogram_size: int,
-) -> Iterator[np.ndarray]:
-    """The number of held-back rows and their losses; then per tree its leaves' covers and sums, and its histograms."""
+    scan: _Scan, batch: pa.RecordBatch, columns: np.ndarray, cells: histograms.Cells, log_odds: np.ndarray
+) -> _Sums:
     labels, draws = batch["is_default"].to_numpy(zero_copy_only=False), batch["draw"].to_numpy().view(np.uint64)
     in_fit = batch["fold"].to_numpy() != scan.held_out
     held_back = in_fit & (draws % VALIDATION_EVERY == 0) & bool(scan.setting.patience)
-    yield [held_back.sum()]
+    precise = [[float(held_back.sum())]]
     for left_after, step in zip(range(len(scan.unsaved_steps))[::-1], scan.unsaved_steps):
-        log_odds = _after_steps(log_odds, bins, [step])
+        log_odds = _after_steps(log_odds, columns, [step])
         if left_after < scan.losses_wanted:
-            yield [np.rint(np.logaddexp(0, np.where(labels, -log_odds, log_odds)[held_back]) / scan.unit).sum()]
+            losses = np.logaddexp(0, np.where(labels, -log_odds, log_odds)[held_back])
+            precise.append([np.rint(losses / scan.unit).sum()])
 
-    probability, weight = (1 + np.tanh(log_odds / 2)) / 2, np.take(scan.weights, labels) / scan.unit
-    terms = [np.rint(weight * (probability - labels)), np.rint(weight * probability * (1 - probability)), None]
-    terms_per_cell = [np.repeat(terms[0], cells_per_row), np.repeat(terms[1], cells_per_row), None]
+    probability, weight = (1 + np.tanh(log_odds / 2)) / 2, np.take(scan.weights, labels)
+    gradient, curvature = weight * (probability - labels), weight * probability * (1 - probability)
+    terms, open_trees = [np.rint(gradient / scan.unit), np.rint(curvature / scan.unit), None], []
     for tree, router in scan.growing:
-        leaf, leaves, open_leaves = router.leaves_of(bins), len(tree.splits) + 1, len(tree.open)
-        yield np.bincount(leaf[in_fit], minlength=leaves)
-        lot = draws * np.uint64(random.Random(tree.number).getrandbits(64) | 1) / 2.0**64
+        leaf, leaves = router.leaves_of(columns), router.leaves
+        lot = draws * np.uint64(random.Random(tree.number).getrandbits(64) | 1)
+        left_out = ~in_fit | held_back | (lot > int(scan.setting.row_share * 2**64))
         # Rows that are left out are counted in one more place, which is cut off.
-        leaf[~in_fit | held_back | (lot > scan.setting.row_share)] = leaves
-        yield from (np.bincount(leaf, term, leaves)[:leaves] for term in terms)
-        if size := open_leaves * histogram_size:
-            places = np.repeat(np.minimum(leaf, open_leaves) * histogram_size, cells_per_row) + cells
-            yield from (np.bincount(places, term, size)[:size] for term in terms_per_cell)
+        place = np.maximum(leaf, left_out * leaves)
+        if tree.open:
+            open_trees.append((place, len(tree.open)))
+        else:
+            precise += [np.bincount(leaf, in_fit, leaves), *(np.bincount(place, one, leaves)[:leaves] for one in terms)]
+    rounded = histograms.pack(gradient, curvature, max(scan.weights), draws)
+    return _Sums(np.concatenate(precise), histograms.sum_by_leaf(cells, rounded, open_trees))
 
 
-def _outcome(scan: _Scan, sums: np.ndarray, binning: Binning) -> _Outcome:
-    """From the sums of ``_sum_batch`` over all rows: the validation losses, the trees now finished, and the others."""
-    losses = (sums[1 : 1 + scan.losses_wanted] * scan.unit / max(sums[0], 1)).tolist()
-    units, rest = np.array([scan.unit, scan.unit, 1]), sums[1 + scan.losses_wanted :]
+def _outcome(scan: _Scan, sums: _Sums, binning: Binning) -> _Outcome:
+    """From the sums over all rows: the validation losses, the trees now finished, and the others."""
+    (held_back,), losses, rest = np.split(sums.precise, [1, 1 + scan.losses_wanted])
+    by_leaf = sums.histograms.reshape(3, -1, len(binning.input) + 1)
+    rough, fine = histograms.units(max(scan.weights))[:, None, None], np.array([[scan.unit], [scan.unit], [1]])
     finished, growing = [], []
-    for tree, _ in scan.growing:
-        leaves, open_leaves = len(tree.splits) + 1, len(tree.open)
-        ends = np.cumsum([leaves, 3 * leaves, 3 * open_leaves * len(binning.input)])
-        covers, totals, histograms, rest = np.split(rest, ends)
-        totals = totals.reshape(3, leaves)
+    for tree, router in scan.growing:
         if tree.open:
-            totals = totals[:, :open_leaves]
-            below = _sums_below(histograms.reshape(3, open_leaves, -1), totals, binning) * units[:, None, None]
-            growing.append(tree_growth.deepen(tree, totals * units[:, None], below, scan.setting, binning))
-        elif growing or len(finished) == _trees_per_scan(scan.setting):
+            totals, below = histograms.sums_below(by_leaf[:, : len(tree.open)], binning)
+            by_leaf = by_leaf[:, len(tree.open) :]
+            growing.append(tree_growth.deepen(tree, totals * rough, below * rough, scan.setting, binning))
+            continue
+        own, rest = rest[: 4 * router.leaves].reshape(4, -1), rest[4 * router.leaves :]
+        if growing or len(finished) == _trees_per_scan(scan.setting):
             growing.append(tree)
         else:
-            finished.append(tree_growth.finish(tree, totals * units[:, None], covers, scan.setting))
-    return _Outcome(losses, finished, growing)
-
-
-def _sums_below(histograms: np.ndarray, totals: np.ndarray, binning: Binning) -> np.ndarray:
-    """Fill in each input's usual cell, and add up its cells from the left."""
-    cells, totals = histograms.astype(np.int64), totals.astype(np.int64)[:, :, None]
-    cells[:, :, binning.usual] = totals - np.add.reduceat(cells, binning.first, axis=2)
-    cells[:, :, binning.first[1:]] -= totals
-    return cells.cumsum(axis=2)
+            finished.append(tree_growth.finish(tree, own[1:] * fine, own[0], scan.setting))
+    return _Outcome((losses * scan.unit / max(held_back, 1)).tolist(), finished, growing)
 
 
 def _with_new_log_odds(rows: DataFrame, boosters: Sequence[Booster], binning: Binning) -> DataFrame:
@@ -342,8 +361,8 @@ def _with_new_log_odds(rows: DataFrame, boosters: Sequence[Booster], binning: Bi
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins, before = _bins(batch, width), to_matrix(batch["log_odds"], len(unsaved)).T
-            after = np.column_stack([_after_steps(column, bins, steps) for column, steps in zip(before, unsaved)])
+            columns, before = _bins(batch, width).T.copy(), to_matrix(batch["log_odds"], len(unsaved)).T
+            after = np.column_stack([_after_steps(start, columns, steps) for start, steps in zip(before, unsaved)])
             yield batch.drop_columns("log_odds").append_column("log_odds", from_matrix(after))
 
     return rows.mapInArrow(apply, "is_default boolean, fold int, draw long, bins binary, log_odds array<double>")
