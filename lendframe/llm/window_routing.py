@@ -72,7 +72,7 @@ def repeated_windows(docs: DataFrame, matcher: WindowMatcher, segments_per_route
     """
     texts = keyed(docs, F.col("text").cast("binary"))
     with staged(texts.mapInArrow(partial(_find_seeds, matcher), from_arrow_schema(_SEEDS)), "seeds") as seeds:
-        wanted = stage(_segments_to_send(seeds, segments_per_route), "segments")
+        wanted = stage(_segments_to_send(seeds, matcher, segments_per_route), "segments")
     return (
         texts.dropDuplicates(KEYS)
         .join(wanted, KEYS)
@@ -138,12 +138,15 @@ def _segments(matcher: WindowMatcher, symbols: np.ndarray, offsets: np.ndarray)
     return rows, starts - offsets[rows], ends - starts, seeds[starts].view(np.int64), uses[inside], zeros
 
 
-def _segments_to_send(seeds: DataFrame, segments_per_route: int) -> DataFrame:
+def _segments_to_send(seeds: DataFrame, matcher: WindowMatcher, segments_per_route: int) -> DataFrame:
     """Per document, the segments whose seed occurs more than once, and over how many routes that seed is spread."""
     # The most trailing zeros in a content hash estimate the number of different segments. It affects only balance.
     different = F.least(F.sum("uses"), F.pow(2, F.max("zeros")))
     after_combining = F.least(F.sum("uses"), different * shuffle_partitions(seeds.sparkSession))
-    routes = F.ceil(F.greatest(different, after_combining / _COPIES_PER_SEGMENT) / segments_per_route)
+    load = F.greatest(different, after_combining / _COPIES_PER_SEGMENT) / segments_per_route
+    # Each window of a seed that is spread becomes a segment of its own, and a seed lasts this many windows on average.
+    windows_per_segment = (matcher.window - matcher.seed + 2) / 2
+    routes = F.when(load > 1, F.ceil(load * windows_per_segment)).otherwise(1)
     census = seeds.groupBy("seed").agg(F.sum("uses").alias("uses"), routes.alias("routes"))
     repeated = stage(census.where(F.col("uses") > 1).drop("uses"), "repeated-seeds")
     sample = seeds.sample(_HOT_SEED_SAMPLE, seed=0)
