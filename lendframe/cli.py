@@ -6,6 +6,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -50,11 +51,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of a session and a data folder that return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -79,11 +80,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, with the job's keyword arguments as options."""
     parser = argparse.ArgumentParser(prog="lendframe", description="Loan-default analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -94,10 +95,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. Its result is shown unless a place to write it is given."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir, result_table = jobs()[options.pop("job")], options.pop("result_dir"), options.pop("result_table")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Run one job of the modules. Its result is shown unless a place to write it is given."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    job = jobs(modules)[options.pop("job")]
+    result_dir, result_table = options.pop("result_dir"), options.pop("result_table")
     try:
         result = job(build_session(), **options)
     except LendframeError as error:

@@ -27,7 +27,7 @@ def lookup_join(
     row_id: str,
     hot_keys_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has one row per key; ``how`` is inner, left, left_semi or left_anti.
+    """Join ``facts`` to a ``lookup`` with one or a few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup whose input is within the broadcast threshold is broadcast. Otherwise the rows of hot keys, such as
     a dealer account, are salted over many tasks by ``row_id``, and only those keys' lookup rows are copied. Adaptive
