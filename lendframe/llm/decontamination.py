@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendframe.llm.documents import keyed, packed, stage, staged, unpacked
+from lendframe.operators.joins import lookup_join
 
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -122,18 +123,17 @@ def _prefixes(shingles: DataFrame, shared: DataFrame, length: int) -> DataFrame:
 
 
 def _candidates(shared: DataFrame, prefixes: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document, the windows that it may hold and the starts that pass the length and position bounds."""
+    """Per document, the windows that it may hold and the starts that pass the length and position bounds.
+
+    A passage that much of the corpus quotes makes its shingles and windows hot keys, so both joins are salted.
+    """
     start = F.col("position") - F.col("offset")
     long_enough = F.col("n_words") >= F.col("window_words")
     fits_there = start.between(0, F.col("n_words") - F.col("window_words"))
-    starts = (
-        shared.join(prefixes, "shingle")
-        .where(long_enough & fits_there)
-        .groupBy("row_key", "window_id")
-        .agg(F.collect_set(start).alias("starts"))
-    )
+    matches = lookup_join(shared, prefixes, "shingle", row_id="row_key, position").where(long_enough & fits_there)
+    starts = matches.groupBy("row_key", "window_id").agg(F.collect_set(start).alias("starts"))
     return (
-        starts.join(windows, "window_id")
+        lookup_join(starts, windows, "window_id", row_id="row_key", hot_keys_of=matches)
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("window", "width", "item_ids", "starts")).alias("candidates"))
     )

@@ -83,6 +83,13 @@ def test_a_longer_prefix_finds_a_window_with_any_one_word_changed(spark):
     assert set(tuples(result, "doc_id", "n_hit")) == {*[(at, 13) for at in range(13)], (13, 0)}
 
 
+def test_a_passage_that_a_third_of_the_documents_quote(spark, without_broadcast):
+    rows = [(number, f"{prose(number, number % 40)} {QUESTION * (number % 3 == 0)}") for number in range(600)]
+    items = [(1, " ".join(QUESTION.split()[:14]))]
+    result = find_contamination(frame(spark, rows), frame(spark, items, ITEMS))
+    assert tuples(result, "doc_id", "n_words", "n_hit") == Counter(row[:3] for row in brute_force(rows, items))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     benchmark = frame(spark, [(1, QUESTION)], ITEMS)
     docs = support.with_clashing_columns(frame(spark, [(1, QUESTION), (2, None)]), "n_hit", "contaminated")
