@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendframe.frames import materialize
 from lendframe.functions.columns import named, names_where
 from lendframe.functions.finance import stored_monthly_income, stored_utilization
 from lendframe.operators import rules
@@ -24,6 +25,9 @@ GENERATED_COLUMNS = {
     PULLS: ("credit_utilization", stored_utilization),
 }
 
+# So many keys take some tens of megabytes in each executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def duplicate_keys(frame: DataFrame, table: Table) -> DataFrame:
     """The key values held by several rows, and how many of those rows differ; 1 means a mere redelivery."""
@@ -71,17 +75,25 @@ def orphan_rows(customers: DataFrame, pulls: DataFrame, loans: DataFrame, postin
     return bad_loan.unionByName(no_customer).distinct()
 
 
-def screen_for_load(frame: DataFrame, table: Table, loaded_parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each distinct row with defaults filled, its ``copies``, ``violations``, ``missing_parents`` and ``verdict``.
+def screen_for_load(distinct: DataFrame, table: Table, loaded_parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each row of ``count_copies`` with defaults filled, its ``violations``, ``missing_parents`` and ``verdict``.
 
     Links are checked against the parents as loaded, so a rejected customer takes their loans and postings along.
-    A record that could not be parsed comes with its text in ``unreadable``, which is then its only violation.
+    That reads the rows once more per parent, so they should be cached. A record that could not be parsed comes with
+    its text in ``unreadable``, which is then its only violation.
     """
-    rows = rules.with_defaults(count_copies(frame), table.fields)
+    rows = filled = rules.with_defaults(distinct, table.fields)
     for parent, loaded in loaded_parents.items():
-        present = loaded.selectExpr(parent.key, f"true AS in_{parent.name}")
-        rows = lookup_join(rows, present, parent.key, "left", row_id=table.key)
-    missing_parents = names_where(**{parent.name: f"in_{parent.name} IS NULL" for parent in loaded_parents})
+        # Only keys are shuffled to find the broken links. Unless these are very many, the rows stay where they are.
+        unknown = filled.select(parent.key).distinct().join(loaded, parent.key, "left_anti")
+        unknown = materialize(unknown, "unknown-keys").withColumn(f"not_in_{parent.name}", F.lit(True))
+        if unknown.count() <= MAX_BROADCAST_KEYS:
+            rows = rows.join(F.broadcast(unknown), parent.key, "left")
+        else:
+            rows = materialize(lookup_join(rows, unknown, parent.key, "left", row_id=table.key), "linked")
+    missing_parents = names_where(
+        **{parent.name: f"not_in_{parent.name} OR {parent.key} IS NULL" for parent in loaded_parents}
+    )
     not_parsed = F.expr("array(struct(string(NULL) AS column_name, 'type' AS rule, unreadable AS bad_value))")
     violations = F.when(F.col("unreadable").isNull(), rules.violations(table.fields)).otherwise(not_parsed)
     screened = rows.select(*table.columns, "copies", *named(violations=violations, missing_parents=missing_parents))
