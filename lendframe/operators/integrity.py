@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendframe.frames import materialize
@@ -86,8 +86,10 @@ def screen_for_load(distinct: DataFrame, table: Table, loaded_parents: Mapping[T
     for parent, loaded in loaded_parents.items():
         # Only keys are shuffled to find the broken links. Unless these are very many, the rows stay where they are.
         unknown = filled.select(parent.key).distinct().join(loaded, parent.key, "left_anti")
-        unknown = materialize(unknown, "unknown-keys").withColumn(f"not_in_{parent.name}", F.lit(True))
-        if unknown.count() <= MAX_BROADCAST_KEYS:
+        found = Observation()
+        unknown = materialize(unknown.observe(found, *named(keys="count(*)")), "unknown-keys")
+        unknown = unknown.withColumn(f"not_in_{parent.name}", F.lit(True))
+        if found.get["keys"] <= MAX_BROADCAST_KEYS:
             rows = rows.join(F.broadcast(unknown), parent.key, "left")
         else:
             rows = materialize(lookup_join(rows, unknown, parent.key, "left", row_id=table.key), "linked")
