leakage_report: shuffle the postings once, by loan

Symptom: The full feature table behind the report shuffled the postings three times and read the widest of those shuffles twice.
Evidence: At ten times sf0.1, dropping copies scattered each loan over all tasks (95 MB), so the sums (50 MB) and the recency ranking (49 MB) each had to gather it again.
Fix: One shuffle by loan now serves dropping copies, ranking and summing, with a single sort. Hot loans are found first and keep the spread-out plan, so none lands in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 556 -> 476 s, shuffle 2.49 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.61 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 1858 -> 1251 s, shuffle 16.37 -> 8.01 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.62 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 520 -> 487 s, shuffle 2.40 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.96 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendframe.frames import fits_broadcast, input_bytes
@@ -54,6 +54,13 @@ def lookup_join(
     return salted_facts.join(copied_lookup, [*keys, "salt"], how).drop("salt")
 
 
+def is_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key holds too many of the ``rows`` to be gathered in one task; never null."""
+    # The same hash as in ``lookup_join``, so that both share one scan of a table's keys.
+    key_hash = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+    return F.expr(key_hash).isin(list(_hot_key_pieces(rows, key_hash)))
+
+
 @dataclass(frozen=True)
 class _KeyScan:
     """A column of key hashes. Scans count as equal if they have the same plan over inputs of the same size."""

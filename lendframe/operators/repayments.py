@@ -1,11 +1,13 @@
 """How loans are being repaid: whole records, recent payments and runs of late installments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendframe.frames import input_bytes
 from lendframe.functions.columns import named
 from lendframe.functions.numeric import ratio, round_mean
-from lendframe.operators.joins import lookup_join
+from lendframe.operators.joins import is_hot_key, lookup_join
+from lendframe.session import shuffle_partitions
 
 MISSED_PAYMENT = "amount_paid = 0 AND payment_date IS NULL"
 RECENT_SPANS = (3, 6, 12)
@@ -14,17 +16,47 @@ DPD_TREND = """
 """
 
 _PAYER = ["loan_id", "customer_id"]
+_RECENCY_ORDER = ("is_paid", "installment_number", "repayment_id")
 
 # Installment numbers are 32-bit, so a loan has at most 2**16 blocks of 2**16 numbers each.
 _BLOCK_BITS = 16
 
+# A task with whole loans both sorts and sums their postings, so it is given half the usual number of rows.
+_TASKS_PER_SHUFFLE_PARTITION = 2
+_MIN_FILE_BYTES_PER_TASK = 1024 * 1024
 
-def distinct_postings(postings: DataFrame, *columns: str) -> DataFrame:
-    """Each posting once, with its id and only the given columns, so that nothing else is shuffled."""
-    return postings.selectExpr("repayment_id", *columns).distinct()
 
+def distinct_postings(postings: DataFrame, *columns: str, by_loan: bool = False) -> DataFrame:
+    """Each posting once, with its id and only the given columns, so that nothing else is shuffled.
 
-def _full_postings(postings: DataFrame) -> DataFrame:
+    ``by_loan`` leaves each loan in one task, newest payment first, and adds ``is_paid``, so that steps per loan need no
+    shuffle or sort of their own. The columns must then include the loan, installment number and payment date.
+    """
+    narrow = postings.selectExpr("repayment_id", *columns)
+    if not by_loan:
+        return narrow.distinct()
+    # In an order by all columns only copies tie, and only the first of them has a row number equal to its rank.
+    others = [name for name in narrow.columns if name not in ("loan_id", *_RECENCY_ORDER)]
+    newest_first = Window.partitionBy("loan_id").orderBy(*map(F.desc, _RECENCY_ORDER), *others)
+    return (
+        _with_is_paid(_gather_loans(narrow))
+        .withColumn("is_first", F.row_number().over(newest_first) == F.rank().over(newest_first))
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
+def _gather_loans(postings: DataFrame) -> DataFrame:
+    spark = postings.sparkSession
+    worthwhile = max(input_bytes(postings) // _MIN_FILE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return postings.repartition(min(worthwhile, _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark)), "loan_id")
+
+
+def _with_is_paid(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("is_paid", F.col("payment_date").isNotNull())
+
+
+def _full_postings(postings: DataFrame, *, by_loan: bool = False) -> DataFrame:
     return distinct_postings(
         postings,
         "loan_id",
@@ -38,36 +70,42 @@ def _full_postings(postings: DataFrame) -> DataFrame:
         "is_late",
         "is_partial",
         "payment_method = 'Auto-Debit' AS is_auto_debit",
+        by_loan=by_loan,
     )
 
 
-def repayment_features(postings: DataFrame) -> DataFrame:
-    """The whole repayment record of every pair of loan and paying customer."""
-    once = _full_postings(postings)
-    return once.groupBy("loan_id", "customer_id").agg(
-        *named(
-            total_installments_due="count(*)",
-            installments_paid="count_if(amount_paid > 0)",
-            late_payment_count="count_if(is_late)",
-            partial_payment_count="count_if(is_partial)",
-            missed_payment_count=f"count_if({MISSED_PAYMENT})",
-            late_payment_ratio="round(count_if(is_late) / count(*), 4)",
-            partial_payment_ratio="round(count_if(is_partial) / count(*), 4)",
-            avg_dpd="round(avg(days_past_due), 2)",
-            max_dpd="max(days_past_due)",
-            std_dpd=round_mean("stddev_samp(days_past_due)", 2),
-            ever_90_plus_dpd="IF(max(days_past_due) >= 90, 1, 0)",
-            ever_60_plus_dpd="IF(max(days_past_due) >= 60, 1, 0)",
-            avg_payment_amount="CAST(try_divide(sum(amount_paid), count(amount_paid)) AS decimal(10,2))",
-            total_amount_paid="sum(amount_paid)",
-            avg_payment_to_due_ratio=round_mean(F.avg(ratio("amount_paid", "amount_due", otherwise=1.0)), 4),
-            last_payment_date="max(payment_date)",
-            first_late_date="min(due_date) FILTER (WHERE is_late)",
-            last_late_date="max(due_date) FILTER (WHERE is_late)",
-            auto_debit_count="count_if(is_auto_debit)",
-            auto_debit_ratio="round(count_if(is_auto_debit) / count(*), 4)",
-        )
+def repayment_features(postings: DataFrame, *, with_recent: bool = False) -> DataFrame:
+    """The whole repayment record of every pair of loan and paying customer.
+
+    ``with_recent`` adds the lateness of the loan's last payments. Both then take a single shuffle, which brings each
+    loan to one task, so it is not for loans that hold a large share of the postings.
+    """
+    once = _full_postings(postings, by_loan=with_recent)
+    whole_record = named(
+        total_installments_due="count(*)",
+        installments_paid="count_if(amount_paid > 0)",
+        late_payment_count="count_if(is_late)",
+        partial_payment_count="count_if(is_partial)",
+        missed_payment_count=f"count_if({MISSED_PAYMENT})",
+        late_payment_ratio="round(count_if(is_late) / count(*), 4)",
+        partial_payment_ratio="round(count_if(is_partial) / count(*), 4)",
+        avg_dpd="round(avg(days_past_due), 2)",
+        max_dpd="max(days_past_due)",
+        std_dpd=round_mean("stddev_samp(days_past_due)", 2),
+        ever_90_plus_dpd="IF(max(days_past_due) >= 90, 1, 0)",
+        ever_60_plus_dpd="IF(max(days_past_due) >= 60, 1, 0)",
+        avg_payment_amount="CAST(try_divide(sum(amount_paid), count(amount_paid)) AS decimal(10,2))",
+        total_amount_paid="sum(amount_paid)",
+        avg_payment_to_due_ratio=round_mean(F.avg(ratio("amount_paid", "amount_due", otherwise=1.0)), 4),
+        last_payment_date="max(payment_date)",
+        first_late_date="min(due_date) FILTER (WHERE is_late)",
+        last_late_date="max(due_date) FILTER (WHERE is_late)",
+        auto_debit_count="count_if(is_auto_debit)",
+        auto_debit_ratio="round(count_if(is_auto_debit) / count(*), 4)",
     )
+    if with_recent:
+        return _recent_measures(_newest_paid(once, max(RECENT_SPANS), keep_others=True), *whole_record)
+    return once.groupBy(*_PAYER).agg(*whole_record)
 
 
 def recent_payments(postings: DataFrame, count: int, *columns: str) -> DataFrame:
@@ -94,32 +132,40 @@ def recent_repayment_features(postings: DataFrame) -> DataFrame:
 def with_repayment_behaviour(loans: DataFrame, postings: DataFrame) -> DataFrame:
     """Add to each loan the whole and the recent repayment features of its own customer.
 
-    The postings are deduplicated once for both, and scanned once more only for their late installments.
+    The postings are shuffled once, by loan, for both, and scanned again only for hot loans and late installments.
+    A hot loan's postings stay spread over all tasks, and are summed and ranked separately.
     """
     keyed = postings.where("loan_id IS NOT NULL AND customer_id IS NOT NULL")
-    once = _full_postings(keyed).withColumn("is_paid", F.col("payment_date").isNotNull())
+    is_hot = is_hot_key(postings, "loan_id")
+    ordinary, hot = keyed.where(~is_hot), keyed.where(is_hot)
+    recent_of_hot = _recent_measures(_newest_paid(_with_is_paid(_full_postings(hot)), max(RECENT_SPANS)))
+    of_hot = repayment_features(hot).join(recent_of_hot, _PAYER, "left")
+    behaviour = repayment_features(ordinary, with_recent=True).unionByName(of_hot)
     of_payers = {f"late_count_last_{span}": f"coalesce(late_count_last_{span}, 0)" for span in RECENT_SPANS}
     of_payers["max_consecutive_late_payments"] = "max_consecutive_late_payments"
     return (
-        loans.join(repayment_features(keyed), _PAYER, "left")
-        .join(_recent_measures(_newest_paid(once, max(RECENT_SPANS))), _PAYER, "left")
-        .join(_longest_streaks(postings), "loan_id", "left")
+        loans.join(_longest_streaks(postings), "loan_id", "left")
+        .join(behaviour, _PAYER, "left")
         .withColumns({name: F.expr(f"IF(last_payment_date IS NULL, NULL, {sql})") for name, sql in of_payers.items()})
     )
 
 
-def _newest_paid(once: DataFrame, count: int) -> DataFrame:
-    order = [F.desc(name) for name in ("is_paid", "installment_number", "repayment_id")]
+def _newest_paid(once: DataFrame, count: int, *, keep_others: bool = False) -> DataFrame:
+    """Each loan's last ``count`` paid postings with their ``recency``. Other postings, if kept, have none."""
+    order = [F.desc(name) for name in _RECENCY_ORDER]
     ranked = once.withColumn("recency", F.row_number().over(Window.partitionBy("loan_id").orderBy(*order)))
-    return ranked.where(f"is_paid AND recency <= {count}").drop("is_paid")
+    is_newest = F.expr(f"is_paid AND recency <= {count}")
+    if keep_others:
+        return ranked.withColumn("recency", F.when(is_newest, F.col("recency"))).drop("is_paid")
+    return ranked.where(is_newest).drop("is_paid")
 
 
-def _recent_measures(ranked: DataFrame) -> DataFrame:
+def _recent_measures(ranked: DataFrame, *also: Column) -> DataFrame:
     measures = {}
     for span in RECENT_SPANS:
         measures[f"avg_dpd_last_{span}"] = f"round(avg(days_past_due) FILTER (WHERE recency <= {span}), 2)"
         measures[f"late_count_last_{span}"] = f"count_if(is_late) FILTER (WHERE recency <= {span})"
-    return ranked.groupBy(*_PAYER).agg(*named(**measures, dpd_trend_3v6=DPD_TREND))
+    return ranked.groupBy(*_PAYER).agg(*also, *named(**measures, dpd_trend_3v6=DPD_TREND))
 
 
 def _longest_streaks(postings: DataFrame) -> DataFrame:
