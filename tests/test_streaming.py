@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the arrival order and however they are stopped."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from lendframe.sources import schemas, tables
 from lendframe.streaming import bureau, final_tables_sql, repayments, runner, scores
 from tests.odd_tables import copy_tables
-from tests.support import assert_matches_sql, deliver, records
+from tests.support import assert_matches_sql, deliver, physical_plan, records
 
 STREAMS = {
     repayments.stream_repayment_counters: (schemas.POSTINGS, final_tables_sql.REPAYMENT_COUNTERS),
@@ -63,6 +64,28 @@ def assert_every_posting_is_accounted_for(closed, output_dir, postings):
     assert published + after_closing + still_open == postings
 
 
+def test_repetitive_columns_are_shuffled_side_by_side_and_returned_in_their_own_order(spark, data_dir):
+    columns = ["repayment_id", "payment_date", "amount_paid", "is_late"]
+    postings = tables.read_stream(spark, data_dir, schemas.POSTINGS).select(*columns)
+    once = runner.first_deliveries(postings, "repayment_id")
+    (shuffled,) = re.findall(r"\(\d+\) Exchange\nInput (.*)", physical_plan(once))
+    assert re.findall(r"(\w+)#", shuffled) == ["repayment_id", "amount_paid", "payment_date", "is_late"]
+    assert once.schema == postings.schema
+
+
+def test_counters_of_no_postings_null_values_and_ids_repeated_after_a_restart(spark, tmp_path):
+    def counters(*rows):
+        folder = deliver(tmp_path / "in", schemas.POSTINGS, list(rows))
+        return sorted(repayments.stream_repayment_counters(spark, folder, f"{tmp_path}/out").collect())
+
+    blank, without_id = {"repayment_id": 1, "loan_id": 1}, {"loan_id": 2, "amount_paid": 5, "is_partial": True}
+    missed = {"repayment_id": 2, "loan_id": 2, "amount_paid": 0, "days_past_due": 90, "is_late": True}
+    expected = [(1, 1, 0, 0, 0, None, None, None, 0.0, False), (2, 2, 1, 1, 1, 90, 5, None, 0.5, True)]
+    assert counters() == []
+    assert counters(blank, blank, without_id, missed) == expected
+    assert counters(missed, without_id, blank | {"loan_id": 3}) == expected
+
+
 def test_a_backlog_in_many_files_closes_the_same_months_as_in_one(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "STREAM_BYTES_PER_CORE", 1)
     rows = pq.read_table(f"{data_dir}/repayment_history.parquet")
